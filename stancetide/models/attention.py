@@ -1,0 +1,120 @@
+"""One transformer encoder block with a classification head, for use inside a task.
+
+The head reads only the [CLS] position, so only that position's attention is computed and the cost
+is linear in the length of the input. Inputs lie end to end, without padding.
+"""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+
+WIDTH = 16
+HEADS = 2
+HIDDEN = 32
+
+# Which head each dimension belongs to, and the usual damping of a head's dot products.
+_HEAD_OF = np.repeat(np.eye(HEADS), WIDTH // HEADS, axis=0)
+_SCALE = (WIDTH // HEADS) ** -0.5
+
+Weights = dict[str, np.ndarray]
+
+
+class Sequences(NamedTuple):
+    """Encoded inputs: all pieces, where each input starts, and where its comment starts in it."""
+
+    pieces: np.ndarray
+    bounds: np.ndarray
+    comment_starts: np.ndarray
+
+
+def warm_start(piece_scores: np.ndarray, start_piece: int, max_length: int, seed: int) -> Weights:
+    """Weights under which the block gives the mean of each input's `piece_scores`.
+
+    The first embedding dimensions hold those scores, attention starts out even and the
+    feed-forward layer starts out silent, so training begins from the model that they describe.
+    """
+    random = np.random.default_rng(seed)
+    vocabulary_size, classes = piece_scores.shape
+    free = np.arange(WIDTH) >= classes
+    pieces = random.normal(0, 0.1, (vocabulary_size, WIDTH))
+    pieces[:, :classes] = piece_scores
+    return {
+        "pieces": pieces,
+        "places": np.zeros((max_length, WIDTH)),
+        "segments": random.normal(0, 1, (2, WIDTH)) * free,
+        "query": np.zeros((WIDTH, WIDTH)),
+        "key": random.normal(0, WIDTH**-0.5, (WIDTH, WIDTH)) * free[:, None],
+        "value": np.eye(WIDTH),
+        "output": np.eye(WIDTH),
+        "expand": random.normal(0, WIDTH**-0.5, (WIDTH, HIDDEN)),
+        "shrink": np.zeros((HIDDEN, WIDTH)),
+        "head": np.eye(WIDTH, classes),
+        "bias": -pieces[start_piece, :classes],
+    }
+
+
+def forward(weights: Weights, inputs: Sequences) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+    """Each input's logits, and a function from their gradient to the gradient of the weights."""
+    starts = inputs.bounds[:-1]
+    owner = np.repeat(np.arange(len(starts)), np.diff(inputs.bounds))
+    places = np.arange(len(owner)) - starts[owner]
+    rows = {
+        "pieces": inputs.pieces,
+        "places": places,
+        "segments": (places >= inputs.comment_starts[owner]).astype(int),
+    }
+
+    def per_input(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts)
+
+    embedded = sum(weights[table][index] for table, index in rows.items())
+    query = (embedded[starts] @ weights["query"])[owner] * _SCALE
+    key, value = embedded @ weights["key"], embedded @ weights["value"]
+    affinity = (query * key) @ _HEAD_OF
+    attention = np.exp(affinity - np.maximum.reduceat(affinity, starts)[owner])
+    attention /= per_input(attention)[owner]
+    spread = attention @ _HEAD_OF.T
+    gathered = per_input(spread * value)
+    attended = embedded[starts] + gathered @ weights["output"]
+    hidden = np.maximum(attended @ weights["expand"], 0)
+    encoded = attended + hidden @ weights["shrink"]
+
+    def backward(d_logits: np.ndarray) -> Weights:
+        d_encoded = d_logits @ weights["head"].T
+        d_hidden = d_encoded @ weights["shrink"].T * (hidden > 0)
+        d_attended = d_encoded + d_hidden @ weights["expand"].T
+        d_gathered = (d_attended @ weights["output"].T)[owner]
+        d_value = spread * d_gathered
+        d_attention = (d_gathered * value) @ _HEAD_OF
+        d_affinity = attention * (d_attention - per_input(attention * d_attention)[owner])
+        d_product = d_affinity @ _HEAD_OF.T
+        d_key, d_query = d_product * query, per_input(d_product * key) * _SCALE
+        d_embedded = d_key @ weights["key"].T + d_value @ weights["value"].T
+        d_embedded[starts] += d_attended + d_query @ weights["query"].T
+        return {
+            **{table: _sum_rows(d_embedded, index, len(weights[table])) for table, index in rows.items()},
+            "query": embedded[starts].T @ d_query,
+            "key": embedded.T @ d_key,
+            "value": embedded.T @ d_value,
+            "output": gathered.T @ d_attended,
+            "expand": attended.T @ d_hidden,
+            "shrink": hidden.T @ d_encoded,
+            "head": encoded.T @ d_logits,
+            "bias": d_logits.sum(axis=0),
+        }
+
+    return encoded @ weights["head"] + weights["bias"], backward
+
+
+def loss_gradient(weights: Weights, inputs: Sequences, classes: np.ndarray) -> Weights:
+    """The gradient of the mean cross-entropy of the true `classes`."""
+    logits, backward = forward(weights, inputs)
+    error = np.exp(logits - logits.max(axis=1, keepdims=True))
+    error /= error.sum(axis=1, keepdims=True)
+    error[np.arange(len(classes)), classes] -= 1
+    return backward(error / len(classes))
+
+
+def _sum_rows(values: np.ndarray, index: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(index, column, size) for column in values.T])

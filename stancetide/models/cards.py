@@ -1,4 +1,4 @@
-"""The short JSON description that is saved beside a model's weights."""
+"""The JSON document that says what a saved model is."""
 
 import json
 
@@ -9,12 +9,12 @@ from stancetide.sources.folders import Folder
 _CARD = "card"
 
 
-def write_card(model: Folder, **description) -> None:
-    """Store the description. Write it last: a model without its card is not complete."""
-    line = model.spark.range(0, 1, 1, 1).select(F.lit(json.dumps(description)))
+def write_card(model: Folder, kind: str, **content) -> None:
+    """Store the card. Write it last: a model without its card is not complete."""
+    line = model.spark.range(0, 1, 1, 1).select(F.lit(json.dumps({"kind": kind, **content})))
     line.write.text((model / _CARD).path)
 
 
 def read_card(model: Folder) -> dict:
-    """The description of the model in a folder."""
+    """The card of the model in a folder."""
     return json.loads(model.spark.read.text((model / _CARD).path).first().value)

@@ -19,6 +19,8 @@ from stancetide.models.scorer import Scorer
 from stancetide.sources.folders import Folder
 from stancetide.stances import STANCES
 
+KIND = "mllib"
+
 NAIVE_BAYES = "naive_bayes"
 LOGISTIC = "logistic"
 
@@ -80,6 +82,7 @@ class TrainedScorer(Scorer):
         self.pipeline.save((folder / "pipeline").path)
         write_card(
             folder,
+            KIND,
             labels=list(self.labels),
             learned_labels=list(self.learned_labels),
             settings=asdict(self.settings),

@@ -1,0 +1,170 @@
+"""A compact transformer for stance, fine-tuned from the saved subword model across the cluster."""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from stancetide.functions.prompts import COMMENT_HEADING
+from stancetide.functions.ragged import list_bounds, matrix_rows, regroup, slices
+from stancetide.models.attention import Sequences, Weights, forward, loss_gradient, warm_start
+from stancetide.models.cards import read_card, write_card
+from stancetide.models.scorer import ColumnScorer
+from stancetide.models.subwords import START, SubwordEncoder, SubwordScorer
+from stancetide.schemas import DOUBLE, INT, record
+from stancetide.sources.folders import Folder
+
+KIND = "transformer"
+
+# Texts per call of the network when scoring, which bounds a task's memory.
+_SCORING_BATCH = 64
+
+
+@dataclass(frozen=True)
+class FineTuning:
+    """How to fine-tune: passes over the examples, and each task's mini-batches and step size."""
+
+    epochs: int = 3
+    batch_size: int = 16
+    learning_rate: float = 0.003
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class TransformerScorer(ColumnScorer):
+    """Gives a text of up to 512 subword pieces one logit per label."""
+
+    encoder: SubwordEncoder
+    labels: Sequence[str]
+    weights: Weights
+
+    @classmethod
+    def from_pretrained(cls, pretrained: SubwordScorer, seed: int = 0) -> Self:
+        """A transformer that gives the same logits as the subword model, ready to be fine-tuned."""
+        encoder = pretrained.encoder
+        weights = warm_start(pretrained.weights, encoder.pieces.index(START), encoder.max_length, seed)
+        return cls(encoder, pretrained.labels, weights)
+
+    def scores(self, text: Column) -> Column:
+        """One logit per label, or null for a null text."""
+
+        @F.arrow_udf(ArrayType(DOUBLE))
+        def transformer_logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = _input_encoder(self.encoder)
+            for texts in batches:
+                parts = slices(encode(texts), _SCORING_BATCH)
+                logits = [forward(self.weights, _as_sequences(part))[0] for part in parts]
+                yield matrix_rows(np.concatenate(logits), nulls_like=texts)
+
+        return transformer_logits(text)
+
+    def save(self, folder: Folder) -> None:
+        """Store the vocabulary, the weights and the label order."""
+        weights = {name: values.tolist() for name, values in self.weights.items()}
+        write_card(folder, KIND, labels=self.labels, encoder=vars(self.encoder), weights=weights)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The model that `save` stored in a folder."""
+        card = read_card(folder)
+        weights = {name: np.array(values) for name, values in card["weights"].items()}
+        return cls(SubwordEncoder(**card["encoder"]), card["labels"], weights)
+
+
+def fine_tune(
+    examples: DataFrame, model: TransformerScorer, plan: FineTuning = FineTuning()
+) -> TransformerScorer:
+    """Continue training all of a model's weights on examples of `text` and `truth`.
+
+    The examples are encoded once and dealt out in a fixed pseudo-random order. In each epoch,
+    every task trains its own copy of the model on its share, and Spark averages the copies. No
+    task waits for another, and a lost one is simply run again.
+    """
+
+    @F.arrow_udf(record(pieces=ArrayType(INT), comment_start=INT))
+    def encode_inputs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_input_encoder(model.encoder), batches)
+
+    shares = (
+        examples.where(F.col("truth").isin(*model.labels))
+        .select(
+            F.xxhash64("example_id", F.lit(plan.seed)).alias("turn"),
+            encode_inputs("text").alias("input"),
+            (F.array_position(F.lit(list(model.labels)), F.col("truth")) - 1).alias("class"),
+        )
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism, "turn")
+        .sortWithinPartitions("turn")
+        .persist()
+    )
+    weights = model.weights
+    try:
+        for _ in range(plan.epochs):
+            copies = shares.mapInArrow(
+                partial(_train_copy, weights, plan), "name string, values array<double>, examples bigint"
+            )
+            weights = _average(copies, weights)
+    finally:
+        shares.unpersist()
+    return replace(model, weights=weights)
+
+
+def _train_copy(
+    start: Weights, plan: FineTuning, share: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One pass of Adam (Kingma and Ba, 2015) over a task's examples."""
+    weights = dict(start)
+    means, squares = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
+    mini_batches = (part for batch in share for part in slices(batch, plan.batch_size))
+    seen = 0
+    for step, batch in enumerate(mini_batches, start=1):
+        gradients = loss_gradient(weights, _as_sequences(batch["input"]), batch["class"].to_numpy())
+        rate = plan.learning_rate * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        for name, gradient in gradients.items():
+            means[name] = 0.9 * means[name] + 0.1 * gradient
+            squares[name] = 0.999 * squares[name] + 0.001 * gradient**2
+            weights[name] = weights[name] - rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
+        seen += len(batch)
+    if seen:
+        values = [tensor.ravel() for tensor in weights.values()]
+        yield pa.record_batch({"name": list(weights), "values": values, "examples": [seen] * len(values)})
+
+
+def _average(copies: DataFrame, like: Weights) -> Weights:
+    """The mean of the tasks' copies, weighted by their examples. One row per tensor comes back."""
+    mean = Summarizer.mean(array_to_vector(F.col("values")), F.col("examples").cast("double"))
+    averaged = dict(copies.groupBy("name").agg(mean).collect())
+    if not averaged:
+        raise ValueError("there are no examples to learn from")
+    return {name: averaged[name].toArray().reshape(tensor.shape) for name, tensor in like.items()}
+
+
+def _input_encoder(encoder: SubwordEncoder) -> Callable[[pa.Array], pa.StructArray]:
+    encode_batch = encoder.batch_encoder()
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        parts = pc.split_pattern(texts.fill_null(""), COMMENT_HEADING, max_splits=1, reverse=True)
+        whole = encode_batch(texts)
+        comment = encode_batch(parts.flatten().take(list_bounds(parts)[1:] - 1))
+        return pa.StructArray.from_arrays(
+            [
+                regroup(pa.array(whole.positions), whole.bounds, nulls_like=parts),
+                pa.array(1 + whole.uncut_lengths - comment.uncut_lengths, pa.int32()),
+            ],
+            ["pieces", "comment_start"],
+        )
+
+    return encode
+
+
+def _as_sequences(inputs: pa.StructArray) -> Sequences:
+    pieces, comment_starts = inputs.flatten()
+    return Sequences(pieces.flatten().to_numpy(), list_bounds(pieces), comment_starts.to_numpy())

@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.operators import maintenance
-from stancetide.operators.collection import comment_messages
 from stancetide.operators.hourly import hourly_totals, labelled_messages
-from stancetide.operators.labelling import label_messages
-from stancetide.operators.messages import accepted_records
 from stancetide.plans.inputs import Inputs
 from stancetide.sources.keyed_table import hourly_table
 from stancetide.streaming.hourly import start_hourly_stance
@@ -26,11 +23,7 @@ def hourly_stance_float32(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw dumps in batch, upsert that into the live table, and return the table."""
     inputs = Inputs(spark, data_dir)
-    collected = comment_messages(
-        inputs.comments, inputs.comments, inputs.posts, inputs.gate, inputs.watched
-    )
-    totals = hourly_totals(label_messages(accepted_records(collected), inputs.lexicon))
-    return maintenance.backfill(inputs.stored_hourly, totals)
+    return maintenance.backfill(inputs.stored_hourly, inputs.hourly_of_raw_tables(inputs.lexicon))
 
 
 def relabel_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from stancetide.functions.records import Communities
 from stancetide.models.lexicon import LexiconScorer
+from stancetide.models.scorer import Scorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
+from stancetide.operators.collection import comment_messages
 from stancetide.operators.evaluation import usable_examples
 from stancetide.operators.hourly import hourly_totals, labelled_messages
-from stancetide.operators.labelling import label_archive
-from stancetide.operators.messages import accepted_messages
+from stancetide.operators.labelling import label_archive, label_messages
+from stancetide.operators.messages import accepted_messages, accepted_records
 from stancetide.operators.topic import TopicGate
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable, hourly_table
@@ -115,6 +117,11 @@ class Inputs(Tables):
         """The communities to collect."""
         return self.word_list("watched_communities")
 
+    def hourly_of_raw_tables(self, scorer: Scorer) -> DataFrame:
+        """The hourly totals of the messages that the collector would publish from the raw tables."""
+        fields = comment_messages(self.comments, self.comments, self.posts, self.gate, self.watched)
+        return hourly_totals(label_messages(accepted_records(fields), scorer))
+
     def collector(self, communities: Communities) -> Collector:
         """A collector whose topics and quarantine lie in the working folder."""
         return Collector(self, communities, (self.work / "topics").path, self.work / "quarantine")

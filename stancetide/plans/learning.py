@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.functions.times import utc_hour
-from stancetide.operators import training
+from stancetide.operators import themes, training
+from stancetide.operators.hourly import labelled_messages
+from stancetide.operators.labelling import score_columns
+from stancetide.operators.rows import latest_copies
+from stancetide.operators.topic import judge_posts
 from stancetide.plans.inputs import Inputs
 from stancetide.sources.keyed_table import hourly_table
+from stancetide.sources.scratch import materialize
 from stancetide.streaming.hourly import LABELLED_MESSAGE, start_labelling, start_totalling
 
 
@@ -34,3 +39,27 @@ def stream_label_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     start_totalling(labelled, hourly_table(inputs.work / "hourly"), run.part("totals")).wait()
     stored = spark.read.schema(LABELLED_MESSAGE).parquet(labels.path)
     return stored.select("msg_id", utc_hour("event_time").alias("date"), "subreddit", "label")
+
+
+def fine_tune_stance_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune and save the compact transformer, and score the held-out examples with it."""
+    inputs = Inputs(spark, data_dir)
+    scorer = training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")
+    return training.held_out_predictions(inputs.examples, scorer, "logit")
+
+
+def transformer_stance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label every comment message with the newly fine-tuned transformer: the greatest logit wins."""
+    inputs = Inputs(spark, data_dir)
+    scorer = training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")
+    logits = score_columns("logit", scorer.labels)
+    return labelled_messages(inputs.log, scorer).select("msg_id", *logits, "class_id", "label")
+
+
+def discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the themes of the on-topic threads, and report each one's volume and stance mix."""
+    inputs = Inputs(spark, data_dir)
+    on_topic = judge_posts(inputs.posts, inputs.gate).where("on_topic")
+    posts = materialize(on_topic.select("link_id", "title", "selftext"))
+    learned = themes.learn_themes(posts, latest_copies(inputs.comments), inputs.gate.stop_words)
+    return themes.theme_report(learned, inputs.labelled_archive)
