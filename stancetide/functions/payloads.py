@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from stancetide.functions.columns import ColumnOrName, as_column
 
@@ -24,18 +24,20 @@ def decode_payload(value: ColumnOrName, schema: StructType) -> Column:
 
 
 def _is_one_object(text: Column) -> Column:
-    """Check the syntax, since `from_json` ignores whatever follows the first JSON value.
+    """Check the syntax with a parse that converts no field.
 
-    Between brackets, a single value is an array of length 1. A text that closes the bracket
+    `from_json` ignores what follows the first value, and takes a broken string for a wrong type.
+    Between brackets, a single object is an array of length 1. A text that closes the bracket
     itself could fake that, but then an element appended to it would not be counted.
     """
 
-    def length_with(ending: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(ending)))
+    def objects_with(ending: str) -> Column:
+        wrapped = F.concat(F.lit("["), text, F.lit(ending))
+        return F.size(F.from_json(wrapped, ArrayType(StructType()), _STRICT_JSON))
 
     return (
         F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
         & F.is_valid_utf8(text)
-        & (length_with("]") == 1)
-        & (~text.contains("]") | (length_with(",0]") == 2))
+        & (objects_with("]") == 1)
+        & (~text.contains("]") | (objects_with(",{}]") == 2))
     )

@@ -32,7 +32,7 @@ class OnnxScorer(ColumnScorer):
         labels: Sequence[str] = STANCES,
         batch_size: int = 32,
     ):
-        if model_file.usage().bytes > MAX_MODEL_BYTES:
+        if model_file.size() > MAX_MODEL_BYTES:
             raise ValueError(f"{model_file.path} is larger than {MAX_MODEL_BYTES} bytes")
         spark = model_file.spark
         content = spark.read.format("binaryFile").load(model_file.path).first().content

@@ -1,22 +1,27 @@
 """Stance models learned from labelled examples with MLlib."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Self
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import evaluated_once
+from stancetide.functions.columns import evaluated_once, name_at
 from stancetide.functions.prompts import COMMENT_HEADING
 from stancetide.functions.text import TOKEN_PATTERN
 from stancetide.models.cards import read_card, write_card
 from stancetide.models.scorer import Scorer
 from stancetide.sources.folders import Folder
+from stancetide.sources.scratch import cached, checkpoint
 from stancetide.stances import STANCES
 
 KIND = "mllib"
@@ -24,23 +29,24 @@ KIND = "mllib"
 NAIVE_BAYES = "naive_bayes"
 LOGISTIC = "logistic"
 
-# The most terms that a model keeps weights for, which bounds its size.
+# A model has weights for the terms of at least LEAST_EXAMPLES examples, and MAX_TERMS at most.
+LEAST_EXAMPLES = 3
 MAX_TERMS = 1 << 18
 
+_CONTEXT_MARK = "context:"
+
 
 @dataclass(frozen=True)
 class Settings:
     """How to learn a model.
 
     `strength` is the additive smoothing of naive Bayes, or the L2 penalty of logistic regression.
-    A word of the comment counts `comment_weight` times as much as one of its context, and a term
-    needs to occur in `least_examples` examples.
+    A word of the comment counts `comment_weight` times as much as one of its context.
     """
 
     kind: str = NAIVE_BAYES
     strength: float = 15.0
     comment_weight: int = 4
-    least_examples: int = 3
 
     def __post_init__(self):
         if self.kind not in (NAIVE_BAYES, LOGISTIC):
@@ -99,20 +105,47 @@ class TrainedScorer(Scorer):
 def train(
     examples: DataFrame, settings: Settings = Settings(), labels: Sequence[str] = STANCES
 ) -> TrainedScorer:
-    """Learn `truth` from `text`. Fitting takes several passes, so pass stored examples."""
-    present = examples.where(F.col("truth").isin(*labels)).agg(F.collect_set("truth")).first()[0]
-    learned = [label for label in labels if label in present]
-    if not learned:
-        raise ValueError("there are no examples to learn from")
-    classes = examples.withColumn("class", F.array_position(F.lit(learned), F.col("truth")) - 1.0)
-    counter = CountVectorizer(
-        inputCol="terms", outputCol="features", minDF=settings.least_examples, vocabSize=MAX_TERMS
-    )
-    pipeline = Pipeline(stages=[_term_extractor(settings), counter, _classifier(settings)])
-    return TrainedScorer(pipeline.fit(classes), tuple(labels), learned, settings)
-
-
-def _term_extractor(settings: Settings) -> SQLTransformer:
+    """Learn `truth`, which must be one of the labels, from `text`."""
+    extractor = _term_extractor()
+    with cached(extractor.transform(examples).select("truth", "terms")) as prepared:
+        learned = _labels_with_examples(prepared, labels)
+        counter = _fit_counter(prepared)
+        classifier = _fit_classifier(counter.transform(prepared), counter, learned, settings)
+    pipeline = PipelineModel([extractor, counter, *classifier.stages])
+    return TrainedScorer(pipeline, tuple(labels), learned, settings)
+
+
+def out_of_fold_predictions(
+    examples: DataFrame, candidates: Sequence[Settings], folds: int, labels: Sequence[str] = STANCES
+) -> DataFrame:
+    """For each `candidate` (from 0) and example: the `prediction` learned from the other folds.
+
+    Folds go by text, so a text that occurs twice is never both learned and tested. The texts are
+    tokenised once, and the candidates share each fold's vocabulary.
+    """
+    with_folds = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+    terms = _term_extractor().transform(with_folds).select("fold", "truth", "terms")
+
+    @inheritable_thread_target(examples.sparkSession)
+    def predict_fold(fold: int) -> DataFrame:
+        held_out = F.col("fold") == fold
+        learned = _labels_with_examples(terms.where(~held_out), labels)
+        counter = _fit_counter(terms.where(~held_out))
+        prediction = name_at(F.col("prediction").cast("int"), learned).alias("prediction")
+        with cached(counter.transform(terms).drop("terms")) as counted:
+            predictions = [
+                _fit_classifier(counted.where(~held_out), counter, learned, settings)
+                .transform(counted.where(held_out))
+                .select(F.lit(index).alias("candidate"), "fold", "truth", prediction)
+                for index, settings in enumerate(candidates)
+            ]
+            return checkpoint(reduce(DataFrame.union, predictions))
+
+    with cached(terms), ThreadPoolExecutor(folds) as pool:
+        return reduce(DataFrame.union, pool.map(predict_fold, range(folds)))
+
+
+def _term_extractor() -> SQLTransformer:
     """Turn `text` into `terms`, keeping the comment's words apart from those of its context."""
 
     def words_of(text: str) -> str:
@@ -122,8 +155,8 @@ def _term_extractor(settings: Settings) -> SQLTransformer:
     return SQLTransformer(
         statement=f"""
         SELECT * EXCEPT (lowered, comment), concat(
-            flatten(array_repeat({words_of("comment")}, {settings.comment_weight})),
-            transform({words_of(context)}, word -> concat('context:', word))
+            {words_of("comment")},
+            transform({words_of(context)}, word -> concat('{_CONTEXT_MARK}', word))
         ) AS terms
         FROM (
             SELECT *, lower(coalesce(text, '')) AS lowered,
@@ -133,7 +166,33 @@ def _term_extractor(settings: Settings) -> SQLTransformer:
     )
 
 
-def _classifier(settings: Settings) -> Estimator:
+def _labels_with_examples(examples: DataFrame, labels: Sequence[str]) -> list[str]:
+    present = examples.agg(*(F.bool_or(F.col("truth") == label) for label in labels)).first()
+    if not any(present):
+        raise ValueError("there are no examples to learn from")
+    return [label for label, has_examples in zip(labels, present) if has_examples]
+
+
+def _fit_counter(terms: DataFrame) -> CountVectorizerModel:
+    counter = CountVectorizer(minDF=LEAST_EXAMPLES, vocabSize=MAX_TERMS)
+    return counter.setInputCol("terms").setOutputCol("counts").fit(terms)
+
+
+def _fit_classifier(
+    counted: DataFrame, counter: CountVectorizerModel, labels: list[str], settings: Settings
+) -> PipelineModel:
+    weights = [
+        1 if term.startswith(_CONTEXT_MARK) else settings.comment_weight
+        for term in counter.vocabulary
+    ]
+    scaler = ElementwiseProduct(
+        scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
+    )
+    classes = counted.withColumn("class", F.array_position(F.lit(labels), F.col("truth")) - 1.0)
+    return Pipeline(stages=[scaler, _estimator(settings)]).fit(classes)
+
+
+def _estimator(settings: Settings) -> Estimator:
     if settings.kind == NAIVE_BAYES:
         return NaiveBayes(labelCol="class", smoothing=settings.strength)
     return LogisticRegression(

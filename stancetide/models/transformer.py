@@ -22,6 +22,7 @@ from stancetide.models.scorer import ColumnScorer
 from stancetide.models.subwords import START, SubwordEncoder, SubwordScorer
 from stancetide.schemas import DOUBLE, INT, record
 from stancetide.sources.folders import Folder
+from stancetide.sources.scratch import cached
 
 KIND = "transformer"
 
@@ -103,17 +104,14 @@ def fine_tune(
         )
         .repartition(examples.sparkSession.sparkContext.defaultParallelism, "turn")
         .sortWithinPartitions("turn")
-        .persist()
     )
     weights = model.weights
-    try:
+    with cached(shares):
         for _ in range(plan.epochs):
             copies = shares.mapInArrow(
                 partial(_train_copy, weights, plan), "name string, values array<double>, examples bigint"
             )
             weights = _average(copies, weights)
-    finally:
-        shares.unpersist()
     return replace(model, weights=weights)
 
 

@@ -37,10 +37,13 @@ def confusion_matrix(predictions: DataFrame, labels: Sequence[str] = STANCES) ->
     return _count_cells(predictions, labels).select(F.inline(F.array(*rows)))
 
 
-def classification_report(predictions: DataFrame, labels: Sequence[str] = STANCES) -> DataFrame:
+def classification_report(
+    predictions: DataFrame, labels: Sequence[str] = STANCES, per: Sequence[str] = ()
+) -> DataFrame:
     """Precision, recall, F1 and support per label, then accuracy and both averages.
 
-    A score whose denominator is zero is 0. Accuracy stands in the `f1` column.
+    A score whose denominator is zero is 0. Accuracy stands in the `f1` column. With `per`, there
+    is one report for each combination of those columns.
     """
     cells = _cells(labels)
     correct = [row[index] for index, row in enumerate(cells)]
@@ -56,7 +59,8 @@ def classification_report(predictions: DataFrame, labels: Sequence[str] = STANCE
         )
         for label, hits, guesses, truths in zip(labels, correct, predicted, support)
     ]
-    scored = _count_cells(predictions, labels).select(
+    scored = _count_cells(predictions, labels, per).select(
+        *per,
         F.array(*per_label).alias("classes"),
         sum(correct).alias("correct"),
         sum(support).alias("total"),
@@ -82,7 +86,7 @@ def classification_report(predictions: DataFrame, labels: Sequence[str] = STANCE
     summaries = F.array(
         summary("accuracy", accuracy), summary("macro avg", macro), summary("weighted avg", weighted)
     )
-    return scored.select(F.inline(F.concat("classes", summaries)))
+    return scored.select(*per, F.inline(F.concat("classes", summaries)))
 
 
 def corrected_shares(
@@ -122,11 +126,13 @@ def corrected_shares(
     )
 
 
-def _count_cells(predictions: DataFrame, labels: Sequence[str]) -> DataFrame:
+def _count_cells(
+    predictions: DataFrame, labels: Sequence[str], per: Sequence[str] = ()
+) -> DataFrame:
     """The whole confusion matrix in one row, which exists even if there are no predictions."""
     is_true = [F.col("truth") == label for label in labels]
     is_predicted = [F.col("prediction") == label for label in labels]
-    return predictions.agg(
+    return predictions.groupBy(*per).agg(
         *(
             F.count_if(truth & prediction).alias(_cell_name(row, column))
             for row, truth in enumerate(is_true)

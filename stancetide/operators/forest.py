@@ -1,35 +1,37 @@
 """Walks over trees of any depth and width, in a number of joins logarithmic in their depth.
 
-The input has one row per node, with its `id` and the id of its `parent`. A parent may be null or
+The input has one row per node, with its string `id` and the id of its `parent`. A parent may be null or
 name no node, and links may form cycles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancetide.operators.skew import HotKeys
+from stancetide.schemas import BIGINT, STRING, record
 from stancetide.sources.scratch import materialize_counting
 
+# The known part of a node's chain: its `top` node, the hops up to it, and that node's parent.
+_STRETCH = record(id=STRING, top=STRING, depth=BIGINT, above=STRING)
+
 
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Each node's `root_id` and `depth`, and whether its chain is `broken`.
 
     A chain is broken if the root's parent is missing, or if it runs into a cycle; then it has
     neither root nor depth. Every node knows a stretch of its chain, and doubles it by appending
-    the stretch known to the node above. Only the nodes still climbing are written again.
+    the stretch known to the node above. Only the nodes still climbing are written again. The
+    first stretch is found without a join, so it pays to pass related nodes next to each other.
     """
+    stretches = nodes.select("id", "parent").mapInArrow(_climb_within_batches, _STRETCH)
     latest, climbing = materialize_counting(
-        nodes.select(
-            "id",
-            F.col("id").alias("top"),
-            F.lit(0).cast("bigint").alias("depth"),
-            F.col("parent").alias("above"),
-            F.col("parent").isNotNull().alias("climbing"),
-        ),
-        "climbing",
+        stretches.withColumn("climbing", F.col("above").isNotNull()), "climbing"
     )
     arrived = []
     while climbing:
@@ -105,5 +107,17 @@ def descendant_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
+def _climb_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each node's parents for as long as they are in the same Arrow batch."""
+    for batch in batches:
+        ids, parents = batch.columns
+        parent_row = pc.index_in(parents, ids).fill_null(-1).to_numpy()
+        depth = (parent_row >= 0).astype(np.int64)
+        top = np.where(depth, parent_row, np.arange(len(batch)))
+        for _ in range(len(batch).bit_length()):
+            depth, top = depth + depth[top], top[top]
+        yield pa.record_batch([ids, ids.take(top), depth, parents.take(top)], _STRETCH.names)
+
+
 def _union(*parts: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.columns import sum_or_zero
 from stancetide.operators.skew import HotKeys
-from stancetide.sources.scratch import checkpoint, materialize, materialize_counting
+from stancetide.sources.scratch import cached, checkpoint, materialize, materialize_counting
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -35,12 +35,11 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         .join(hot.copy(nodes.withColumnRenamed("node", "source")), hot.join_columns)
         .select(*hot.join_columns, "target", (F.col("weight") / F.col("weight_out")).alias("share"))
         .sortWithinPartitions(*hot.join_columns)
-        .persist()
     )
     damped_inflow = damping * F.coalesce("inflow", F.lit(0.0))
     even_share = 1 / node_count
     inflows = nodes.select(F.col("node").alias("source"), F.lit(0.0).alias("inflow"))
-    try:
+    with cached(links):
         for _ in range(iterations):
             flow = Observation()
             inflows = checkpoint(
@@ -50,8 +49,6 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
                 .observe(flow, sum_or_zero("inflow").alias("total"))
             )
             even_share = (1 - damping * flow.get["total"]) / node_count
-    finally:
-        links.unpersist()
     return nodes.join(inflows.withColumnRenamed("source", "node"), "node", "left").select(
         *nodes.columns, (damped_inflow + even_share).alias("score")
     )

@@ -13,6 +13,9 @@ from stancetide.schemas import COMMENT_MESSAGE, ENVELOPE, STRING, record
 # The first second of the year 10000. It also rules out current times given in milliseconds.
 END_OF_TIME = 253_402_300_800
 
+# The order in which messages reached the broker; the position breaks ties.
+ARRIVAL = ("published_at", "msg_id")
+
 REJECTED_MESSAGE = record(ENVELOPE, reason=STRING)
 
 
@@ -46,13 +49,13 @@ def rejected_messages(envelopes: DataFrame, schema: StructType = COMMENT_MESSAGE
 
 
 def arrival_order() -> Column:
-    """Sorts messages by their arrival at the broker; the position breaks ties."""
-    return F.struct("published_at", "msg_id")
+    """One value that sorts messages by their arrival."""
+    return F.struct(*ARRIVAL)
 
 
 def last_messages(messages: DataFrame) -> DataFrame:
     """The last message about each comment. Messages without an id are left out."""
-    return last_per_key(messages.where(F.col("id").isNotNull()), "id", arrival_order())
+    return last_per_key(messages.where(F.col("id").isNotNull()), "id", ARRIVAL)
 
 
 def _decoded(envelopes: DataFrame, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stancetide.sources.scratch import materialize
 
 # Up to this many rows may safely meet in a single window partition.
-ROWS_PER_WINDOW = 1_000_000
+ROWS_PER_WINDOW = 250_000
 
 _RANGE = "row_range"
 
@@ -19,12 +19,19 @@ def with_previous(
     """Add `previous`: the last non-null `value` on an earlier row with the same key.
 
     This is both `lag` and, over the union of two tables, an as-of join. `row_bound` is any upper
-    bound on the rows of one key. If it allows a key too large for a task, all rows are cut into
-    consecutive ranges, and each range hands just one value on to those after it.
+    bound on the rows of one key; a low one saves counting them. If a key is too large for a task,
+    all rows are cut into consecutive ranges, and each hands just one value on to those after it.
     """
-    if row_bound <= ROWS_PER_WINDOW:
-        return rows.withColumn("previous", _last_before(value, [key], order))
+    if row_bound > ROWS_PER_WINDOW:
+        rows = materialize(rows)
+        if not rows.groupBy(key).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
+            return _with_previous_by_ranges(rows, key, order, value)
+    return rows.withColumn("previous", _last_before(value, [key], order))
 
+
+def _with_previous_by_ranges(
+    rows: DataFrame, key: str, order: Sequence[str], value: str
+) -> DataFrame:
     # Range boundaries are drawn anew on every evaluation, so they are fixed by writing the rows.
     ranged = rows.repartitionByRange(key, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged = materialize(ranged)

@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from stancetide.functions.columns import ColumnOrName
 
 
-def last_per_key(rows: DataFrame, key: str, order: ColumnOrName) -> DataFrame:
-    """The row with the greatest `order` for each key. Rows that tie must be copies."""
-    others = [F.max_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*others).select(*rows.columns)
+def last_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The row that sorts last by the `order` columns, for each key. Tied rows must be copies."""
+    return top_rows(rows, 1, [F.desc(name) for name in order], per=[key]).drop("rank")
 
 
 def latest_copies(fetched: DataFrame) -> DataFrame:
     """The most recently fetched copy of each comment or post."""
-    return last_per_key(fetched, "id", "retrieved_at")
+    return last_per_key(fetched, "id", ["retrieved_at"])
 
 
 def top_rows(
@@ -24,7 +23,8 @@ def top_rows(
 ) -> DataFrame:
     """The first `limit` rows in `order`, overall or per group, numbered from 1 in `rank`.
 
-    Every task passes on only its own best rows of each group.
+    Spark applies the limit before the shuffle too (a partial `WindowGroupLimit`), so every task
+    passes on at most `limit` rows of a group, however large the group is.
     """
     if not per:
         rows = rows.orderBy(*order).limit(limit)

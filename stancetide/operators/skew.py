@@ -6,8 +6,16 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is dealt out to several tasks.
-ROWS_PER_SLICE = 100_000
+# A key with more rows than this is hot, and is dealt out to several tasks.
+HOT_KEY_ROWS = 100_000
+
+# A hot key also holds more than 1 / MAX_HOT_KEYS of all rows, so there are fewer than this many.
+MAX_HOT_KEYS = 10_000
+
+# Slices are this many times smaller than the least hot key, so that hashing spreads them evenly.
+_FINENESS = 8
+
+_SLICE = 100_000
 
 # A hot key also holds more than 1 / MAX_HOT_KEYS of all rows, so there are fewer than this many.
 MAX_HOT_KEYS = 10_000
@@ -30,11 +38,12 @@ class HotKeys:
         self.key = key
         self._slices = None
         row_count = rows.count() if row_count is None else row_count
-        slice_rows = max(ROWS_PER_SLICE, row_count / MAX_HOT_KEYS)
-        if row_count <= slice_rows:
+        threshold = max(HOT_KEY_ROWS, row_count / MAX_HOT_KEYS)
+        if row_count <= threshold:
             return
-        counted = rows.groupBy(key).agg(F.ceil(F.count("*") / slice_rows).alias(_SLICES))
-        if hot := counted.where(F.col(_SLICES) > 1).collect():
+        slices = F.ceil(F.count("*") * _FINENESS / threshold)
+        counted = rows.groupBy(key).agg(slices.alias(_SLICES))
+        if hot := counted.where(F.col(_SLICES) > _FINENESS).collect():
             self._slices = F.broadcast(rows.sparkSession.createDataFrame(hot, counted.schema))
 
     @classmethod

@@ -86,7 +86,10 @@ def reply_stance_matrix(labelled: DataFrame) -> DataFrame:
 
 def reply_depths(comments: DataFrame) -> DataFrame:
     """Each fetched comment's depth and the comment that opened its branch."""
-    return find_roots(latest_copies(comments).select("id", parent_comment_id().alias("parent")))
+    # Ranges keep a thread's comments together, yet divide a thread that is too large for one task.
+    layout = ["link_id", "created_utc", "id"]
+    nodes = latest_copies(comments).select(*layout, parent_comment_id().alias("parent"))
+    return find_roots(nodes.repartitionByRange(*layout).sortWithinPartitions(*layout))
 
 
 def subtree_totals(labelled: DataFrame) -> DataFrame:

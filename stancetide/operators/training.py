@@ -1,18 +1,15 @@
 """Training and choosing stance models. Nothing is ever learned from the test split."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from statistics import fmean
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stancetide.functions.columns import constant
 from stancetide.models.scorer import Scorer
 from stancetide.models.subwords import SubwordScorer
-from stancetide.models.trained import Settings, TrainedScorer, train
+from stancetide.models.trained import Settings, TrainedScorer, out_of_fold_predictions, train
 from stancetide.models.transformer import FineTuning, TransformerScorer, fine_tune
 from stancetide.operators.evaluation import classification_report, predict
 from stancetide.operators.labelling import score_columns
@@ -39,8 +36,6 @@ TUNING_RESULT = record(
     test_rows=BIGINT,
 )
 
-_CONCURRENT_FITS = 6
-
 
 def split(examples: DataFrame, name: str) -> DataFrame:
     """The examples of one split."""
@@ -72,35 +67,27 @@ def held_out_predictions(examples: DataFrame, scorer: Scorer, score_name: str =
 
 
 def cross_validate(examples: DataFrame, candidates: Sequence[Settings], folds: int) -> list[float]:
-    """Each candidate's mean macro F1 over the same folds.
-
-    Folds go by text, so a text that occurs twice is never both learned and tested.
-    """
-    fold_of_example = F.pmod(F.xxhash64("text"), F.lit(folds))
-
-    @inheritable_thread_target(examples.sparkSession)
-    def macro_f1(settings: Settings, fold: int) -> float:
-        scorer = train(examples.where(fold_of_example != fold), settings)
-        return _report_line(examples.where(fold_of_example == fold), scorer, "macro avg").f1
-
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        runs = [[pool.submit(macro_f1, each, fold) for fold in range(folds)] for each in candidates]
-        return [fmean(run.result() for run in candidate_runs) for candidate_runs in runs]
+    """Each candidate's mean macro F1 over the same folds."""
+    predictions = out_of_fold_predictions(examples, candidates, folds)
+    means = (
+        classification_report(predictions, per=["candidate", "fold"])
+        .where(F.col("name") == "macro avg")
+        .groupBy("candidate")
+        .agg(F.sum("f1") / folds)
+    )
+    return [score for _, score in sorted(means.collect())]
 
 
 def tune(
     examples: DataFrame, folder: Folder, candidates: Sequence[Settings] = CANDIDATES, folds: int = 3
 ) -> DataFrame:
-    """Choose settings by cross-validation, then train, save and test them. One row per candidate."""
-    training = split(examples, TRAIN).persist()
-    try:
-        train_rows = training.count()
-        scores = cross_validate(training, candidates, folds)
-        best = scores.index(max(scores))
-        scorer = train_and_save(training, folder, candidates[best])
-    finally:
-        training.unpersist()
-    accuracy = _report_line(split(examples, TEST), scorer, "accuracy")
+    """Choose settings by cross-validation, then train, save and test them. A row per candidate."""
+    scores = cross_validate(split(examples, TRAIN), candidates, folds)
+    best = scores.index(max(scores))
+    scorer = train_and_save(examples, folder, candidates[best])
+    report = classification_report(held_out_predictions(examples, scorer))
+    accuracy = report.where(F.col("name") == "accuracy").first()
+    train_rows = split(examples, TRAIN).count()
     rows = [
         {
             "candidate": index + 1,
@@ -114,8 +101,3 @@ def tune(
         for index, settings in enumerate(candidates)
     ]
     return examples.sparkSession.tvf.inline(constant(rows, ArrayType(TUNING_RESULT)))
-
-
-def _report_line(examples: DataFrame, scorer: Scorer, name: str) -> Row:
-    report = classification_report(predict(examples, scorer), scorer.labels)
-    return report.where(F.col("name") == name).first()

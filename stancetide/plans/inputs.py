@@ -129,7 +129,7 @@ class Inputs(Tables):
     def backlog_run(self, table: str, job: str = "job") -> RunOptions:
         """Options for a stream job that works off what a table amounts to, and then ends."""
         options = RunOptions(self.work / "checkpoints" / job, interval=None)
-        return options.sized_for(self.usage(table).bytes)
+        return options.sized_for(self.size(table))
 
     def replay_daily(self, table: str, start_job: Callable[[DataFrame, RunOptions], Job]) -> None:
         """Feed a table to a stream job one UTC day of arrival after another, oldest first."""

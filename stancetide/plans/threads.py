@@ -23,7 +23,8 @@ def thread_stance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_stance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community, which stance answers which, and how such replies are upvoted."""
-    return threads.reply_stance_matrix(materialize(Inputs(spark, data_dir).labelled_archive))
+    labelled = Inputs(spark, data_dir).labelled_archive
+    return threads.reply_stance_matrix(materialize(labelled.drop("link_id", "author")))
 
 
 def reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, depth, upvotes and sides of the whole discussion that each comment set off."""
-    return threads.subtree_totals(materialize(Inputs(spark, data_dir).labelled_archive))
+    labelled = Inputs(spark, data_dir).labelled_archive
+    return threads.subtree_totals(materialize(labelled.select("id", "parent_id", "ups", "label")))
 
 
 def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:

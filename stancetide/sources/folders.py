@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -12,13 +12,6 @@ from pyspark.sql import SparkSession
 _PENDING = "_pending"
 
 
-class Usage(NamedTuple):
-    """How much a folder holds."""
-
-    files: int
-    bytes: int
-
-
 @dataclass(frozen=True)
 class Folder:
     """A path, resolved through the session's Hadoop configuration."""
@@ -54,10 +47,15 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def usage(self) -> Usage:
-        """The number and size of the files at or below this path."""
-        summary = self._file_system.getContentSummary(self._location)
-        return Usage(summary.getFileCount(), summary.getLength())
+    def size(self) -> int:
+        """The bytes in the files at or below this path."""
+        if not self.exists():
+            raise FileNotFoundError(self.path)
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def is_posix(self) -> bool:
+        """Whether this is a `file:` path, on a local or mounted disk."""
+        return self._file_system.getUri().getScheme() == "file"
 
     def move_to(self, target: Self) -> None:
         """Rename this folder to `target`, which must not exist yet."""

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return application / f"{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors inside a `with` block. Their lineage stays, to replace lost ones."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute an aggregate once, for a caller that uses it several times."""
     shared_folder(rows.sparkSession)

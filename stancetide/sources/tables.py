@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from stancetide import schemas
-from stancetide.sources.folders import Folder, Usage
+from stancetide.sources.folders import Folder
 
 TABLE_SCHEMAS = {
     "raw_comments": schemas.RAW_COMMENT,
@@ -21,6 +22,7 @@ TABLE_SCHEMAS = {
 
 # The unique keys of the tables whose every row goes straight into costly text work.
 _SPREAD_KEYS = {"comment_topic": "msg_id", "stance_examples": "example_id"}
+_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 # The most entries that a hand-kept list or a model's vocabulary may have.
@@ -44,8 +46,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """A whole table."""
-        table = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).path)
-        return self._spread(table, name)
+        return self._spread(self._scan(name), name)
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream: its present files are the first batch, and new files follow."""
@@ -57,19 +58,24 @@ class Tables:
         """The distinct lower-cased entries of a hand-kept list, in code point order."""
         return tuple(sorted({entry.lower() for (entry,) in parameter_rows(self.read(name))}))
 
-    def usage(self, name: str) -> Usage:
-        """The number and size of a table's files."""
-        return self._location(name).usage()
+    def size(self, name: str) -> int:
+        """The bytes in a table's files."""
+        return self._location(name).size()
 
     def _location(self, name: str) -> Folder:
         return Folder(self.spark, self.data_dir) / f"{name}.parquet"
 
+    def _scan(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).path)
+
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a table too small to give each core a row group. Larger ones are left alone."""
+        """Deal out a table whose few row groups would leave most cores idle. Large ones never do."""
         if name not in _SPREAD_KEYS:
             return rows
-        cores = self.spark.sparkContext.defaultParallelism
-        usage = self.usage(name)
-        if usage.files >= cores or usage.bytes >= cores * _ROW_GROUP_BYTES:
+        cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)
+        if size >= cores * _ROW_GROUP_BYTES:
+            return rows
+        busy_tasks = self._scan(name).select(F.spark_partition_id()).distinct()
+        if size > _SMALL_TABLE_BYTES and busy_tasks.count() > cores / 2:
             return rows
         return rows.repartition(cores, _SPREAD_KEYS[name])

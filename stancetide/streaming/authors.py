@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from stancetide.functions.times import utc_day
 from stancetide.models.scorer import Scorer
 from stancetide.operators.hourly import labelled_messages
-from stancetide.operators.messages import arrival_order
+from stancetide.operators.messages import ARRIVAL
 from stancetide.operators.ordered import with_previous
 from stancetide.operators.rows import last_per_key
 from stancetide.schemas import BIGINT, DATE, STRING, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable
+from stancetide.sources.scratch import cached
 from stancetide.stances import SIDES
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 
@@ -38,7 +39,7 @@ class StanceSwitches:
         sided = (
             labelled_messages(envelopes, scorer)
             .where(F.col("author").isNotNull() & F.col("label").isin(*SIDES))
-            .select("author", "published_at", "msg_id", "label")
+            .select("author", *ARRIVAL, "label")
         )
         return for_each_batch(sided, self.process, options)
 
@@ -47,25 +48,9 @@ class StanceSwitches:
 
         In this order a batch that is run again never counts against sides it has itself stored.
         """
-        sided.persist()
-        try:
-            # The stored sides have no arrival time, so they sort before the batch's messages.
-            timeline = sided.unionByName(self.last_sides.read(), allowMissingColumns=True)
-            counts = (
-                with_previous(timeline, "author", ["published_at", "msg_id"], "label", sided.count() + 1)
-                .where(F.col("previous").isNotNull())
-                .groupBy(
-                    utc_day("published_at").alias("delivery"),
-                    F.col("previous").alias("previous_label"),
-                    "label",
-                    "author",
-                )
-                .agg(F.count("*").alias("transitions"))
-            )
-            self.transitions.append(counts, entry)
-            self.last_sides.upsert(last_per_key(sided, "author", arrival_order()))
-        finally:
-            sided.unpersist()
+        with cached(sided):
+            self.transitions.append(_count_transitions(sided, self.last_sides.read()), entry)
+            self.last_sides.upsert(last_per_key(sided, "author", ARRIVAL))
 
     def read(self) -> DataFrame:
         """The transitions and their distinct authors, per UTC day of arrival and pair of sides."""
@@ -74,3 +59,15 @@ class StanceSwitches:
             .groupBy("delivery", "previous_label", "label")
             .agg(F.sum("transitions").alias("transitions"), F.count_distinct("author").alias("authors"))
         )
+
+
+def _count_transitions(sided: DataFrame, last_sides: DataFrame) -> DataFrame:
+    # The stored sides have no arrival time, so they sort before the batch's messages.
+    timeline = sided.unionByName(last_sides, allowMissingColumns=True)
+    return (
+        with_previous(timeline, "author", ARRIVAL, "label", row_bound=sided.count() + 1)
+        .where(F.col("previous").isNotNull())
+        .withColumnRenamed("previous", "previous_label")
+        .groupBy(utc_day("published_at").alias("delivery"), "previous_label", "label", "author")
+        .agg(F.count("*").alias("transitions"))
+    )

@@ -16,7 +16,15 @@ LIVE_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "15 minutes"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 2 * 1024 * 1024
+_INPUT_BYTES_PER_PARTITION = 1024 * 1024
+
+# On a POSIX disk a plain rename is atomic. Spark's default manager starts helper processes there
+# for every checkpoint file, which costs a small batch more than its work.
+_POSIX_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -90,6 +98,8 @@ def start(writer: DataStreamWriter, options: RunOptions) -> Job:
     settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
     if options.partitions:
         settings[_SHUFFLE_PARTITIONS] = str(options.partitions)
+    if options.checkpoint.is_posix():
+        settings.update(_POSIX_SETTINGS)
     writer = writer.option("checkpointLocation", options.checkpoint.path).trigger(**pace)
     with session_settings(options.checkpoint.spark, settings):
         return Job(writer.start())

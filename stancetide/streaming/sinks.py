@@ -7,7 +7,7 @@ from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import ResultTable
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch, start
 
-_UNCUT = {"truncate": False, "numRows": 2**31 - 1}
+_ALL_ROWS = 2**31 - 1
 
 
 def upsert_into(totals: DataFrame, table: ResultTable, options: RunOptions) -> Job:
@@ -24,7 +24,7 @@ def log_changes(totals: DataFrame, log: AppendLog, options: RunOptions, echo: bo
             # The aggregate's state only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
         if echo:
-            log.read_entry(entry).write.format("console").options(**_UNCUT).save()
+            _print_uncut(log.read_entry(entry), entry)
 
     return for_each_batch(totals, append, options, "update")
 
@@ -36,4 +36,9 @@ def append_to_folder(rows: DataFrame, folder: Folder, options: RunOptions) -> Jo
 
 def print_changes(stream: DataFrame, options: RunOptions) -> Job:
     """Print each batch's new or changed rows uncut, for debugging on small input."""
-    return start(stream.writeStream.outputMode("update").format("console").options(**_UNCUT), options)
+    return for_each_batch(stream, _print_uncut, options, "update")
+
+
+def _print_uncut(rows: DataFrame, batch_name: str) -> None:
+    print(batch_name)
+    rows.show(_ALL_ROWS, truncate=False)

@@ -1,7 +1,9 @@
 """Stream jobs over the feed of fetched comments."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,8 +54,10 @@ class ParentEnrichment:
 
     def process(self, fetched: DataFrame, entry: str) -> None:
         """Archive the copies not seen before, and write those that are replies."""
-        unseen = fetched.distinct().join(self.archive.read(), _FETCH, "left_anti")
-        self.archive.append(unseen, entry)
+        # A repeated row has the same fetch time, so Parquet statistics skip the older archive.
+        earliest = fetched.agg(F.min("retrieved_at")).scalar()
+        recent = self.archive.read().where(F.col("retrieved_at") >= earliest)
+        self.archive.append(fetched.distinct().join(recent, _FETCH, "left_anti"), entry)
         replies = self.archive.read_entry(entry).where(answers_comment())
         self.replies.append(_with_parent_as_of_fetch(replies, self.archive.read()), entry)
 
@@ -117,14 +121,21 @@ class EarlyComments:
         )
 
 
-def _distinct_stream(fetched: DataFrame, kind: str, thread: Column, options: RunOptions) -> DataFrame:
+def _distinct_stream(
+    fetched: DataFrame, kind: str, thread: Column, options: RunOptions
+) -> DataFrame:
+    """Each thread, id and creation time once, so that copies do not multiply in the join."""
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    created = F.col("created_utc").alias(f"{kind}_utc")
     return (
-        fetched.select(
-            thread.alias("link_id"),
-            F.col("id").alias(f"{kind}_id"),
-            F.col("created_utc").alias(f"{kind}_utc"),
-            from_epoch_seconds("created_utc").alias(f"{kind}_time"),
-        )
+        fetched.select(thread.alias("link_id"), F.col("id").alias(f"{kind}_id"), created)
+        # On a stream `dropDuplicates` has no map side, and would send all copies to one task.
+        .transform(lambda rows: rows.mapInArrow(without_nearby_copies, rows.schema))
+        .withColumn(f"{kind}_time", from_epoch_seconds(f"{kind}_utc"))
         .withWatermark(f"{kind}_time", options.watermark)
         .dropDuplicates()
     )
