@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.functions.records import ALL_COMMUNITIES
 from stancetide.models.loading import LEXICON, SUBWORD, load_scorer
+from stancetide.models.scorer import RenamedScorer, Scorer
 from stancetide.operators import dashboard, evaluation, maintenance, training
 from stancetide.operators.archives import CommentArchive
 from stancetide.operators.hourly import hourly_totals, labelled_messages
+from stancetide.operators.labelling import label_messages
 from stancetide.plans.catalog import all_queries
 from stancetide.plans.inputs import Inputs
+from stancetide.schemas import RAW_COMMENT
 from stancetide.session import build_session
-from stancetide.sources.dumps import dump_days, read_comment_dumps
+from stancetide.sources.dumps import Dumps
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import CatalogTable, ResultTable, hourly_table
 from stancetide.sources.panels import PanelStore
-from stancetide.sources.topics import open_topic
+from stancetide.sources.topics import Topic, open_topic
 from stancetide.streaming.collector import COMMENTS, TOPIC_OF_KIND, Collector
 from stancetide.streaming.hourly import start_hourly_stance
 from stancetide.streaming.jobs import LIVE_INTERVAL, WATERMARK_DELAY, RunOptions
@@ -33,6 +36,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--broker": {"required": True, "help": "kafka://HOST:PORT, or the folder of topic folders"},
     "--source": {"help": "the broker to read from (default: the table comment_topic)"},
+    "--topic-prefix": {"default": "", "help": "put before the topic names 'comments' and 'posts'"},
     "--communities": {"nargs": "+", "help": "names, or 'all' (default: watched_communities)"},
     "--literal-keywords": {"action": "store_true", "help": "do not stem the topic keywords"},
     "--quarantine": {"required": True, "help": "the folder for rejected records"},
@@ -41,6 +45,7 @@ _OPTIONS = {
         "default": LEXICON,
         "help": f"'{LEXICON}' (default), '{SUBWORD}', an .onnx file or a saved model's folder",
     },
+    "--labels": {"nargs": "+", "help": "names to store for the model's classes, in class order"},
     "--checkpoint": {"help": "the folder for a stream's progress and state"},
     "--every": {"default": LIVE_INTERVAL, "help": "time between batches (default: %(default)s)"},
     "--once": {"action": "store_true", "help": "stop the stream when it has caught up"},
@@ -65,6 +70,7 @@ def collect(spark: SparkSession, args: Arguments) -> None:
         args.broker,
         Folder(spark, args.quarantine),
         stem_keywords=not args.literal_keywords,
+        topic_prefix=args.topic_prefix,
     )
     if args.checkpoint:
         collector.start(args.kind, _run_options(spark, args)).wait()
@@ -75,20 +81,17 @@ def collect(spark: SparkSession, args: Arguments) -> None:
 def hourly(spark: SparkSession, args: Arguments) -> None:
     """Keep the hourly table current from the comment messages, until stopped."""
     inputs = Inputs(spark, args.data)
-    if args.source:
-        messages = open_topic(spark, args.source, COMMENTS).stream()
-    else:
-        messages = inputs.stream("comment_topic")
+    messages = _topic(spark, args).stream() if args.source else inputs.stream("comment_topic")
     options = replace(_run_options(spark, args), watermark=args.watermark)
     quarantine = Folder(spark, args.quarantine) / "messages"
-    scorer = load_scorer(inputs, args.model)
+    scorer = _scorer(inputs, args)
     start_hourly_stance(messages, scorer, _table(spark, args), options, quarantine).wait()
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert the hourly totals of the raw tables into the hourly table."""
     inputs = Inputs(spark, args.data)
-    totals = inputs.hourly_of_raw_tables(load_scorer(inputs, args.model))
+    totals = hourly_totals(label_messages(inputs.collected(inputs.gate), _scorer(inputs, args)))
     return maintenance.backfill(_table(spark, args), totals)
 
 
@@ -113,8 +116,7 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def import_dumps(spark: SparkSession, args: Arguments) -> None:
     """Merge JSON comment dumps into the comment archive."""
-    dumps = Folder(spark, args.dumps)
-    fetched = read_comment_dumps(dumps, args.days or dump_days(dumps))
+    fetched = Dumps(Folder(spark, args.dumps), RAW_COMMENT).read(args.days)
     CommentArchive(Folder(spark, args.archive)).create().load(fetched)
 
 
@@ -142,13 +144,17 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
+_STREAM = "--checkpoint --every --once"
+_TOTALS = "--data --model --labels --table"
+_SOURCE = "--source --topic-prefix"
+_FILTERS = "--communities --literal-keywords"
+
 _COMMANDS: dict[Callable, str] = {
-    collect: "kind --data --broker --quarantine --communities --literal-keywords "
-    "--checkpoint --every --once",
-    hourly: "--data --source --model --table --quarantine --checkpoint --every --once --watermark",
-    backfill: "--data --model --table --out",
-    repair: "--data --source --model --table --out",
-    relabel: "--data --source --model --table --out",
+    collect: f"kind --data --broker --topic-prefix --quarantine {_FILTERS} {_STREAM}",
+    hourly: f"{_TOTALS} {_SOURCE} --quarantine {_STREAM} --watermark",
+    backfill: f"{_TOTALS} --out",
+    repair: f"{_TOTALS} {_SOURCE} --out",
+    relabel: f"{_TOTALS} {_SOURCE} --out",
     refresh: "--table --panels --out",
     import_dumps: "--dumps --days --archive",
     train: "--data --method --save-to --out",
@@ -197,5 +203,14 @@ def _table(spark: SparkSession, args: Arguments) -> ResultTable:
 
 def _recount(spark: SparkSession, args: Arguments) -> DataFrame:
     inputs = Inputs(spark, args.data)
-    messages = open_topic(spark, args.source, COMMENTS).read() if args.source else inputs.log
-    return hourly_totals(labelled_messages(messages, load_scorer(inputs, args.model)))
+    messages = _topic(spark, args).read() if args.source else inputs.log
+    return hourly_totals(labelled_messages(messages, _scorer(inputs, args)))
+
+
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return open_topic(spark, args.source, args.topic_prefix + COMMENTS)
+
+
+def _scorer(inputs: Inputs, args: Arguments) -> Scorer:
+    scorer = load_scorer(inputs, args.model)
+    return RenamedScorer(scorer, args.labels) if args.labels else scorer

@@ -1,7 +1,7 @@
 """General-purpose column helpers."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, ColumnOrName]) -> list[Column]:
+    """Each column under the name of its key."""
+    return [as_column(column).alias(name) for name, column in columns.items()]
+
+
 def evaluated_once(expression: Column) -> Column:
     """Wrap a costly top-level expression so that it is computed once per row.
 
@@ -34,6 +39,11 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def sum_where(condition: Column, value: ColumnOrName) -> Column:
+    """Aggregate: like `sum_or_zero`, over the rows that meet a condition."""
+    return sum_or_zero(F.when(condition, as_column(value)))
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 where `whole` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,6 @@ import pyarrow.compute as pc
 # How many words a task remembers results for from one Arrow batch to the next.
 REMEMBERED_WORDS = 200_000
 
-Rows = TypeVar("Rows", pa.Array, pa.RecordBatch)
-
 
 def per_distinct_word(
     function: Callable[[str], object], result_type: pa.DataType
@@ -51,6 +48,6 @@ def matrix_rows(matrix: np.ndarray, nulls_like: pa.Array) -> pa.ListArray:
     return regroup(pa.array(matrix.ravel(), pa.float64()), np.arange(rows + 1) * width, nulls_like)
 
 
-def slices(rows: Rows, size: int) -> Iterator[Rows]:
+def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, size: int) -> Iterator[Rows]:
     """All rows, at most `size` at a time."""
     return (rows.slice(offset, size) for offset in range(0, len(rows), size))

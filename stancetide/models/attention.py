@@ -18,6 +18,7 @@ _HEAD_OF = np.repeat(np.eye(HEADS), WIDTH // HEADS, axis=0)
 _SCALE = (WIDTH // HEADS) ** -0.5
 
 Weights = dict[str, np.ndarray]
+Backward = Callable[[np.ndarray], Weights]
 
 
 class Sequences(NamedTuple):
@@ -54,7 +55,7 @@ def warm_start(piece_scores: np.ndarray, start_piece: int, max_length: int, seed
     }
 
 
-def forward(weights: Weights, inputs: Sequences) -> tuple[np.ndarray, Callable[[np.ndarray], Weights]]:
+def forward(weights: Weights, inputs: Sequences) -> tuple[np.ndarray, Backward]:
     """Each input's logits, and a function from their gradient to the gradient of the weights."""
     starts = inputs.bounds[:-1]
     owner = np.repeat(np.arange(len(starts)), np.diff(inputs.bounds))
@@ -93,7 +94,7 @@ def forward(weights: Weights, inputs: Sequences) -> tuple[np.ndarray, Callable[[
         d_embedded = d_key @ weights["key"].T + d_value @ weights["value"].T
         d_embedded[starts] += d_attended + d_query @ weights["query"].T
         return {
-            **{table: _sum_rows(d_embedded, index, len(weights[table])) for table, index in rows.items()},
+            **{table: _sum_rows(d_embedded, rows[table], len(weights[table])) for table in rows},
             "query": embedded[starts].T @ d_query,
             "key": embedded.T @ d_key,
             "value": embedded.T @ d_value,

@@ -12,11 +12,14 @@ from stancetide.sources.tables import Tables
 LEXICON = "lexicon"
 SUBWORD = "subword"
 
-_SAVED_KINDS = {trained.KIND: trained.TrainedScorer, transformer.KIND: transformer.TransformerScorer}
+_SAVED_KINDS = {
+    trained.KIND: trained.TrainedScorer,
+    transformer.KIND: transformer.TransformerScorer,
+}
 
 
 def load_scorer(tables: Tables, name: str) -> Scorer:
-    """The data folder's 'lexicon' or 'subword' model, an `.onnx` file, or a saved model's folder."""
+    """The tables' 'lexicon' or 'subword' model, an `.onnx` file, or a saved model's folder."""
     if name == LEXICON:
         return LexiconScorer(tables.read("stance_lexicon"))
     if name == SUBWORD:

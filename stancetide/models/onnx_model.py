@@ -67,7 +67,8 @@ def _load_predictor(
         mask = np.arange(lengths.max()) < lengths[:, None]
         input_ids = np.zeros(mask.shape, np.int64)
         input_ids[mask] = piece_ids[batch.positions]
-        logits = session.run(None, {"input_ids": input_ids, "attention_mask": mask.astype(np.int64)})[0]
+        inputs = {"input_ids": input_ids, "attention_mask": mask.astype(np.int64)}
+        logits = session.run(None, inputs)[0]
         if logits.shape != (len(texts), classes) or not np.isfinite(logits).all():
             raise ValueError(f"the model must give {classes} finite logits per text")
         return logits.astype(np.float64)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
@@ -18,6 +19,22 @@ class Scorer(ABC):
         """Add the array column `scores`, null where the text is null, to a table or a stream."""
 
 
+@dataclass(frozen=True)
+class RenamedScorer(Scorer):
+    """Another scorer, with other names for its classes."""
+
+    scorer: Scorer
+    labels: Sequence[str]
+
+    def __post_init__(self):
+        if len(self.labels) != len(self.scorer.labels):
+            raise ValueError(f"give one name for each of the {len(self.scorer.labels)} classes")
+
+    def with_scores(self, rows: DataFrame, text: Column) -> DataFrame:
+        """Add the other scorer's `scores`."""
+        return self.scorer.with_scores(rows, text)
+
+
 class ColumnScorer(Scorer):
     """A scorer that is a single column expression."""
 

@@ -168,7 +168,8 @@ class SubwordScorer(ColumnScorer):
             encode_batch = self.encoder.batch_encoder()
             for texts in batches:
                 batch = encode_batch(texts)
-                sums = [list_sums(column[batch.positions], batch.bounds) for column in self.weights.T]
+                by_label = (weights[batch.positions] for weights in self.weights.T)
+                sums = [list_sums(weights, batch.bounds) for weights in by_label]
                 means = np.column_stack(sums) / np.diff(batch.bounds)[:, None]
                 yield _with_lengths("scores", matrix_rows(means, nulls_like=texts), batch)
 

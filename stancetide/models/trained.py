@@ -1,15 +1,18 @@
 """Stance models learned from labelled examples with MLlib."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct, SQLTransformer
+from pyspark.ml.feature import (
+    CountVectorizer,
+    CountVectorizerModel,
+    ElementwiseProduct,
+    SQLTransformer,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
@@ -20,6 +23,7 @@ from stancetide.functions.prompts import COMMENT_HEADING
 from stancetide.functions.text import TOKEN_PATTERN
 from stancetide.models.cards import read_card, write_card
 from stancetide.models.scorer import Scorer
+from stancetide.session import side_by_side
 from stancetide.sources.folders import Folder
 from stancetide.sources.scratch import cached, checkpoint
 from stancetide.stances import STANCES
@@ -72,11 +76,8 @@ class TrainedScorer(Scorer):
         """Add the array column `scores`, null where the text is null, to a table or a stream."""
         kept = [name for name in rows.columns if name != "scores"]
         packed = rows.select(F.struct(*kept).alias("row"), evaluated_once(text).alias("text"))
-        learned = F.col("learned")
-        by_label = [
-            learned[self.learned_labels.index(label)] if label in self.learned_labels else F.lit(0.0)
-            for label in self.labels
-        ]
+        learned = {name: F.col("learned")[index] for index, name in enumerate(self.learned_labels)}
+        by_label = [learned.get(label, F.lit(0.0)) for label in self.labels]
         return (
             self.pipeline.transform(packed)
             .withColumn("learned", evaluated_once(vector_to_array("probability")))
@@ -126,7 +127,6 @@ def out_of_fold_predictions(
     with_folds = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
     terms = _term_extractor().transform(with_folds).select("fold", "truth", "terms")
 
-    @inheritable_thread_target(examples.sparkSession)
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
         learned = _labels_with_examples(terms.where(~held_out), labels)
@@ -141,8 +141,9 @@ def out_of_fold_predictions(
             ]
             return checkpoint(reduce(DataFrame.union, predictions))
 
-    with cached(terms), ThreadPoolExecutor(folds) as pool:
-        return reduce(DataFrame.union, pool.map(predict_fold, range(folds)))
+    with cached(terms):
+        runs = [partial(predict_fold, fold) for fold in range(folds)]
+        return reduce(DataFrame.union, side_by_side(examples.sparkSession, runs))
 
 
 def _term_extractor() -> SQLTransformer:

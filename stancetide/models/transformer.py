@@ -20,7 +20,7 @@ from stancetide.models.attention import Sequences, Weights, forward, loss_gradie
 from stancetide.models.cards import read_card, write_card
 from stancetide.models.scorer import ColumnScorer
 from stancetide.models.subwords import START, SubwordEncoder, SubwordScorer
-from stancetide.schemas import DOUBLE, INT, record
+from stancetide.schemas import BIGINT, DOUBLE, INT, STRING, record
 from stancetide.sources.folders import Folder
 from stancetide.sources.scratch import cached
 
@@ -29,6 +29,8 @@ KIND = "transformer"
 # Texts per call of the network when scoring, which bounds a task's memory.
 _SCORING_BATCH = 64
 
+_TRAINED_TENSOR = record(name=STRING, values=ArrayType(DOUBLE), examples=BIGINT)
+
 
 @dataclass(frozen=True)
 class FineTuning:
@@ -52,7 +54,8 @@ class TransformerScorer(ColumnScorer):
     def from_pretrained(cls, pretrained: SubwordScorer, seed: int = 0) -> Self:
         """A transformer that gives the same logits as the subword model, ready to be fine-tuned."""
         encoder = pretrained.encoder
-        weights = warm_start(pretrained.weights, encoder.pieces.index(START), encoder.max_length, seed)
+        start_piece = encoder.pieces.index(START)
+        weights = warm_start(pretrained.weights, start_piece, encoder.max_length, seed)
         return cls(encoder, pretrained.labels, weights)
 
     def scores(self, text: Column) -> Column:
@@ -108,9 +111,7 @@ def fine_tune(
     weights = model.weights
     with cached(shares):
         for _ in range(plan.epochs):
-            copies = shares.mapInArrow(
-                partial(_train_copy, weights, plan), "name string, values array<double>, examples bigint"
-            )
+            copies = shares.mapInArrow(partial(_train_copy, weights, plan), _TRAINED_TENSOR)
             weights = _average(copies, weights)
     return replace(model, weights=weights)
 
@@ -133,7 +134,7 @@ def _train_copy(
         seen += len(batch)
     if seen:
         values = [tensor.ravel() for tensor in weights.values()]
-        yield pa.record_batch({"name": list(weights), "values": values, "examples": [seen] * len(values)})
+        yield pa.record_batch([list(weights), values, [seen] * len(values)], _TRAINED_TENSOR.names)
 
 
 def _average(copies: DataFrame, like: Weights) -> Weights:

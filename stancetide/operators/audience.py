@@ -68,7 +68,7 @@ def community_overlap(comments: DataFrame, watched: Iterable[str]) -> DataFrame:
     sizes = members.groupBy("other_community").agg(F.count("*").alias("other_size"))
     either = F.col("size") + F.col("other_size") - F.col("shared_authors")
     return (
-        HotKeys(members, "author", member_count)
+        HotKeys.of(members, "author", member_count)
         .lookup(members, homes, "inner", by=["other_community"])
         .withColumn("community", F.explode(F.array_remove("homes", F.col("other_community"))))
         .groupBy("community", "other_community")

@@ -1,10 +1,11 @@
-"""How far the hourly totals can be trusted: repeated messages and late ones."""
+"""How far the hourly totals can be trusted: repeated messages, late ones and stale upvotes."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancetide.functions.columns import sum_or_zero
 from stancetide.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_MINUTE,
@@ -67,7 +68,7 @@ def watermark_loss(
     delays = F.lit(sorted(set(delay_minutes))).cast("array<int>")
     losses = (
         log.withColumn("hour", hour_number("event_time"))
-        .join(_closing_arrivals(log, delays), "hour")
+        .join(materialize(_closing_arrivals(log, delays)), "hour")
         .where(F.col("arrival") > F.col("closed_by"))
         .groupBy("delay_minutes")
         .agg(F.count("*").alias("lost_messages"), F.sum("ups").alias("lost_ups"))
@@ -82,6 +83,31 @@ def watermark_loss(
     )
 
 
+def upvote_staleness(fetched: DataFrame) -> DataFrame:
+    """Per community, how the comments that were fetched again changed since their first fetch.
+
+    The hourly totals keep the upvotes that a comment had when it was collected. `mean_gain` is
+    how far that lags, over the re-fetched comments whose upvotes are known at both ends.
+    """
+    copy = F.struct("retrieved_at", "subreddit", "ups", F.sha2("body", 256).alias("text"))
+    refetched = F.col("last.retrieved_at") > F.col("first.retrieved_at")
+    reworded = ~F.col("last.text").eqNullSafe(F.col("first.text"))
+    gain = F.when(refetched, F.col("last.ups").cast("bigint") - F.col("first.ups"))
+    return (
+        fetched.withColumn("copy", copy)
+        .groupBy("id")
+        .agg(F.min("copy").alias("first"), F.max("copy").alias("last"))
+        .groupBy(F.lower("last.subreddit").alias("community"))
+        .agg(
+            F.count("*").alias("comments"),
+            F.count_if(refetched).alias("refetched"),
+            F.count_if(reworded).alias("reworded"),
+            sum_or_zero(gain).alias("ups_gained"),
+            F.avg(gain).alias("mean_gain"),
+        )
+    )
+
+
 def _closing_arrivals(log: DataFrame, delays: Column) -> DataFrame:
     """Per delay and hour, the first arrival that moves the watermark into a later hour."""
     minute = F.col("minute")
@@ -95,8 +121,9 @@ def _closing_arrivals(log: DataFrame, delays: Column) -> DataFrame:
         hour = whole_units(minutes * MICROS_PER_MINUTE, MICROS_PER_HOUR)
         return F.struct(hour.alias("hour"), arrival.alias("reached_by"))
 
-    # The second mark only makes sure that every hour with messages gets a row.
-    marks = F.array(mark(minute - F.col("delay_minutes"), F.col("arrival")), mark(minute, F.lit(None)))
+    moves_watermark = mark(minute - F.col("delay_minutes"), F.col("arrival"))
+    # Every hour with messages needs a row, even if the watermark never stands in it.
+    marks = F.array(moves_watermark, mark(minute, F.lit(None)))
     later_hours = (
         Window.partitionBy("delay_minutes")
         .orderBy(F.desc("hour"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import sum_or_zero
+from stancetide.functions.columns import sum_where
 from stancetide.functions.prompts import topic_text
-from stancetide.functions.records import Communities, first_preview_url, in_communities, post_key
-from stancetide.operators.context import parent_texts, post_texts
+from stancetide.functions.records import Communities, first_preview_url, in_communities
+from stancetide.operators.context import as_threads, parent_texts, post_texts
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.operators.topic import TopicGate, judge_posts
@@ -53,12 +53,10 @@ def comment_messages(
 
 def rejected_comments(feed: DataFrame, posts: DataFrame, communities: Communities) -> DataFrame:
     """The rows of `feed` that cannot become a message, whole and with the `reason`."""
-    known = posts.select("id").distinct().select(
-        post_key().alias("link_id"), F.lit(True).alias("has_post")
-    )
+    known = as_threads(posts.select("id").distinct(), has_post=F.lit(True))
     reason = F.when(~_has_author(), NO_AUTHOR).when(F.col("has_post").isNull(), NO_POST)
     return (
-        HotKeys(feed, "link_id")
+        HotKeys.of(feed, "link_id")
         .lookup(feed.where(in_communities(communities)), known, by=_FETCH)
         .select(*feed.columns, reason.alias("reason"))
         .where(F.col("reason").isNotNull())
@@ -92,7 +90,7 @@ def collector_funnel(
         .otherwise(ON_TOPIC)
     )
     outcome_counts = [
-        sum_or_zero(F.when(outcome == name, F.col("count"))).alias(name)
+        sum_where(outcome == name, "count").alias(name)
         for name in (NO_AUTHOR, NO_POST, OFF_TOPIC, ON_TOPIC)
     ]
     # Counting first leaves a few rows per thread to join, however large the thread is.

@@ -3,23 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stancetide.functions.columns import ColumnOrName, named
 from stancetide.functions.records import answers_comment, comment_key, post_key
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 
 
+def as_parents(comments: DataFrame, **values: ColumnOrName) -> DataFrame:
+    """Comments as a lookup table from a reply's `parent_id` to the named values."""
+    return comments.select(comment_key().alias("parent_id"), *named(values))
+
+
+def as_threads(posts: DataFrame, **values: ColumnOrName) -> DataFrame:
+    """Posts as a lookup table from a comment's `link_id` to the named values."""
+    return posts.select(post_key().alias("link_id"), *named(values))
+
+
 def parent_texts(comments: DataFrame) -> DataFrame:
-    """Comments with distinct ids, as a lookup table from `parent_id` to `parent_content`."""
-    return comments.select(comment_key().alias("parent_id"), F.col("body").alias("parent_content"))
+    """What a comment adds to the messages about its replies."""
+    return as_parents(comments, parent_content="body")
 
 
 def post_texts(posts: DataFrame) -> DataFrame:
-    """Posts with distinct ids, as a lookup table from `link_id` to their title and text."""
-    return posts.select(
-        post_key().alias("link_id"),
-        F.col("title").alias("submission_title"),
-        F.col("selftext").alias("submission_text"),
-    )
+    """What a post adds to the messages about its comments."""
+    return as_threads(posts, submission_title="title", submission_text="selftext")
 
 
 def with_parent_context(fetched: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def with_parent_context(fetched: DataFrame) -> DataFrame:
     parents = parent_texts(comments).withColumn("parent_kind", F.lit("comment"))
     not_found = F.when(answers_comment(), "missing").otherwise("post")
     return (
-        HotKeys(fetched, "parent_id")
+        HotKeys.of(fetched, "parent_id")
         .lookup(comments, parents)
         .withColumn("parent_kind", F.coalesce("parent_kind", not_found))
     )

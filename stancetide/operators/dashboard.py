@@ -7,7 +7,7 @@ label, so its size follows the calendar and not the traffic.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import sum_or_zero
+from stancetide.functions.columns import sum_or_zero, sum_where
 from stancetide.functions.times import hour_number, utc_day
 from stancetide.operators.rows import name_with_most, top_rows
 from stancetide.sources.keyed_table import ResultTable
@@ -33,6 +33,7 @@ def headline(hourly: DataFrame) -> DataFrame:
     """One row: the totals, the period covered, and the leading community and stance."""
     top_label = _totals_by(hourly, "label").agg(name_with_most("label", "comments")).scalar()
     first_hour, last_hour = F.min("first_hour"), F.max("last_hour")
+    hours = hour_number(last_hour) - hour_number(first_hour) + 1
     return (
         hourly.groupBy("subreddit")
         .agg(*_totals(), F.min("date").alias("first_hour"), F.max("date").alias("last_hour"))
@@ -41,7 +42,7 @@ def headline(hourly: DataFrame) -> DataFrame:
             F.sum("total_ups").alias("total_ups"),
             first_hour.alias("first_hour"),
             last_hour.alias("last_hour"),
-            F.coalesce(hour_number(last_hour) - hour_number(first_hour) + 1, F.lit(0)).alias("hours"),
+            F.coalesce(hours, F.lit(0)).alias("hours"),
             F.count("*").alias("communities"),
             name_with_most("subreddit", "comments").alias("top_subreddit"),
             F.try_divide(F.max("comments"), F.sum("comments")).alias("top_subreddit_share"),
@@ -118,7 +119,7 @@ def community_stance_mix(hourly: DataFrame) -> DataFrame:
     """Per community: what it voices (`leaning`) and what it upvotes (`reward_gap`)."""
 
     def total_of(measure: str, label: str) -> Column:
-        return sum_or_zero(F.when(F.col("label") == label, F.col(measure)))
+        return sum_where(F.col("label") == label, measure)
 
     comments = {label: total_of("comments_count", label) for label in (*STANCES, UNLABELLED)}
     ups = {side: total_of("total_ups", side) for side in SIDES}
@@ -165,7 +166,8 @@ def volume_spikes(
         hourly.groupBy("date", "subreddit")
         .agg(*_totals(), name_with_most("label", "comments_count").alias("top_label"))
         .withColumn("earlier", F.coalesce(earlier, F.lit(0)))
-        .where((comments >= least_comments) & (comments * baseline_hours > factor * F.col("earlier")))
+        .where(comments >= least_comments)
+        .where(comments * baseline_hours > factor * F.col("earlier"))
         .withColumn("baseline", F.col("earlier") / baseline_hours)
         .select("date", "subreddit", "comments", "baseline", "top_label")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import name_at, ratio_or_zero, sum_or_zero
+from stancetide.functions.columns import name_at, ratio_or_zero, sum_where
 from stancetide.functions.prompts import request_text
 from stancetide.models.scorer import Scorer
 from stancetide.operators.labelling import classify
@@ -84,7 +84,9 @@ def classification_report(
         return ratio_or_zero(over_classes(lambda row: row[score] * row["support"]), total)
 
     summaries = F.array(
-        summary("accuracy", accuracy), summary("macro avg", macro), summary("weighted avg", weighted)
+        summary("accuracy", accuracy),
+        summary("macro avg", macro),
+        summary("weighted avg", weighted),
     )
     return scored.select(*per, F.inline(F.concat("classes", summaries)))
 
@@ -108,7 +110,7 @@ def corrected_shares(
         )
         for truth, row in enumerate(cells)
     ]
-    counts = [sum_or_zero(F.when(F.col("label") == name, F.col("comments_count"))) for name in labels]
+    counts = [sum_where(F.col("label") == label, "comments_count") for label in labels]
     corrected = sum(F.col("counts")[given] * F.col("rate")[given] for given in range(len(labels)))
     return (
         hourly.groupBy("subreddit")

@@ -1,7 +1,7 @@
 """Walks over trees of any depth and width, in a number of joins logarithmic in their depth.
 
-The input has one row per node, with its string `id` and the id of its `parent`. A parent may be null or
-name no node, and links may form cycles.
+The input has one row per node, with its string `id` and the id of its `parent`. A parent may be
+null or name no node, and links may form cycles.
 """
 
 from collections.abc import Iterator, Sequence
@@ -40,7 +40,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         )
         climbers = latest.where("climbing")
         advanced = (
-            HotKeys(climbers, "above", climbing)
+            HotKeys.of(climbers, "above", climbing)
             .lookup(climbers, known)
             .selectExpr(
                 "id",
@@ -74,8 +74,8 @@ def descendant_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     sums = [F.sum(name).alias(name) for name in measures]
     senders, sender_count = materialize_counting(
-        nodes.where(F.col("parent").isNotNull()).select(
-            "id", F.col("parent").alias("ancestor"), F.lit(0).cast("bigint").alias("height"), *measures
+        nodes.where(F.col("parent").isNotNull()).selectExpr(
+            "id", "parent AS ancestor", "0L AS height", *measures
         )
     )
     parcels, hops = [], 1
@@ -91,7 +91,7 @@ def descendant_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
         )
         onward = senders.select(F.col("id").alias("ancestor"), F.col("ancestor").alias("further"))
         senders, remaining = materialize_counting(
-            HotKeys(senders, "ancestor", sender_count)
+            HotKeys.of(senders, "ancestor", sender_count)
             .lookup(widened, onward, "inner")
             .select("id", F.col("further").alias("ancestor"), "height", *measures)
         )

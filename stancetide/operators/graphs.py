@@ -27,7 +27,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     if not node_count:
         return nodes.withColumn("score", F.lit(0.0))
 
-    hot = HotKeys(edges, "source", edge_count)
+    hot = HotKeys.of(edges, "source", edge_count)
     # Partitioned and sorted once, so that each iteration shuffles scores but never edges.
     links = (
         hot.split(edges, by=["target"])
@@ -79,7 +79,8 @@ def component_sizes(edges: DataFrame) -> DataFrame:
         choices = _neighbours(edges).select(
             "node", F.explode(F.array("node", "neighbour")).alias("choice")
         )
-        lots = choices.withColumn("lot", F.struct(F.xxhash64("choice", F.lit(len(finished))), "choice"))
+        step = F.lit(len(finished))
+        lots = choices.withColumn("lot", F.struct(F.xxhash64("choice", step), "choice"))
         merges = materialize(
             groups.unionByName(lots, allowMissingColumns=True)
             .groupBy("node")
@@ -102,7 +103,7 @@ def _between_leaders(edges: DataFrame, edge_count: int, merges: DataFrame) -> Da
     moved = edges
     for end in ("one", "other"):
         leaders = merges.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
-        moved = HotKeys(edges, end, edge_count).lookup(moved, leaders, "inner", by=edges.columns)
+        moved = HotKeys.of(edges, end, edge_count).lookup(moved, leaders, "inner", by=edges.columns)
     ends = F.col("one_leader"), F.col("other_leader")
     return (
         moved.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.functions.times import from_epoch_seconds
 from stancetide.models.scorer import Scorer
 from stancetide.operators.labelling import label_messages
 from stancetide.operators.messages import accepted_messages
@@ -11,17 +10,9 @@ from stancetide.operators.messages import accepted_messages
 WINDOW = "1 hour"
 
 
-def labelled_messages(envelopes: DataFrame, scorer: Scorer, float32_time: bool = False) -> DataFrame:
-    """Parse and label comment messages, in batch or as a stream.
-
-    `float32_time` passes each time through a 32-bit float, which moves it by up to 64 seconds.
-    It serves to compare with tables whose writer read epoch seconds that way.
-    """
-    messages = accepted_messages(envelopes)
-    if float32_time:
-        coarse = from_epoch_seconds(F.col("timestamp").cast("float"))
-        messages = messages.withColumn("event_time", coarse)
-    return label_messages(messages, scorer)
+def labelled_messages(envelopes: DataFrame, scorer: Scorer) -> DataFrame:
+    """Parse and label comment messages, in batch or as a stream."""
+    return label_messages(accepted_messages(envelopes), scorer)
 
 
 def comment_measures() -> list[Column]:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.columns import evaluated_once, first_greatest, name_at, vector_sum
 from stancetide.functions.prompts import message_text, request_text, topic_text
-from stancetide.functions.records import comment_key, post_key
-from stancetide.models.scorer import ColumnScorer, Scorer
-from stancetide.operators.context import parent_texts, post_texts
+from stancetide.models.scorer import ColumnScorer, RenamedScorer, Scorer
+from stancetide.operators.context import as_parents, as_threads, parent_texts, post_texts
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.sources.scratch import materialize
@@ -25,10 +24,9 @@ def classify(
 
     `labels` renames the scorer's classes. A null text has no scores and is 'unlabelled'.
     """
-    labels = scorer.labels if labels is None else labels
-    if len(labels) != len(scorer.labels):
-        raise ValueError(f"the scorer has {len(scorer.labels)} classes, not {len(labels)}")
-    return _with_decision(scorer.with_scores(rows, text), labels)
+    if labels is not None:
+        scorer = RenamedScorer(scorer, labels)
+    return _with_decision(scorer.with_scores(rows, text), scorer.labels)
 
 
 def label_messages(
@@ -43,6 +41,11 @@ def score_columns(prefix: str, labels: Sequence[str]) -> list[Column]:
     return [F.get("scores", index).alias(f"{prefix}_{name}") for index, name in enumerate(labels)]
 
 
+def label_counts(labels: Sequence[str]) -> dict[str, Column]:
+    """Aggregates by name: `<label>_comments` counts the rows with that `label`."""
+    return {f"{label}_comments": F.count_if(F.col("label") == label) for label in labels}
+
+
 def label_archive(comments: DataFrame, posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Label the latest copy of each fetched comment, in the context of its post and its parent.
 
@@ -69,13 +72,8 @@ def _scored_parts(
     """Score each comment and post once, so that the joins move a few numbers and no text."""
     body_scores = scorer.scores(F.col("body")).alias("own_scores")
     scored = materialize(comments.select(*LABELLED_COMMENT_COLUMNS, body_scores))
-    parents = scored.select(
-        comment_key().alias("parent_id"), F.col("own_scores").alias("parent_scores")
-    )
-    threads = posts.select(
-        post_key().alias("link_id"), scorer.scores(topic_text()).alias("post_scores")
-    )
-    return scored, parents, threads
+    threads = as_threads(posts, post_scores=scorer.scores(topic_text()))
+    return scored, as_parents(scored, parent_scores="own_scores"), threads
 
 
 def _with_summed_scores(parts: DataFrame, scorer: ColumnScorer) -> DataFrame:

@@ -48,6 +48,14 @@ def rejected_messages(envelopes: DataFrame, schema: StructType = COMMENT_MESSAGE
     )
 
 
+def with_float32_time(messages: DataFrame) -> DataFrame:
+    """Pass each accepted message's time through a 32-bit float, which moves it by up to 64 seconds.
+
+    This serves to compare with tables whose writer read epoch seconds that way.
+    """
+    return messages.withColumn("event_time", from_epoch_seconds(F.col("timestamp").cast("float")))
+
+
 def arrival_order() -> Column:
     """One value that sorts messages by their arrival."""
     return F.struct(*ARRIVAL)

@@ -1,10 +1,11 @@
 """What the models get to see, and how its length and its context affect their answers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancetide.functions.columns import band, evaluated_once, first_greatest, name_at
 from stancetide.functions.prompts import context_text, message_text, request_text
+from stancetide.functions.times import utc_day
 from stancetide.models.scorer import Scorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
 from stancetide.operators.labelling import classify, label_messages
@@ -31,9 +32,10 @@ def with_encoding(messages: DataFrame, encoder: SubwordEncoder) -> DataFrame:
 
 def truncation_audit(messages: DataFrame, encoder: SubwordEncoder) -> DataFrame:
     """Per community, how much of the comments is pushed out of the input by long context."""
+    before_body = request_text("submission_title", context_text(), F.lit(""))
     lengths = _having_body(messages).select(
         "subreddit",
-        encoder.count_pieces(request_text("submission_title", context_text(), F.lit(""))).alias("lead"),
+        encoder.count_pieces(before_body).alias("lead"),
         encoder.count_pieces(F.col("body")).alias("own"),
     )
     lead, own = F.col("lead"), F.col("own")
@@ -49,10 +51,8 @@ def truncation_audit(messages: DataFrame, encoder: SubwordEncoder) -> DataFrame:
 
 def accuracy_by_length(examples: DataFrame, lexicon: Scorer, model: SubwordScorer) -> DataFrame:
     """How often two scorers are right, and agree, on usable examples of each length."""
-    assessed = classify(examples, F.col("text"), lexicon).withColumn(
-        "model", evaluated_once(model.assess(F.col("text")))
-    )
-    by_lexicon, by_model = F.col("label"), name_at(first_greatest("model.scores"), model.labels)
+    assessed = _with_both_labels(examples, F.col("text"), lexicon, model)
+    by_lexicon, by_model = F.col("label"), F.col("model_label")
     lexicon_right, model_right = by_lexicon == F.col("truth"), by_model == F.col("truth")
     length = band("model.pieces", (*LENGTH_BANDS, model.encoder.capacity + 1))
     return assessed.groupBy(length.alias("band")).agg(
@@ -78,5 +78,38 @@ def context_effect(messages: DataFrame, scorer: Scorer) -> DataFrame:
     )
 
 
+def daily_model_health(messages: DataFrame, lexicon: Scorer, model: SubwordScorer) -> DataFrame:
+    """Signs of drift that need no hand labels, per UTC day of the messages with a body.
+
+    They are the share of cut inputs, the mean lead of the best logit over the second, and the
+    share of labels on which a second scorer agrees.
+    """
+    logits = F.sort_array("model.scores", asc=False)
+    return (
+        _with_both_labels(_having_body(messages), message_text(), lexicon, model)
+        .groupBy(utc_day("event_time").alias("day"))
+        .agg(
+            F.count("*").alias("messages"),
+            _share_with(F.col("model.pieces") > model.encoder.capacity).alias("truncated_share"),
+            F.avg(logits[0] - logits[1]).alias("mean_margin"),
+            _share_with(F.col("label") == F.col("model_label")).alias("agreement"),
+        )
+    )
+
+
+def _with_both_labels(
+    rows: DataFrame, text: Column, lexicon: Scorer, model: SubwordScorer
+) -> DataFrame:
+    return (
+        classify(rows, text, lexicon)
+        .withColumn("model", evaluated_once(model.assess(text)))
+        .withColumn("model_label", name_at(first_greatest("model.scores"), model.labels))
+    )
+
+
+def _share_with(condition: Column) -> Column:
+    return F.count_if(condition) / F.count("*")
+
+
 def _having_body(messages: DataFrame) -> DataFrame:
     return messages.where(F.col("body").isNotNull())

@@ -1,31 +1,31 @@
 """Many-to-one joins in which a single key, such as a pinned thread, may hold most of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stancetide.sources.folders import Folder
+
 # A key with more rows than this is hot, and is dealt out to several tasks.
 HOT_KEY_ROWS = 100_000
 
 # A hot key also holds more than 1 / MAX_HOT_KEYS of all rows, so there are fewer than this many.
+# That bound is what makes them safe to fetch and to broadcast.
 MAX_HOT_KEYS = 10_000
 
 # Slices are this many times smaller than the least hot key, so that hashing spreads them evenly.
 _FINENESS = 8
 
-_SLICE = 100_000
-
-# A hot key also holds more than 1 / MAX_HOT_KEYS of all rows, so there are fewer than this many.
-MAX_HOT_KEYS = 10_000
-
 _SLICE = "key_slice"
 _SLICES = "key_slices"
 
 
+@dataclass(frozen=True)
 class HotKeys:
-    """The over-full values of a key column, found by counting that column alone.
+    """The over-full values of a key column, with the number of `slices` to cut each into.
 
     Joins made through it salt the rows of those keys and copy their one lookup row to each salt.
     Other keys join as usual. The counts only steer how work is divided, never its result, so
@@ -34,28 +34,45 @@ class HotKeys:
     adaptive execution, which splits it by position.
     """
 
-    def __init__(self, rows: DataFrame, key: str, row_count: int | None = None):
-        self.key = key
-        self._slices = None
+    key: str
+    slices: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, row_count: int | None = None) -> Self:
+        """Find the hot values by counting the key column alone."""
         row_count = rows.count() if row_count is None else row_count
         threshold = max(HOT_KEY_ROWS, row_count / MAX_HOT_KEYS)
         if row_count <= threshold:
-            return
+            return cls(key)
         slices = F.ceil(F.count("*") * _FINENESS / threshold)
         counted = rows.groupBy(key).agg(slices.alias(_SLICES))
-        if hot := counted.where(F.col(_SLICES) > _FINENESS).collect():
-            self._slices = F.broadcast(rows.sparkSession.createDataFrame(hot, counted.schema))
+        hot = counted.where(F.col(_SLICES) > _FINENESS).toArrow()
+        return cls(key, rows.sparkSession.createDataFrame(hot) if hot.num_rows else None)
 
     @classmethod
     def of_each(cls, rows: DataFrame, *keys: str) -> list[Self]:
         """The hot values of several key columns of one table."""
         row_count = rows.count()
-        return [cls(rows, key, row_count) for key in keys]
+        return [cls.of(rows, key, row_count) for key in keys]
+
+    @classmethod
+    def remembered(cls, rows: DataFrame, key: str, folder: Folder) -> Self:
+        """Like `of`, but later calls return the first one's result, as stream state requires."""
+
+        def find_and_write(path: str) -> None:
+            Folder(folder.spark, path).create()
+            if (slices := cls.of(rows, key).slices) is not None:
+                slices.write.mode("append").parquet(path)
+
+        saved = folder / key
+        if not saved.exists():
+            folder.publish(key, find_and_write)
+        return cls(key, folder.spark.read.parquet(saved.path) if saved.names() else None)
 
     @property
     def join_columns(self) -> list[str]:
         """The columns on which the results of `split` and `copy` meet."""
-        return [self.key] if self._slices is None else [self.key, _SLICE]
+        return [self.key] if self.slices is None else [self.key, _SLICE]
 
     def lookup(
         self, rows: DataFrame, table: DataFrame, how: str = "left", by: Sequence[str] = ("id",)
@@ -72,7 +89,7 @@ class HotKeys:
         return self._with_slice(table, lambda slices: F.explode(F.sequence(F.lit(0), slices - 1)))
 
     def _with_slice(self, rows: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        if self._slices is None:
+        if self.slices is None:
             return rows
-        sized = rows.join(self._slices, self.key, "left")
+        sized = rows.join(F.broadcast(self.slices), self.key, "left")
         return sized.withColumn(_SLICE, choose(F.coalesce(_SLICES, F.lit(1)))).drop(_SLICES)

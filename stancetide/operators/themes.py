@@ -11,10 +11,12 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import sum_or_zero
+from stancetide.functions.columns import named, sum_or_zero
 from stancetide.functions.prompts import topic_text
 from stancetide.functions.text import distinct_stems
-from stancetide.operators.rows import top_rows
+from stancetide.operators.labelling import label_counts
+from stancetide.operators.rows import latest_copies, top_rows
+from stancetide.operators.skew import HotKeys
 from stancetide.operators.vocabulary import damped_ratio
 from stancetide.schemas import record
 from stancetide.sources.scratch import materialize, materialize_counting
@@ -42,17 +44,18 @@ def learn_themes(
     iterations: int = 20,
     seed: int = 0,
 ) -> Themes:
-    """Give the thread of each of the distinct `posts` one of up to `themes` themes, from 1 on."""
+    """Give each thread one of up to `themes` themes, numbered from 1.
+
+    `posts` has one row per thread to consider, and `comments` holds the fetched comments.
+    """
     threads = posts.select("link_id")
-    texts = posts.select("link_id", topic_text().alias("body")).unionByName(
-        comments.select("link_id", "body")
-    )
-    # Counting comes before the join, so a pinned thread brings its vocabulary and not its texts.
+    answers = HotKeys.of(comments, "link_id").lookup(latest_copies(comments), threads, "left_semi")
     stem_counts = materialize(
-        texts.select("link_id", F.explode(distinct_stems("body", stop_words)).alias("stem"))
+        posts.select("link_id", topic_text().alias("body"))
+        .unionByName(answers.select("link_id", "body"))
+        .select("link_id", F.explode(distinct_stems("body", stop_words)).alias("stem"))
         .groupBy("link_id", "stem")
         .agg(F.count("*").alias("texts"))
-        .join(threads, "link_id", "left_semi")
     )
     shared = stem_counts.groupBy("stem").count().where(F.col("count") > 1)
     vocabulary, size = materialize_counting(top_rows(shared, MAX_STEMS, [F.desc("count"), "stem"]))
@@ -69,14 +72,10 @@ def learn_themes(
 
 def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) -> DataFrame:
     """Per theme: its most typical stems, its threads and comments, and their stance mix."""
-    counts = {
-        "comments": F.count("*"),
-        **{f"{name}_comments": F.count_if(F.col("label") == name) for name in (*STANCES, UNLABELLED)},
-    }
-    per_thread = labelled.groupBy("link_id").agg(
-        *(count.alias(name) for name, count in counts.items()), F.sum("ups").alias("total_ups")
-    )
+    counts = {"comments": F.count("*")} | label_counts((*STANCES, UNLABELLED))
+    per_thread = labelled.groupBy("link_id").agg(*named(counts), F.sum("ups").alias("total_ups"))
     lead = F.col(f"{FOR}_comments") - F.col(f"{AGAINST}_comments")
+    with_stance = F.col("comments") - F.col(f"{UNLABELLED}_comments")
     return (
         themes.threads.join(per_thread, "link_id", "left")
         .groupBy("theme")
@@ -85,7 +84,7 @@ def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) ->
             *(sum_or_zero(name).alias(name) for name in counts),
             F.sum("total_ups").alias("total_ups"),
         )
-        .withColumn("leaning", F.try_divide(lead, F.col("comments") - F.col(f"{UNLABELLED}_comments")))
+        .withColumn("leaning", F.try_divide(lead, with_stance))
         .join(_typical_stems(themes, stems_shown), "theme", "left")
     )
 

@@ -3,25 +3,24 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.records import answers_comment, comment_key, parent_comment_id, post_key
+from stancetide.functions.columns import named
+from stancetide.functions.records import answers_comment, parent_comment_id
 from stancetide.functions.times import from_epoch_seconds
+from stancetide.operators.context import as_parents, as_threads
 from stancetide.operators.forest import descendant_totals, find_roots
 from stancetide.operators.graphs import component_sizes, page_rank
+from stancetide.operators.labelling import label_counts
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.stances import SIDES, STANCES
 
 
 def thread_coverage(comments: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per thread, what the fetched records lack: the post, parents, or comments the site counted."""
+    """Per thread, what the archive lacks: the post, parents, or comments the site counted."""
     hot_parents, hot_threads = HotKeys.of_each(comments, "parent_id", "link_id")
     comments = latest_copies(comments)
-    known = comments.select(comment_key().alias("parent_id"), F.lit(True).alias("has_parent"))
-    threads = latest_copies(posts).select(
-        post_key().alias("link_id"),
-        F.col("num_comments").alias("reported"),
-        F.col("retrieved_at").alias("reported_at"),
-    )
+    known = as_parents(comments, has_parent=F.lit(True))
+    threads = as_threads(latest_copies(posts), reported="num_comments", reported_at="retrieved_at")
     counts = (
         hot_threads.lookup(hot_parents.lookup(comments, known), threads)
         .groupBy("link_id")
@@ -47,17 +46,12 @@ def thread_coverage(comments: DataFrame, posts: DataFrame) -> DataFrame:
 
 def thread_summaries(labelled: DataFrame, posts: DataFrame) -> DataFrame:
     """For each of the distinct `posts`: its size, authors, stances and the balance of the sides."""
-    counts = {
-        "comments": F.count("*"),
-        "authors": F.count_distinct("author"),
-        **{f"{stance}_comments": F.count_if(F.col("label") == stance) for stance in STANCES},
-    }
-    totals = labelled.groupBy("link_id").agg(
-        *(count.alias(name) for name, count in counts.items()), F.sum("ups").alias("total_ups")
-    )
+    sizes = {"comments": F.count("*"), "authors": F.count_distinct("author")}
+    counts = sizes | label_counts(STANCES)
+    totals = labelled.groupBy("link_id").agg(*named(counts), F.sum("ups").alias("total_ups"))
     sides = [f"{side}_comments" for side in SIDES]
     return (
-        posts.select(F.col("id").alias("post_id"), post_key().alias("link_id"))
+        as_threads(posts, post_id="id")
         .join(totals, "link_id", "left")
         .drop("link_id")
         .fillna(0, list(counts))
@@ -67,13 +61,15 @@ def thread_summaries(labelled: DataFrame, posts: DataFrame) -> DataFrame:
 
 def reply_stance_matrix(labelled: DataFrame) -> DataFrame:
     """Per community, how often each label answers each other, and how such replies are upvoted."""
-    parents = labelled.select(comment_key().alias("parent_id"), F.col("label").alias("parent_label"))
+    parents = as_parents(labelled, parent_label="label")
     to_same_label = F.sum("replies").over(Window.partitionBy("subreddit", "parent_label"))
     # Totalling first leaves a few rows per parent to join, however many replies it has.
     return (
         labelled.where(answers_comment())
         .groupBy("parent_id", "subreddit", F.col("label").alias("reply_label"))
-        .agg(F.count("*").alias("replies"), F.count("ups").alias("rated"), F.sum("ups").alias("ups"))
+        .agg(
+            F.count("*").alias("replies"), F.count("ups").alias("rated"), F.sum("ups").alias("ups")
+        )
         .join(parents, "parent_id")
         .groupBy("subreddit", "parent_label", "reply_label")
         .agg(
@@ -108,18 +104,16 @@ def subtree_totals(labelled: DataFrame) -> DataFrame:
     return (
         descendant_totals(nodes, list(measures))
         .join(labelled, "id", "left_semi")
-        .select(
-            "id", F.col("children").alias("direct_replies"), size, F.col("height").cast("int"), *others
-        )
+        .selectExpr("id", "children AS direct_replies", size, "int(height) AS height", *others)
     )
 
 
 def replies_between_authors(comments: DataFrame) -> DataFrame:
     """One row per reply from a known `author` to a different known `parent_author`."""
     signed = latest_copies(comments).where(F.col("author").isNotNull())
-    parents = signed.select(comment_key().alias("parent_id"), F.col("author").alias("parent_author"))
+    parents = as_parents(signed, parent_author="author")
     return (
-        HotKeys(comments, "parent_id")
+        HotKeys.of(comments, "parent_id")
         .lookup(signed.where(answers_comment()), parents, "inner")
         .where(F.col("author") != F.col("parent_author"))
         .select("link_id", "author", "parent_author")

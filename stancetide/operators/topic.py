@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import ColumnOrName, constant, evaluated_once, sum_or_zero
+from stancetide.functions.columns import ColumnOrName, constant, evaluated_once, sum_where
 from stancetide.functions.porter import common_opening, porter_stem
 from stancetide.functions.prompts import topic_text
 from stancetide.functions.records import post_key
@@ -32,7 +32,8 @@ class TopicGate:
     @classmethod
     def from_tables(cls, tables: Tables, stem_keywords: bool = True) -> Self:
         """The gate for the hand-kept lists of a data folder."""
-        return cls(tables.word_list("topic_keywords"), tables.word_list("stop_words"), stem_keywords)
+        keywords, stop_words = tables.word_list("topic_keywords"), tables.word_list("stop_words")
+        return cls(keywords, stop_words, stem_keywords)
 
     def apply(self, rows: DataFrame, text: ColumnOrName) -> DataFrame:
         """Add the matching `keywords`, the `literal_keywords` and `on_topic`. Suits streams too."""
@@ -41,9 +42,10 @@ class TopicGate:
 
     def apply_to_stems(self, rows: DataFrame, stem_array: str) -> DataFrame:
         """Like `apply`, for rows whose text is already stemmed."""
+        entries = self.entries()
 
         def matching(form: str) -> Column:
-            found = F.filter(self.entries(), lambda entry: F.array_contains(stem_array, entry[form]))
+            found = F.filter(entries, lambda entry: F.array_contains(stem_array, entry[form]))
             return found["keyword"]
 
         deciding = "keywords" if self.stem_keywords else "literal_keywords"
@@ -53,7 +55,7 @@ class TopicGate:
 
     def keyword_stems(self) -> dict[str, str]:
         """The stem of each distinct lower-cased keyword, in code point order of the keywords."""
-        return {word: porter_stem(word) for word in sorted({word.lower() for word in self.keywords})}
+        return {word: porter_stem(word) for word in sorted(map(str.lower, self.keywords))}
 
     def entries(self) -> Column:
         """`keyword_stems` as a constant array of structs."""
@@ -81,6 +83,7 @@ def keyword_coverage(posts: DataFrame, comments: DataFrame, gate: TopicGate) ->
     """Per keyword: the posts it matches, alone or unstemmed, and the comments under its posts."""
     thread_sizes = latest_copies(comments).groupBy("link_id").agg(F.count("*").alias("comments"))
     matches = F.array_contains("keywords", F.col("keyword"))
+    matches_literally = F.array_contains("literal_keywords", F.col("keyword"))
     counts = (
         judge_posts(posts, gate)
         .withColumn("keyword", F.explode(F.array_union("keywords", "literal_keywords")))
@@ -89,8 +92,8 @@ def keyword_coverage(posts: DataFrame, comments: DataFrame, gate: TopicGate) ->
         .agg(
             F.count_if(matches).alias("posts"),
             F.count_if(matches & (F.size("keywords") == 1)).alias("sole_posts"),
-            F.count_if(F.array_contains("literal_keywords", F.col("keyword"))).alias("literal_posts"),
-            sum_or_zero(F.when(matches, F.col("comments"))).alias("comments"),
+            F.count_if(matches_literally).alias("literal_posts"),
+            sum_where(matches, "comments").alias("comments"),
         )
     )
     return posts.sparkSession.tvf.inline(gate.entries()).join(counts, "keyword", "left").fillna(0)

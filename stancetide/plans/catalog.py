@@ -20,7 +20,18 @@ from stancetide.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (collection, messages, labels, hourly, streams, dashboard, audience, words, threads, learning)
+MODULES = (
+    collection,
+    messages,
+    labels,
+    hourly,
+    streams,
+    dashboard,
+    audience,
+    words,
+    threads,
+    learning,
+)
 
 
 def all_queries() -> dict[str, Query]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stancetide.functions.records import ALL_COMMUNITIES
-from stancetide.operators import collection
+from stancetide.operators import audits, collection
 from stancetide.operators.archives import PostArchive
 from stancetide.operators.context import with_parent_context
 from stancetide.plans.inputs import Inputs
@@ -80,3 +80,8 @@ def merge_submission_archive(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw_submissions", lambda feed, run: start_post_archive(feed, inputs.gate, archive, run)
     )
     return archive.read()
+
+
+def upvote_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community, how far upvotes and texts moved on after a comment was first collected."""
+    return audits.upvote_staleness(Inputs(spark, data_dir).comments)

@@ -9,27 +9,36 @@ from stancetide.plans.shared_sql import (
     utc,
 )
 
-# The comment messages of all communities.
-_COMMENT_MESSAGES = f"""{COMMENTS}, {KEYWORD_MATCHES},
-comment_messages AS (
-    SELECT c.created_utc AS timestamp, c.id, c.body, c.author, c.subreddit_id, c.subreddit, c.ups,
-        parent.body AS parent_content, post.selftext AS submission_text,
-        post.title AS submission_title
-    FROM raw_comments c JOIN posts post ON c.link_id = 't3_' || post.id
-    LEFT JOIN comments parent ON c.parent_id = 't1_' || parent.id
-    WHERE c.author IS NOT NULL AND post.id IN (SELECT id FROM keyword_matches)
-)"""
+# The ids of the on-topic posts, with stemmed keywords and with keywords as they are written.
+STEMMED_GATE = "SELECT id FROM keyword_matches"
+LITERAL_GATE = "SELECT id FROM post_stems WHERE stem IN (SELECT keyword FROM keywords)"
+
+
+def _comment_messages(gate: str = STEMMED_GATE) -> str:
+    """Defines `comment_messages`: the collector's output for all communities."""
+    return f"""{COMMENTS}, {KEYWORD_MATCHES},
+    comment_messages AS (
+        SELECT c.created_utc AS timestamp, c.id, c.body, c.author, c.subreddit_id, c.subreddit,
+            c.ups, parent.body AS parent_content, post.selftext AS submission_text,
+            post.title AS submission_title
+        FROM raw_comments c JOIN posts post ON c.link_id = 't3_' || post.id
+        LEFT JOIN comments parent ON c.parent_id = 't1_' || parent.id
+        WHERE c.author IS NOT NULL AND post.id IN ({gate})
+    )"""
+
+
+def collected(gate: str = STEMMED_GATE) -> str:
+    """Defines `collected`: the watched communities' messages, with their hour and model input."""
+    return f"""{_comment_messages(gate)},
+    collected AS MATERIALIZED (
+        SELECT *, date_trunc('hour', {from_epoch("timestamp")}) AS date, {MESSAGE_TEXT} AS text
+        FROM comment_messages
+        WHERE lower(subreddit) IN {WATCHED} AND timestamp >= 0 AND timestamp < 253402300800
+    )"""
 
-# Defines `collected`: the watched communities' messages, with their hour and model input.
-COLLECTED = f"""{_COMMENT_MESSAGES},
-collected AS MATERIALIZED (
-    SELECT *, date_trunc('hour', {from_epoch("timestamp")}) AS date, {MESSAGE_TEXT} AS text
-    FROM comment_messages
-    WHERE lower(subreddit) IN {WATCHED} AND timestamp >= 0 AND timestamp < 253402300800
-)"""
 
 PUBLISHED_COMMENTS = f"""
-WITH {_COMMENT_MESSAGES} SELECT * FROM comment_messages WHERE lower(subreddit) IN {WATCHED}"""
+WITH {_comment_messages()} SELECT * FROM comment_messages WHERE lower(subreddit) IN {WATCHED}"""
 
 PUBLISHED_POSTS = f"""
 SELECT created_utc AS timestamp, id, title, selftext AS text, author, subreddit_id, subreddit, ups,
@@ -37,7 +46,7 @@ SELECT created_utc AS timestamp, id, title, selftext AS text, author, subreddit_
 FROM raw_submissions WHERE author IS NOT NULL AND lower(subreddit) IN {WATCHED}"""
 
 MESSAGES_PER_TOPIC = f"""
-WITH {_COMMENT_MESSAGES}
+WITH {_comment_messages()}
 SELECT topic, subreddit, count(*) AS messages, count(DISTINCT id) AS distinct_ids,
     min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
 FROM (
@@ -83,4 +92,17 @@ WITH {KEYWORD_MATCHES}
 SELECT id, title, selftext, subreddit, ups, num_comments,
     id IN (SELECT id FROM keyword_matches) AS on_topic, first_seen, retrieved_at AS last_seen
 FROM posts
-JOIN (SELECT id, {utc("min(retrieved_at)")} AS first_seen FROM raw_submissions GROUP BY id) USING (id)"""
+JOIN (SELECT id, {utc("min(retrieved_at)")} AS first_seen FROM raw_submissions GROUP BY id)
+    USING (id)"""
+
+UPVOTE_STALENESS = f"""
+WITH {COMMENTS},
+firsts AS (
+    SELECT id, body, ups, count(DISTINCT retrieved_at) OVER (PARTITION BY id) > 1 AS again
+    FROM raw_comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_at) = 1
+)
+SELECT lower(subreddit) AS community, count(*) AS comments, count(*) FILTER (again) AS refetched,
+    count(*) FILTER (c.body IS DISTINCT FROM firsts.body) AS reworded,
+    coalesce(sum(c.ups::BIGINT - firsts.ups), 0)::BIGINT AS ups_gained,
+    avg(c.ups::BIGINT - firsts.ups) FILTER (again) AS mean_gain
+FROM comments c JOIN firsts USING (id) GROUP BY community"""

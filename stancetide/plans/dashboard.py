@@ -57,5 +57,5 @@ def rolling_stance_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a community got far more comments than usual, and the stance behind each."""
+    """The hours in which a community got far more comments than usual, and their top stance."""
     return dashboard.volume_spikes(Inputs(spark, data_dir).hourly)

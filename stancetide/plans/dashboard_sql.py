@@ -42,7 +42,8 @@ FROM scoped QUALIFY rank <= 10"""
 
 CUMULATIVE_BY_LABEL = f"""
 WITH {HOURLY}
-SELECT date, label, comments, sum(comments) OVER (PARTITION BY label ORDER BY date)::BIGINT AS cumulative
+SELECT date, label, comments,
+    sum(comments) OVER (PARTITION BY label ORDER BY date)::BIGINT AS cumulative
 FROM (SELECT date, label, {_TOTALS} FROM hourly GROUP BY ALL)"""
 
 LEADING_LABEL = f"""

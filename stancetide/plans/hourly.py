@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.operators import maintenance
 from stancetide.operators.hourly import hourly_totals, labelled_messages
+from stancetide.operators.labelling import label_messages
+from stancetide.operators.messages import with_float32_time
+from stancetide.operators.topic import TopicGate
 from stancetide.plans.inputs import Inputs
 from stancetide.sources.keyed_table import hourly_table
 from stancetide.streaming.hourly import start_hourly_stance
@@ -17,17 +20,29 @@ def hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_stance_float32(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly totals as a consumer stores them that reads epoch seconds as 32-bit floats."""
     inputs = Inputs(spark, data_dir)
-    return hourly_totals(labelled_messages(inputs.log, inputs.lexicon, float32_time=True))
+    return hourly_totals(label_messages(with_float32_time(inputs.messages), inputs.lexicon))
+
+
+def literal_gate_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feed's hourly totals with unstemmed keywords, 32-bit times and the subword model.
+
+    This is what a deployment with those settings stores, so its table can be checked against it.
+    """
+    inputs = Inputs(spark, data_dir)
+    gate = TopicGate.from_tables(inputs, stem_keywords=False)
+    messages = with_float32_time(inputs.collected(gate))
+    return hourly_totals(label_messages(messages, inputs.subword_model))
 
 
 def backfill_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw dumps in batch, upsert that into the live table, and return the table."""
     inputs = Inputs(spark, data_dir)
-    return maintenance.backfill(inputs.stored_hourly, inputs.hourly_of_raw_tables(inputs.lexicon))
+    totals = hourly_totals(label_messages(inputs.collected(inputs.gate), inputs.lexicon))
+    return maintenance.backfill(inputs.stored_hourly, totals)
 
 
 def relabel_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the stored table from the word-list scorer to the subword model, and list the changes."""
+    """Move the stored table from the word list to the subword model, and list the changes."""
     inputs = Inputs(spark, data_dir)
     totals = hourly_totals(labelled_messages(inputs.log, inputs.subword_model))
     return maintenance.relabel(inputs.stored_hourly, totals)

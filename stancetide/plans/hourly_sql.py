@@ -1,6 +1,6 @@
 """DuckDB statements for the results of `plans.hourly`."""
 
-from stancetide.plans.collection_sql import COLLECTED
+from stancetide.plans.collection_sql import LITERAL_GATE, collected
 from stancetide.plans.shared_sql import (
     HOURLY,
     IN_TIME,
@@ -20,8 +20,16 @@ coarse AS (
 )
 {hourly_totals_of("coarse")}"""
 
+HOURLY_STANCE_WITH_LITERAL_GATE = f"""
+WITH {collected(LITERAL_GATE)},
+coarse AS (
+    SELECT * REPLACE (date_trunc('hour', {from_epoch("timestamp::FLOAT")}) AS date)
+    FROM ({subword_labels_of("collected")})
+)
+{hourly_totals_of("coarse")}"""
+
 BACKFILLED_TABLE = f"""
-WITH {HOURLY}, {COLLECTED},
+WITH {HOURLY}, {collected()},
 collected_labels AS ({lexicon_labels_of("collected")}),
 backfilled AS ({hourly_totals_of("collected_labels")})
 SELECT *, 'backfill' AS origin FROM backfilled

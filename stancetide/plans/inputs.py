@@ -3,17 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
 from stancetide.functions.records import Communities
 from stancetide.models.lexicon import LexiconScorer
-from stancetide.models.scorer import Scorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
 from stancetide.operators.collection import comment_messages
 from stancetide.operators.evaluation import usable_examples
 from stancetide.operators.hourly import hourly_totals, labelled_messages
-from stancetide.operators.labelling import label_archive, label_messages
+from stancetide.operators.labelling import label_archive
 from stancetide.operators.messages import accepted_messages, accepted_records
 from stancetide.operators.topic import TopicGate
 from stancetide.sources.folders import Folder
@@ -29,6 +29,7 @@ _ARRIVAL_TIMES = {
     "raw_submissions": "retrieved_at",
     "comment_topic": "published_at",
 }
+_DAYS_PER_RUN = 5
 
 
 @dataclass(frozen=True)
@@ -117,10 +118,10 @@ class Inputs(Tables):
         """The communities to collect."""
         return self.word_list("watched_communities")
 
-    def hourly_of_raw_tables(self, scorer: Scorer) -> DataFrame:
-        """The hourly totals of the messages that the collector would publish from the raw tables."""
-        fields = comment_messages(self.comments, self.comments, self.posts, self.gate, self.watched)
-        return hourly_totals(label_messages(accepted_records(fields), scorer))
+    def collected(self, gate: TopicGate) -> DataFrame:
+        """The accepted messages that the collector would publish from the raw tables."""
+        fields = comment_messages(self.comments, self.comments, self.posts, gate, self.watched)
+        return accepted_records(fields)
 
     def collector(self, communities: Communities) -> Collector:
         """A collector whose topics and quarantine lie in the working folder."""
@@ -132,9 +133,15 @@ class Inputs(Tables):
         return options.sized_for(self.size(table))
 
     def replay_daily(self, table: str, start_job: Callable[[DataFrame, RunOptions], Job]) -> None:
-        """Feed a table to a stream job one UTC day of arrival after another, oldest first."""
+        """Feed a table to a stream job one UTC day of arrival after another, oldest first.
+
+        Like a scheduled job, it is stopped every few days and resumed from its checkpoint.
+        """
         replay = DailyReplay(self.read(table), _ARRIVAL_TIMES[table], self.work / "replay")
         options = replace(self.backlog_run(table), interval="0 seconds")
-        with start_job(replay.stream(), options) as job:
-            for _ in replay.deliveries():
-                job.catch_up()
+        # Without any input the job still runs once, to create its outputs.
+        for days in list(batched(replay.waiting_days(), _DAYS_PER_RUN)) or [()]:
+            with start_job(replay.stream(), options) as job:
+                for day in days:
+                    replay.deliver(day)
+                    job.catch_up()

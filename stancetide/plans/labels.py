@@ -82,3 +82,9 @@ def corrected_stance_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     predictions = evaluation.predict(inputs.examples, inputs.lexicon)
     return evaluation.corrected_shares(inputs.hourly, predictions)
+
+
+def daily_model_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how sure the subword model is and how often the word-list scorer agrees with it."""
+    inputs = Inputs(spark, data_dir)
+    return model_inputs.daily_model_health(inputs.messages, inputs.lexicon, inputs.subword_model)

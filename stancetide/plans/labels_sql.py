@@ -51,8 +51,8 @@ lengths AS (
     FROM messages m JOIN cut whole ON whole.text = m.text JOIN cut own ON own.text = m.body
 )
 SELECT subreddit, count(*) AS messages, count(*) FILTER (total > 510) AS truncated_messages,
-    count(*) FILTER (in_body > 0 AND kept = 0) AS lost_comments, sum(in_body)::BIGINT AS body_pieces,
-    sum(kept)::BIGINT AS kept_body_pieces
+    count(*) FILTER (in_body > 0 AND kept = 0) AS lost_comments,
+    sum(in_body)::BIGINT AS body_pieces, sum(kept)::BIGINT AS kept_body_pieces
 FROM lengths GROUP BY subreddit"""
 
 CLASSIFIED_REQUESTS = f"""
@@ -75,7 +75,8 @@ counted AS (
     FROM unnest({_STANCES}) stances(name) LEFT JOIN predictions ON true GROUP BY name
 ),
 classes AS (
-    SELECT *, if(predicted = 0, 0, correct / predicted) AS p, if(support = 0, 0, correct / support) AS r,
+    SELECT *, if(predicted = 0, 0, correct / predicted) AS p,
+        if(support = 0, 0, correct / support) AS r,
         if(p + r = 0, 0, 2 * p * r / (p + r)) AS f, greatest(sum(support) OVER (), 1) AS total
     FROM counted
 )
@@ -124,3 +125,14 @@ SELECT subreddit, actual AS label, sum(if(given = actual, comments_count, 0))::B
     corrected_comments / sum(comments_count) AS corrected_share
 FROM hourly JOIN rates ON hourly.label = given
 GROUP BY subreddit, actual HAVING sum(comments_count) > 0"""
+
+DAILY_MODEL_HEALTH = f"""
+WITH {LABELLED},
+assessed AS (
+    SELECT msg_id, pieces, label, list_sort([logit_neutral, logit_for, logit_against]) AS logits
+    FROM ({subword_labels_of("messages")}) WHERE body IS NOT NULL
+)
+SELECT event_time::DATE AS day, count(*) AS messages, avg((pieces > 510)::INT) AS truncated_share,
+    avg(logits[3] - logits[2]) AS mean_margin,
+    avg((assessed.label = labelled.label)::INT) AS agreement
+FROM assessed JOIN labelled USING (msg_id) GROUP BY day"""

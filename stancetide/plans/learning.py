@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.functions.times import utc_hour
+from stancetide.models.scorer import Scorer
 from stancetide.operators import themes, training
 from stancetide.operators.hourly import labelled_messages
 from stancetide.operators.labelling import score_columns
-from stancetide.operators.rows import latest_copies
 from stancetide.operators.topic import judge_posts
 from stancetide.plans.inputs import Inputs
 from stancetide.sources.keyed_table import hourly_table
@@ -28,7 +28,7 @@ def tune_stance_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_label_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label the message stream with a newly saved model, keep the hourly table, return the labels."""
+    """Label the message stream with a new model and keep the hourly table. Return the labels."""
     inputs = Inputs(spark, data_dir)
     scorer = training.train_and_save(inputs.examples, inputs.work / "model")
     labels = inputs.work / "labels"
@@ -44,14 +44,14 @@ def stream_label_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def fine_tune_stance_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune and save the compact transformer, and score the held-out examples with it."""
     inputs = Inputs(spark, data_dir)
-    scorer = training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")
+    scorer = _fine_tuned(inputs)
     return training.held_out_predictions(inputs.examples, scorer, "logit")
 
 
 def transformer_stance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every comment message with the newly fine-tuned transformer: the greatest logit wins."""
+    """Label every message with the newly fine-tuned transformer: the greatest logit wins."""
     inputs = Inputs(spark, data_dir)
-    scorer = training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")
+    scorer = _fine_tuned(inputs)
     logits = score_columns("logit", scorer.labels)
     return labelled_messages(inputs.log, scorer).select("msg_id", *logits, "class_id", "label")
 
@@ -61,5 +61,9 @@ def discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     on_topic = judge_posts(inputs.posts, inputs.gate).where("on_topic")
     posts = materialize(on_topic.select("link_id", "title", "selftext"))
-    learned = themes.learn_themes(posts, latest_copies(inputs.comments), inputs.gate.stop_words)
+    learned = themes.learn_themes(posts, inputs.comments, inputs.gate.stop_words)
     return themes.theme_report(learned, inputs.labelled_archive)
+
+
+def _fine_tuned(inputs: Inputs) -> Scorer:
+    return training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")

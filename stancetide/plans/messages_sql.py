@@ -20,7 +20,8 @@ marked AS (
     FROM messages WHERE id IS NOT NULL
 )
 SELECT date, subreddit, count(*) AS messages, count(*) FILTER (repeated) AS repeats,
-    coalesce(sum(ups) FILTER (repeated), 0)::BIGINT AS repeat_ups, repeats / count(*) AS repeat_share
+    coalesce(sum(ups) FILTER (repeated), 0)::BIGINT AS repeat_ups,
+    repeats / count(*) AS repeat_share
 FROM marked GROUP BY date, subreddit HAVING repeats > 0"""
 
 WATERMARK_LOSS = f"""

@@ -44,7 +44,8 @@ def lexicon_labels_of(source: str) -> str:
         SELECT text, coalesce(sum(neutral_weight), 0)::BIGINT AS score_neutral,
             coalesce(sum(for_weight), 0)::BIGINT AS score_for,
             coalesce(sum(against_weight), 0)::BIGINT AS score_against
-        FROM (SELECT text, unnest({tokens_of("text")}) AS token FROM (SELECT DISTINCT text FROM {source}))
+        FROM (SELECT text, unnest({tokens_of("text")}) AS token
+            FROM (SELECT DISTINCT text FROM {source}))
         LEFT JOIN stance_lexicon USING (token) GROUP BY text
     ) scores USING (text)"""
 
@@ -107,7 +108,8 @@ def subword_labels_of(source: str) -> str:
 def _shape(word: str) -> str:
     """'c' for each consonant of a word and 'v' for each vowel; runs of 'y' alternate."""
     marked = f"regexp_replace(regexp_replace({word}, '[^aeiouy]', 'c', 'g'), '[aeiou]', 'v', 'g')"
-    return rf"replace(replace(regexp_replace({marked}, '(^|v)y', '\1c', 'g'), 'yy', 'vc'), 'y', 'v')"
+    after_vowels = rf"regexp_replace({marked}, '(^|v)y', '\1c', 'g')"
+    return f"replace(replace({after_vowels}, 'yy', 'vc'), 'y', 'v')"
 
 
 def _stemming_step(words: str, suffixes: str, result: str) -> str:
@@ -190,14 +192,15 @@ KEYWORDS = f"""keywords(keyword, stem) AS (
 # Defines `posts`, `keywords`, `post_stems` and `keyword_matches`.
 KEYWORD_MATCHES = f"""{POSTS}, {KEYWORDS},
 post_stems AS (
-    SELECT DISTINCT id, stem FROM ({content_stems_of("posts", "id", "concat(title, ' ', selftext)")})
+    SELECT DISTINCT id, stem
+    FROM ({content_stems_of("posts", "id", "concat(title, ' ', selftext)")})
 ),
 keyword_matches AS (SELECT id, keyword FROM post_stems JOIN keywords USING (stem))"""
 
 CONTEXT_TEXT = "concat(submission_text, '. ', parent_content)"
 
-MESSAGE_TEXT = f"""concat('title of the post: ', submission_title, chr(10), 'post: ', {CONTEXT_TEXT},
-    chr(10), 'comment: ') || body"""
+MESSAGE_TEXT = f"""concat('title of the post: ', submission_title, chr(10),
+    'post: ', {CONTEXT_TEXT}, chr(10), 'comment: ') || body"""
 
 JUDGED = f"""judged AS (
     SELECT msg_id, {utc("published_at")} AS published_at, value, document, seconds,

@@ -41,7 +41,8 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = hourly_table(inputs.work / "hourly")
     inputs.replay_daily(
-        "comment_topic", lambda log, run: hourly.start_hourly_stance(log, inputs.lexicon, table, run)
+        "comment_topic",
+        lambda log, run: hourly.start_hourly_stance(log, inputs.lexicon, table, run),
     )
     return table.read()
 
@@ -51,7 +52,8 @@ def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     changes = AppendLog(inputs.work / "changes", hourly.HOURLY_CHANGE)
     inputs.replay_daily(
-        "comment_topic", lambda log, run: hourly.start_change_feed(log, inputs.lexicon, changes, run)
+        "comment_topic",
+        lambda log, run: hourly.start_change_feed(log, inputs.lexicon, changes, run),
     )
     return changes.read()
 
@@ -110,7 +112,7 @@ def stream_comment_post_join(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     early = EarlyComments(inputs.work / "matches")
     feeds = inputs.stream("raw_comments"), inputs.stream("raw_submissions")
-    early.start(*feeds, inputs.backlog_run("raw_comments")).wait()
+    early.start(*feeds, inputs.comments, inputs.backlog_run("raw_comments")).wait()
     return early.read()
 
 

@@ -1,6 +1,6 @@
 """DuckDB statements for the exact results of `plans.streams`."""
 
-from stancetide.plans.collection_sql import COLLECTED, PUBLISHED_POSTS
+from stancetide.plans.collection_sql import PUBLISHED_POSTS, collected
 from stancetide.plans.shared_sql import (
     HOURLY,
     IN_TIME,
@@ -14,7 +14,7 @@ from stancetide.plans.shared_sql import (
 )
 
 HOURLY_STANCE_OF_FEED = f"""
-WITH {COLLECTED}, classified AS ({subword_labels_of("collected")})
+WITH {collected()}, classified AS ({subword_labels_of("collected")})
 {hourly_totals_of("classified")}"""
 
 HOURLY_STANCE_WITHOUT_LATE = f"WITH {LABELLED}, {IN_TIME} {hourly_totals_of('in_time')}"
@@ -66,11 +66,13 @@ WITH copies AS (
 SELECT c.id, c.retrieved_at, c.parent_id, parent.retrieved_at AS parent_retrieved_at,
     parent.body AS parent_content
 FROM copies c
-ASOF LEFT JOIN copies parent ON c.parent_id = 't1_' || parent.id AND c.retrieved_at >= parent.retrieved_at
+ASOF LEFT JOIN copies parent
+    ON c.parent_id = 't1_' || parent.id AND c.retrieved_at >= parent.retrieved_at
 WHERE starts_with(c.parent_id, 't1_')"""
 
 FIRST_HOUR_COMMENTS = """
-SELECT post.id AS post_id, c.id AS comment_id, min(c.created_utc - post.created_utc) AS seconds_after
+SELECT post.id AS post_id, c.id AS comment_id,
+    min(c.created_utc - post.created_utc) AS seconds_after
 FROM raw_comments c JOIN raw_submissions post ON c.link_id = 't3_' || post.id
 WHERE c.created_utc - post.created_utc >= 0 AND c.created_utc - post.created_utc < 3600
 GROUP BY ALL"""

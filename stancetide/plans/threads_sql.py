@@ -55,7 +55,8 @@ GROUP BY c.subreddit, parent.label, c.label"""
 
 REPLY_DEPTHS = f"""
 WITH RECURSIVE {COMMENTS}, {_ROOTED}
-SELECT id, root_id, depth, coalesce(broken, true) AS broken FROM comments LEFT JOIN rooted USING (id)"""
+SELECT id, root_id, depth, coalesce(broken, true) AS broken
+FROM comments LEFT JOIN rooted USING (id)"""
 
 SUBTREE_TOTALS = f"""
 WITH RECURSIVE {COMMENTS}, {POSTS}, {LABELLED_ARCHIVE}, {_ROOTED},

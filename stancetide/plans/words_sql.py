@@ -38,7 +38,8 @@ scored AS (
     SELECT *, (sum(own) OVER (PARTITION BY stem) - own)::BIGINT AS other_messages FROM counted
 )
 SELECT label, stem,
-    row_number() OVER (PARTITION BY label ORDER BY own / (other_messages + 10) DESC, stem)::INT AS rank,
+    row_number() OVER (PARTITION BY label ORDER BY own / (other_messages + 10) DESC, stem)::INT
+        AS rank,
     own AS messages, other_messages, own / (other_messages + 10) AS score
 FROM scored QUALIFY rank <= 25"""
 
@@ -61,7 +62,8 @@ FROM scored QUALIFY rank <= 10"""
 TOPIC_POSTS = f"""
 WITH {KEYWORD_MATCHES}
 SELECT id, coalesce(matched, []) AS keywords, matched IS NOT NULL AS on_topic,
-    id IN (SELECT id FROM post_stems WHERE stem IN (SELECT keyword FROM keywords)) AS on_topic_literal
+    id IN (SELECT id FROM post_stems WHERE stem IN (SELECT keyword FROM keywords))
+        AS on_topic_literal
 FROM posts
 LEFT JOIN (SELECT id, list(keyword ORDER BY keyword) AS matched FROM keyword_matches GROUP BY id)
     USING (id)"""
@@ -80,8 +82,8 @@ FROM keywords k"""
 MISSED_TOPIC_THREADS = f"""
 WITH {_COMMENT_STEMS}, {KEYWORD_MATCHES},
 passing AS (SELECT DISTINCT id FROM comment_stems JOIN keywords USING (stem))
-SELECT post.id AS post_id, post.subreddit, count(*) AS comments, count(passing.id) AS topic_comments,
-    count(passing.id) / count(*) AS topic_share
+SELECT post.id AS post_id, post.subreddit, count(*) AS comments,
+    count(passing.id) AS topic_comments, count(passing.id) / count(*) AS topic_share
 FROM posts post JOIN comments c ON c.link_id = 't3_' || post.id
 LEFT JOIN passing ON passing.id = c.id
 WHERE post.id NOT IN (SELECT id FROM keyword_matches) GROUP BY ALL HAVING topic_comments > 0"""
@@ -89,8 +91,8 @@ WHERE post.id NOT IN (SELECT id FROM keyword_matches) GROUP BY ALL HAVING topic_
 KEYWORD_CANDIDATES = f"""
 WITH {KEYWORD_MATCHES},
 counted AS (
-    SELECT stem, count(*) FILTER (on_topic) AS on_posts, count(*) FILTER (NOT on_topic) AS off_posts,
-        on_posts / (off_posts + 10) AS score
+    SELECT stem, count(*) FILTER (on_topic) AS on_posts,
+        count(*) FILTER (NOT on_topic) AS off_posts, on_posts / (off_posts + 10) AS score
     FROM (SELECT stem, id IN (SELECT id FROM keyword_matches) AS on_topic FROM post_stems)
     WHERE stem NOT IN (SELECT stem FROM keywords) GROUP BY stem HAVING on_posts > 0
 )

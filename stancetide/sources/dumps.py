@@ -1,29 +1,42 @@
-"""Comment dumps: JSON-lines files in one folder per UTC day of the fetch."""
+"""Dumps of fetched comments or posts: JSON-lines files in one folder per UTC day of the fetch."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stancetide.functions.times import utc_day
-from stancetide.schemas import RAW_COMMENT
 from stancetide.sources.folders import Folder
 
 _DAY = "day"
-_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
-def write_comment_dumps(comments: DataFrame, dumps: Folder) -> None:
-    """Export fetched comments to a new dump folder, with times to the microsecond."""
-    dated = comments.select(*RAW_COMMENT.names, utc_day("retrieved_at").alias(_DAY))
-    dated.write.partitionBy(_DAY).options(**_TIME_OPTIONS).json(dumps.path)
+@dataclass(frozen=True)
+class Dumps:
+    """A dump folder whose records have `schema`. A damaged line fails the read."""
 
+    folder: Folder
+    schema: StructType
 
-def dump_days(dumps: Folder) -> list[str]:
-    """The days that have a dump, as YYYY-MM-DD, oldest first."""
-    return [name.removeprefix(f"{_DAY}=") for name in dumps.names()]
+    def write(self, fetched: DataFrame) -> None:
+        """Export fetched records to the folder, which must be new. Times keep microseconds."""
+        dated = fetched.select(*self.schema.names, utc_day("retrieved_at").alias(_DAY))
+        dated.write.partitionBy(_DAY).options(**_WRITE_OPTIONS).json(self.folder.path)
 
+    def days(self) -> list[str]:
+        """The days that have a dump, as YYYY-MM-DD, oldest first."""
+        return [name.removeprefix(f"{_DAY}=") for name in self.folder.names()]
 
-def read_comment_dumps(dumps: Folder, days: Sequence[str]) -> DataFrame:
-    """The comments fetched on the given days. A damaged line fails the read."""
-    reader = dumps.spark.read.schema(RAW_COMMENT).options(mode="FAILFAST", timeZone="UTC")
-    return reader.json([(dumps / f"{_DAY}={day}").path for day in days])
+    def read(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The records fetched on the given days, or on all of them."""
+        parts = [self.folder] if days is None else [self.folder / f"{_DAY}={day}" for day in days]
+        reader = self.folder.spark.read.schema(self.schema).options(**_READ_OPTIONS)
+        return reader.json([part.path for part in parts])
+
+    def stream(self) -> DataFrame:
+        """The records of all present and future dump files, as a stream."""
+        reader = self.folder.spark.readStream.schema(self.schema).options(**_READ_OPTIONS)
+        return reader.json(self.folder.path)

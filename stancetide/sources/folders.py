@@ -44,7 +44,8 @@ class Folder:
         """The sorted names of the visible entries; none if the folder is absent."""
         if not self.exists():
             return []
-        found = (entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        entries = self._file_system.listStatus(self._location)
+        found = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def size(self) -> int:

@@ -13,6 +13,7 @@ from stancetide.sources.folders import Folder
 
 _COMMIT = "commit"
 _DELETED = "is_deleted"
+_MOST_CHANGES = 512
 
 
 class ResultTable(Protocol):
@@ -32,9 +33,8 @@ class KeyedTable:
     """A result table on plain Parquet, for one writer at a time and any number of readers.
 
     A write adds one folder with the changed rows only, so its cost does not grow with the table,
-    and appears whole or not at all. A read takes the newest row of each key. After
-    `compact_after` writes the current rows start a new generation, and older generations are no
-    longer read:
+    and appears whole or not at all. A read takes the newest row of each key. Once enough changes
+    have piled up, the current rows start a new generation, and older ones are no longer read:
 
         <folder>/generation-0000000002/commit=0000000000/part-....parquet
     """
@@ -69,7 +69,8 @@ class KeyedTable:
         rows = spark.read.schema(stored_schema).parquet(generation.path)
         if len(generation.names()) > 1:
             others = [name for name in (*self.schema.names, _DELETED) if name not in self.keys]
-            rows = rows.groupBy(*self.keys).agg(*(self.current(name).alias(name) for name in others))
+            values = [self.current(name).alias(name) for name in others]
+            rows = rows.groupBy(*self.keys).agg(*values)
         return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
     def current(self, column: str) -> Column:
@@ -95,10 +96,16 @@ class KeyedTable:
         generation = self._generation()
         number = len(generation.names())
         generation.publish(_commit_name(number), changes.write.parquet)
-        if number >= self.compact_after:
+        if number and number % self.compact_after == 0 and _worth_compacting(generation, number):
             self.compact()
 
 
+def _worth_compacting(generation: Folder, changes: int) -> bool:
+    """A large table is not rewritten for the sake of a few small changes."""
+    base_bytes = (generation / _commit_name(0)).size()
+    return changes >= _MOST_CHANGES or generation.size() - base_bytes > base_bytes / 4
+
+
 def _generation_name(number: int) -> str:
     return f"generation-{number:010d}"
 

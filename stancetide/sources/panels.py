@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from stancetide.session import side_by_side
 from stancetide.sources.folders import Folder
 
 _EDITION = "edition-"
@@ -20,8 +22,8 @@ class PanelStore:
         """Publish these panels in place of all earlier ones."""
 
         def write(path: str) -> None:
-            for name, rows in panels.items():
-                rows.write.parquet(f"{path}/{name}")
+            writes = (partial(panels[name].write.parquet, f"{path}/{name}") for name in panels)
+            side_by_side(self.folder.spark, writes)
 
         newest = max((int(name.removeprefix(_EDITION)) for name in self.folder.names()), default=0)
         self.folder.publish(f"{_EDITION}{newest + 1:010d}", write)

@@ -1,7 +1,5 @@
 """Play a stored log back as a stream, to reprocess history the way a live job would see it."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 
 from stancetide.functions.times import utc_day
@@ -29,8 +27,11 @@ class DailyReplay:
         reader = self._delivered.spark.readStream.schema(self._schema)
         return reader.parquet(self._delivered.path, recursiveFileLookup=True)
 
-    def deliveries(self) -> Iterator[str]:
-        """Deliver the waiting days oldest first, pausing after each to yield it as YYYY-MM-DD."""
-        for name in self._waiting.names():
-            (self._waiting / name).move_to(self._delivered / name)
-            yield name.removeprefix(f"{_DAY}=")
+    def waiting_days(self) -> list[str]:
+        """The days not delivered yet, as YYYY-MM-DD, oldest first."""
+        return [name.removeprefix(f"{_DAY}=") for name in self._waiting.names()]
+
+    def deliver(self, day: str) -> None:
+        """Let the stream see a day."""
+        name = f"{_DAY}={day}"
+        (self._waiting / name).move_to(self._delivered / name)

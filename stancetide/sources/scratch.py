@@ -38,7 +38,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors inside a `with` block. Their lineage stays, to replace lost ones."""
+    """Keep rows on the executors inside a `with` block. Lost ones are computed again."""
     try:
         yield rows.persist()
     finally:

@@ -52,7 +52,8 @@ class Tables:
         """A table as a stream: its present files are the first batch, and new files follow."""
         # The file source takes a lone file only when it is given as a pattern.
         pattern = self._location(f"{{{name}}}").path
-        return self._spread(self.spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(pattern), name)
+        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        return self._spread(reader.parquet(pattern), name)
 
     def word_list(self, name: str) -> tuple[str, ...]:
         """The distinct lower-cased entries of a hand-kept list, in code point order."""
@@ -69,7 +70,7 @@ class Tables:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).path)
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a table whose few row groups would leave most cores idle. Large ones never do."""
+        """Deal out a small table whose few row groups would leave most cores idle."""
         if name not in _SPREAD_KEYS:
             return rows
         cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)

@@ -57,7 +57,10 @@ class StanceSwitches:
         return (
             self.transitions.read()
             .groupBy("delivery", "previous_label", "label")
-            .agg(F.sum("transitions").alias("transitions"), F.count_distinct("author").alias("authors"))
+            .agg(
+                F.sum("transitions").alias("transitions"),
+                F.count_distinct("author").alias("authors"),
+            )
         )
 
 

@@ -10,6 +10,7 @@ from stancetide.operators import collection
 from stancetide.operators.messages import decode_messages, encode_messages
 from stancetide.operators.topic import TopicGate
 from stancetide.schemas import COMMENT_MESSAGE, POST_MESSAGE, STRING, record
+from stancetide.session import side_by_side
 from stancetide.sources.append_log import AppendLog, new_entry_name
 from stancetide.sources.folders import Folder
 from stancetide.sources.tables import TABLE_SCHEMAS, Tables
@@ -37,8 +38,9 @@ def topic_name(kind: str) -> str:
 class Collector:
     """Publishes the records of some `communities`, or of 'all', and quarantines unreadable ones.
 
-    `broker` is a `kafka://` address or the folder that holds the topic folders. The topic gate
-    uses the hand-kept lists among the `tables`.
+    `broker` is a `kafka://` address or the folder that holds the topic folders, and
+    `topic_prefix` goes in front of both topic names. The topic gate uses the hand-kept lists
+    among the `tables`.
     """
 
     tables: Tables
@@ -46,21 +48,23 @@ class Collector:
     broker: str
     quarantine: Folder
     stem_keywords: bool = True
+    topic_prefix: str = ""
 
-    def run(self, kind: str) -> None:
-        """Publish the whole feed of one kind in batch, after the messages already in its topic."""
+    def run(self, kind: str, feed: DataFrame | None = None) -> None:
+        """Publish fetched records in batch, by default the kind's whole table."""
         name = topic_name(kind)
-        self._publish(name, self.tables.read(_FEEDS[name]), new_entry_name())
+        feed = self.tables.read(_FEEDS[name]) if feed is None else feed
+        self._publish(name, feed, new_entry_name())
 
-    def start(self, kind: str, options: RunOptions) -> Job:
-        """Publish the feed of one kind as a stream. Each batch's lookups see the whole tables."""
+    def start(self, kind: str, options: RunOptions, feed: DataFrame | None = None) -> Job:
+        """Like `run`, as a stream. The lookups of each batch see the tables as they are then."""
         name = topic_name(kind)
-        feed = self.tables.stream(_FEEDS[name])
+        feed = self.tables.stream(_FEEDS[name]) if feed is None else feed
         return for_each_batch(feed, partial(self._publish, name), options.part(name))
 
     def topic(self, kind: str) -> Topic:
-        """The topic that a kind is published to."""
-        return open_topic(self.tables.spark, self.broker, topic_name(kind))
+        """The topic that a kind is added to. It is created if missing, and never emptied."""
+        return open_topic(self.tables.spark, self.broker, self.topic_prefix + topic_name(kind))
 
     def published(self, kind: str) -> DataFrame:
         """The fields of all messages in a kind's topic."""
@@ -83,5 +87,9 @@ class Collector:
         else:
             rejected = collection.rejected_posts(feed, self.communities)
             kept = collection.post_messages(feed, self.communities)
-        self.rejects(name).append(rejected, entry)
-        self.topic(name).publish(encode_messages(kept, _MESSAGE_SCHEMAS[name]), entry)
+        messages = encode_messages(kept, _MESSAGE_SCHEMAS[name])
+        writes = [
+            partial(self.rejects(name).append, rejected, entry),
+            partial(self.topic(name).publish, messages, entry),
+        ]
+        side_by_side(feed.sparkSession, writes)

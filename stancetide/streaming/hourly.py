@@ -7,7 +7,16 @@ from stancetide.functions.times import utc_day, utc_hour
 from stancetide.models.scorer import Scorer
 from stancetide.operators.hourly import comment_measures, hourly_totals, labelled_messages
 from stancetide.operators.messages import arrival_order, rejected_messages
-from stancetide.schemas import BIGINT, DATE, HOURLY_KEY, HOURLY_STANCE, INT, STRING, TIMESTAMP, record
+from stancetide.schemas import (
+    BIGINT,
+    DATE,
+    HOURLY_KEY,
+    HOURLY_STANCE,
+    INT,
+    STRING,
+    TIMESTAMP,
+    record,
+)
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable, ResultTable
@@ -51,7 +60,9 @@ def start_totalling(labelled: DataFrame, table: ResultTable, options: RunOptions
     return upsert_into(hourly_totals(_with_watermark(labelled, options)), table, options)
 
 
-def start_labelling(envelopes: DataFrame, scorer: Scorer, folder: Folder, options: RunOptions) -> Job:
+def start_labelling(
+    envelopes: DataFrame, scorer: Scorer, folder: Folder, options: RunOptions
+) -> Job:
     """Store each message's label, so that a costly model runs once for any number of readers."""
     labelled = labelled_messages(envelopes, scorer).select(*LABELLED_MESSAGE.names)
     return append_to_folder(labelled, folder, options)
@@ -144,7 +155,7 @@ def _first_messages(labelled: DataFrame) -> DataFrame:
 
 def _added_totals(stored: DataFrame, firsts: DataFrame, batch_name: str) -> DataFrame:
     """The touched keys' totals with this batch added, unless they include it already."""
-    before = stored.select(*HOURLY_KEY, F.struct("comments_count", "total_ups").alias("old"), "last_batch")
+    before = stored.withColumnsRenamed({"comments_count": "old_count", "total_ups": "old_ups"})
     return (
         firsts.groupBy(*HOURLY_KEY)
         .agg(*comment_measures())
@@ -152,8 +163,8 @@ def _added_totals(stored: DataFrame, firsts: DataFrame, batch_name: str) -> Data
         .where(~F.col("last_batch").eqNullSafe(batch_name))
         .selectExpr(
             *HOURLY_KEY,
-            "comments_count + coalesce(old.comments_count, 0) AS comments_count",
-            "coalesce(total_ups + old.total_ups, total_ups, old.total_ups) AS total_ups",
+            "comments_count + coalesce(old_count, 0) AS comments_count",
+            "coalesce(total_ups + old_ups, total_ups, old_ups) AS total_ups",
         )
         .withColumn("last_batch", F.lit(batch_name))
     )

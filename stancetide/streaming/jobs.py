@@ -16,41 +16,69 @@ LIVE_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "15 minutes"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_PARTITION = 1024 * 1024
+_STREAMING = "spark.sql.streaming"
+_STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# A batch without data is what makes a new watermark take effect before the next input.
+_BASE_SETTINGS = {f"{_STREAMING}.noDataMicroBatches.enabled": "true"}
+
+_DISK_STATE_SETTINGS = {
+    f"{_STREAMING}.stateStore.providerClass": (
+        f"{_STREAMING_CLASSES}.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # On a POSIX disk a plain rename is atomic. Spark's default manager starts helper processes there
 # for every checkpoint file, which costs a small batch more than its work.
 _POSIX_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    f"{_STREAMING}.checkpointFileManagerClass": (
+        f"{_STREAMING_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
     )
 }
 
+_MEGABYTE = 1 << 20
+
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How a job runs.
+    """How a job runs. Its first run fixes `partitions` and `state_on_disk` for the checkpoint.
 
     `checkpoint` holds its progress and state, on storage that every executor reaches.
     `interval` is the time between batches; with None the job works off its backlog and ends.
-    `partitions` is the width of its shuffles and state, fixed by the first run; by default it is
-    the session's. `watermark` is how long after its end a window still takes messages.
+    `watermark` is how long after its end a window still takes messages.
+    `partitions` is the width of its shuffles and state; by default it is the session's.
+    `state_on_disk` keeps state in RocksDB, so that it may outgrow the executors' memory.
     """
 
     checkpoint: Folder
     interval: str | None = LIVE_INTERVAL
-    partitions: int | None = None
     watermark: str = WATERMARK_DELAY
+    partitions: int | None = None
+    state_on_disk: bool = True
 
     def part(self, name: str) -> Self:
-        """The options for one of a job's several queries, each of which needs its own checkpoint."""
+        """The options for one of a job's several queries; each needs its own checkpoint."""
         return replace(self, checkpoint=self.checkpoint / name)
 
     def sized_for(self, input_bytes: int) -> Self:
-        """Use fewer partitions for a small finite input; each costs a state file per batch."""
-        widest = int(self.checkpoint.spark.conf.get(_SHUFFLE_PARTITIONS))
-        needed = max(1, math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION))
-        return replace(self, partitions=min(widest, needed))
+        """Scale down for a finite input, since each partition costs state files in every batch.
+
+        It gets a partition per megabyte until all cores are busy, and then one per 128.
+        """
+        spark, megabytes = self.checkpoint.spark, input_bytes / _MEGABYTE
+        needed = max(1, min(megabytes, spark.sparkContext.defaultParallelism), megabytes / 128)
+        partitions = min(math.ceil(needed), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        return replace(self, partitions=partitions, state_on_disk=megabytes > 512)
+
+    def spark_settings(self) -> dict[str, str]:
+        """The settings that a query takes from its session when it starts."""
+        return {
+            **_BASE_SETTINGS,
+            **({_SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}),
+            **(_DISK_STATE_SETTINGS if self.state_on_disk else {}),
+            **(_POSIX_SETTINGS if self.checkpoint.is_posix() else {}),
+        }
 
 
 class Job:
@@ -94,14 +122,8 @@ class Job:
 def start(writer: DataStreamWriter, options: RunOptions) -> Job:
     """Start or resume one query."""
     pace = {"processingTime": options.interval} if options.interval else {"availableNow": True}
-    # A batch without data is what makes a new watermark take effect before the next input.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-    if options.partitions:
-        settings[_SHUFFLE_PARTITIONS] = str(options.partitions)
-    if options.checkpoint.is_posix():
-        settings.update(_POSIX_SETTINGS)
     writer = writer.option("checkpointLocation", options.checkpoint.path).trigger(**pace)
-    with session_settings(options.checkpoint.spark, settings):
+    with session_settings(options.checkpoint.spark, options.spark_settings()):
         return Job(writer.start())
 
 

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.records import answers_comment, comment_key, post_key
+from stancetide.functions.records import answers_comment, post_key
 from stancetide.functions.times import from_epoch_seconds
+from stancetide.operators.context import as_parents
 from stancetide.operators.ordered import with_previous
+from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
@@ -70,13 +72,14 @@ def _with_parent_as_of_fetch(replies: DataFrame, archive: DataFrame) -> DataFram
     copy = F.struct(
         F.col("retrieved_at").alias("parent_retrieved_at"), F.col("body").alias("parent_content")
     )
-    parents = archive.select(comment_key().alias("parent_id"), "retrieved_at", copy.alias("copy"))
+    parents = as_parents(archive, retrieved_at="retrieved_at", copy=copy)
     timeline = replies.select(*_FETCH, "parent_id").unionByName(
         parents.join(replies.select("parent_id").distinct(), "parent_id", "left_semi"),
         allowMissingColumns=True,
     )
     # A parent's rows have no `id` here, so they sort before replies fetched at the same instant.
-    looked_up = with_previous(timeline, "parent_id", ["retrieved_at", "id"], "copy", archive.count())
+    order = ["retrieved_at", "id"]
+    looked_up = with_previous(timeline, "parent_id", order, "copy", row_bound=2 * archive.count())
     return looked_up.where(F.col("copy").isNull()).select(*_FETCH, "parent_id", "previous.*")
 
 
@@ -84,30 +87,39 @@ def _with_parent_as_of_fetch(replies: DataFrame, archive: DataFrame) -> DataFram
 class EarlyComments:
     """Matches each post with the comments of its first `seconds`, whichever arrives first.
 
-    A thread's comments are dealt out over `slices` join keys, and its post is sent to each, so a
-    pinned thread does not land in one state partition. Keep `slices` fixed for a checkpoint.
+    The join key holds the period of that length as well as the thread, so a long-lived thread
+    moves from one state partition to the next. The threads that are hot in the backlog are
+    salted besides.
     """
 
     folder: Folder
     seconds: int = 3600
-    slices: int = 16
 
-    def start(self, comments: DataFrame, posts: DataFrame, options: RunOptions) -> Job:
-        """Join the streams of fetched comments and posts, and append the matches to the folder."""
-        opened = _distinct_stream(posts, "post", post_key(), options).withColumn(
-            "slice", F.explode(F.sequence(F.lit(0), F.lit(self.slices - 1)))
-        )
-        answers = _distinct_stream(comments, "comment", F.col("link_id"), options).withColumn(
-            "slice", F.pmod(F.hash("comment_id"), F.lit(self.slices))
-        )
+    def start(
+        self, comments: DataFrame, posts: DataFrame, backlog: DataFrame, options: RunOptions
+    ) -> Job:
+        """Join the streams of fetched comments and posts, and append the matches to the folder.
+
+        `backlog` is the comments waiting at the first start, as a table.
+        """
+        hot = HotKeys.remembered(backlog, "link_id", options.checkpoint / "hot_keys")
+        answers = hot.split(_distinct_stream(comments, "comment", options), by=["comment_id"])
+        threads = posts.withColumn("link_id", post_key())
+        opened = hot.copy(_distinct_stream(threads, "post", options))
+
+        def period_of(seconds: str) -> Column:
+            return F.floor(F.col(seconds) / self.seconds)
+
+        answers = answers.withColumn("period", period_of("comment_utc"))
+        covered = F.array(period_of("post_utc"), period_of("post_utc") + 1)
+        opened = opened.withColumn("period", F.explode(covered))
+        same_keys = [answers[key] == opened[key] for key in (*hot.join_columns, "period")]
         # The condition on event times lets Spark release state; the one on seconds is exact.
-        in_time = F.expr(
-            f"comment_time >= post_time AND comment_time <= post_time + INTERVAL {self.seconds} SECONDS"
-        )
-        same_thread = (answers["link_id"] == opened["link_id"]) & (answers["slice"] == opened["slice"])
+        deadline = F.expr(f"post_time + INTERVAL {self.seconds} SECONDS")
+        in_time = F.col("comment_time").between(F.col("post_time"), deadline)
         seconds_after = F.col("comment_utc") - F.col("post_utc")
         matches = (
-            answers.join(opened, same_thread & in_time)
+            answers.join(opened, [*same_keys, in_time])
             .where((seconds_after >= 0) & (seconds_after < self.seconds))
             .select("post_id", "comment_id", seconds_after.alias("seconds_after"))
         )
@@ -121,20 +133,17 @@ class EarlyComments:
         )
 
 
-def _distinct_stream(
-    fetched: DataFrame, kind: str, thread: Column, options: RunOptions
-) -> DataFrame:
+def _distinct_stream(fetched: DataFrame, kind: str, options: RunOptions) -> DataFrame:
     """Each thread, id and creation time once, so that copies do not multiply in the join."""
 
     def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
 
-    created = F.col("created_utc").alias(f"{kind}_utc")
+    records = fetched.selectExpr("link_id", f"id AS {kind}_id", f"created_utc AS {kind}_utc")
+    # On a stream `dropDuplicates` has no map side, and would send all copies to one task.
     return (
-        fetched.select(thread.alias("link_id"), F.col("id").alias(f"{kind}_id"), created)
-        # On a stream `dropDuplicates` has no map side, and would send all copies to one task.
-        .transform(lambda rows: rows.mapInArrow(without_nearby_copies, rows.schema))
+        records.mapInArrow(without_nearby_copies, records.schema)
         .withColumn(f"{kind}_time", from_epoch_seconds(f"{kind}_utc"))
         .withWatermark(f"{kind}_time", options.watermark)
         .dropDuplicates()

@@ -71,11 +71,11 @@ def payload(**changes) -> bytes:
     return json.dumps({**fields, **changes}).encode()
 
 
-def envelopes(values: Iterable[bytes | None], arrival: float = at(12), first: int = 0) -> list[dict]:
+def envelopes(values: Iterable[bytes | None], arrival: float = at(12)) -> list[dict]:
     """Broker rows with consecutive positions, all arriving at once."""
     return [
         {"msg_id": position, "published_at": moment(arrival), "value": value}
-        for position, value in enumerate(values, first)
+        for position, value in enumerate(values)
     ]
 
 
@@ -153,9 +153,10 @@ class Inbox:
 
 
 _WORDS = [
-    *"perhaps agreed AGREED never never! half-hearted half--hearted the I Velmar's velmaring".split(),
-    *"anti-Velmar sluicing sluiced sluice Tor-Quessa café café 石渠 🙂 [CLS] a_b".split(),
-    *('"quoted\\"', "zero​width", "no break", "tab\there", "line\r\nbreak", "q" * 101),
+    *"perhaps agreed AGREED never never! half-hearted half--hearted the I".split(),
+    *"Velmar's velmaring".split(),
+    *"anti-Velmar sluicing sluiced sluice Tor-Quessa café cafe\u0301 石渠 🙂 [CLS] a_b".split(),
+    *('"quoted\\"', "zero\u200bwidth", "no\u00a0break", "tab\there", "line\r\nbreak", "q" * 101),
 ]
 _COMMUNITIES = ["Harbour"] * 4 + ["harbour", "Mill", "Elsewhere", "Ängen"]
 _AUTHORS = ["ada"] * 3 + ["Ada", "bo", "cy", "di", "éa", "", None]
@@ -204,6 +205,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         return pick([whole] * 40 + [whole[:-3], whole + b"}", b"[]", b"", b"\xff\xfe", None])
 
     image = {"source": {"url": "https://example.test/1.png"}}
+    previews = [None, {}, {"images": []}, {"images": [None, image]}, {"images": [image]}]
     return {
         "raw_comments": fetched(
             comment,
@@ -223,7 +225,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             selftext=text,
             num_comments=lambda: pick([0, 4, None]),
             upvote_ratio=lambda: pick([0.1, 0.73, None]),
-            preview=lambda: pick([None, {}, *({"images": v} for v in ([], [None, image], [image]))]),
+            preview=lambda: pick(previews),
         ),
         "comment_topic": [
             {"msg_id": position, "published_at": moment(time()), "value": message()}

@@ -17,7 +17,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -34,10 +35,10 @@ def in_order(rows) -> list[tuple]:
 
 
 def assert_same(result: DataFrame, expected: pa.Table) -> None:
-    """Both have the same column names, column types and rows; doubles may differ in the last bits."""
+    """Both have the same columns, types and rows; doubles may differ in the last bits."""
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
-    assert [_kind(kind) for kind in actual.schema.types] == [_kind(k) for k in expected.schema.types]
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_alike, found, wanted)), f"found {found}, wanted {wanted}"

@@ -8,7 +8,7 @@ from stancetide.cli import main, parse_arguments
 from stancetide.operators.archives import CommentArchive
 from stancetide.plans.catalog import all_queries
 from stancetide.schemas import RAW_COMMENT
-from stancetide.sources.dumps import write_comment_dumps
+from stancetide.sources.dumps import Dumps
 from tests.builders import awkward_tables, comment, frame, post, write_tables
 from tests.comparing import rows_of
 
@@ -43,12 +43,12 @@ def test_a_saved_model_is_found_by_its_folder(spark, run, tmp_path):
     write_tables(tmp_path / "data", **awkward_tables(seed=7))
     run("train --data @data --method transformer --save-to @model --out @trained")
     run("evaluate --data @data --model @model --out @evaluated")
-    trained, evaluated = (spark.read.parquet(str(tmp_path / name)) for name in ("trained", "evaluated"))
-    assert rows_of(trained) == rows_of(evaluated)
+    trained = spark.read.parquet(str(tmp_path / "trained"))
+    assert rows_of(spark.read.parquet(str(tmp_path / "evaluated"))) == rows_of(trained)
 
 
 def test_dumps_are_imported(spark, run, folder):
-    write_comment_dumps(frame(spark, [comment("c1"), comment("c1")], RAW_COMMENT), folder / "dumps")
+    Dumps(folder / "dumps", RAW_COMMENT).write(frame(spark, [comment("c1")] * 2, RAW_COMMENT))
     run("import-dumps --dumps @dumps --archive @archive")
     assert CommentArchive(folder / "archive").read().count() == 1
 
@@ -66,7 +66,10 @@ def test_the_hourly_job_runs_every_five_seconds_until_stopped():
 
 @pytest.mark.parametrize(
     "line",
-    ["collect likes --data d --broker b --quarantine q", "hourly --data d --table t --quarantine q"],
+    [
+        "collect likes --data d --broker b --quarantine q",
+        "hourly --data d --table t --quarantine q",
+    ],
 )
 def test_a_wrong_command_line_is_refused(line):
     with pytest.raises(SystemExit):

@@ -5,7 +5,7 @@ import pytest
 from stancetide.operators.archives import CommentArchive, PostArchive
 from stancetide.operators.topic import TopicGate
 from stancetide.schemas import RAW_COMMENT, RAW_POST
-from stancetide.sources.dumps import dump_days, read_comment_dumps, write_comment_dumps
+from stancetide.sources.dumps import Dumps
 from stancetide.sources.tables import Tables
 from stancetide.streaming.collector import Collector
 from stancetide.streaming.jobs import RunOptions
@@ -75,17 +75,28 @@ def test_a_restart_publishes_nothing_twice_but_a_new_checkpoint_loses_nothing(co
         assert collector.published("posts").count() == messages
 
 
+def test_json_dumps_can_stand_in_for_the_feed(spark, collector_of, folder):
+    preview = {"images": [{"source": {"url": "https://example.test/1.png"}}]}
+    dumps = Dumps(folder / "dumps", RAW_POST)
+    dumps.write(frame(spark, [post("dumped", preview=preview)], RAW_POST))
+    collector = collector_of("all", raw_submissions=[post("p1")])
+    collector.start("posts", RunOptions(folder / "progress", interval=None), dumps.stream()).wait()
+    assert rows_of(collector.published("posts").select("id", "preview")) == [
+        ("dumped", "https://example.test/1.png")
+    ]
+
+
 def test_dumps_merge_to_the_latest_copy_in_any_order(spark, folder):
     old = comment("c1", body="first draft")
     new = comment("c1", body=None, ups=None, retrieved_at=moment(at(30, 0, 0.000001)))
-    other = comment("c2", body=' \r\n"é\\ 🙂 ', author="", created_utc=at(1, 0, 0.1))
-    dumps = folder / "dumps"
-    write_comment_dumps(frame(spark, [old, new, other, other], RAW_COMMENT), dumps)
-    first_day, second_day = dump_days(dumps)
+    other = comment("c2", body=' \r\n"é\\ 🙂\u2028', author="", created_utc=at(1, 0, 0.1))
+    dumps = Dumps(folder / "dumps", RAW_COMMENT)
+    dumps.write(frame(spark, [old, new, other, other], RAW_COMMENT))
+    first_day, second_day = dumps.days()
 
     archive = CommentArchive(folder / "archive").create()
     for days in ([second_day], [], [first_day], [first_day]):
-        archive.load(read_comment_dumps(dumps, days))
+        archive.load(dumps.read(days))
 
     assert rows_of(archive.read()) == rows_of(frame(spark, [new, other], RAW_COMMENT))
 

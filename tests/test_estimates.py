@@ -37,7 +37,8 @@ def test_daily_author_sketches_combine_without_double_counting(spark):
         (F.col("id") % 100_000).cast("string").alias("author"),
         (F.col("id") + at(0)).alias("created_utc"),
     )
-    overall = sketches.distinct_authors(sketches.daily_author_sketches(comments), F.lit("all")).first()
+    daily = sketches.daily_author_sketches(comments)
+    overall = sketches.distinct_authors(daily, F.lit("all")).first()
     assert overall.rows_read == 300_000
     assert abs(overall.authors - 100_000) < 3_000
 

@@ -65,7 +65,9 @@ def test_descendant_totals(nodes):
 @pytest.mark.usefixtures("as_if_huge")
 def test_page_rank_with_a_hub_and_dead_ends(spark):
     draw = random.Random(0)
-    edges = Counter((draw.choice([0, draw.randrange(10)]), draw.randrange(1, 30)) for _ in range(150))
+    edges = Counter(
+        (draw.choice([0, draw.randrange(10)]), draw.randrange(1, 30)) for _ in range(150)
+    )
     nodes = sorted({node for edge in edges for node in edge})
     sent = Counter(source for source, _ in edges.elements())
     scores = dict.fromkeys(nodes, 1 / len(nodes))

@@ -48,9 +48,12 @@ def test_the_reloaded_model_is_accurate_and_gives_probabilities(spark, sample):
         assert prediction == STANCES[chances.index(max(chances))]
 
 
-@pytest.mark.parametrize("settings", [Settings(strength=1.0), Settings(LOGISTIC, strength=0.01)], ids=str)
-def test_only_the_training_split_is_learned_even_if_it_lacks_a_label(spark, awkward, folder, settings):
-    rows = [("yes", "for", "train"), ("no", "against", "train")] * 5 + [("yes", "neutral", "test")] * 50
+@pytest.mark.parametrize("settings", [Settings(strength=1.0), Settings(LOGISTIC, 0.01)], ids=str)
+def test_only_the_training_split_is_learned_even_if_it_lacks_a_label(
+    spark, awkward, folder, settings
+):
+    rows = [("yes", "for", "train"), ("no", "against", "train")] * 5
+    rows += [("yes", "neutral", "test")] * 50
     training.train_and_save(examples(spark, rows), folder / "model", settings)
     scorer = load_scorer(awkward, (folder / "model").path)
     asked = spark.createDataFrame([("YES",), ("no",), (None,)], "text string")
@@ -87,15 +90,16 @@ def test_tuning_tests_only_the_best_candidate(spark, sample):
 
 def test_a_trained_model_labels_a_stream_as_it_labels_a_table(spark, awkward):
     streamed = learning.stream_label_trained_model(spark, awkward.data_dir)
-    in_batch = labelled_messages(awkward.log, train(training.split(awkward.examples, training.TRAIN)))
-    assert rows_of(streamed.select("msg_id", "label")) == rows_of(in_batch.select("msg_id", "label"))
+    scorer = train(training.split(awkward.examples, training.TRAIN))
+    in_batch = labelled_messages(awkward.log, scorer).select("msg_id", "label")
+    assert rows_of(streamed.select("msg_id", "label")) == rows_of(in_batch)
 
 
 def test_the_attention_gradient_matches_finite_differences():
     draw = np.random.default_rng(0)
     start = attention.warm_start(np.zeros((6, 3)), start_piece=0, max_length=5, seed=0)
     weights = {name: draw.normal(0, 0.3, tensor.shape) for name, tensor in start.items()}
-    inputs = attention.Sequences(np.array([0, 3, 3, 5, 1, 0, 1]), np.array([0, 5, 7]), np.array([2, 1]))
+    inputs = attention.Sequences(*map(np.array, ([0, 3, 3, 5, 1, 0, 1], [0, 5, 7], [2, 1])))
     classes = np.array([2, 0])
 
     def loss(name: str, change: np.ndarray) -> float:
@@ -133,7 +137,10 @@ def test_the_transformer_labels_every_message_by_its_greatest_logit(spark, awkwa
 
 def test_themes_never_mix_threads_with_unrelated_words(spark, tmp_path):
     draw = random.Random(0)
-    subjects = {"agreed": "boat dock sail tide net".split(), "never": "crop barn plough seed hay".split()}
+    subjects = {
+        "agreed": "boat dock sail tide net".split(),
+        "never": "crop barn plough seed hay".split(),
+    }
     posts, comments = [post("off topic", title="Cooking")], []
     for number in range(40):
         stance = draw.choice(list(subjects))

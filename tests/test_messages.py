@@ -9,6 +9,7 @@ from stancetide.operators.messages import (
     decode_messages,
     encode_messages,
     rejected_messages,
+    with_float32_time,
 )
 from stancetide.schemas import COMMENT_MESSAGE, ENVELOPE
 from tests.builders import at, envelopes, frame, lexicon_scorer, moment, payload
@@ -30,6 +31,7 @@ REJECTED = [
     (payload(timestamp=float("nan")), "malformed"),
     (b"{}", "no_time"),
     (payload(timestamp=str(at(10))), "no_time"),
+    (payload(timestamp="NaN"), "no_time"),
     (payload(timestamp=-0.5), "no_time"),
     (payload(timestamp=253_402_300_800), "no_time"),
     (payload(timestamp=None, subreddit=None), "no_time"),
@@ -86,7 +88,7 @@ def test_event_time_keeps_microseconds(spark):
 
 
 def test_messages_name_every_field_and_read_back_unchanged(spark):
-    fields = {"timestamp": at(10, 0, 0.25), "id": "", "body": ' "é\\ 🙂\r\n \x00\t', "ups": -1}
+    fields = {"timestamp": at(10, 0, 0.25), "id": "", "body": ' "é\\ 🙂\r\n\u2028\x00\t', "ups": -1}
     records = frame(spark, [fields], COMMENT_MESSAGE)
     encoded = encode_messages(records, COMMENT_MESSAGE)
     assert json.loads(encoded.first().value) == dict.fromkeys(COMMENT_MESSAGE.names) | fields
@@ -110,5 +112,5 @@ def test_hourly_totals_count_ids_and_sum_all_upvotes(spark):
 
 def test_float32_time_can_move_a_message_into_the_next_hour(spark):
     messages = log(spark, [payload(timestamp=1_704_085_190)])
-    coarse = labelled_messages(messages, lexicon_scorer(spark), float32_time=True)
+    coarse = with_float32_time(accepted_messages(messages))
     assert rows_of(coarse.select("event_time")) == [(moment(1_704_085_248),)]

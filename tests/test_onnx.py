@@ -43,10 +43,11 @@ def summing_model(weights: np.ndarray) -> bytes:
         return proto((1, name), (2, proto((1, proto((1, kind))))))
 
     sizes = [(1, size) for size in weights.shape]
+    equation = proto((1, "equation"), (4, "bt,btc->bc"), (20, 3))
     graph = proto(
         node("Gather", ["weights", "input_ids"], "rows"),
         node("Cast", ["attention_mask"], "mask", proto((1, "to"), (3, FLOAT), (20, 2))),
-        node("Einsum", ["mask", "rows"], "logits", proto((1, "equation"), (4, "bt,btc->bc"), (20, 3))),
+        node("Einsum", ["mask", "rows"], "logits", equation),
         (2, "sums"),
         (5, proto(*sizes, (2, FLOAT), (8, "weights"), (9, weights.astype("<f4").tobytes()))),
         (11, port("input_ids", INT64)),

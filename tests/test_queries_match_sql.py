@@ -35,12 +35,14 @@ STATEMENTS = {
     collection.collector_funnel: collection_sql.COLLECTOR_FUNNEL,
     collection.parent_context: collection_sql.PARENT_CONTEXT,
     collection.merge_submission_archive: collection_sql.POST_ARCHIVE,
+    collection.upvote_staleness: collection_sql.UPVOTE_STALENESS,
     messages.parse_comment_messages: messages_sql.ACCEPTED_MESSAGES,
     messages.message_rejects: messages_sql.REJECTED_MESSAGES,
     messages.duplicate_inflation: messages_sql.DUPLICATE_INFLATION,
     messages.watermark_loss: messages_sql.WATERMARK_LOSS,
     hourly.hourly_stance: hourly_sql.HOURLY_STANCE,
     hourly.hourly_stance_float32: hourly_sql.HOURLY_STANCE_FLOAT32,
+    hourly.literal_gate_hourly_stance: hourly_sql.HOURLY_STANCE_WITH_LITERAL_GATE,
     hourly.backfill_hourly_stance: hourly_sql.BACKFILLED_TABLE,
     hourly.relabel_hourly_stance: hourly_sql.RELABELLING_CHANGES,
     hourly.repair_late_hours: hourly_sql.LATE_HOUR_REPAIRS,
@@ -77,6 +79,7 @@ STATEMENTS = {
     labels.scorer_accuracy_by_length: labels_sql.ACCURACY_BY_LENGTH,
     labels.context_effect: labels_sql.CONTEXT_EFFECT,
     labels.corrected_stance_shares: labels_sql.CORRECTED_SHARES,
+    labels.daily_model_health: labels_sql.DAILY_MODEL_HEALTH,
     threads.thread_coverage: threads_sql.THREAD_COVERAGE,
     threads.thread_stance_summary: threads_sql.THREAD_SUMMARIES,
     threads.reply_stance_matrix: threads_sql.REPLY_STANCE_MATRIX,

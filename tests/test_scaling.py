@@ -64,14 +64,15 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     keys = ["hot"] * 40 + ["hot but unknown"] * 20 + [None] * 20 + ["cold", "unknown"]
     rows = spark.createDataFrame(list(enumerate(keys)), "id int, key string")
     table = spark.createDataFrame([("hot", 1), ("cold", 2), ("unused", 3)], "key string, found int")
-    assert rows_of(HotKeys(rows, "key").lookup(rows, table, how)) == rows_of(rows.join(table, "key", how))
+    salted = HotKeys.of(rows, "key").lookup(rows, table, how)
+    assert rows_of(salted) == rows_of(rows.join(table, "key", how))
 
 
 @pytest.mark.usefixtures("as_if_huge")
 def test_a_hot_key_is_spread_over_all_tasks(spark):
     rows = spark.range(4000).withColumn("key", F.greatest(F.col("id") - 3000, F.lit(0)))
     table = spark.range(1000).select(F.col("id").alias("key"), F.lit("text").alias("found"))
-    joined = HotKeys(rows, "key").lookup(rows, table)
+    joined = HotKeys.of(rows, "key").lookup(rows, table)
     task_sizes = joined.withColumn("task", F.spark_partition_id()).groupBy("task").count()
     assert max(size for _, size in task_sizes.collect()) < 800
 
@@ -79,10 +80,13 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_previous_value_is_carried_across_ranges(spark):
     draw = random.Random(0)
-    rows = [(draw.choice("aaaaaabcd"), step, draw.choice([step] + [None] * 60)) for step in range(900)]
+    rows = [
+        (draw.choice("aaaaaabcd"), step, draw.choice([step] + [None] * 60)) for step in range(900)
+    ]
     last, expected = {}, []
     for key, step, value in rows:
         expected.append((key, step, value, last.get(key)))
         last[key] = last.get(key) if value is None else value
     timeline = spark.createDataFrame(rows, "key string, step int, value int")
-    assert rows_of(with_previous(timeline, "key", ["step"], "value", len(rows))) == in_order(expected)
+    found = with_previous(timeline, "key", ["step"], "value", row_bound=len(rows))
+    assert rows_of(found) == in_order(expected)

@@ -60,8 +60,8 @@ def test_scoring_parts_once_equals_scoring_whole_texts(spark):
 
 def test_batch_encoding_equals_a_standard_tokenizer_on_whole_texts():
     draw = random.Random(0)
-    fragments = [*"Velmar velma CAFÉ never ! - $ 石 渠 q 🙂".split(), "a" * 100, "é"]
-    fragments += "    \n\t\r\x0b\x0c\x00\x85 ​ �"
+    fragments = [*"Velmar velma CAFÉ never ! - $ 石 渠 q 🙂".split(), "a" * 100, "e\u0301"]
+    fragments += "    \n\t\r\x0b\x0c\x00\x85\u00a0\u200b\u2028\ufffd"
     samples = ["".join(draw.choices(fragments, k=draw.randrange(30))) for _ in range(2000)]
     encoder = SubwordEncoder(list(PIECE_IDS), list(PIECE_IDS.values()), max_length=16)
     standard = BertWordPieceTokenizer({piece: index for index, piece in enumerate(PIECE_IDS)})

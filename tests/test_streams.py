@@ -7,7 +7,6 @@ from pyspark.errors import StreamingQueryException
 
 from stancetide.operators.messages import REJECTED_MESSAGE
 from stancetide.schemas import ENVELOPE, HOURLY_STANCE, RAW_COMMENT, RAW_POST
-from stancetide.session import session_settings
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.keyed_table import KeyedTable, hourly_table
 from stancetide.streaming import hourly
@@ -15,11 +14,19 @@ from stancetide.streaming.authors import StanceSwitches
 from stancetide.streaming.jobs import RunOptions
 from stancetide.streaming.sinks import print_changes
 from stancetide.streaming.threads import EarlyComments, ParentEnrichment, ThreadBursts
-from tests.builders import Inbox, at, comment, envelopes, lexicon_scorer, moment, payload, post
+from tests.builders import (
+    Inbox,
+    at,
+    comment,
+    envelopes,
+    frame,
+    lexicon_scorer,
+    moment,
+    payload,
+    post,
+)
 from tests.comparing import rows_of
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @pytest.fixture(scope="module")
 def scorer(spark):
@@ -38,7 +45,7 @@ def feed(spark, tmp_path) -> Inbox:
 
 @pytest.fixture
 def once(folder) -> RunOptions:
-    return RunOptions(folder / "checkpoint", interval=None, partitions=2)
+    return RunOptions(folder / "checkpoint", interval=None, partitions=2, state_on_disk=False)
 
 
 @pytest.fixture
@@ -85,16 +92,15 @@ def test_a_message_counts_until_the_watermark_closes_its_hour(topic, scorer, fol
         assert state.numRowsTotal == 1
 
 
-@pytest.mark.parametrize("provider", [None, ROCKSDB], ids=["default", "rocksdb"])
+@pytest.mark.parametrize("state_on_disk", [False, True])
 def test_totals_and_watermark_survive_a_crash(
-    spark, topic, scorer, folder, once, crash_after_write, provider
+    spark, topic, scorer, folder, once, crash_after_write, state_on_disk
 ):
     table, quarantine = hourly_table(folder / "hourly"), folder / "quarantine"
-    store = {"spark.sql.streaming.stateStore.providerClass": provider} if provider else {}
+    options = replace(once, state_on_disk=state_on_disk)
 
     def start():
-        with session_settings(spark, store):
-            return hourly.start_hourly_stance(topic.stream, scorer, table, once, quarantine)
+        return hourly.start_hourly_stance(topic.stream, scorer, table, options, quarantine)
 
     # The last message is made-up damage.
     topic.deliver(messages_at(at(10), at(11, 30)) + envelopes([b"\xff{"]))
@@ -196,13 +202,19 @@ def test_a_reply_gets_its_parent_as_fetched_by_then(feed, folder, once, crash_af
     ]
 
 
-def test_comments_wait_for_a_post_that_arrives_after_them(spark, feed, folder, once, tmp_path):
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_thread_keeps_its_slices_while_waiting_for_its_post(
+    spark, feed, folder, once, tmp_path
+):
     posts, early = Inbox(spark, tmp_path / "posts", RAW_POST), EarlyComments(folder / "matches")
-    offsets = {"before": -1, "at once": 0, "last": 3599.5, "after": 3600}
-    feed.deliver([comment(name, created_utc=at(10, 0, delay)) for name, delay in offsets.items()] * 2)
-    early.start(feed.stream, posts.stream, once).wait()
-    posts.deliver([post("p1", created_utc=at(10))] * 2)
-    early.start(feed.stream, posts.stream, once).wait()
+    delays = {"before": -1, "at once": 0, "last": 3599.5, "after": 3600}
+    waiting = [comment(name, created_utc=at(10, 20, delay)) for name, delay in delays.items()] * 2
+
+    feed.deliver(waiting)
+    early.start(feed.stream, posts.stream, frame(spark, waiting, RAW_COMMENT), once).wait()
+    posts.deliver([post("p1", created_utc=at(10, 20))] * 2)
+    early.start(feed.stream, posts.stream, frame(spark, [], RAW_COMMENT), once).wait()
+
     assert rows_of(early.read()) == [("p1", "at once", 0.0), ("p1", "last", 3599.5)]
     assert spark.read.parquet(early.folder.path).count() == 2
 

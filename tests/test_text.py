@@ -43,7 +43,10 @@ def test_later_amendments_do_not_apply_and_short_words_stay(word, stem):
 
 
 @settings(max_examples=2000, database=None, deadline=None)
-@given(st.text("abeilsty-é", min_size=1, max_size=5), st.lists(st.sampled_from(_ENDINGS), max_size=3))
+@given(
+    root=st.text("abeilsty-é", min_size=1, max_size=5),
+    endings=st.lists(st.sampled_from(_ENDINGS), max_size=3),
+)
 def test_every_word_starts_with_the_common_opening_of_its_stem(root, endings):
     word = root + "".join(endings)
     assert word.startswith(common_opening(porter_stem(word)))
@@ -54,7 +57,7 @@ def texts(spark, *values):
 
 
 def test_tokens_are_runs_of_letters_and_numbers_joined_by_single_hyphens(spark):
-    rows = texts(spark, "Velmar's Tor-Quessa a--b -9-5- x_y CAFÉ cafés 石渠🙂", None, " \n")
+    rows = texts(spark, "Velmar's Tor-Quessa a--b -9-5- x_y CAFÉ cafe\u0301s 石渠🙂", None, " \n")
     assert rows_of(rows.select("number", tokens("text"))) == [
         (0, "velmar s tor-quessa a b 9-5 x y café cafe s 石渠".split()),
         (1, []),
@@ -74,9 +77,7 @@ def test_stop_words_go_before_stemming_and_repeats_stay(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    ("stem_keywords", "passing"), [(True, [0, 1, 2, 3]), (False, [0, 1, 2])], ids=["stemmed", "literal"]
-)
+@pytest.mark.parametrize(("stem_keywords", "passing"), [(True, [0, 1, 2, 3]), (False, [0, 1, 2])])
 def test_the_gate_matches_whole_tokens_by_stem(spark, stem_keywords, passing):
     gate = TopicGate(["Velmar", "oristane", "tor-quessa", "c++(", "own"], ["own"], stem_keywords)
     rows = texts(
