@@ -48,6 +48,8 @@ _OPTIONS = {
     "--labels": {"nargs": "+", "help": "names to store for the model's classes, in class order"},
     "--checkpoint": {"help": "the folder for a stream's progress and state"},
     "--every": {"default": LIVE_INTERVAL, "help": "time between batches (default: %(default)s)"},
+    "--batch-limit": {"type": int, "help": "the most Kafka messages or topic files in a batch"},
+    "--partitions": {"type": int, "help": "the stream's shuffle and state partitions"},
     "--once": {"action": "store_true", "help": "stop the stream when it has caught up"},
     "--watermark": {"default": WATERMARK_DELAY, "help": "allowed delay (default: %(default)s)"},
     "--panels": {"required": True, "help": "the folder for the dashboard's panels"},
@@ -81,7 +83,10 @@ def collect(spark: SparkSession, args: Arguments) -> None:
 def hourly(spark: SparkSession, args: Arguments) -> None:
     """Keep the hourly table current from the comment messages, until stopped."""
     inputs = Inputs(spark, args.data)
-    messages = _topic(spark, args).stream() if args.source else inputs.stream("comment_topic")
+    if args.source:
+        messages = _topic(spark, args, args.batch_limit).stream()
+    else:
+        messages = inputs.stream("comment_topic")
     options = replace(_run_options(spark, args), watermark=args.watermark)
     quarantine = Folder(spark, args.quarantine) / "messages"
     scorer = _scorer(inputs, args)
@@ -144,14 +149,14 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
-_STREAM = "--checkpoint --every --once"
+_STREAM = "--checkpoint --every --once --partitions"
 _TOTALS = "--data --model --labels --table"
 _SOURCE = "--source --topic-prefix"
 _FILTERS = "--communities --literal-keywords"
 
 _COMMANDS: dict[Callable, str] = {
     collect: f"kind --data --broker --topic-prefix --quarantine {_FILTERS} {_STREAM}",
-    hourly: f"{_TOTALS} {_SOURCE} --quarantine {_STREAM} --watermark",
+    hourly: f"{_TOTALS} {_SOURCE} --quarantine {_STREAM} --batch-limit --watermark",
     backfill: f"{_TOTALS} --out",
     repair: f"{_TOTALS} {_SOURCE} --out",
     relabel: f"{_TOTALS} {_SOURCE} --out",
@@ -192,12 +197,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_options(spark: SparkSession, args: Arguments) -> RunOptions:
-    return RunOptions(Folder(spark, args.checkpoint), None if args.once else args.every)
+    interval = None if args.once else args.every
+    return RunOptions(Folder(spark, args.checkpoint), interval, partitions=args.partitions)
 
 
 def _table(spark: SparkSession, args: Arguments) -> ResultTable:
     if args.table.startswith(CATALOG_SCHEME):
-        return CatalogTable(spark, args.table.removeprefix(CATALOG_SCHEME)).create()
+        return CatalogTable(spark, args.table.removeprefix(CATALOG_SCHEME))
     return hourly_table(Folder(spark, args.table))
 
 
@@ -207,8 +213,8 @@ def _recount(spark: SparkSession, args: Arguments) -> DataFrame:
     return hourly_totals(labelled_messages(messages, _scorer(inputs, args)))
 
 
-def _topic(spark: SparkSession, args: Arguments) -> Topic:
-    return open_topic(spark, args.source, args.topic_prefix + COMMENTS)
+def _topic(spark: SparkSession, args: Arguments, batch_limit: int | None = None) -> Topic:
+    return open_topic(spark, args.source, args.topic_prefix + COMMENTS, batch_limit)
 
 
 def _scorer(inputs: Inputs, args: Arguments) -> Scorer:

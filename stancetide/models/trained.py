@@ -124,7 +124,7 @@ def out_of_fold_predictions(
     Folds go by text, so a text that occurs twice is never both learned and tested. The texts are
     tokenised once, and the candidates share each fold's vocabulary.
     """
-    with_folds = examples.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
+    with_folds = examples.withColumn("fold", F.pmod(F.xxhash64(F.lower("text")), F.lit(folds)))
     terms = _term_extractor().transform(with_folds).select("fold", "truth", "terms")
 
     def predict_fold(fold: int) -> DataFrame:

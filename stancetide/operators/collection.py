@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from stancetide.functions.columns import sum_where
 from stancetide.functions.prompts import topic_text
-from stancetide.functions.records import Communities, first_preview_url, in_communities
+from stancetide.functions.records import (
+    Communities,
+    comment_key,
+    first_preview_url,
+    in_communities,
+    post_key,
+)
 from stancetide.operators.context import as_threads, parent_texts, post_texts
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
@@ -18,49 +24,62 @@ NO_POST = "no_post"
 OFF_TOPIC = "off_topic"
 ON_TOPIC = "on_topic"
 
+# A feed of up to this many rows is a live batch. It needs little of the archives, so its keys are
+# broadcast to narrow them before any shuffle. A larger feed is joined to the whole archives.
+LIVE_BATCH_ROWS = 20_000
+
 _FETCH = ("id", "retrieved_at")
 
 
-def comment_messages(
-    feed: DataFrame,
-    comments: DataFrame,
-    posts: DataFrame,
-    gate: TopicGate,
-    communities: Communities,
-) -> DataFrame:
-    """The message fields of each readable row of `feed` whose post is on the topic.
+class CommentFeed:
+    """Fetched comments on their way to the topic, of which those in `communities` are handled.
 
-    `comments` and `posts` are the archives in which the latest copies of parents and posts are
-    looked up. The gate runs once per thread, and before any text is attached. The post's text is
-    attached last, so it is never shuffled once per comment.
+    `comments` and `posts` are the archives that hold the latest copies of parents and posts.
     """
-    hot_parents, hot_threads = HotKeys.of_each(feed, "parent_id", "link_id")
-    readable = feed.where(in_communities(communities) & _has_author())
-
-    threads = _only_needed(post_texts(latest_copies(posts)), readable, "link_id")
-    judged = gate.apply(threads, topic_text("submission_title", "submission_text"))
-    threads = materialize(judged.where("on_topic").select(*threads.columns))
 
-    kept = hot_threads.lookup(readable, threads.select("link_id"), "left_semi", by=_FETCH)
-    parents = _only_needed(parent_texts(latest_copies(comments)), readable, "parent_id")
-    with_parents = hot_parents.lookup(kept, parents, by=_FETCH)
-    return (
-        hot_threads.lookup(with_parents, threads, by=_FETCH)
-        .withColumnRenamed("created_utc", "timestamp")
-        .select(*COMMENT_MESSAGE.names)
-    )
+    def __init__(
+        self, feed: DataFrame, comments: DataFrame, posts: DataFrame, communities: Communities
+    ):
+        self._feed, self._comments, self._posts = feed, comments, posts
+        self._wanted = feed.where(in_communities(communities))
+        self._row_count = feed.count()
+        self._hot_threads = HotKeys.of(feed, "link_id", self._row_count)
+
+    def messages(self, gate: TopicGate) -> DataFrame:
+        """The message fields of each readable row whose post is on the topic.
+
+        The gate runs once per thread, and before any text is attached. The post's text is
+        attached last, so it is never shuffled once per comment.
+        """
+        posts = self._latest_needed(self._posts, post_key(), "link_id")
+        threads = materialize(post_texts(gate.apply(posts, topic_text()).where("on_topic")))
+        parents = parent_texts(self._latest_needed(self._comments, comment_key(), "parent_id"))
+        hot_parents = HotKeys.of(self._feed, "parent_id", self._row_count)
+
+        readable = self._wanted.where(_has_author())
+        kept = self._hot_threads.lookup(readable, threads.select("link_id"), "left_semi", _FETCH)
+        with_parents = hot_parents.lookup(kept, parents, by=_FETCH)
+        return (
+            self._hot_threads.lookup(with_parents, threads, by=_FETCH)
+            .withColumnRenamed("created_utc", "timestamp")
+            .select(*COMMENT_MESSAGE.names)
+        )
 
+    def rejects(self) -> DataFrame:
+        """The rows that cannot become a message, whole and with the `reason`."""
+        known = as_threads(self._posts.select("id").distinct(), has_post=F.lit(True))
+        reason = F.when(~_has_author(), NO_AUTHOR).when(F.col("has_post").isNull(), NO_POST)
+        return (
+            self._hot_threads.lookup(self._wanted, known, by=_FETCH)
+            .select(*self._feed.columns, reason.alias("reason"))
+            .where(F.col("reason").isNotNull())
+        )
 
-def rejected_comments(feed: DataFrame, posts: DataFrame, communities: Communities) -> DataFrame:
-    """The rows of `feed` that cannot become a message, whole and with the `reason`."""
-    known = as_threads(posts.select("id").distinct(), has_post=F.lit(True))
-    reason = F.when(~_has_author(), NO_AUTHOR).when(F.col("has_post").isNull(), NO_POST)
-    return (
-        HotKeys.of(feed, "link_id")
-        .lookup(feed.where(in_communities(communities)), known, by=_FETCH)
-        .select(*feed.columns, reason.alias("reason"))
-        .where(F.col("reason").isNotNull())
-    )
+    def _latest_needed(self, archive: DataFrame, key: Column, asked_for: str) -> DataFrame:
+        if self._row_count <= LIVE_BATCH_ROWS:
+            keys = F.broadcast(self._wanted.select(F.col(asked_for).alias("needed")))
+            archive = archive.join(keys, key == F.col("needed"), "left_semi")
+        return latest_copies(archive)
 
 
 def post_messages(feed: DataFrame, communities: Communities) -> DataFrame:
@@ -107,8 +126,3 @@ def collector_funnel(
 
 def _has_author() -> Column:
     return F.col("author").isNotNull()
-
-
-def _only_needed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """Narrow an archive to the keys that `rows` ask for; a live batch needs very little of it."""
-    return table.join(rows.select(key).distinct(), key, "left_semi")

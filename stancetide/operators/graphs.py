@@ -1,14 +1,23 @@
 """Graph algorithms as repeated joins and aggregates."""
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stancetide.functions.columns import sum_or_zero
 from stancetide.operators.skew import HotKeys
+from stancetide.schemas import STRING, record
+from stancetide.session import partitions_for
 from stancetide.sources.scratch import cached, checkpoint, materialize, materialize_counting
 
+_ENDS = ("one", "other")
+_EDGES_WORTH_A_TASK = 50_000
+
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank over distinct edges of `source`, `target` and `weight`.
@@ -28,12 +37,13 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         return nodes.withColumn("score", F.lit(0.0))
 
     hot = HotKeys.of(edges, "source", edge_count)
+    partitions = partitions_for(edges.sparkSession, edge_count, _EDGES_WORTH_A_TASK)
     # Partitioned and sorted once, so that each iteration shuffles scores but never edges.
     links = (
         hot.split(edges, by=["target"])
-        .repartition(*hot.join_columns)
         .join(hot.copy(nodes.withColumnRenamed("node", "source")), hot.join_columns)
         .select(*hot.join_columns, "target", (F.col("weight") / F.col("weight_out")).alias("share"))
+        .repartition(partitions, *hot.join_columns)
         .sortWithinPartitions(*hot.join_columns)
     )
     damped_inflow = damping * F.coalesce("inflow", F.lit(0.0))
@@ -58,13 +68,14 @@ def component_sizes(edges: DataFrame) -> DataFrame:
     """The connected components of distinct undirected edges between `one` and `other`.
 
     Returns each component's `smallest` node and its numbers of `nodes` and `edges`. In every
-    step each node merges into the neighbour, or itself, that hashes lowest. That shrinks any
-    graph by a constant factor in expectation, long paths included (Boegeholz, Brand and Todor,
+    step each node merges into the lowest-hashing node that it reaches within one batch of edges,
+    which includes its neighbours. A component that fits a batch is done at once, and any graph
+    shrinks by a constant factor in expectation, long paths included (Boegeholz, Brand and Todor,
     "In-database connected component analysis", ICDE 2020).
     """
-    edges, edge_count = materialize_counting(edges.select("one", "other"))
+    edges, edge_count = materialize_counting(edges.select(*_ENDS).orderBy(*_ENDS))
     groups = (
-        _neighbours(edges)
+        edges.select(F.explode(F.array(*_ENDS)).alias("node"))
         .groupBy("node")
         .agg(F.count("*").alias("edge_ends"))
         .withColumns({"smallest": F.col("node"), "nodes": F.lit(1).cast("bigint")})
@@ -76,13 +87,8 @@ def component_sizes(edges: DataFrame) -> DataFrame:
     ]
     finished = []
     while edge_count:
-        choices = _neighbours(edges).select(
-            "node", F.explode(F.array("node", "neighbour")).alias("choice")
-        )
-        step = F.lit(len(finished))
-        lots = choices.withColumn("lot", F.struct(F.xxhash64("choice", step), "choice"))
         merges = materialize(
-            groups.unionByName(lots, allowMissingColumns=True)
+            groups.unionByName(_choices(edges, step=len(finished)), allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min_by("choice", "lot").alias("leader"), *totals)
         )
@@ -94,14 +100,45 @@ def component_sizes(edges: DataFrame) -> DataFrame:
     return components.selectExpr("smallest", "nodes", "edge_ends DIV 2 AS edges")
 
 
-def _neighbours(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+def _choices(edges: DataFrame, step: int) -> DataFrame:
+    """For each `node` and batch of its edges: the reachable `choice` with the lowest `lot`."""
+
+    def lot_of(end: str) -> Column:
+        # The hash gives the order, and the rest tells apart two nodes with the same hash.
+        return F.concat(F.hex(F.xxhash64(end, F.lit(step))), F.to_json(F.array(end)))
+
+    node_type = edges.schema["one"].dataType
+    return edges.select(*_ENDS, *(lot_of(end).alias(f"{end}_lot") for end in _ENDS)).mapInArrow(
+        _choose_within_batches, record(node=node_type, choice=node_type, lot=STRING)
+    )
+
+
+def _choose_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes, lots = pa.concat_arrays(batch.columns[:2]), pa.concat_arrays(batch.columns[2:])
+        ranks = pc.rank(lots, tiebreaker="dense").to_numpy()
+        _, row_of, numbers = np.unique(ranks, return_index=True, return_inverse=True)
+        chosen = row_of[_lowest_reachable(numbers.reshape(2, -1), len(row_of))]
+        yield pa.record_batch(
+            {"node": nodes.take(row_of), "choice": nodes.take(chosen), "lot": lots.take(chosen)}
+        )
+
+
+def _lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+    """Hook the higher end of every edge to the lower and shorten the chains, until all agree."""
+    lowest = np.arange(node_count)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+        for _ in range(node_count.bit_length()):
+            lowest = lowest[lowest]
+        ends = lowest[ends]
+    return lowest
 
 
 def _between_leaders(edges: DataFrame, edge_count: int, merges: DataFrame) -> DataFrame:
     """The distinct edges that still join different nodes after the merges."""
     moved = edges
-    for end in ("one", "other"):
+    for end in _ENDS:
         leaders = merges.select(F.col("node").alias(end), F.col("leader").alias(f"{end}_leader"))
         moved = HotKeys.of(edges, end, edge_count).lookup(moved, leaders, "inner", by=edges.columns)
     ends = F.col("one_leader"), F.col("other_leader")

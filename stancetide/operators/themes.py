@@ -19,15 +19,18 @@ from stancetide.operators.rows import latest_copies, top_rows
 from stancetide.operators.skew import HotKeys
 from stancetide.operators.vocabulary import damped_ratio
 from stancetide.schemas import record
-from stancetide.sources.scratch import materialize, materialize_counting
+from stancetide.session import partitions_for
+from stancetide.sources.scratch import cached, materialize, materialize_counting
 from stancetide.stances import AGAINST, FOR, STANCES, UNLABELLED
 
-# The model has a weight for this many stems at most: those that occur in the most threads.
-MAX_STEMS = 1 << 16
+# Stems are hashed to this many features, which bounds the model without leaving any stem out.
+MAX_FEATURES = 1 << 18
 
 # The theme of a thread that shares no word with any other.
 NO_THEME = 0
 
+_THREADS_WORTH_A_TASK = 500
+
 
 class Themes(NamedTuple):
     """Each thread's main `theme`, and how many `texts` of each thread use each `stem`."""
@@ -57,17 +60,30 @@ def learn_themes(
         .groupBy("link_id", "stem")
         .agg(F.count("*").alias("texts"))
     )
-    shared = stem_counts.groupBy("stem").count().where(F.col("count") > 1)
-    vocabulary, size = materialize_counting(top_rows(shared, MAX_STEMS, [F.desc("count"), "stem"]))
+    hashed = stem_counts.groupBy(
+        "link_id", F.pmod(F.xxhash64("stem"), F.lit(MAX_FEATURES)).alias("feature")
+    ).agg(F.sum("texts").alias("texts"))
+    shared = hashed.groupBy("feature").count().where(F.col("count") > 1)
+    features, size = materialize_counting(
+        shared.withColumn("index", F.row_number().over(Window.orderBy("feature")) - 1)
+    )
     if not size:
         return Themes(threads.withColumn("theme", F.lit(NO_THEME)), stem_counts)
 
-    vectors = materialize(_tf_idf(stem_counts, vocabulary, size, threads.count()))
+    thread_count = threads.count()
+    partitions = partitions_for(posts.sparkSession, thread_count, _THREADS_WORTH_A_TASK)
+    # A fixed layout makes the seeded choice of starting points repeatable.
+    vectors = (
+        _tf_idf(hashed, features, size, thread_count)
+        .repartition(partitions, "link_id")
+        .sortWithinPartitions("link_id")
+    )
     k_means = KMeans(k=themes, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-    clustered = k_means.fit(vectors).transform(vectors)
-    main_themes = clustered.select("link_id", (F.col("prediction") + 1).alias("theme"))
-    assigned = threads.join(main_themes, "link_id", "left").fillna({"theme": NO_THEME})
-    return Themes(materialize(assigned), stem_counts)
+    with cached(vectors):
+        clustered = k_means.fit(vectors).transform(vectors)
+        numbered = clustered.select("link_id", (F.col("prediction") + 1).alias("theme"))
+        assigned = threads.join(numbered, "link_id", "left").fillna({"theme": NO_THEME})
+        return Themes(materialize(assigned), stem_counts)
 
 
 def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) -> DataFrame:
@@ -89,13 +105,12 @@ def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) ->
     )
 
 
-def _tf_idf(stem_counts: DataFrame, vocabulary: DataFrame, size: int, threads: int) -> DataFrame:
-    """One vector per thread. Both the broadcast and the lists hold at most `MAX_STEMS` entries."""
+def _tf_idf(hashed: DataFrame, features: DataFrame, size: int, threads: int) -> DataFrame:
+    """One vector per thread. The broadcast and the lists hold at most `MAX_FEATURES` entries."""
     weight = F.col("texts") * F.log((threads + 1) / F.col("count"))
-    entry = F.struct((F.col("rank") - 1).alias("index"), weight.alias("weight"))
-    entries = F.sort_array(F.collect_list(entry))
+    entries = F.sort_array(F.collect_list(F.struct("index", weight.alias("weight"))))
     return (
-        stem_counts.join(F.broadcast(vocabulary), "stem")
+        hashed.join(F.broadcast(features), "feature")
         .groupBy("link_id")
         .agg(_sparse_vector(size, entries["index"], entries["weight"]).alias("features"))
     )
@@ -112,7 +127,8 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 def _typical_stems(themes: Themes, limit: int) -> DataFrame:
     in_any_theme = F.sum("count").over(Window.partitionBy("stem"))
     scored = (
-        themes.stem_counts.join(themes.threads, "link_id")
+        HotKeys.of(themes.stem_counts, "link_id")
+        .lookup(themes.stem_counts, themes.threads, by=["stem"])
         .groupBy("theme", "stem")
         .count()
         .withColumn("elsewhere", in_any_theme - F.col("count"))

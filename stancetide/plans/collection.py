@@ -1,5 +1,7 @@
 """Collecting and archiving the fetched comments and posts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stancetide.operators import audits, collection
 from stancetide.operators.archives import PostArchive
 from stancetide.operators.context import with_parent_context
 from stancetide.plans.inputs import Inputs
+from stancetide.session import side_by_side
 from stancetide.sources.append_log import new_entry_name
 from stancetide.streaming.collector import COMMENTS, POSTS
 from stancetide.streaming.posts import start_post_archive
@@ -38,9 +41,9 @@ def route_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
         messages = collector.published(kind)
         return messages.select(F.lit(kind).alias("topic"), "subreddit", "id", "timestamp")
 
+    comments, posts = side_by_side(spark, [partial(publish, COMMENTS), partial(publish, POSTS)])
     return (
-        publish(COMMENTS)
-        .unionByName(publish(POSTS))
+        comments.unionByName(posts)
         .groupBy("topic", "subreddit")
         .agg(
             F.count("*").alias("messages"),
@@ -55,8 +58,7 @@ def comment_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the watched communities' unreadable comments, and list them with the reason."""
     inputs = Inputs(spark, data_dir)
     quarantine = inputs.collector(inputs.watched).rejects(COMMENTS)
-    rejected = collection.rejected_comments(inputs.comments, inputs.posts, inputs.watched)
-    quarantine.append(rejected, new_entry_name())
+    quarantine.append(inputs.feed.rejects(), new_entry_name())
     return quarantine.read().select("id", "retrieved_at", "subreddit", "link_id", "reason")
 
 

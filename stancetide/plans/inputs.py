@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from stancetide.functions.records import Communities
 from stancetide.models.lexicon import LexiconScorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
-from stancetide.operators.collection import comment_messages
+from stancetide.operators.collection import CommentFeed
 from stancetide.operators.evaluation import usable_examples
 from stancetide.operators.hourly import hourly_totals, labelled_messages
 from stancetide.operators.labelling import label_archive
@@ -74,7 +74,7 @@ class Inputs(Tables):
     @cached_property
     def stored_hourly(self) -> KeyedTable:
         """A result table in the working folder, filled with the hourly totals."""
-        table = hourly_table(self.work / "hourly")
+        table = hourly_table(self.work / "hourly").create()
         table.upsert(self.hourly)
         return table
 
@@ -118,10 +118,14 @@ class Inputs(Tables):
         """The communities to collect."""
         return self.word_list("watched_communities")
 
+    @cached_property
+    def feed(self) -> CommentFeed:
+        """All fetched comments of the watched communities, as the collector sees them."""
+        return CommentFeed(self.comments, self.comments, self.posts, self.watched)
+
     def collected(self, gate: TopicGate) -> DataFrame:
         """The accepted messages that the collector would publish from the raw tables."""
-        fields = comment_messages(self.comments, self.comments, self.posts, gate, self.watched)
-        return accepted_records(fields)
+        return accepted_records(self.feed.messages(gate))
 
     def collector(self, communities: Communities) -> Collector:
         """A collector whose topics and quarantine lie in the working folder."""

@@ -1,5 +1,6 @@
 """Spark session set-up. The library also works in a session that the caller built."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -44,6 +47,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def partitions_for(spark: SparkSession, size: float, worth_a_task: float) -> int:
+    """How many partitions to fix for data of a known size, where Spark cannot adapt them later.
+
+    There is one for each `worth_a_task` until all cores are busy, and then one for 128 times as
+    much, but never more than the session's shuffle partitions.
+    """
+    tasks = size / worth_a_task
+    needed = max(1, min(tasks, spark.sparkContext.defaultParallelism), tasks / 128)
+    return min(math.ceil(needed), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def side_by_side[Result](
     spark: SparkSession, actions: Iterable[Callable[[], Result]]
 ) -> list[Result]:

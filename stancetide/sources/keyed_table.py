@@ -115,8 +115,8 @@ def _commit_name(number: int) -> str:
 
 
 def hourly_table(folder: Folder) -> KeyedTable:
-    """The table of hourly totals per community and stance in a folder, created if absent."""
-    return KeyedTable(folder, HOURLY_STANCE, HOURLY_KEY).create()
+    """The table of hourly totals per community and stance in a folder."""
+    return KeyedTable(folder, HOURLY_STANCE, HOURLY_KEY)
 
 
 @dataclass(frozen=True)

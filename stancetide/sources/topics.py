@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from stancetide.sources.folders import Folder
 
@@ -40,18 +41,19 @@ class FolderTopic:
             self.folder.publish(entry, messages.select(F.col("value").cast("string")).write.text)
 
     def read(self) -> DataFrame:
-        """Every message so far."""
+        """Every message so far. A missing topic is an error, lest it pass for an empty one."""
         return self._load(self.folder.spark.read)
 
     def stream(self) -> DataFrame:
-        """Every message from the earliest on, as a stream."""
+        """Every message from the earliest on, as a stream that may start before the publisher."""
+        self.folder.create()
         reader = self.folder.spark.readStream
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return self._load(reader)
 
-    def _load(self, reader) -> DataFrame:
-        return reader.text(self.folder.create().path, recursiveFileLookup=True).select(
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.text(self.folder.path, recursiveFileLookup=True).select(
             F.lit(None).cast("bigint").alias("msg_id"),
             F.col("_metadata.file_modification_time").alias("published_at"),
             F.col("value").cast("binary"),
@@ -83,7 +85,7 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
         return self._load(reader)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -97,8 +99,13 @@ class KafkaTopic:
         )
 
 
-def open_topic(spark: SparkSession, broker: str, name: str) -> Topic:
-    """A topic at `kafka://host:port[,host:port]`, or in a subfolder if `broker` is a path."""
+def open_topic(
+    spark: SparkSession, broker: str, name: str, batch_limit: int | None = None
+) -> Topic:
+    """A topic at `kafka://host:port[,host:port]`, or in a subfolder if `broker` is a path.
+
+    `batch_limit` spreads a stream's backlog over batches of that many Kafka messages, or files.
+    """
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name)
-    return FolderTopic(Folder(spark, broker) / name)
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, batch_limit)
+    return FolderTopic(Folder(spark, broker) / name, batch_limit)

@@ -82,8 +82,8 @@ class Collector:
     def _publish(self, name: str, feed: DataFrame, entry: str) -> None:
         if name == COMMENTS:
             comments, posts = self.tables.read(_FEEDS[COMMENTS]), self.tables.read(_FEEDS[POSTS])
-            rejected = collection.rejected_comments(feed, posts, self.communities)
-            kept = collection.comment_messages(feed, comments, posts, self._gate, self.communities)
+            fetched = collection.CommentFeed(feed, comments, posts, self.communities)
+            rejected, kept = fetched.rejects(), fetched.messages(self._gate)
         else:
             rejected = collection.rejected_posts(feed, self.communities)
             kept = collection.post_messages(feed, self.communities)

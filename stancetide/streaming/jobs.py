@@ -1,6 +1,5 @@
 """Starting, pacing and stopping streaming queries."""
 
-import math
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -9,18 +8,21 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stancetide.session import session_settings
+from stancetide.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from stancetide.sources.folders import Folder
 
 LIVE_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "15 minutes"
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STREAMING = "spark.sql.streaming"
 _STREAMING_CLASSES = "org.apache.spark.sql.execution.streaming"
 
-# A batch without data is what makes a new watermark take effect before the next input.
-_BASE_SETTINGS = {f"{_STREAMING}.noDataMicroBatches.enabled": "true"}
+_BASE_SETTINGS = {
+    # A batch without data is what makes a new watermark take effect before the next input.
+    f"{_STREAMING}.noDataMicroBatches.enabled": "true",
+    # Unlike Spark's default encoding, this one has the statistics that let readers skip by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 _DISK_STATE_SETTINGS = {
     f"{_STREAMING}.stateStore.providerClass": (
@@ -37,7 +39,8 @@ _POSIX_SETTINGS = {
     )
 }
 
-_MEGABYTE = 1 << 20
+_BYTES_WORTH_A_TASK = 1 << 20
+_SMALL_INPUT_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -62,20 +65,15 @@ class RunOptions:
         return replace(self, checkpoint=self.checkpoint / name)
 
     def sized_for(self, input_bytes: int) -> Self:
-        """Scale down for a finite input, since each partition costs state files in every batch.
-
-        It gets a partition per megabyte until all cores are busy, and then one per 128.
-        """
-        spark, megabytes = self.checkpoint.spark, input_bytes / _MEGABYTE
-        needed = max(1, min(megabytes, spark.sparkContext.defaultParallelism), megabytes / 128)
-        partitions = min(math.ceil(needed), int(spark.conf.get(_SHUFFLE_PARTITIONS)))
-        return replace(self, partitions=partitions, state_on_disk=megabytes > 512)
+        """Scale down for a finite input, since each partition costs state files in every batch."""
+        partitions = partitions_for(self.checkpoint.spark, input_bytes, _BYTES_WORTH_A_TASK)
+        return replace(self, partitions=partitions, state_on_disk=input_bytes > _SMALL_INPUT_BYTES)
 
     def spark_settings(self) -> dict[str, str]:
         """The settings that a query takes from its session when it starts."""
         return {
             **_BASE_SETTINGS,
-            **({_SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}),
+            **({SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}),
             **(_DISK_STATE_SETTINGS if self.state_on_disk else {}),
             **(_POSIX_SETTINGS if self.checkpoint.is_posix() else {}),
         }

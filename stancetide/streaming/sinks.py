@@ -24,7 +24,7 @@ def log_changes(totals: DataFrame, log: AppendLog, options: RunOptions, echo: bo
             # The aggregate's state only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
         if echo:
-            _print_uncut(log.read_entry(entry), entry)
+            log.read_entry(entry).show(_ALL_ROWS, truncate=False)
 
     return for_each_batch(totals, append, options, "update")
 
@@ -36,9 +36,5 @@ def append_to_folder(rows: DataFrame, folder: Folder, options: RunOptions) -> Jo
 
 def print_changes(stream: DataFrame, options: RunOptions) -> Job:
     """Print each batch's new or changed rows uncut, for debugging on small input."""
-    return for_each_batch(stream, _print_uncut, options, "update")
-
-
-def _print_uncut(rows: DataFrame, batch_name: str) -> None:
-    print(batch_name)
-    rows.show(_ALL_ROWS, truncate=False)
+    console = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
+    return start(console.outputMode("update"), options)

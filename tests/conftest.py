@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stancetide.operators import ordered, skew
+from stancetide.operators import collection, ordered, skew
 from stancetide.session import build_session, session_settings
 from stancetide.sources.folders import Folder
 
@@ -44,6 +44,7 @@ def folder(spark, tmp_path) -> Folder:
 def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     """Make a few rows take the paths meant for huge, skewed tables."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    monkeypatch.setattr(collection, "LIVE_BATCH_ROWS", 0)
     monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

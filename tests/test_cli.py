@@ -3,12 +3,14 @@
 import shlex
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from stancetide.cli import main, parse_arguments
 from stancetide.operators.archives import CommentArchive
 from stancetide.plans.catalog import all_queries
 from stancetide.schemas import RAW_COMMENT
 from stancetide.sources.dumps import Dumps
+from stancetide.sources.keyed_table import hourly_table
 from tests.builders import awkward_tables, comment, frame, post, write_tables
 from tests.comparing import rows_of
 
@@ -39,6 +41,18 @@ def test_from_the_feed_to_the_dashboard(spark, run, tmp_path):
     assert rows_of(headline.select("comments", "total_ups", "top_label")) == [(2, 5, "against")]
 
 
+@pytest.mark.parametrize(
+    "line",
+    ["relabel --data @data --source @mistyped --table @t", "refresh --table @mistyped --panels @p"],
+)
+def test_a_mistyped_input_is_not_taken_for_an_empty_one(run, folder, tmp_path, line):
+    write_tables(tmp_path / "data")
+    hourly_table(folder / "t").create()
+    with pytest.raises(AnalysisException, match="mistyped"):
+        run(line)
+    assert folder.names() == ["data", "t"]
+
+
 def test_a_saved_model_is_found_by_its_folder(spark, run, tmp_path):
     write_tables(tmp_path / "data", **awkward_tables(seed=7))
     run("train --data @data --method transformer --save-to @model --out @trained")

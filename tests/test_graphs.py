@@ -7,6 +7,7 @@ import pytest
 
 from stancetide.operators.forest import descendant_totals, find_roots
 from stancetide.operators.graphs import component_sizes, page_rank
+from stancetide.session import session_settings
 from tests.comparing import in_order, rows_of
 
 PARENTS = {
@@ -85,9 +86,11 @@ def test_page_rank_with_a_hub_and_dead_ends(spark):
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_components_of_a_long_path_a_star_and_a_triangle(spark):
+@pytest.mark.parametrize("edges_per_batch", ["3", "1000"])
+def test_components_of_a_long_path_a_star_and_a_triangle(spark, edges_per_batch):
     path = [(node, node + 1) for node in range(40)]
     star = [(150, node) for node in range(100, 130)]
     triangle = [(200, 201), (202, 201), (200, 202)]
     edges = spark.createDataFrame(path + star + triangle, "one int, other int")
-    assert rows_of(component_sizes(edges)) == [(0, 41, 40), (100, 31, 30), (200, 3, 3)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch}):
+        assert rows_of(component_sizes(edges)) == [(0, 41, 40), (100, 31, 30), (200, 3, 3)]

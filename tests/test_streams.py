@@ -9,9 +9,10 @@ from stancetide.operators.messages import REJECTED_MESSAGE
 from stancetide.schemas import ENVELOPE, HOURLY_STANCE, RAW_COMMENT, RAW_POST
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.keyed_table import KeyedTable, hourly_table
+from stancetide.sources.topics import open_topic
 from stancetide.streaming import hourly
 from stancetide.streaming.authors import StanceSwitches
-from stancetide.streaming.jobs import RunOptions
+from stancetide.streaming.jobs import RunOptions, for_each_batch
 from stancetide.streaming.sinks import print_changes
 from stancetide.streaming.threads import EarlyComments, ParentEnrichment, ThreadBursts
 from tests.builders import (
@@ -135,12 +136,27 @@ def test_changes_can_be_printed_uncut(topic, scorer, folder, once, capsys):
     long_name = "community_" * 10
     topic.deliver(envelopes(payload(subreddit=f"{long_name}{number}") for number in range(30)))
     log = AppendLog(folder / "changes", hourly.HOURLY_CHANGE)
-    hourly.start_change_feed(topic.stream, scorer, log, once.part("feed"), echo=True).wait()
-    assert capsys.readouterr().out.count(long_name) == 30
-    print_changes(topic.stream.selectExpr("string(value)"), once.part("console")).wait()
+    hourly.start_change_feed(topic.stream, scorer, log, once, echo=True).wait()
     assert capsys.readouterr().out.count(long_name) == 30
 
 
+def test_any_stream_can_go_to_the_console(topic, once):
+    topic.deliver(messages_at(at(10), at(11)))
+    job = print_changes(topic.stream.selectExpr("string(value)"), once)
+    job.wait()
+    sink = job.queries[0].lastProgress.sink
+    assert "Console" in sink.description and sink.numOutputRows == 2
+
+
+def test_a_topic_can_be_consumed_in_limited_batches(spark, folder, once):
+    topic = open_topic(spark, folder.path, "comments", batch_limit=1)
+    for entry in ("first", "first", "second"):
+        topic.publish(frame(spark, messages_at(at(10)), ENVELOPE).coalesce(1), entry)
+    sizes = []
+    for_each_batch(topic.stream(), lambda batch, _: sizes.append(batch.count()), once).wait()
+    assert sizes == [1, 1]
+
+
 def test_an_hour_is_appended_once_when_it_closes(spark, topic, scorer, folder, once):
     closed = folder / "closed"
     script = [([at(10), at(11, 14)], []), ([at(10), at(11, 15)], [2]), ([at(10), at(13)], [2, 2])]
