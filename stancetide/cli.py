@@ -12,7 +12,6 @@ from stancetide.models.scorer import RenamedScorer, Scorer
 from stancetide.operators import dashboard, evaluation, maintenance, training
 from stancetide.operators.archives import CommentArchive
 from stancetide.operators.hourly import hourly_totals, labelled_messages
-from stancetide.operators.labelling import label_messages
 from stancetide.plans.catalog import all_queries
 from stancetide.plans.inputs import Inputs
 from stancetide.schemas import RAW_COMMENT
@@ -96,7 +95,7 @@ def hourly(spark: SparkSession, args: Arguments) -> None:
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Upsert the hourly totals of the raw tables into the hourly table."""
     inputs = Inputs(spark, args.data)
-    totals = hourly_totals(label_messages(inputs.collected(inputs.gate), _scorer(inputs, args)))
+    totals = hourly_totals(inputs.feed.labelled(inputs.gate, _scorer(inputs, args)))
     return maintenance.backfill(_table(spark, args), totals)
 
 

@@ -12,7 +12,10 @@ from stancetide.functions.records import (
     in_communities,
     post_key,
 )
-from stancetide.operators.context import as_threads, parent_texts, post_texts
+from stancetide.models.scorer import Scorer
+from stancetide.operators.context import TextContext, as_threads
+from stancetide.operators.labelling import labeller_for
+from stancetide.operators.messages import accepted_records
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.operators.topic import TopicGate, judge_posts
@@ -46,24 +49,13 @@ class CommentFeed:
         self._hot_threads = HotKeys.of(feed, "link_id", self._row_count)
 
     def messages(self, gate: TopicGate) -> DataFrame:
-        """The message fields of each readable row whose post is on the topic.
+        """The message fields of each readable row whose post is on the topic."""
+        return self._on_topic(gate, TextContext()).select(*COMMENT_MESSAGE.names)
 
-        The gate runs once per thread, and before any text is attached. The post's text is
-        attached last, so it is never shuffled once per comment.
-        """
-        posts = self._latest_needed(self._posts, post_key(), "link_id")
-        threads = materialize(post_texts(gate.apply(posts, topic_text()).where("on_topic")))
-        parents = parent_texts(self._latest_needed(self._comments, comment_key(), "parent_id"))
-        hot_parents = HotKeys.of(self._feed, "parent_id", self._row_count)
-
-        readable = self._wanted.where(_has_author())
-        kept = self._hot_threads.lookup(readable, threads.select("link_id"), "left_semi", _FETCH)
-        with_parents = hot_parents.lookup(kept, parents, by=_FETCH)
-        return (
-            self._hot_threads.lookup(with_parents, threads, by=_FETCH)
-            .withColumnRenamed("created_utc", "timestamp")
-            .select(*COMMENT_MESSAGE.names)
-        )
+    def labelled(self, gate: TopicGate, scorer: Scorer) -> DataFrame:
+        """Those messages as a consumer would accept and label them, without a topic in between."""
+        labeller = labeller_for(scorer)
+        return labeller.label(accepted_records(self._on_topic(gate, labeller)))
 
     def rejects(self) -> DataFrame:
         """The rows that cannot become a message, whole and with the `reason`."""
@@ -75,6 +67,21 @@ class CommentFeed:
             .where(F.col("reason").isNotNull())
         )
 
+    def _on_topic(self, gate: TopicGate, context: TextContext) -> DataFrame:
+        """Gate once per thread, then add the context.
+
+        The post's part is attached last, so it is never shuffled once per comment.
+        """
+        posts = self._latest_needed(self._posts, post_key(), "link_id")
+        threads = materialize(context.threads(gate.apply(posts, topic_text()).where("on_topic")))
+        parents = context.own(self._latest_needed(self._comments, comment_key(), "parent_id"))
+        hot_parents = HotKeys.of(self._feed, "parent_id", self._row_count)
+
+        readable = self._wanted.where(_has_author()).withColumnRenamed("created_utc", "timestamp")
+        kept = self._hot_threads.lookup(readable, threads.select("link_id"), "left_semi", _FETCH)
+        with_parents = hot_parents.lookup(context.own(kept), context.parents(parents), by=_FETCH)
+        return self._hot_threads.lookup(with_parents, threads, by=_FETCH)
+
     def _latest_needed(self, archive: DataFrame, key: Column, asked_for: str) -> DataFrame:
         if self._row_count <= LIVE_BATCH_ROWS:
             keys = F.broadcast(self._wanted.select(F.col(asked_for).alias("needed")))

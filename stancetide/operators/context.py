@@ -19,14 +19,23 @@ def as_threads(posts: DataFrame, **values: ColumnOrName) -> DataFrame:
     return posts.select(post_key().alias("link_id"), *named(values))
 
 
-def parent_texts(comments: DataFrame) -> DataFrame:
-    """What a comment adds to the messages about its replies."""
-    return as_parents(comments, parent_content="body")
+class TextContext:
+    """What the lookups bring to a comment: the texts of its parent and its post.
 
+    A subclass may bring something smaller that stands for those texts.
+    """
+
+    def own(self, comments: DataFrame) -> DataFrame:
+        """Comments in the form in which they go through the joins."""
+        return comments
+
+    def parents(self, comments: DataFrame) -> DataFrame:
+        """The lookup table of parents, from distinct comments in their `own` form."""
+        return as_parents(comments, parent_content="body")
 
-def post_texts(posts: DataFrame) -> DataFrame:
-    """What a post adds to the messages about its comments."""
-    return as_threads(posts, submission_title="title", submission_text="selftext")
+    def threads(self, posts: DataFrame) -> DataFrame:
+        """The lookup table of threads, from distinct posts."""
+        return as_threads(posts, submission_title="title", submission_text="selftext")
 
 
 def with_parent_context(fetched: DataFrame) -> DataFrame:
@@ -35,7 +44,7 @@ def with_parent_context(fetched: DataFrame) -> DataFrame:
     The kind is 'post' at top level, 'comment' if the parent is archived and 'missing' if not.
     """
     comments = latest_copies(fetched)
-    parents = parent_texts(comments).withColumn("parent_kind", F.lit("comment"))
+    parents = as_parents(comments, parent_content="body", parent_kind=F.lit("comment"))
     not_found = F.when(answers_comment(), "missing").otherwise("post")
     return (
         HotKeys.of(fetched, "parent_id")

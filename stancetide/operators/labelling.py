@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stancetide.functions.columns import evaluated_once, first_greatest, name_at, vector_sum
 from stancetide.functions.prompts import message_text, request_text, topic_text
 from stancetide.models.scorer import ColumnScorer, RenamedScorer, Scorer
-from stancetide.operators.context import as_parents, as_threads, parent_texts, post_texts
+from stancetide.operators.context import TextContext, as_parents, as_threads
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.sources.scratch import materialize
@@ -46,44 +46,68 @@ def label_counts(labels: Sequence[str]) -> dict[str, Column]:
     return {f"{label}_comments": F.count_if(F.col("label") == label) for label in labels}
 
 
+class ContextLabeller(TextContext):
+    """Labels fetched comments once the lookups have brought their context."""
+
+    def __init__(self, scorer: Scorer):
+        self.scorer = scorer
+
+    def label(self, comments: DataFrame) -> DataFrame:
+        """Add `scores`, `class_id` and `label`."""
+        return label_messages(comments, self.scorer)
+
+
+class PartwiseLabeller(ContextLabeller):
+    """For additive scorers: scores comments and posts before the joins, and sums afterwards.
+
+    The joins then move a few numbers instead of texts, and a long post is scored once rather
+    than once for each of its comments.
+    """
+
+    scorer: ColumnScorer
+
+    def own(self, comments: DataFrame) -> DataFrame:
+        """Comments with the scores of their body in place of it."""
+        return comments.withColumn("own_scores", self.scorer.scores(F.col("body"))).drop("body")
+
+    def parents(self, comments: DataFrame) -> DataFrame:
+        """The scores of each parent's body."""
+        return as_parents(comments, parent_scores="own_scores")
+
+    def threads(self, posts: DataFrame) -> DataFrame:
+        """The scores of each post's title and text."""
+        return as_threads(posts, post_scores=self.scorer.scores(topic_text()))
+
+    def label(self, comments: DataFrame) -> DataFrame:
+        """Add `scores`, `class_id` and `label`. The request's headings count as one more part."""
+        headings = request_text(F.lit(""), F.lit(""), F.lit(""))
+        one_row = comments.sparkSession.range(1, numPartitions=1)
+        context = F.array_compact(F.array("parent_scores", "post_scores", "heading_scores"))
+        total = vector_sum(F.array_append(context, F.col("own_scores")), len(self.scorer.labels))
+        scored = comments.withColumn(
+            "heading_scores", one_row.select(self.scorer.scores(headings)).scalar()
+        ).withColumn("scores", evaluated_once(total))
+        return _with_decision(scored, self.scorer.labels)
+
+
+def labeller_for(scorer: Scorer) -> ContextLabeller:
+    """The cheapest way to label fetched comments with a scorer."""
+    additive = isinstance(scorer, ColumnScorer) and scorer.additive
+    return PartwiseLabeller(scorer) if additive else ContextLabeller(scorer)
+
+
 def label_archive(comments: DataFrame, posts: DataFrame, scorer: Scorer) -> DataFrame:
     """Label the latest copy of each fetched comment, in the context of its post and its parent.
 
     A post or parent that the archive lacks counts as empty text.
     """
+    labeller = labeller_for(scorer)
     hot_parents, hot_threads = HotKeys.of_each(comments, "parent_id", "link_id")
-    comments, posts = latest_copies(comments), latest_copies(posts)
-
-    def in_context(rows: DataFrame, parents: DataFrame, threads: DataFrame) -> DataFrame:
-        return hot_threads.lookup(hot_parents.lookup(rows, parents), threads)
-
-    if isinstance(scorer, ColumnScorer) and scorer.additive:
-        parts = in_context(*_scored_parts(comments, posts, scorer))
-        labelled = _with_decision(_with_summed_scores(parts, scorer), scorer.labels)
-    else:
-        messages = in_context(comments, parent_texts(comments), post_texts(posts))
-        labelled = label_messages(messages, scorer)
-    return labelled.select(*LABELLED_COMMENT_COLUMNS, "label")
-
-
-def _scored_parts(
-    comments: DataFrame, posts: DataFrame, scorer: ColumnScorer
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Score each comment and post once, so that the joins move a few numbers and no text."""
-    body_scores = scorer.scores(F.col("body")).alias("own_scores")
-    scored = materialize(comments.select(*LABELLED_COMMENT_COLUMNS, body_scores))
-    threads = as_threads(posts, post_scores=scorer.scores(topic_text()))
-    return scored, as_parents(scored, parent_scores="own_scores"), threads
-
-
-def _with_summed_scores(parts: DataFrame, scorer: ColumnScorer) -> DataFrame:
-    headings = request_text(F.lit(""), F.lit(""), F.lit(""))
-    heading_scores = parts.sparkSession.range(1).select(scorer.scores(headings)).scalar()
-    context = F.array_compact(F.array("parent_scores", "post_scores", "heading_scores"))
-    total = vector_sum(F.array_append(context, F.col("own_scores")), len(scorer.labels))
-    return parts.withColumn("heading_scores", heading_scores).withColumn(
-        "scores", evaluated_once(total)
-    )
+    latest = latest_copies(comments).select(*LABELLED_COMMENT_COLUMNS, "body")
+    own = materialize(labeller.own(latest))
+    with_parents = hot_parents.lookup(own, labeller.parents(own))
+    in_context = hot_threads.lookup(with_parents, labeller.threads(latest_copies(posts)))
+    return labeller.label(in_context).select(*LABELLED_COMMENT_COLUMNS, "label")
 
 
 def _with_decision(scored: DataFrame, labels: Sequence[str]) -> DataFrame:

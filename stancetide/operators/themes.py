@@ -60,9 +60,7 @@ def learn_themes(
         .groupBy("link_id", "stem")
         .agg(F.count("*").alias("texts"))
     )
-    hashed = stem_counts.groupBy(
-        "link_id", F.pmod(F.xxhash64("stem"), F.lit(MAX_FEATURES)).alias("feature")
-    ).agg(F.sum("texts").alias("texts"))
+    hashed = stem_counts.withColumn("feature", F.pmod(F.xxhash64("stem"), F.lit(MAX_FEATURES)))
     shared = hashed.groupBy("feature").count().where(F.col("count") > 1)
     features, size = materialize_counting(
         shared.withColumn("index", F.row_number().over(Window.orderBy("feature")) - 1)
@@ -107,10 +105,12 @@ def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) ->
 
 def _tf_idf(hashed: DataFrame, features: DataFrame, size: int, threads: int) -> DataFrame:
     """One vector per thread. The broadcast and the lists hold at most `MAX_FEATURES` entries."""
-    weight = F.col("texts") * F.log((threads + 1) / F.col("count"))
-    entries = F.sort_array(F.collect_list(F.struct("index", weight.alias("weight"))))
+    rarity = F.log((threads + 1) / F.least("count", F.lit(threads)))
+    entries = F.sort_array(F.collect_list(F.struct("index", "weight")))
     return (
         hashed.join(F.broadcast(features), "feature")
+        .groupBy("link_id", "index")
+        .agg(F.sum(F.col("texts") * rarity).alias("weight"))
         .groupBy("link_id")
         .agg(_sparse_vector(size, entries["index"], entries["weight"]).alias("features"))
     )

@@ -65,9 +65,11 @@ class TopicGate:
     def _possible_matches(self, text: ColumnOrName) -> Column:
         """The few content tokens that could stem to a keyword; only they leave the JVM."""
         forms = {form for pair in self.keyword_stems().items() for form in pair}
-        openings = "|".join(sorted({_as_pattern(common_opening(form)) for form in forms}))
-        likely = F.filter(tokens(text), lambda token: token.rlike(f"^(?:{openings})"))
-        return without_stop_words(F.array_distinct(likely), self.stop_words)
+        openings = tuple(sorted({common_opening(form) for form in forms}))
+        pattern = f"^(?:{'|'.join(map(_as_pattern, openings))})"
+        likely = F.array_distinct(F.filter(tokens(text), lambda token: token.rlike(pattern)))
+        in_the_way = [word for word in self.stop_words if word.lower().startswith(openings)]
+        return without_stop_words(likely, in_the_way)
 
 
 def _as_pattern(literal: str) -> str:

@@ -30,14 +30,13 @@ def literal_gate_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     gate = TopicGate.from_tables(inputs, stem_keywords=False)
-    messages = with_float32_time(inputs.collected(gate))
-    return hourly_totals(label_messages(messages, inputs.subword_model))
+    return hourly_totals(with_float32_time(inputs.feed.labelled(gate, inputs.subword_model)))
 
 
 def backfill_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw dumps in batch, upsert that into the live table, and return the table."""
     inputs = Inputs(spark, data_dir)
-    totals = hourly_totals(label_messages(inputs.collected(inputs.gate), inputs.lexicon))
+    totals = hourly_totals(inputs.feed.labelled(inputs.gate, inputs.lexicon))
     return maintenance.backfill(inputs.stored_hourly, totals)
 
 

@@ -65,10 +65,12 @@ class StanceSwitches:
 
 
 def _count_transitions(sided: DataFrame, last_sides: DataFrame) -> DataFrame:
+    message_count = sided.count()
+    active = last_sides.join(sided.select("author").distinct(), "author", "left_semi")
     # The stored sides have no arrival time, so they sort before the batch's messages.
-    timeline = sided.unionByName(last_sides, allowMissingColumns=True)
+    timeline = sided.unionByName(active, allowMissingColumns=True)
     return (
-        with_previous(timeline, "author", ARRIVAL, "label", row_bound=sided.count() + 1)
+        with_previous(timeline, "author", ARRIVAL, "label", row_bound=message_count + 1)
         .where(F.col("previous").isNotNull())
         .withColumnRenamed("previous", "previous_label")
         .groupBy(utc_day("published_at").alias("delivery"), "previous_label", "label", "author")

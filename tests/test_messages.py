@@ -3,6 +3,8 @@
 import json
 import random
 
+import pytest
+
 from stancetide.operators.hourly import hourly_totals, labelled_messages
 from stancetide.operators.messages import (
     accepted_messages,
@@ -50,9 +52,10 @@ def test_bad_messages_are_rejected_with_their_bytes_and_reason(spark):
     assert accepted_messages(messages).isEmpty()
 
 
-def test_a_message_is_malformed_exactly_when_a_strict_parser_says_so(spark):
+@pytest.mark.parametrize("flair", ["flat", {"list": [1, {}]}])
+def test_a_message_is_malformed_exactly_when_a_strict_parser_says_so(spark, flair):
     draw = random.Random(0)
-    whole = payload(body='a [link](x) and "quotes"', flair={"list": [1, {}]})
+    whole = payload(body='a [link](x) and "quotes"', flair=flair)
 
     def damaged() -> bytes:
         start = draw.randrange(len(whole) + 1)

@@ -139,6 +139,7 @@ SENSITIVE_TO_SKEW = [
     collection.collect_comments,
     collection.comment_rejects,
     collection.parent_context,
+    hourly.backfill_hourly_stance,
     audience.community_author_overlap,
     labels.label_archived_comments,
     threads.thread_coverage,

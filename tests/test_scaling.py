@@ -10,6 +10,7 @@ from stancetide.operators.ordered import with_previous
 from stancetide.operators.skew import HotKeys
 from stancetide.plans import audience, collection, threads, words
 from stancetide.schemas import ENVELOPE
+from stancetide.session import session_settings
 from tests.builders import awkward_tables, lexicon_scorer, write_tables
 from tests.comparing import in_order, rows_of
 
@@ -77,6 +78,21 @@ def test_a_hot_key_is_spread_over_all_tasks(spark):
     assert max(size for _, size in task_sizes.collect()) < 800
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_adaptive_execution_splits_identical_rows_that_no_salt_tells_apart(spark, plan_of):
+    copies = spark.range(50_000).select(F.greatest(F.col("id") - 49_900, F.lit(0)).alias("id"))
+    rows = copies.withColumn("key", F.col("id"))
+    table = spark.range(100).select(F.col("id").alias("key"), F.lit("text").alias("found"))
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with session_settings(spark, small):
+        joined = HotKeys.of(rows, "key").lookup(rows, table)
+        assert joined.toArrow().num_rows == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_the_previous_value_is_carried_across_ranges(spark):
     draw = random.Random(0)
