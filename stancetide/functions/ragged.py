@@ -7,8 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How many words a task remembers results for from one Arrow batch to the next.
+# A task remembers results from one Arrow batch to the next for this many words of this length at
+# most. The second bound matters for scripts without spaces, where a word can be a whole text.
 REMEMBERED_WORDS = 200_000
+REMEMBERED_LENGTH = 40
 
 
 def per_distinct_word(
@@ -19,7 +21,10 @@ def per_distinct_word(
 
     def apply(words: pa.Array) -> pa.Array:
         encoded = pc.dictionary_encode(words)
-        results = [remembered(word) for word in encoded.dictionary.to_pylist()]
+        results = [
+            remembered(word) if len(word) <= REMEMBERED_LENGTH else function(word)
+            for word in encoded.dictionary.to_pylist()
+        ]
         return pa.array(results, result_type).take(encoded.indices)
 
     return apply

@@ -1,6 +1,7 @@
 """The production jobs, started the way an operator starts them."""
 
 import shlex
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -90,5 +91,7 @@ def test_a_wrong_command_line_is_refused(line):
         parse_arguments(line.split())
 
 
-def test_every_query_says_what_it_is_for():
-    assert all(query.__doc__ for query in all_queries().values())
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in guide
