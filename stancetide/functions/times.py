@@ -11,6 +11,9 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+# The first second of the year 10000. Current times given in milliseconds lie beyond it.
+END_OF_TIME = 253_402_300_800
+
 
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a timestamp, to the nearest microsecond; null if they do not fit."""
@@ -18,6 +21,14 @@ def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     return F.timestamp_micros(micros.try_cast("bigint"))
 
 
+def watermark_time(seconds: ColumnOrName) -> Column:
+    """Epoch seconds as a whole-second timestamp that a new stream never takes for late.
+
+    Spark's first watermark is the epoch, so earlier times are moved to just after it.
+    """
+    return F.timestamp_seconds(F.least(F.greatest(F.floor(seconds), F.lit(1)), F.lit(END_OF_TIME)))
+
+
 def whole_units(micros: Column, unit: int) -> Column:
     """Microseconds divided by `unit`, towards minus infinity and in exact integer arithmetic."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))

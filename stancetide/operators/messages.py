@@ -6,13 +6,10 @@ from pyspark.sql.types import StructType
 
 from stancetide.functions.columns import evaluated_once
 from stancetide.functions.payloads import decode_payload, encode_payload
-from stancetide.functions.times import from_epoch_seconds
+from stancetide.functions.times import END_OF_TIME, from_epoch_seconds
 from stancetide.operators.rows import last_per_key
 from stancetide.schemas import COMMENT_MESSAGE, ENVELOPE, STRING, record
 
-# The first second of the year 10000. It also rules out current times given in milliseconds.
-END_OF_TIME = 253_402_300_800
-
 # The order in which messages reached the broker; the position breaks ties.
 ARRIVAL = ("published_at", "msg_id")
 

@@ -95,7 +95,7 @@ def stream_hourly_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = hourly_posts_table(inputs.work / "hourly_posts")
     topic, run = collector.topic(POSTS).stream(), inputs.backlog_run("raw_submissions")
-    start_hourly_posts(topic, inputs.gate, table, run).wait()
+    start_hourly_posts(topic, inputs.gate, table, run, collector.quarantine / "messages").wait()
     return table.read()
 
 

@@ -21,7 +21,7 @@ from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable, ResultTable
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
-from stancetide.streaming.sinks import append_to_folder, log_changes, upsert_into
+from stancetide.streaming.sinks import append_to_folder, log_changes, upsert_into, with_quarantine
 
 HOURLY_CHANGE = record(record(delivery=DATE), HOURLY_STANCE)
 LABELLED_MESSAGE = record(
@@ -49,10 +49,7 @@ def start_hourly_stance(
     released. Messages that cannot be counted go to `quarantine`, if one is given.
     """
     job = start_totalling(labelled_messages(envelopes, scorer), table, options.part("totals"))
-    if quarantine is None:
-        return job
-    rejects = rejected_messages(envelopes)
-    return job.alongside(lambda: append_to_folder(rejects, quarantine, options.part("rejects")))
+    return with_quarantine(job, rejected_messages(envelopes), quarantine, options)
 
 
 def start_totalling(labelled: DataFrame, table: ResultTable, options: RunOptions) -> Job:

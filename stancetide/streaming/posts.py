@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from stancetide.functions.prompts import topic_text
 from stancetide.operators.archives import PostArchive
 from stancetide.operators.hourly import WINDOW, with_window_date
-from stancetide.operators.messages import accepted_messages
+from stancetide.operators.messages import accepted_messages, rejected_messages
 from stancetide.operators.topic import TopicGate
 from stancetide.schemas import BIGINT, DOUBLE, POST_MESSAGE, STRING, TIMESTAMP, record
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable, ResultTable
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
-from stancetide.streaming.sinks import upsert_into
+from stancetide.streaming.sinks import upsert_into, with_quarantine
 
 HOURLY_POSTS = record(
     date=TIMESTAMP,
@@ -31,7 +31,11 @@ def hourly_posts_table(folder: Folder) -> KeyedTable:
 
 
 def start_hourly_posts(
-    envelopes: DataFrame, gate: TopicGate, table: ResultTable, options: RunOptions
+    envelopes: DataFrame,
+    gate: TopicGate,
+    table: ResultTable,
+    options: RunOptions,
+    quarantine: Folder | None = None,
 ) -> Job:
     """Keep hourly totals per community of a stream of post messages, repeats included."""
     totals = (
@@ -46,7 +50,8 @@ def start_hourly_posts(
             F.avg("upvote_ratio").alias("mean_upvote_ratio"),
         )
     )
-    return upsert_into(with_window_date(totals), table, options)
+    job = upsert_into(with_window_date(totals), table, options.part("totals"))
+    return with_quarantine(job, rejected_messages(envelopes, POST_MESSAGE), quarantine, options)
 
 
 def start_post_archive(

@@ -34,6 +34,15 @@ def append_to_folder(rows: DataFrame, folder: Folder, options: RunOptions) -> Jo
     return start(rows.writeStream.format("parquet").option("path", folder.create().path), options)
 
 
+def with_quarantine(
+    job: Job, rejected: DataFrame, quarantine: Folder | None, options: RunOptions
+) -> Job:
+    """Let a job also keep its rejected rows, if there is a folder for them."""
+    if quarantine is None:
+        return job
+    return job.alongside(lambda: append_to_folder(rejected, quarantine, options.part("rejects")))
+
+
 def print_changes(stream: DataFrame, options: RunOptions) -> Job:
     """Print each batch's new or changed rows uncut, for debugging on small input."""
     console = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)

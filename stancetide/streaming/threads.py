@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancetide.functions.records import answers_comment, post_key
-from stancetide.functions.times import from_epoch_seconds
+from stancetide.functions.times import from_epoch_seconds, watermark_time
 from stancetide.operators.context import as_parents
 from stancetide.operators.ordered import with_previous
 from stancetide.operators.skew import HotKeys
@@ -29,7 +29,7 @@ ENRICHED_REPLY = record(
 EARLY_COMMENT = record(post_id=STRING, comment_id=STRING, seconds_after=DOUBLE)
 _THREAD_SLOT = record(
     link_id=STRING,
-    slot=TIMESTAMP,
+    slot=BIGINT,
     first_utc=DOUBLE,
     last_utc=DOUBLE,
     comments_count=BIGINT,
@@ -144,7 +144,7 @@ def _distinct_stream(fetched: DataFrame, kind: str, options: RunOptions) -> Data
     # On a stream `dropDuplicates` has no map side, and would send all copies to one task.
     return (
         records.mapInArrow(without_nearby_copies, records.schema)
-        .withColumn(f"{kind}_time", from_epoch_seconds(f"{kind}_utc"))
+        .withColumn(f"{kind}_time", watermark_time(f"{kind}_utc"))
         .withWatermark(f"{kind}_time", options.watermark)
         .dropDuplicates()
     )
@@ -163,18 +163,18 @@ class ThreadBursts:
         self.gap_seconds = gap_seconds
 
     def start(self, feed: DataFrame, options: RunOptions) -> Job:
-        """Process a stream of fetched comments."""
+        """Process a stream of fetched comments. A slot's window lets the watermark release it."""
         totals = (
-            feed.withColumn("event_time", from_epoch_seconds("created_utc"))
+            feed.withColumn("slot", F.floor(F.floor("created_utc") / self.gap_seconds))
+            .withColumn("event_time", watermark_time("created_utc"))
             .withWatermark("event_time", options.watermark)
-            .groupBy("link_id", F.window("event_time", f"{self.gap_seconds} seconds"))
+            .groupBy("link_id", "slot", F.window("event_time", f"{self.gap_seconds} seconds"))
             .agg(
                 F.min("created_utc").alias("first_utc"),
                 F.max("created_utc").alias("last_utc"),
                 F.count("*").alias("comments_count"),
                 F.sum("ups").alias("total_ups"),
             )
-            .withColumn("slot", F.col("window.start"))
         )
         return upsert_into(totals, self.slots, options)
 

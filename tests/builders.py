@@ -180,7 +180,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         for _ in range(count):
             row = build(
                 f"{prefix}{draw.randrange(ids)}",
-                created_utc=time(),
+                created_utc=pick([time()] * 30 + [0.0]),
                 retrieved_at=moment(time()),
                 author=pick(_AUTHORS),
                 subreddit=pick(_COMMUNITIES),

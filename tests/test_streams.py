@@ -235,6 +235,13 @@ def test_a_hot_thread_keeps_its_slices_while_waiting_for_its_post(
     assert spark.read.parquet(early.folder.path).count() == 2
 
 
+def test_comments_from_before_the_epoch_are_not_late_for_a_new_job(feed, folder, once):
+    bursts = ThreadBursts(folder / "slots")
+    feed.deliver([comment("c", created_utc=time) for time in (-9000.0, -1800.0, 0.0)])
+    bursts.start(feed.stream, once).wait()
+    assert [row[3] for row in rows_of(bursts.read())] == [1, 2]
+
+
 def test_a_later_comment_can_bridge_two_bursts(feed, folder, once):
     bursts, patient = ThreadBursts(folder / "slots"), replace(once, watermark="1 day")
     script = [([at(10), at(11), at(11, 30, 0.5)], [1, 1, 1]), ([at(10, 30)], [3, 1])]
