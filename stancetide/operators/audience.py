@@ -66,6 +66,8 @@ def community_overlap(comments: DataFrame, watched: Iterable[str]) -> DataFrame:
         F.collect_list("other_community").alias("homes")
     )
     sizes = members.groupBy("other_community").agg(F.count("*").alias("other_size"))
+    # At most one row per entry of the watch list.
+    watched_sizes = F.broadcast(sizes.where(is_watched).toDF("community", "size"))
     either = F.col("size") + F.col("other_size") - F.col("shared_authors")
     return (
         HotKeys.of(members, "author", member_count)
@@ -74,7 +76,7 @@ def community_overlap(comments: DataFrame, watched: Iterable[str]) -> DataFrame:
         .groupBy("community", "other_community")
         .agg(F.count("*").alias("shared_authors"))
         .join(sizes, "other_community")
-        .join(F.broadcast(sizes.where(is_watched).toDF("community", "size")), "community")
+        .join(watched_sizes, "community")
         .select(
             "community",
             "other_community",

@@ -23,7 +23,7 @@ def with_previous(
     all rows are cut into consecutive ranges, and each hands just one value on to those after it.
     """
     if row_bound > ROWS_PER_WINDOW:
-        rows = materialize(rows)
+        rows = rows if rows.is_cached else materialize(rows)
         if not rows.groupBy(key).count().where(F.col("count") > ROWS_PER_WINDOW).isEmpty():
             return _with_previous_by_ranges(rows, key, order, value)
     return rows.withColumn("previous", _last_before(value, [key], order))
@@ -36,6 +36,7 @@ def _with_previous_by_ranges(
     ranged = rows.repartitionByRange(key, *order).withColumn(_RANGE, F.spark_partition_id())
     ranged = materialize(ranged)
     position = F.when(F.col(value).isNotNull(), F.struct(key, *order))
+    # One row per range, so no more than there are shuffle partitions.
     handed_on = (
         ranged.groupBy(_RANGE)
         .agg(F.max_by(F.struct(key, value), position).alias("last"))
@@ -43,7 +44,7 @@ def _with_previous_by_ranges(
     )
     inherited = F.when(F.col("inherited")[key].eqNullSafe(F.col(key)), F.col("inherited")[value])
     return (
-        ranged.join(handed_on, _RANGE)
+        ranged.join(F.broadcast(handed_on), _RANGE)
         .withColumn("previous", F.coalesce(_last_before(value, [_RANGE, key], order), inherited))
         .drop(_RANGE, "inherited")
     )

@@ -7,8 +7,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stancetide.sources.folders import Folder
-
 # A key with more rows than this is hot, and is dealt out to several tasks.
 HOT_KEY_ROWS = 100_000
 
@@ -55,20 +53,6 @@ class HotKeys:
         row_count = rows.count()
         return [cls.of(rows, key, row_count) for key in keys]
 
-    @classmethod
-    def remembered(cls, rows: DataFrame, key: str, folder: Folder) -> Self:
-        """Like `of`, but later calls return the first one's result, as stream state requires."""
-
-        def find_and_write(path: str) -> None:
-            Folder(folder.spark, path).create()
-            if (slices := cls.of(rows, key).slices) is not None:
-                slices.write.mode("append").parquet(path)
-
-        saved = folder / key
-        if not saved.exists():
-            folder.publish(key, find_and_write)
-        return cls(key, folder.spark.read.parquet(saved.path) if saved.names() else None)
-
     @property
     def join_columns(self) -> list[str]:
         """The columns on which the results of `split` and `copy` meet."""

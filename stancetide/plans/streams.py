@@ -110,9 +110,9 @@ def stream_parent_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_comment_post_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's first hour of comments, matched across the two live feeds."""
     inputs = Inputs(spark, data_dir)
-    early = EarlyComments(inputs.work / "matches")
+    early = EarlyComments(inputs.work)
     feeds = inputs.stream("raw_comments"), inputs.stream("raw_submissions")
-    early.start(*feeds, inputs.comments, inputs.backlog_run("raw_comments")).wait()
+    early.start(*feeds, inputs.backlog_run("raw_comments")).wait()
     return early.read()
 
 

@@ -1,23 +1,19 @@
 """Stream jobs over the feed of fetched comments."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.records import answers_comment, post_key
+from stancetide.functions.records import answers_comment
 from stancetide.functions.times import from_epoch_seconds, watermark_time
-from stancetide.operators.context import as_parents
+from stancetide.operators.context import as_parents, as_threads
 from stancetide.operators.ordered import with_previous
-from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable
+from stancetide.sources.scratch import cached
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
-from stancetide.streaming.sinks import append_to_folder, upsert_into
+from stancetide.streaming.sinks import upsert_into
 
 ENRICHED_REPLY = record(
     id=STRING,
@@ -27,6 +23,7 @@ ENRICHED_REPLY = record(
     parent_content=STRING,
 )
 EARLY_COMMENT = record(post_id=STRING, comment_id=STRING, seconds_after=DOUBLE)
+_CREATION = record(link_id=STRING, created_utc=DOUBLE, post_id=STRING, comment_id=STRING)
 _THREAD_SLOT = record(
     link_id=STRING,
     slot=BIGINT,
@@ -83,71 +80,61 @@ def _with_parent_as_of_fetch(replies: DataFrame, archive: DataFrame) -> DataFram
     return looked_up.where(F.col("copy").isNull()).select(*_FETCH, "parent_id", "previous.*")
 
 
-@dataclass(frozen=True)
 class EarlyComments:
     """Matches each post with the comments of its first `seconds`, whichever arrives first.
 
-    The join key holds the period of that length as well as the thread, so a long-lived thread
-    moves from one state partition to the next. The threads that are hot in the backlog are
-    salted besides.
+    A stream-stream join would keep a pinned thread in one state partition, and pair each of its
+    comments with every copy of its post. This job merges both feeds into one timeline instead,
+    on which a comment meets only the nearest post before it. Earlier batches are kept in a log,
+    of which a batch reads only the stretch of time around its own.
     """
 
-    folder: Folder
-    seconds: int = 3600
-
-    def start(
-        self, comments: DataFrame, posts: DataFrame, backlog: DataFrame, options: RunOptions
-    ) -> Job:
-        """Join the streams of fetched comments and posts, and append the matches to the folder.
-
-        `backlog` is the comments waiting at the first start, as a table.
-        """
-        hot = HotKeys.remembered(backlog, "link_id", options.checkpoint / "hot_keys")
-        answers = hot.split(_distinct_stream(comments, "comment", options), by=["comment_id"])
-        threads = posts.withColumn("link_id", post_key())
-        opened = hot.copy(_distinct_stream(threads, "post", options))
-
-        def period_of(seconds: str) -> Column:
-            return F.floor(F.col(seconds) / self.seconds)
-
-        answers = answers.withColumn("period", period_of("comment_utc"))
-        covered = F.array(period_of("post_utc"), period_of("post_utc") + 1)
-        opened = opened.withColumn("period", F.explode(covered))
-        same_keys = [answers[key] == opened[key] for key in (*hot.join_columns, "period")]
-        # The condition on event times lets Spark release state; the one on seconds is exact.
-        deadline = F.expr(f"post_time + INTERVAL {self.seconds} SECONDS")
-        in_time = F.col("comment_time").between(F.col("post_time"), deadline)
-        seconds_after = F.col("comment_utc") - F.col("post_utc")
-        matches = (
-            answers.join(opened, [*same_keys, in_time])
-            .where((seconds_after >= 0) & (seconds_after < self.seconds))
-            .select("post_id", "comment_id", seconds_after.alias("seconds_after"))
-        )
-        return append_to_folder(matches, self.folder, options)
+    def __init__(self, folder: Folder, seconds: int = 3600):
+        self.creations = AppendLog(folder / "creations", _CREATION)
+        self.matches = AppendLog(folder / "matches", EARLY_COMMENT)
+        self.seconds = seconds
+
+    def start(self, comments: DataFrame, posts: DataFrame, options: RunOptions) -> Job:
+        """Process the streams of fetched comments and posts."""
+        opened = as_threads(posts, created_utc="created_utc", post_id="id")
+        answered = comments.select("link_id", "created_utc", F.col("id").alias("comment_id"))
+        both = opened.unionByName(answered, allowMissingColumns=True)
+        return for_each_batch(both, self.process, options)
+
+    def process(self, arrived: DataFrame, entry: str) -> None:
+        """Append the matches that involve something new, and only then record it as seen."""
+        with cached(self._timeline(arrived)) as timeline:
+            self.matches.append(self._new_matches(timeline), entry)
+            self.creations.append(timeline.where("is_new"), entry)
 
     def read(self) -> DataFrame:
         """One row per matched post and comment, with their least distance in time."""
-        matches = self.folder.spark.read.schema(EARLY_COMMENT).parquet(self.folder.path)
-        return matches.groupBy("post_id", "comment_id").agg(
-            F.min("seconds_after").alias("seconds_after")
+        closest = F.min("seconds_after").alias("seconds_after")
+        return self.matches.read().groupBy("post_id", "comment_id").agg(closest)
+
+    def _timeline(self, arrived: DataFrame) -> DataFrame:
+        earliest = arrived.agg(F.min("created_utc") - self.seconds).scalar()
+        latest = arrived.agg(F.max("created_utc") + self.seconds).scalar()
+        nearby = self.creations.read().where(F.col("created_utc").between(earliest, latest))
+        post = F.struct("post_id", "created_utc", "is_new")
+        return (
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(nearby.withColumn("is_new", F.lit(False)))
+            .groupBy(*_CREATION.names)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .withColumn("post", F.when(F.col("post_id").isNotNull(), post))
         )
 
-
-def _distinct_stream(fetched: DataFrame, kind: str, options: RunOptions) -> DataFrame:
-    """Each thread, id and creation time once, so that copies do not multiply in the join."""
-
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
-
-    records = fetched.selectExpr("link_id", f"id AS {kind}_id", f"created_utc AS {kind}_utc")
-    # On a stream `dropDuplicates` has no map side, and would send all copies to one task.
-    return (
-        records.mapInArrow(without_nearby_copies, records.schema)
-        .withColumn(f"{kind}_time", watermark_time(f"{kind}_utc"))
-        .withWatermark(f"{kind}_time", options.watermark)
-        .dropDuplicates()
-    )
+    def _new_matches(self, timeline: DataFrame) -> DataFrame:
+        # Without a `comment_id`, a post sorts before the comments created at the same instant.
+        order = ["created_utc", "comment_id"]
+        seconds_after = F.col("created_utc") - F.col("previous.created_utc")
+        return (
+            with_previous(timeline, "link_id", order, "post", row_bound=timeline.count())
+            .where(F.col("post").isNull() & (seconds_after < self.seconds))
+            .where(F.col("is_new") | F.col("previous.is_new"))
+            .select("previous.post_id", "comment_id", seconds_after.alias("seconds_after"))
+        )
 
 
 class ThreadBursts:

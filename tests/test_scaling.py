@@ -5,14 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stancetide.operators import graphs
 from stancetide.operators.hourly import hourly_totals, labelled_messages
 from stancetide.operators.ordered import with_previous
 from stancetide.operators.skew import HotKeys
 from stancetide.plans import audience, collection, threads, words
+from stancetide.plans.threads_sql import AUTHOR_INFLUENCE
 from stancetide.schemas import ENVELOPE
-from stancetide.session import session_settings
+from stancetide.session import partitions_for, session_settings
+from stancetide.sources.scratch import checkpoint
 from tests.builders import awkward_tables, lexicon_scorer, write_tables
-from tests.comparing import in_order, rows_of
+from tests.comparing import assert_same, in_order, rows_of, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -54,11 +57,32 @@ def test_the_topic_gate_calls_python_once_and_in_batches(spark, data_dir, plan_o
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
+def test_fixed_partitions_grow_with_the_data_up_to_the_session_setting(spark):
+    cores = spark.sparkContext.defaultParallelism
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        sizes = [0, 10 * cores, 128 * 4000, 10**12]
+        assert [partitions_for(spark, size, 1) for size in sizes] == [1, cores, 4000, 5000]
+
+
 def test_coverage_reads_no_text(spark, data_dir, plan_of):
     plan = plan_of(threads.thread_coverage(spark, data_dir), "formatted")
     assert "body" not in plan and "selftext" not in plan
 
 
+def test_an_iterative_job_survives_losing_all_executor_data(spark, data_dir, monkeypatch):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def checkpoint_and_lose_executors(rows):
+        saved = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        return saved
+
+    monkeypatch.setattr(graphs, "checkpoint", checkpoint_and_lose_executors)
+    assert_same(threads.author_influence(spark, data_dir), run_sql(AUTHOR_INFLUENCE, data_dir))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):

@@ -218,21 +218,31 @@ def test_a_reply_gets_its_parent_as_fetched_by_then(feed, folder, once, crash_af
     ]
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_hot_thread_keeps_its_slices_while_waiting_for_its_post(
-    spark, feed, folder, once, tmp_path
+def test_either_feed_may_arrive_first_and_repeats_add_no_match(
+    spark, feed, folder, once, tmp_path, crash_after_write
 ):
-    posts, early = Inbox(spark, tmp_path / "posts", RAW_POST), EarlyComments(folder / "matches")
-    delays = {"before": -1, "at once": 0, "last": 3599.5, "after": 3600}
-    waiting = [comment(name, created_utc=at(10, 20, delay)) for name, delay in delays.items()] * 2
+    posts, early = Inbox(spark, tmp_path / "posts", RAW_POST), EarlyComments(folder / "early")
+    delays = {"before": -1, "at once": 0, "after": 3600, "last": 3599.5}
+    comments = [comment(name, created_utc=at(10, 20, delay)) for name, delay in delays.items()]
 
-    feed.deliver(waiting)
-    early.start(feed.stream, posts.stream, frame(spark, waiting, RAW_COMMENT), once).wait()
+    def start():
+        return early.start(feed.stream, posts.stream, once)
+
+    feed.deliver(comments[:3] * 2)
+    start().wait()
     posts.deliver([post("p1", created_utc=at(10, 20))] * 2)
-    early.start(feed.stream, posts.stream, frame(spark, [], RAW_COMMENT), once).wait()
+    crash_after_write(AppendLog, "append", start)
+    feed.deliver(comments)
+    start().wait()
+    assert rows_of(early.matches.read()) == [("p1", "at once", 0.0), ("p1", "last", 3599.5)]
+
 
-    assert rows_of(early.read()) == [("p1", "at once", 0.0), ("p1", "last", 3599.5)]
-    assert spark.read.parquet(early.folder.path).count() == 2
+def test_a_comment_meets_only_the_nearest_copy_of_its_post(spark, feed, folder, once, tmp_path):
+    posts, early = Inbox(spark, tmp_path / "posts", RAW_POST), EarlyComments(folder / "early")
+    posts.deliver([post("p1", created_utc=at(10, minute)) for minute in range(60)])
+    feed.deliver([comment("c1", created_utc=at(10, 40, 7))])
+    early.start(feed.stream, posts.stream, once).wait()
+    assert rows_of(early.matches.read()) == [("p1", "c1", 7.0)]
 
 
 def test_comments_from_before_the_epoch_are_not_late_for_a_new_job(feed, folder, once):
