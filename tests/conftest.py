@@ -19,8 +19,6 @@ def spark() -> SparkSession:
     """A local session. Its zone is far from UTC, since no result may depend on the zone."""
     settings = {
         "spark.driver.memory": "4g",
-        # Jobs on a few rows end long before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
