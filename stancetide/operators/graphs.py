@@ -118,13 +118,13 @@ def _choose_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         nodes, lots = pa.concat_arrays(batch.columns[:2]), pa.concat_arrays(batch.columns[2:])
         ranks = pc.rank(lots, tiebreaker="dense").to_numpy()
         _, row_of, numbers = np.unique(ranks, return_index=True, return_inverse=True)
-        chosen = row_of[_lowest_reachable(numbers.reshape(2, -1), len(row_of))]
+        chosen = row_of[lowest_reachable(numbers.reshape(2, -1), len(row_of))]
         yield pa.record_batch(
             {"node": nodes.take(row_of), "choice": nodes.take(chosen), "lot": lots.take(chosen)}
         )
 
 
-def _lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
+def lowest_reachable(ends: np.ndarray, node_count: int) -> np.ndarray:
     """Hook the higher end of every edge to the lower and shorten the chains, until all agree."""
     lowest = np.arange(node_count)
     while (ends[0] != ends[1]).any():

@@ -17,6 +17,7 @@ MAX_HOT_KEYS = 10_000
 # Slices are this many times smaller than the least hot key, so that hashing spreads them evenly.
 _FINENESS = 8
 
+_ROWS = "key_rows"
 _SLICE = "key_slice"
 _SLICES = "key_slices"
 
@@ -39,13 +40,17 @@ class HotKeys:
     def of(cls, rows: DataFrame, key: str, row_count: int | None = None) -> Self:
         """Find the hot values by counting the key column alone."""
         row_count = rows.count() if row_count is None else row_count
+        return cls.counted(rows.groupBy(key).agg(F.count("*").alias(_ROWS)), key, _ROWS, row_count)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, key: str, rows_column: str, row_count: int) -> Self:
+        """Pick the hot values from a table that already holds each key's number of rows."""
         threshold = max(HOT_KEY_ROWS, row_count / MAX_HOT_KEYS)
         if row_count <= threshold:
             return cls(key)
-        slices = F.ceil(F.count("*") * _FINENESS / threshold)
-        counted = rows.groupBy(key).agg(slices.alias(_SLICES))
-        hot = counted.where(F.col(_SLICES) > _FINENESS).toArrow()
-        return cls(key, rows.sparkSession.createDataFrame(hot) if hot.num_rows else None)
+        slices = F.ceil(F.col(rows_column) * _FINENESS / threshold).alias(_SLICES)
+        hot = counts.where(F.col(rows_column) > int(threshold)).select(key, slices).toArrow()
+        return cls(key, counts.sparkSession.createDataFrame(hot) if hot.num_rows else None)
 
     @classmethod
     def of_each(cls, rows: DataFrame, *keys: str) -> list[Self]:
