@@ -50,9 +50,16 @@ class Folder:
 
     def size(self) -> int:
         """The bytes in the files at or below this path."""
+        return self._summary().getLength()
+
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._summary().getFileCount()
+
+    def _summary(self):
         if not self.exists():
             raise FileNotFoundError(self.path)
-        return self._file_system.getContentSummary(self._location).getLength()
+        return self._file_system.getContentSummary(self._location)
 
     def is_posix(self) -> bool:
         """Whether this is a `file:` path, on a local or mounted disk."""

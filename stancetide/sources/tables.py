@@ -22,7 +22,6 @@ TABLE_SCHEMAS = {
 
 # The unique keys of the tables whose every row goes straight into costly text work.
 _SPREAD_KEYS = {"comment_topic": "msg_id", "stance_examples": "example_id"}
-_SMALL_TABLE_BYTES = 16 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 # The most entries that a hand-kept list or a model's vocabulary may have.
@@ -37,6 +36,13 @@ def parameter_rows(table: DataFrame, limit: int = MAX_PARAMETER_ROWS) -> list[Ro
     return rows
 
 
+def spread(rows: DataFrame, location: Folder, key: str) -> DataFrame:
+    """Deal a table out by a unique key if its files have fewer row groups than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    row_groups = max(location.file_count(), location.size() / _ROW_GROUP_BYTES)
+    return rows.repartition(cores, key) if row_groups < cores else rows
+
+
 @dataclass(frozen=True)
 class Tables:
     """Batch and streaming readers for the tables of a data folder."""
@@ -70,13 +76,6 @@ class Tables:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._location(name).path)
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
-        """Deal out a small table whose few row groups would leave most cores idle."""
         if name not in _SPREAD_KEYS:
             return rows
-        cores, size = self.spark.sparkContext.defaultParallelism, self.size(name)
-        if size >= cores * _ROW_GROUP_BYTES:
-            return rows
-        busy_tasks = self._scan(name).select(F.spark_partition_id()).distinct()
-        if size > _SMALL_TABLE_BYTES and busy_tasks.count() > cores / 2:
-            return rows
-        return rows.repartition(cores, _SPREAD_KEYS[name])
+        return spread(rows, self._location(name), _SPREAD_KEYS[name])
