@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 BLOCK_BYTES = 1 << 20
 
-type BlockFunction = Callable[[pa.Array], pa.Array]
+BlockFunction = Callable[[pa.Array], pa.Array]
 
 
 def blocks_of(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:

@@ -81,7 +81,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document repeats benchmark items, which ones, and where."""
+    """How much of each document repeats benchmark items, and a digest of which ones."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
@@ -90,7 +90,6 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "hit_spans",
     )
 
 

@@ -1,11 +1,11 @@
 """Learning the toxicity tagger from a bounded sample of labelled texts.
 
 The field learns from labelled words. Where annotators marked spans, these give the labels. Where
-they only judged whole texts, the words are labelled first: a text is taken to be toxic because of
-at least one of its words or prefixes, and expectation-maximisation shares out the blame.
+they only judged whole texts, the words are labelled first: the blame goes to a few words and
+prefixes that together account for the toxic texts and hardly occur in the clean ones.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -25,12 +25,15 @@ SAMPLE_BYTES = 6 << 20
 
 _BATCH_BYTES = 1 << 16
 
-# A cue is weighed as if it had also been seen in this many clean texts.
-_DOUBT = 1.0
-# The chance that a text is labelled toxic although none of its words is to blame.
-_LABEL_NOISE = 0.01
-_BLAME_STEPS = 30
-_BLAMED_FROM = 0.3
+# The share of toxic texts expected among those with a true cue.
+_PURITY = 0.9
+
+# What a cue loses per clean text that has it, and what it must gain; in toxic texts explained.
+_CLEAN_TEXT_COST = 1.5
+_LEAST_GAIN = 2.5
+
+# A feature enters the model if at least this share of the words that have it are toxic.
+_LEAST_TOXIC_SHARE = 0.1
 
 _NEVER = -50.0
 
@@ -42,14 +45,15 @@ def labelled_sample(
 
     `labels` has a `doc_id`, `toxic` (0 or 1) and optionally `toxic_spans`, as `score_toxicity`
     returns them. Rows are drawn by a hash of the id, so partitioning does not matter. Labels that
-    are null or have no document are ignored, and an id labelled both ways is toxic.
+    are null or have no document are ignored. Equal texts count once, as toxic if any label says so.
     """
     label_columns = [name for name in ("toxic", "toxic_spans") if name in labels.columns]
+    strongest_labels = [F.max(name).alias(name) for name in label_columns]
     usable = (
         labels.withColumn("toxic", F.col("toxic").cast("int"))
         .where(F.col("toxic").isin(0, 1))
         .groupBy("doc_id")
-        .agg(*(F.max(name).alias(name) for name in label_columns))
+        .agg(*strongest_labels)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
         .withColumn("lot", F.xxhash64("doc_id"))
     )
@@ -57,20 +61,17 @@ def labelled_sample(
     drawn = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
-        .withColumn("lot", F.xxhash64("lot", "text"))
-        .dropDuplicates(["lot"])
+        .groupBy("text")
+        .agg(*strongest_labels)
+        .withColumn("lot", F.xxhash64("text"))
     )
     with cached(drawn):
-        sizes = drawn.select("lot", "toxic", F.octet_length("text")).orderBy("lot").collect()
-        fits, used = F.lit(False), {0: (0, 0), 1: (0, 0)}
-        last_lots = {}
-        for lot, label, size in sizes:
-            used[label] = rows, size = used[label][0] + 1, used[label][1] + size
-            if rows <= max_rows and size <= max_bytes:
-                last_lots[label] = lot
-        for label, lot in last_lots.items():
-            fits |= (F.col("toxic") == label) & (F.col("lot") <= lot)
-        return drawn.where(fits).toArrow().sort_by("lot").select(["text", *label_columns])
+        sizes = drawn.select("lot", "toxic", F.octet_length("text").alias("bytes")).toPandas()
+        by_class = sizes.sort_values("lot").groupby("toxic")["bytes"]
+        fitting = sizes[(by_class.cumsum() <= max_bytes).sort_index()].groupby("toxic")["lot"].max()
+        fits = [f"toxic = {label} AND lot <= {last}" for label, last in fitting.items()]
+        sample = drawn.where(" OR ".join(fits) or "false").toArrow()
+    return sample.sort_by("lot").select(["text", *label_columns])
 
 
 def fit_tagger(sample: pa.Table) -> ToxicityTagger:
@@ -82,20 +83,18 @@ def fit_tagger(sample: pa.Table) -> ToxicityTagger:
     if "toxic_spans" in sample.column_names:
         label_words = _words_in_spans
     else:
-        label_words = partial(_blamed_words, *_cues(reader, sample))
+        label_words = partial(_blamed_words, _cues(reader, sample))
 
-    labelled = [
-        (tags := label_words(rows, words), words.features()[:, tags])
-        for rows, words in _batches(reader, sample)
-    ]
-    hashes = np.setdiff1d(_joined([features.ravel() for _, features in labelled]), np.uint64(0))
+    def labelled() -> Iterator[tuple[Words, np.ndarray]]:
+        for rows, words in _batches(reader, sample):
+            tags, is_clean = label_words(rows, words), rows["toxic"].to_numpy() == 0
+            usable = is_clean[words.text] | np.isin(words.text, words.text[tags])
+            yield words.take(usable), tags[usable]
+
+    hashes = _telling_features(labelled)
     if not len(hashes):
         return ToxicityTagger(hashes, Crf(np.zeros(1), np.array([[0, _NEVER], [0, _NEVER]])))
-
-    batches = []
-    for (rows, words), (tags, _) in zip(_batches(reader, sample), labelled):
-        usable = (rows["toxic"].to_numpy() == 0)[words.text] | np.isin(words.text, words.text[tags])
-        batches.append((chains_of(words.take(usable), hashes), tags[usable]))
+    batches = [(chains_of(words, hashes), tags) for words, tags in labelled()]
     return ToxicityTagger(hashes, fit_crf(batches, len(hashes)))
 
 
@@ -106,8 +105,17 @@ def _batches(reader: WordReader, sample: pa.Table) -> Iterator[tuple[pa.Table, W
         offset += len(texts)
 
 
-def _joined(arrays: Sequence[np.ndarray], dtype=np.uint64) -> np.ndarray:
-    return np.concatenate([np.empty(0, dtype), *arrays])
+def _telling_features(labelled: Callable[[], Iterator[tuple[Words, np.ndarray]]]) -> np.ndarray:
+    """The features typical of toxic words, and the spelling of the clean words that share one."""
+    on_toxic = _joined([words.features()[:, tags].ravel() for words, tags in labelled()])
+    hashes, toxic_counts = np.unique(on_toxic[on_toxic != 0], return_counts=True)
+    counts = sum(_tally(hashes, words.features()) for words, _ in labelled())
+    typical = hashes[toxic_counts >= _LEAST_TOXIC_SHARE * counts]
+    look_alikes = [
+        np.unique(words.spelling[:, (numbers_in(typical, words.spelling) >= 0).any(axis=0)])
+        for words, _ in labelled()
+    ]
+    return np.unique(_joined([typical, *look_alikes]))
 
 
 def _words_in_spans(rows: pa.Table, words: Words) -> np.ndarray:
@@ -118,42 +126,54 @@ def _words_in_spans(rows: pa.Table, words: Words) -> np.ndarray:
     return tags
 
 
-def _blamed_words(
-    cues: np.ndarray, strengths: np.ndarray, rows: pa.Table, words: Words
-) -> np.ndarray:
-    harmless = np.append(1 - strengths, 1)[numbers_in(cues, words.spelling)].prod(axis=0)
-    return (1 - harmless >= _BLAMED_FROM) & (rows["toxic"].to_numpy() == 1)[words.text]
-
-
-def _cues(reader: WordReader, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of words and prefixes, and the chance that each makes a text toxic (a noisy OR)."""
-
-    def cues_by_text(label: int) -> Iterator[list[np.ndarray]]:
-        for _, words in _batches(reader, sample.filter(sample["toxic"].to_numpy() == label)):
-            texts = np.split(words.spelling, np.flatnonzero(words.opens)[1:], axis=1)
-            yield [np.unique(spelling) for spelling in texts]
-
-    toxic_texts = [cues for batch in cues_by_text(1) for cues in batch]
-    cues, seen_in = np.unique(_joined(toxic_texts), return_counts=True)
-    cues, seen_in = cues[seen_in > 1], seen_in[seen_in > 1]
-    in_toxic = seen_in.copy()
-    for batch in cues_by_text(0):
-        np.add.at(seen_in, _places_found(cues, _joined(batch)), 1)
-
-    found = [_places_found(cues, hashes) for hashes in toxic_texts]
-    cue = _joined(found, np.int64)
-    text = np.repeat(np.arange(len(found)), [len(places) for places in found])
-    strengths = (in_toxic / (seen_in + _DOUBT)) ** 8
-    for _ in range(_BLAME_STEPS):
-        unprovoked = np.exp(np.bincount(text, np.log1p(-strengths)[cue], len(found)))
-        is_toxic = 1 - (1 - _LABEL_NOISE) * unprovoked
-        strengths *= np.bincount(cue, (1 / is_toxic)[text], len(cues)) / (seen_in + _DOUBT)
-    blamed = strengths > _LABEL_NOISE
-    return cues[blamed], strengths[blamed]
-
-
-def _places_found(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The places in a sorted array of those hashes that it holds."""
-    places = np.searchsorted(ordered, hashes)
-    inside = places < len(ordered)
-    return places[inside][ordered[places[inside]] == hashes[inside]]
+def _blamed_words(cues: np.ndarray, rows: pa.Table, words: Words) -> np.ndarray:
+    has_cue = (numbers_in(cues, words.spelling) >= 0).any(axis=0)
+    return has_cue & (rows["toxic"].to_numpy() == 1)[words.text]
+
+
+def _cues(reader: WordReader, sample: pa.Table) -> np.ndarray:
+    """The hashes of the words and prefixes that make texts toxic.
+
+    Those come first that lean to toxic texts more than chance allows for so many candidates. Then
+    the texts left are explained greedily; the other words of an explained text earn nothing.
+    """
+    found = [np.unique(one, return_counts=True) for one in _distinct_texts(reader, sample, 1)]
+    text = np.repeat(np.arange(len(found), dtype=np.int32), [len(hashes) for hashes, _ in found])
+    evidence = np.sqrt(np.minimum(_joined([counts for _, counts in found], np.int64), 4))
+    candidates = pa.array(_joined([hashes for hashes, _ in found])).dictionary_encode()
+    hashes, cue = candidates.dictionary.to_numpy(), candidates.indices.to_numpy()
+    del found
+    clean_cues = _joined([np.unique(one) for one in _distinct_texts(reader, sample, 0)])
+    in_toxic, in_clean = np.bincount(cue), _tally(hashes, clean_cues)
+
+    chance = (len(cue) + 1) / (len(cue) + len(clean_cues) + 2)
+    log_odds = in_toxic * np.log(_PURITY / chance) + in_clean * np.log((1 - _PURITY) / (1 - chance))
+    chosen = log_odds > np.log(len(hashes) + 1)
+    while (still_open := ~np.isin(text, text[chosen[cue]])).any():
+        text, cue, evidence = text[still_open], cue[still_open], evidence[still_open]
+        gains = np.bincount(cue, evidence, len(hashes)) - _CLEAN_TEXT_COST * in_clean
+        if gains.max() < _LEAST_GAIN:
+            break
+        chosen[gains.argmax()] = True
+    return hashes[chosen]
+
+
+def _distinct_texts(reader: WordReader, sample: pa.Table, label: int) -> Iterator[np.ndarray]:
+    """The spelling of a class's texts. Near copies would pass off their rare words as cues."""
+    seen = set()
+    for _, words in _batches(reader, sample.filter(sample["toxic"].to_numpy() == label)):
+        for spelling in np.split(words.spelling, np.flatnonzero(words.opens), axis=1)[1:]:
+            word = spelling[0]
+            least_trigram = (word + 3 * np.roll(word, 1) + 9 * np.roll(word, 2)).min()
+            if least_trigram not in seen:
+                seen.add(least_trigram)
+                yield spelling
+
+
+def _tally(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """How often each known hash is among the others."""
+    return np.bincount(numbers_in(known, hashes).ravel() + 1, minlength=len(known) + 1)[1:]
+
+
+def _joined(arrays: Sequence[np.ndarray], dtype=np.uint64) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype), *arrays])
