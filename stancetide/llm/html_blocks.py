@@ -61,8 +61,9 @@ class Block:
 def read_page(html: str) -> tuple[list[Element], list[Block]]:
     """The root and the block-level elements that hold text, parents first, and the blocks."""
     reader = _Reader()
-    # The standard parser raises on unknown marked sections, which browsers read as comments.
-    reader.feed(html.replace("<![", "<!_["))
+    # The standard parser raises on unknown marked sections, which browsers read as comments, and
+    # on references with thousands of digits.
+    reader.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.replace("<![", "<!_[")))
     reader.close()
     return [element for element in reader.elements if element.end > element.start], reader.blocks
 

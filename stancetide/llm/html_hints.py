@@ -9,8 +9,10 @@ from stancetide.llm.html_blocks import Block, Element
 _FAR_FROM_HEADLINE = 0.1
 _OUTSIDE_ARTICLE = 0.001
 
-# The headline's surroundings are the smallest element with this share of the page's prose.
+# The headline's surroundings are the smallest element with this share of the page's prose, or with
+# two paragraphs of this length.
 _SURROUNDING_SHARE = 0.2
+_PARAGRAPH_CHARS = 80
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
@@ -35,15 +37,19 @@ def weigh_elements(
     """How much each element's text counts, and the element marked as the article, if any."""
     furniture = _furniture(elements, blocks)
     others = [element for element in elements if element not in furniture]
-    prose = (0 if block.element in furniture else len(block.prose) for block in blocks)
+    prose = [0 if block.element in furniture else len(block.prose) for block in blocks]
     before = [0, *accumulate(prose)]
+    paragraphs_before = [0, *accumulate(length >= _PARAGRAPH_CHARS for length in prose)]
 
     def size(element: Element) -> int:
         return before[element.end] - before[element.start]
 
     def surroundings(headline: Element) -> Element:
         needed, region = _SURROUNDING_SHARE * (before[-1] - size(headline)), headline
-        while size(region) - size(headline) < needed:
+        while (
+            size(region) - size(headline) < needed
+            and paragraphs_before[region.end] - paragraphs_before[headline.end] < 2
+        ):
             region = region.parent
         return region
 

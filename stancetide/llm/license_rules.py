@@ -34,7 +34,7 @@ LICENSES = {
     "BSD-4-Clause": ("permissive", r"bsd 4 clause|4 clause bsd"),
     "BSD": ("permissive", r"(?<=\ba |the |under )bsd(?! \d clause)"),
     "ISC": ("permissive", r"isc"),
-    "MIT": ("permissive", r"mit(?= license| style| or | and |$)"),
+    "MIT": ("permissive", r"mit (?:license|style)|(?<=under |identifier |license |or |and )mit"),
     "Zlib": ("permissive", r"zlib"),
     "EPL-2.0": ("weak copyleft", r"(?:eclipse public license|epl) 2"),
     "LGPL-2.1": ("weak copyleft", rf"{_LGPL}{_PUBLISHED} 2\.1"),

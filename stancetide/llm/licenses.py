@@ -72,12 +72,13 @@ def _identify(sentence: Column, sentences: Mapping[str, str], cue: str) -> Colum
     def known(normalised: Column) -> Column:
         matches = [
             F.struct(
-                F.regexp_instr(normalised, F.lit(rf"\b(?:{pattern})\b")).alias("position"),
-                F.lit(identifier).alias("identifier"),
+                F.length(F.regexp_extract(normalised, f"^(?:|.*? )(?:{pattern})(?: |$)", 0)),
+                F.lit(identifier),
             )
             for identifier, pattern in sentences.items()
         ]
-        found = F.filter(F.array(*matches), lambda match: match["position"] > 0)
+        ends = F.array(*matches).cast("array<struct<end: int, identifier: string>>")
+        found = F.filter(ends, lambda match: match["end"] > 0)
         return let(F.sort_array(found)["identifier"], lambda ids: F.when(F.size(ids) > 0, ids))
 
     # A list number such as "2." is no sentence.

@@ -33,24 +33,23 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    row, text = F.struct("*"), whole_text()
     affected = materialize(
-        rows.where(has_entity(F.col("text")))
-        .select("row", F.inline(F.array(split_at_entities(F.col("text")))))
-        .withColumn("row", F.col("row").withField("text", F.lit("")))
+        docs.where(has_entity(text))
+        .select(
+            row.withField("text", F.lit("")).alias("row"), F.inline(F.array(split_at_entities(text)))
+        )
         .withColumn("number", F.monotonically_increasing_id())
     )
     woven = F.zip_with("gaps", "edits.mention", lambda gap, mention: F.concat_ws("", gap, mention))
     rewritten = affected.join(_edits(affected, key), "number").select(
         F.col("row")
         .withField("text", F.array_join(woven, ""))
-        .withField("pii_spans", F.col("edits.span"))
+        .withField("pii_spans", F.filter("edits.span", lambda span: span["kind"].isNotNull()))
         .alias("row")
     )
-    untouched = rows.where(~has_entity(F.col("text"))).select(
-        F.col("row").withField("pii_spans", F.array().cast(_SPANS)).alias("row")
-    )
-    return untouched.select("row.*").union(rewritten.select("row.*"))
+    untouched = docs.where(~has_entity(text)).withColumn("pii_spans", F.array().cast(_SPANS))
+    return untouched.union(rewritten.select("row.*"))
 
 
 def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -96,14 +95,15 @@ def _edits(affected: DataFrame, key: bytes) -> DataFrame:
     mentions, mention_count = materialize_counting(
         affected.select("number", F.posexplode(F.arrays_zip("mentions", gap_lengths)))
         .select("number", "pos", "col.gap", "col.mentions.*")
-        .where(kind.isNotNull())
+        .where("lead IS NOT NULL")
         .withColumn("entity", F.struct(kind, surrogates.identity(kind, value).alias("identity")))
     )
     entities = materialize(
         mentions.groupBy("entity").agg(F.min("style").alias("style"), F.count("*").alias("mentions"))
     )
     hot = HotKeys.counted(entities, "entity", "mentions", mention_count)
-    replaced = hot.lookup(mentions, assign_surrogates(entities, key), "inner", by=["number", "pos"])
+    chosen = assign_surrogates(entities.where("entity.kind IS NOT NULL"), key)
+    replaced = hot.lookup(mentions, chosen, by=["number", "pos"]).fillna({"surrogate": ""})
 
     in_order = Window.partitionBy("number").orderBy("pos")
     end = F.sum(F.col("gap") + F.length("lead") + F.length(value)).over(in_order)

@@ -60,7 +60,7 @@ KINDS = {
     "phone": (
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
         r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        r"\+?1(?=\D*+(?:\d\D*+){10}$)|\+\d{1,3}(?=\D)|\+\d\d",
+        r"(?:\+?1(?=\D*+(?:\d\D*+){10}$)|\+\d{1,3}(?=\D)|\+\d\d)[ .-]?",
     ),
 }
 
@@ -85,7 +85,8 @@ def split_at_entities(text: Column) -> Column:
 
     A mention has a `kind`, a harmless `lead` such as "password=", and the `value` after it. A
     person is recognised by a title or a known given name before a capitalised word. Each part of
-    that name is a mention wherever the text has it, with a `style`: its gender, or "family".
+    that name is a mention wherever the text has it, with a `style`: its gender, or "family". A
+    number that fails a card's checksum is all lead and has no kind.
     """
 
     def split(names: Column) -> Column:
@@ -101,6 +102,17 @@ def split_at_entities(text: Column) -> Column:
     return let(F.sort_array(parts, asc=False), split)
 
 
+def luhn_sum(digits: Column) -> Column:
+    """The checksum of a string of digits. That of a card number is a multiple of ten."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 1, doubled).otherwise(digit).cast("int")
+
+    terms = F.transform(F.regexp_extract_all(F.reverse(digits), F.lit(r"\d"), 0), weighted)
+    return F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+
+
 def _name_parts(full_name: Column) -> Column:
     untitled = F.regexp_replace(full_name, rf"^(?:(?:{_ANY_TITLE})\.? )+", "")
     parts = F.regexp_extract_all(untitled, F.lit(_CAPITALISED), 0)
@@ -118,7 +130,7 @@ def _name_parts(full_name: Column) -> Column:
 
 
 def _describe(mention: Column, names: Column) -> Column:
-    def described(kind: str, lead: Column, style: Column) -> Column:
+    def described(kind: str | None, lead: Column, style: Column) -> Column:
         value = F.substr(mention, F.length(lead) + 1)
         fields = {"kind": F.lit(kind), "lead": lead, "value": value, "style": style}
         return F.struct(*(column.alias(name) for name, column in fields.items()))
@@ -131,4 +143,6 @@ def _describe(mention: Column, names: Column) -> Column:
         for kind, (pattern, lead) in KINDS.items()
     ]
     style = F.get(names["style"], F.array_position(names["part"], mention).cast("int") - 1)
-    return F.coalesce(*by_pattern, described("name", F.lit(""), style))
+    is_no_card = mention.rlike(f"^(?:{KINDS['card'][0]})$") & (luhn_sum(mention) % 10 != 0)
+    harmless = F.when(is_no_card, described(None, mention, F.lit("")))
+    return F.coalesce(harmless, *by_pattern, described("name", F.lit(""), style))

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stancetide.llm.corpus import let
-from stancetide.llm.pii_detection import GIVEN_NAMES
+from stancetide.llm.pii_detection import GIVEN_NAMES, luhn_sum
 
 # From this attempt on, a format counts as exhausted and its surrogates may be longer.
 STRICT_ATTEMPTS = 16
@@ -196,13 +196,8 @@ def _card(seed: Column, original: Column) -> Column:
     """The first two digits name the card scheme and stay; the last is a valid Luhn digit."""
 
     def with_check_digit(body: Column) -> Column:
-        def weighted(digit: Column, place: Column) -> Column:
-            doubled = F.translate(digit, "0123456789", "0246813579")
-            return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
-
-        terms = F.transform(F.split(F.reverse(body), ""), weighted)
-        total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+        check = F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
+        return F.concat(body, check.cast("string"))
 
     body = F.concat(F.left(original, F.lit(2)), _digits(seed, F.length(original) - 3))
     return let(body, with_check_digit)

@@ -106,16 +106,21 @@ def _batches(reader: WordReader, sample: pa.Table) -> Iterator[tuple[pa.Table, W
 
 
 def _telling_features(labelled: Callable[[], Iterator[tuple[Words, np.ndarray]]]) -> np.ndarray:
-    """The features typical of toxic words, and the spelling of the clean words that share one."""
+    """The features typical of toxic words, and those that tell clean words from them.
+
+    These are the spelling of look-alikes, and having a toxic word as neighbour.
+    """
     on_toxic = _joined([words.features()[:, tags].ravel() for words, tags in labelled()])
     hashes, toxic_counts = np.unique(on_toxic[on_toxic != 0], return_counts=True)
     counts = sum(_tally(hashes, words.features()) for words, _ in labelled())
     typical = hashes[toxic_counts >= _LEAST_TOXIC_SHARE * counts]
-    look_alikes = [
-        np.unique(words.spelling[:, (numbers_in(typical, words.spelling) >= 0).any(axis=0)])
-        for words, _ in labelled()
-    ]
-    return np.unique(_joined([typical, *look_alikes]))
+    chosen = [typical]
+    for words, tags in labelled():
+        *_, previous, following = words.features()
+        looks_alike = (numbers_in(typical, words.spelling) >= 0).any(axis=0)
+        chosen += [previous[np.roll(tags, 1)], following[np.roll(tags, -1)]]
+        chosen.append(np.unique(words.spelling[:, looks_alike]))
+    return np.setdiff1d(_joined(chosen), np.uint64(0))
 
 
 def _words_in_spans(rows: pa.Table, words: Words) -> np.ndarray:
