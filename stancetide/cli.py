@@ -1,13 +1,15 @@
 """The command line: one subcommand for each job that is run in production."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stancetide.functions.records import ALL_COMMUNITIES
-from stancetide.models.loading import LEXICON, SUBWORD, load_scorer
+from stancetide.functions.records import configured_communities
+from stancetide.models.loading import LEXICON, SUBWORD, TRANSFORMER, load_scorer
 from stancetide.models.scorer import RenamedScorer, Scorer
 from stancetide.operators import dashboard, evaluation, maintenance, training
 from stancetide.operators.archives import CommentArchive
@@ -16,14 +18,17 @@ from stancetide.plans.catalog import all_queries
 from stancetide.plans.inputs import Inputs
 from stancetide.schemas import RAW_COMMENT
 from stancetide.session import build_session
-from stancetide.sources.dumps import Dumps
+from stancetide.sources.append_log import AppendLog, new_entry_name
+from stancetide.sources.dumps import DAMAGED_LINE, Dumps
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import CatalogTable, ResultTable, hourly_table
 from stancetide.sources.panels import PanelStore
 from stancetide.sources.topics import Topic, open_topic
 from stancetide.streaming.collector import COMMENTS, TOPIC_OF_KIND, Collector
-from stancetide.streaming.hourly import start_hourly_stance
 from stancetide.streaming.jobs import LIVE_INTERVAL, WATERMARK_DELAY, RunOptions
+from stancetide.streaming.live_collector import LiveCollector, joint_feed
+from stancetide.streaming.reports import JobReport
+from stancetide.streaming.stance_job import start_hourly_stance
 
 CATALOG_SCHEME = "catalog:"
 
@@ -42,17 +47,18 @@ _OPTIONS = {
     "--table": {"required": True, "help": "the hourly table: a folder, or catalog:NAME"},
     "--model": {
         "default": LEXICON,
-        "help": f"'{LEXICON}' (default), '{SUBWORD}', an .onnx file or a saved model's folder",
+        "help": f"'{LEXICON}' (default), '{SUBWORD}', '{TRANSFORMER}', an .onnx file or a folder",
     },
     "--labels": {"nargs": "+", "help": "names to store for the model's classes, in class order"},
     "--checkpoint": {"help": "the folder for a stream's progress and state"},
     "--every": {"default": LIVE_INTERVAL, "help": "time between batches (default: %(default)s)"},
-    "--batch-limit": {"type": int, "help": "the most Kafka messages or topic files in a batch"},
     "--partitions": {"type": int, "help": "the stream's shuffle and state partitions"},
     "--once": {"action": "store_true", "help": "stop the stream when it has caught up"},
     "--watermark": {"default": WATERMARK_DELAY, "help": "allowed delay (default: %(default)s)"},
     "--panels": {"required": True, "help": "the folder for the dashboard's panels"},
-    "--method": {"choices": ("default", "tune", "transformer"), "default": "default"},
+    "--publish-to": {"help": "a folder that gets the table and its panels after every batch"},
+    "--report": {"help": "a folder that gets a row of figures for every batch"},
+    "--method": {"choices": ("default", "tune"), "default": "default"},
     "--save-to": {"required": True, "help": "a new folder for the model"},
     "--dumps": {"required": True, "help": "the folder of daily JSON-lines dumps"},
     "--days": {"nargs": "+", "help": "the days to load, as YYYY-MM-DD (default: all)"},
@@ -64,32 +70,37 @@ _OPTIONS = {
 def collect(spark: SparkSession, args: Arguments) -> None:
     """Publish comments or posts to their topic: as a stream with --checkpoint, else in batch."""
     inputs = Inputs(spark, args.data)
-    communities = args.communities or inputs.watched
     collector = Collector(
         inputs,
-        ALL_COMMUNITIES if communities == [ALL_COMMUNITIES] else communities,
+        configured_communities(args.communities or inputs.watched),
         args.broker,
         Folder(spark, args.quarantine),
         stem_keywords=not args.literal_keywords,
         topic_prefix=args.topic_prefix,
     )
-    if args.checkpoint:
-        collector.start(args.kind, _run_options(spark, args)).wait()
-    else:
+    if not args.checkpoint:
         collector.run(args.kind)
+    elif args.kind == COMMENTS:
+        options = _run_options(spark, args).part(COMMENTS)
+        feed = joint_feed(inputs.stream("raw_comments"), inputs.stream("raw_submissions"))
+        LiveCollector(collector, options.checkpoint / "archive").start(feed, options).wait()
+    else:
+        collector.start(args.kind, _run_options(spark, args)).wait()
 
 
 def hourly(spark: SparkSession, args: Arguments) -> None:
     """Keep the hourly table current from the comment messages, until stopped."""
     inputs = Inputs(spark, args.data)
-    if args.source:
-        messages = _topic(spark, args, args.batch_limit).stream()
-    else:
-        messages = inputs.stream("comment_topic")
+    messages = _topic(spark, args).stream() if args.source else inputs.stream("comment_topic")
     options = replace(_run_options(spark, args), watermark=args.watermark)
     quarantine = Folder(spark, args.quarantine) / "messages"
-    scorer = _scorer(inputs, args)
-    start_hourly_stance(messages, scorer, _table(spark, args), options, quarantine).wait()
+    scorer, table, extras = _scorer(inputs, args), _table(spark, args), {}
+    if args.report:
+        extras["report"] = JobReport(Folder(spark, args.report))
+    if args.publish_to:
+        panels = PanelStore(Folder(spark, args.publish_to))
+        extras["after_batch"] = partial(dashboard.refresh, table, panels)
+    start_hourly_stance(messages, scorer, table, options, quarantine, **extras).wait()
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -119,9 +130,11 @@ def refresh(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def import_dumps(spark: SparkSession, args: Arguments) -> None:
-    """Merge JSON comment dumps into the comment archive."""
-    fetched = Dumps(Folder(spark, args.dumps), RAW_COMMENT).read(args.days)
-    CommentArchive(Folder(spark, args.archive)).create().load(fetched)
+    """Merge JSON comment dumps into the comment archive, and quarantine their damaged lines."""
+    dumps = Dumps(Folder(spark, args.dumps), RAW_COMMENT)
+    CommentArchive(Folder(spark, args.archive)).create().load(dumps.read(args.days))
+    quarantine = AppendLog(Folder(spark, args.quarantine) / "dumps", DAMAGED_LINE)
+    quarantine.append(dumps.damaged(args.days), new_entry_name())
 
 
 def train(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -129,10 +142,7 @@ def train(spark: SparkSession, args: Arguments) -> DataFrame:
     inputs, folder = Inputs(spark, args.data), Folder(spark, args.save_to)
     if args.method == "tune":
         return training.tune(inputs.examples, folder)
-    if args.method == "transformer":
-        scorer = training.fine_tune_and_save(inputs.examples, inputs.subword_model, folder)
-    else:
-        scorer = training.train_and_save(inputs.examples, folder)
+    scorer = training.train_and_save(inputs.examples, folder)
     return evaluation.classification_report(training.held_out_predictions(inputs.examples, scorer))
 
 
@@ -155,12 +165,12 @@ _FILTERS = "--communities --literal-keywords"
 
 _COMMANDS: dict[Callable, str] = {
     collect: f"kind --data --broker --topic-prefix --quarantine {_FILTERS} {_STREAM}",
-    hourly: f"{_TOTALS} {_SOURCE} --quarantine {_STREAM} --batch-limit --watermark",
+    hourly: f"{_TOTALS} {_SOURCE} --quarantine {_STREAM} --watermark --report --publish-to",
     backfill: f"{_TOTALS} --out",
     repair: f"{_TOTALS} {_SOURCE} --out",
     relabel: f"{_TOTALS} {_SOURCE} --out",
     refresh: "--table --panels --out",
-    import_dumps: "--dumps --days --archive",
+    import_dumps: "--dumps --days --archive --quarantine",
     train: "--data --method --save-to --out",
     evaluate: "--data --model --out",
     query: "name --data --out",
@@ -186,6 +196,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Arguments:
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out a command line, and store or print its result."""
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = args.command(SparkSession.getActiveSession() or build_session(), args)
     if result is None:
         return
@@ -212,8 +224,8 @@ def _recount(spark: SparkSession, args: Arguments) -> DataFrame:
     return hourly_totals(labelled_messages(messages, _scorer(inputs, args)))
 
 
-def _topic(spark: SparkSession, args: Arguments, batch_limit: int | None = None) -> Topic:
-    return open_topic(spark, args.source, args.topic_prefix + COMMENTS, batch_limit)
+def _topic(spark: SparkSession, args: Arguments) -> Topic:
+    return open_topic(spark, args.source, args.topic_prefix + COMMENTS)
 
 
 def _scorer(inputs: Inputs, args: Arguments) -> Scorer:

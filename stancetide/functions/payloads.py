@@ -20,7 +20,7 @@ def decode_payload(value: ColumnOrName, schema: StructType) -> Column:
     A missing or mistyped field is null and leaves the other fields intact.
     """
     text = as_column(value).cast("string")
-    return F.when(_is_one_object(text), F.from_json(text, schema))
+    return F.when(_is_one_object(text), F.from_json(text, schema, {"timeZone": "UTC"}))
 
 
 def _is_one_object(text: Column) -> Column:

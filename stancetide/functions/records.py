@@ -37,6 +37,17 @@ def parent_comment_id(parent_id: ColumnOrName = "parent_id") -> Column:
     return F.when(answers_comment(parent_id), F.substr(parent_id, F.lit(len(COMMENT_MARKER) + 1)))
 
 
+def thread_post_id(link_id: ColumnOrName = "link_id") -> Column:
+    """The bare id of a comment's post."""
+    return F.substr(link_id, F.lit(len(POST_MARKER) + 1))
+
+
+def configured_communities(names: Iterable[str]) -> Communities:
+    """A configured list of names, in which nothing but 'all' stands for every community."""
+    names = tuple(names)
+    return ALL_COMMUNITIES if {name.lower() for name in names} == {ALL_COMMUNITIES} else names
+
+
 def in_communities(communities: Communities, subreddit: ColumnOrName = "subreddit") -> Column:
     """Whether a community is listed, ignoring case. The bare string 'all' matches every one."""
     if isinstance(communities, str):

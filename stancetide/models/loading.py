@@ -1,30 +1,28 @@
 """Finding a stance model by name or path."""
 
-from stancetide.models import trained, transformer
-from stancetide.models.cards import read_card
 from stancetide.models.lexicon import LexiconScorer
 from stancetide.models.onnx_model import OnnxScorer
 from stancetide.models.scorer import Scorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
+from stancetide.models.trained import TrainedScorer
 from stancetide.sources.folders import Folder
 from stancetide.sources.tables import Tables
 
 LEXICON = "lexicon"
 SUBWORD = "subword"
-
-_SAVED_KINDS = {
-    trained.KIND: trained.TrainedScorer,
-    transformer.KIND: transformer.TransformerScorer,
-}
+TRANSFORMER = "transformer"
 
 
 def load_scorer(tables: Tables, name: str) -> Scorer:
-    """The tables' 'lexicon' or 'subword' model, an `.onnx` file, or a saved model's folder."""
+    """One of the tables' three models by name, an `.onnx` file, or a trained model's folder."""
     if name == LEXICON:
         return LexiconScorer(tables.read("stance_lexicon"))
     if name == SUBWORD:
         return SubwordScorer(tables.read("model_vocab"))
+    if name == TRANSFORMER:
+        encoder = SubwordEncoder.from_table(tables.read("model_vocab")).numbered()
+        return OnnxScorer.from_table(tables.read("stance_transformer"), encoder)
     location = Folder(tables.spark, name)
     if name.endswith(".onnx"):
-        return OnnxScorer(location, SubwordEncoder.from_table(tables.read("model_vocab")))
-    return _SAVED_KINDS[read_card(location)["kind"]].load(location)
+        return OnnxScorer.from_file(location, SubwordEncoder.from_table(tables.read("model_vocab")))
+    return TrainedScorer.load(location)

@@ -1,11 +1,12 @@
 """Serving a full-size transformer that was exported to ONNX. It needs `onnxruntime`."""
 
 from collections.abc import Callable, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,6 +19,9 @@ from stancetide.stances import STANCES
 # The largest model file that is sent to every executor.
 MAX_MODEL_BYTES = 1 << 30
 
+# This many texts are sorted by length before they are batched, so that little padding is needed.
+_SORTED_TEXTS = 2048
+
 
 class OnnxScorer(ColumnScorer):
     """Runs a model from `input_ids` and `attention_mask` to logits, on padded batches of texts.
@@ -27,30 +31,49 @@ class OnnxScorer(ColumnScorer):
 
     def __init__(
         self,
-        model_file: Folder,
+        spark: SparkSession,
+        content: bytes,
         encoder: SubwordEncoder,
         labels: Sequence[str] = STANCES,
-        batch_size: int = 32,
+        batch_size: int = 16,
     ):
-        if model_file.size() > MAX_MODEL_BYTES:
-            raise ValueError(f"{model_file.path} is larger than {MAX_MODEL_BYTES} bytes")
-        spark = model_file.spark
-        content = spark.read.format("binaryFile").load(model_file.path).first().content
-        model = spark.sparkContext.broadcast(bytes(content))
+        _check_size(len(content))
+        model = spark.sparkContext.broadcast(content)
         self.labels = tuple(labels)
         self._logits = predict_batch_udf(
-            lambda: _load_predictor(model.value, encoder, len(labels)),
+            lambda: _load_predictor(model.value, encoder, len(labels), batch_size),
             return_type=ArrayType(DOUBLE),
-            batch_size=batch_size,
+            batch_size=_SORTED_TEXTS,
         )
 
+    @classmethod
+    def from_file(cls, model_file: Folder, encoder: SubwordEncoder) -> Self:
+        """The model in an `.onnx` file."""
+        _check_size(model_file.size())
+        stored = model_file.spark.read.format("binaryFile").load(model_file.path)
+        return cls(model_file.spark, bytes(stored.first().content), encoder)
+
+    @classmethod
+    def from_table(cls, table: DataFrame, encoder: SubwordEncoder) -> Self:
+        """The model in the binary column `model` of a table's only row."""
+        sizes = table.select(F.octet_length("model")).take(2)
+        if len(sizes) != 1:
+            raise ValueError("the table must hold exactly one model")
+        _check_size(sizes[0][0])
+        return cls(table.sparkSession, bytes(table.first().model), encoder)
+
     def scores(self, text: Column) -> Column:
         """One logit per label, or null for a null text."""
         return F.when(text.isNotNull(), self._logits(F.coalesce(text, F.lit(""))))
 
 
+def _check_size(model_bytes: int) -> None:
+    if model_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"the model is larger than {MAX_MODEL_BYTES} bytes")
+
+
 def _load_predictor(
-    model: bytes, encoder: SubwordEncoder, classes: int
+    model: bytes, encoder: SubwordEncoder, classes: int, batch_size: int
 ) -> Callable[[np.ndarray], np.ndarray]:
     import onnxruntime
 
@@ -61,16 +84,22 @@ def _load_predictor(
     encode_batch = encoder.batch_encoder()
     piece_ids = np.array(encoder.piece_ids, np.int64)
 
-    def predict(texts: np.ndarray) -> np.ndarray:
-        batch = encode_batch(pa.array(texts, pa.string()))
-        lengths = np.diff(batch.bounds)
-        mask = np.arange(lengths.max()) < lengths[:, None]
-        input_ids = np.zeros(mask.shape, np.int64)
-        input_ids[mask] = piece_ids[batch.positions]
+    def run(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        places = np.arange(lengths.max())
+        mask = places < lengths[:, None]
+        input_ids = ids.take(starts[:, None] + places, mode="clip") * mask
         inputs = {"input_ids": input_ids, "attention_mask": mask.astype(np.int64)}
         logits = session.run(None, inputs)[0]
-        if logits.shape != (len(texts), classes) or not np.isfinite(logits).all():
+        if logits.shape != (len(starts), classes) or not np.isfinite(logits).all():
             raise ValueError(f"the model must give {classes} finite logits per text")
-        return logits.astype(np.float64)
+        return logits
+
+    def predict(texts: np.ndarray) -> np.ndarray:
+        encoded = encode_batch(pa.array(texts, pa.string()))
+        ids, lengths = piece_ids[encoded.positions], np.diff(encoded.bounds)
+        logits = np.empty((len(texts), classes))
+        for batch in np.split(np.argsort(lengths), range(batch_size, len(texts), batch_size)):
+            logits[batch] = run(ids, encoded.bounds[batch], lengths[batch])
+        return logits
 
     return predict

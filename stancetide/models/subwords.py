@@ -1,7 +1,7 @@
 """Uncased subword encoding, and the saved model that scores a text by its subwords."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -32,11 +32,12 @@ UNKNOWN, START, END = "[UNK]", "[CLS]", "[SEP]"
 
 # Removed before anything else: U+FFFD, and control and format characters other than line layout.
 _INVISIBLE = r"[\x{FFFD}\p{Cc}\p{Cf}&&[^\t\n\r]]"
-# Characters that are a word by themselves: punctuation, ASCII symbols and CJK ideographs.
+# Characters that are a word by themselves: punctuation, ASCII symbols and CJK ideographs, for
+# which planes 2 and 3 are reserved as a whole.
 _SOLITARY = (
     r"\p{P}$+<=>^`|~"
     r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
-    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
+    r"\x{20000}-\x{3FFFD}"
 )
 _WORD = rf"[{_SOLITARY}]|[^{_SOLITARY}\p{{White_Space}}]+"
 
@@ -67,6 +68,10 @@ class SubwordEncoder:
         rows = sorted(parameter_rows(vocabulary.select("piece_id", "piece")))
         return cls([row.piece for row in rows], [row.piece_id for row in rows], max_length)
 
+    def numbered(self) -> Self:
+        """The encoder for a model that knows each piece by its place, from 0, instead of its id."""
+        return replace(self, piece_ids=range(len(self.pieces)))
+
     @property
     def capacity(self) -> int:
         """How many of a text's pieces fit between [CLS] and [SEP]."""

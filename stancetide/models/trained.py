@@ -7,14 +7,8 @@ from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizer,
-    CountVectorizerModel,
-    ElementwiseProduct,
-    SQLTransformer,
-)
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +27,8 @@ KIND = "mllib"
 NAIVE_BAYES = "naive_bayes"
 LOGISTIC = "logistic"
 
-# A model has weights for the terms of at least LEAST_EXAMPLES examples, and MAX_TERMS at most.
-LEAST_EXAMPLES = 3
-MAX_TERMS = 1 << 18
-
 _CONTEXT_MARK = "context:"
+_WORD_COLUMNS = ("comment_words", "context_words")
 
 
 @dataclass(frozen=True)
@@ -45,12 +36,14 @@ class Settings:
     """How to learn a model.
 
     `strength` is the additive smoothing of naive Bayes, or the L2 penalty of logistic regression.
-    A word of the comment counts `comment_weight` times as much as one of its context.
+    A word of the comment counts `comment_weight` times as much as one of its context. Every term
+    counts: terms are hashed to `features` weights, which bounds the model without a vocabulary.
     """
 
     kind: str = NAIVE_BAYES
     strength: float = 15.0
     comment_weight: int = 4
+    features: int = 1 << 17
 
     def __post_init__(self):
         if self.kind not in (NAIVE_BAYES, LOGISTIC):
@@ -107,12 +100,11 @@ def train(
     examples: DataFrame, settings: Settings = Settings(), labels: Sequence[str] = STANCES
 ) -> TrainedScorer:
     """Learn `truth`, which must be one of the labels, from `text`."""
-    extractor = _term_extractor()
-    with cached(extractor.transform(examples).select("truth", "terms")) as prepared:
-        learned = _labels_with_examples(prepared, labels)
-        counter = _fit_counter(prepared)
-        classifier = _fit_classifier(counter.transform(prepared), counter, learned, settings)
-    pipeline = PipelineModel([extractor, counter, *classifier.stages])
+    extractor = _word_extractor()
+    with cached(extractor.transform(examples).select("truth", *_WORD_COLUMNS)) as words:
+        learned = _labels_with_examples(words, labels)
+        classifier = _fit_classifier(words, learned, settings)
+    pipeline = PipelineModel([extractor, *classifier.stages])
     return TrainedScorer(pipeline, tuple(labels), learned, settings)
 
 
@@ -122,32 +114,30 @@ def out_of_fold_predictions(
     """For each `candidate` (from 0) and example: the `prediction` learned from the other folds.
 
     Folds go by text, so a text that occurs twice is never both learned and tested. The texts are
-    tokenised once, and the candidates share each fold's vocabulary.
+    tokenised once for all candidates.
     """
     with_folds = examples.withColumn("fold", F.pmod(F.xxhash64(F.lower("text")), F.lit(folds)))
-    terms = _term_extractor().transform(with_folds).select("fold", "truth", "terms")
+    words = _word_extractor().transform(with_folds).select("fold", "truth", *_WORD_COLUMNS)
 
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        learned = _labels_with_examples(terms.where(~held_out), labels)
-        counter = _fit_counter(terms.where(~held_out))
+        learned = _labels_with_examples(words.where(~held_out), labels)
         prediction = name_at(F.col("prediction").cast("int"), learned).alias("prediction")
-        with cached(counter.transform(terms).drop("terms")) as counted:
-            predictions = [
-                _fit_classifier(counted.where(~held_out), counter, learned, settings)
-                .transform(counted.where(held_out))
-                .select(F.lit(index).alias("candidate"), "fold", "truth", prediction)
-                for index, settings in enumerate(candidates)
-            ]
-            return checkpoint(reduce(DataFrame.union, predictions))
-
-    with cached(terms):
+        predictions = [
+            _fit_classifier(words.where(~held_out), learned, settings)
+            .transform(words.where(held_out))
+            .select(F.lit(index).alias("candidate"), "fold", "truth", prediction)
+            for index, settings in enumerate(candidates)
+        ]
+        return checkpoint(reduce(DataFrame.union, predictions))
+
+    with cached(words):
         runs = [partial(predict_fold, fold) for fold in range(folds)]
         return reduce(DataFrame.union, side_by_side(examples.sparkSession, runs))
 
 
-def _term_extractor() -> SQLTransformer:
-    """Turn `text` into `terms`, keeping the comment's words apart from those of its context."""
+def _word_extractor() -> SQLTransformer:
+    """Turn `text` into the distinct words of the comment, and the marked ones of its context."""
 
     def words_of(text: str) -> str:
         return f"array_distinct(regexp_extract_all({text}, r'{TOKEN_PATTERN}', 0))"
@@ -155,10 +145,8 @@ def _term_extractor() -> SQLTransformer:
     context = "left(lowered, length(lowered) - length(comment))"
     return SQLTransformer(
         statement=f"""
-        SELECT * EXCEPT (lowered, comment), concat(
-            {words_of("comment")},
-            transform({words_of(context)}, word -> concat('{_CONTEXT_MARK}', word))
-        ) AS terms
+        SELECT * EXCEPT (lowered, comment), {words_of("comment")} AS comment_words,
+            transform({words_of(context)}, word -> concat('{_CONTEXT_MARK}', word)) AS context_words
         FROM (
             SELECT *, lower(coalesce(text, '')) AS lowered,
                 substring_index(lowered, '{COMMENT_HEADING}', -1) AS comment
@@ -174,23 +162,15 @@ def _labels_with_examples(examples: DataFrame, labels: Sequence[str]) -> list[st
     return [label for label, has_examples in zip(labels, present) if has_examples]
 
 
-def _fit_counter(terms: DataFrame) -> CountVectorizerModel:
-    counter = CountVectorizer(minDF=LEAST_EXAMPLES, vocabSize=MAX_TERMS)
-    return counter.setInputCol("terms").setOutputCol("counts").fit(terms)
-
-
-def _fit_classifier(
-    counted: DataFrame, counter: CountVectorizerModel, labels: list[str], settings: Settings
-) -> PipelineModel:
-    weights = [
-        1 if term.startswith(_CONTEXT_MARK) else settings.comment_weight
-        for term in counter.vocabulary
+def _fit_classifier(words: DataFrame, labels: list[str], settings: Settings) -> PipelineModel:
+    weighted = f"flatten(array_repeat(comment_words, {settings.comment_weight})) || context_words"
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {weighted} AS terms FROM __THIS__"),
+        HashingTF(numFeatures=settings.features, inputCol="terms", outputCol="features"),
+        _estimator(settings),
     ]
-    scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features"
-    )
-    classes = counted.withColumn("class", F.array_position(F.lit(labels), F.col("truth")) - 1.0)
-    return Pipeline(stages=[scaler, _estimator(settings)]).fit(classes)
+    classes = words.withColumn("class", F.array_position(F.lit(labels), F.col("truth")) - 1.0)
+    return Pipeline(stages=stages).fit(classes)
 
 
 def _estimator(settings: Settings) -> Estimator:

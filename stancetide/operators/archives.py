@@ -8,7 +8,7 @@ from stancetide.operators.rows import latest_copies
 from stancetide.operators.topic import TopicGate
 from stancetide.schemas import BOOLEAN, INT, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable
+from stancetide.sources.keyed_table import KeyedTable, by_hash
 
 _POST_FIELDS = record(title=STRING, selftext=STRING, subreddit=STRING, ups=INT, num_comments=INT)
 ARCHIVED_POST = record(
@@ -20,7 +20,7 @@ class CommentArchive(KeyedTable):
     """One row per comment. A copy replaces another, in all columns, only if fetched later."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, RAW_COMMENT, ["id"])
+        super().__init__(folder, RAW_COMMENT, ["id"], by_hash("id"))
 
     def load(self, fetched: DataFrame) -> None:
         """Merge fetched comments in. Loading the same rows again changes nothing."""
@@ -35,7 +35,7 @@ class PostArchive(KeyedTable):
     """One row per post, with its topic flag and the times it was first and last fetched."""
 
     def __init__(self, folder: Folder):
-        super().__init__(folder, ARCHIVED_POST, ["id"])
+        super().__init__(folder, ARCHIVED_POST, ["id"], by_hash("id"))
 
     def load(self, fetched: DataFrame, gate: TopicGate) -> None:
         """Merge fetched posts in. Loading the same rows again changes nothing."""

@@ -7,10 +7,10 @@ from stancetide.functions.columns import sum_where
 from stancetide.functions.prompts import topic_text
 from stancetide.functions.records import (
     Communities,
-    comment_key,
     first_preview_url,
     in_communities,
-    post_key,
+    parent_comment_id,
+    thread_post_id,
 )
 from stancetide.models.scorer import Scorer
 from stancetide.operators.context import TextContext, as_threads
@@ -27,10 +27,6 @@ NO_POST = "no_post"
 OFF_TOPIC = "off_topic"
 ON_TOPIC = "on_topic"
 
-# A feed of up to this many rows is a live batch. It needs little of the archives, so its keys are
-# broadcast to narrow them before any shuffle. A larger feed is joined to the whole archives.
-LIVE_BATCH_ROWS = 20_000
-
 _FETCH = ("id", "retrieved_at")
 
 
@@ -68,25 +64,25 @@ class CommentFeed:
         )
 
     def _on_topic(self, gate: TopicGate, context: TextContext) -> DataFrame:
-        """Gate once per thread, then add the context.
+        """Gate each thread that the feed needs once, and fetch parents for the comments that pass.
 
         The post's part is attached last, so it is never shuffled once per comment.
         """
-        posts = self._latest_needed(self._posts, post_key(), "link_id")
-        threads = materialize(context.threads(gate.apply(posts, topic_text()).where("on_topic")))
-        parents = context.own(self._latest_needed(self._comments, comment_key(), "parent_id"))
-        hot_parents = HotKeys.of(self._feed, "parent_id", self._row_count)
-
         readable = self._wanted.where(_has_author()).withColumnRenamed("created_utc", "timestamp")
+        posts = _latest_of(self._posts, readable.select(thread_post_id().alias("id")))
+        threads = materialize(context.threads(gate.apply(posts, topic_text()).where("on_topic")))
         kept = self._hot_threads.lookup(readable, threads.select("link_id"), "left_semi", _FETCH)
-        with_parents = hot_parents.lookup(context.own(kept), context.parents(parents), by=_FETCH)
+
+        parents = _latest_of(self._comments, kept.select(parent_comment_id().alias("id")))
+        with_parents = HotKeys.of(self._feed, "parent_id", self._row_count).lookup(
+            context.own(kept), context.parents(context.own(parents)), by=_FETCH
+        )
         return self._hot_threads.lookup(with_parents, threads, by=_FETCH)
 
-    def _latest_needed(self, archive: DataFrame, key: Column, asked_for: str) -> DataFrame:
-        if self._row_count <= LIVE_BATCH_ROWS:
-            keys = F.broadcast(self._wanted.select(F.col(asked_for).alias("needed")))
-            archive = archive.join(keys, key == F.col("needed"), "left_semi")
-        return latest_copies(archive)
+
+def _latest_of(archive: DataFrame, ids: DataFrame) -> DataFrame:
+    """The latest copies of these ids. Spark broadcasts a small feed's ids to narrow the scan."""
+    return latest_copies(archive.join(ids.distinct(), "id", "left_semi"))
 
 
 def post_messages(feed: DataFrame, communities: Communities) -> DataFrame:

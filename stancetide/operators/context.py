@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stancetide.functions.columns import ColumnOrName, named
-from stancetide.functions.records import answers_comment, comment_key, post_key
+from stancetide.functions.records import answers_comment, comment_key, parent_comment_id, post_key
 from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 
@@ -42,12 +42,14 @@ def with_parent_context(fetched: DataFrame) -> DataFrame:
     """Each comment's latest copy, with its parent's text and the `parent_kind`.
 
     The kind is 'post' at top level, 'comment' if the parent is archived and 'missing' if not.
+    Parents are joined on their bare id, by which finding the latest copies has already dealt them.
     """
     comments = latest_copies(fetched)
-    parents = as_parents(comments, parent_content="body", parent_kind=F.lit("comment"))
-    not_found = F.when(answers_comment(), "missing").otherwise("post")
-    return (
-        HotKeys.of(fetched, "parent_id")
-        .lookup(comments, parents)
-        .withColumn("parent_kind", F.coalesce("parent_kind", not_found))
-    )
+    parents = comments.selectExpr("id AS parent", "body AS parent_content", "true AS found")
+    # A top-level comment is matched with itself, and so joins no crowd of null keys.
+    parent = F.coalesce(parent_comment_id(), "id")
+    hot_parents = HotKeys.of(fetched.select(parent.alias("parent")), "parent")
+    joined = hot_parents.lookup_apart(comments.withColumn("parent", parent), parents)
+    kind = F.when(~answers_comment(), "post").when(F.col("found"), "comment").otherwise("missing")
+    content = F.when(answers_comment(), F.col("parent_content"))
+    return joined.select(*fetched.columns, content.alias("parent_content"), kind.alias("parent_kind"))

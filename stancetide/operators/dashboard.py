@@ -4,6 +4,8 @@ Windows here run over totals, never over comments. A partition holds at most one
 label, so its size follows the calendar and not the traffic.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -12,21 +14,40 @@ from stancetide.functions.times import hour_number, utc_day
 from stancetide.operators.rows import name_with_most, top_rows
 from stancetide.sources.keyed_table import ResultTable
 from stancetide.sources.panels import PanelStore
-from stancetide.sources.scratch import checkpoint
+from stancetide.sources.scratch import materialize, temporary_steps
 from stancetide.stances import AGAINST, FOR, SIDES, STANCES, UNLABELLED
 
 
 def refresh(table: ResultTable, panels: PanelStore) -> None:
-    """Replace all panels at once, from a single state of the stored hourly table."""
-    hourly = checkpoint(table.read())
-    panels.replace(
-        {
-            "headline": headline(hourly),
-            "comments_by_community": comments_by_community(hourly),
-            "comments_by_label": comments_by_label(hourly),
-            "cumulative_by_label": cumulative_by_label(hourly),
-        }
-    )
+    """Publish the hourly table and all panels, from a single state of the stored table."""
+    with temporary_steps():
+        hourly = materialize(table.read())
+        panels.replace(
+            {
+                "hourly_stance": hourly,
+                "headline": headline(hourly),
+                "comments_by_community": comments_by_community(hourly),
+                "comments_by_label": comments_by_label(hourly),
+                "cumulative_by_label": cumulative_by_label(hourly),
+            }
+        )
+
+
+def published_totals(panels: PanelStore) -> DataFrame:
+    """The rows, comments and upvotes that an outside reader finds in each published table."""
+
+    def totals_of(name: str) -> DataFrame:
+        rows = panels.read(name).withColumnRenamed("comments_count", "comments")
+        ups = "total_ups" if "total_ups" in rows.columns else F.lit(None).cast("bigint")
+        return rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("table_rows"),
+            sum_or_zero("comments").alias("comments"),
+            F.sum(ups).alias("total_ups"),
+        )
+
+    names = "hourly_stance", "comments_by_community", "comments_by_label", "cumulative_by_label"
+    return reduce(DataFrame.union, map(totals_of, names))
 
 
 def headline(hourly: DataFrame) -> DataFrame:

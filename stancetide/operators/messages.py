@@ -13,6 +13,7 @@ from stancetide.schemas import COMMENT_MESSAGE, ENVELOPE, STRING, record
 # The order in which messages reached the broker; the position breaks ties.
 ARRIVAL = ("published_at", "msg_id")
 
+REJECT_REASONS = MALFORMED, NO_TIME, NO_COMMUNITY = "malformed", "no_time", "no_community"
 REJECTED_MESSAGE = record(ENVELOPE, reason=STRING)
 
 
@@ -45,6 +46,18 @@ def rejected_messages(envelopes: DataFrame, schema: StructType = COMMENT_MESSAGE
     )
 
 
+def judged_messages(envelopes: DataFrame, schema: StructType = COMMENT_MESSAGE) -> DataFrame:
+    """Accepted and rejected messages from one parse. Each has nulls in the other's columns."""
+    accepted = F.col("reason").isNull()
+    return (
+        _decoded(envelopes, schema)
+        .withColumn("reason", _reject_reason())
+        .withColumn("value", F.when(~accepted, F.col("value")))
+        .withColumn("message", F.when(accepted, F.col("message")))
+        .transform(_flattened)
+    )
+
+
 def with_float32_time(messages: DataFrame) -> DataFrame:
     """Pass each accepted message's time through a 32-bit float, which moves it by up to 64 seconds.
 
@@ -68,17 +81,18 @@ def _decoded(envelopes: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _accepted(decoded: DataFrame) -> DataFrame:
-    return (
-        decoded.where(_reject_reason().isNull())
-        .select("*", from_epoch_seconds("message.timestamp").alias("event_time"), "message.*")
-        .drop("message")
-    )
+    return _flattened(decoded.where(_reject_reason().isNull()))
+
+
+def _flattened(decoded: DataFrame) -> DataFrame:
+    event_time = from_epoch_seconds("message.timestamp").alias("event_time")
+    return decoded.select("*", event_time, "message.*").drop("message")
 
 
 def _reject_reason() -> Column:
     seconds = F.col("message.timestamp")
     return (
-        F.when(F.col("message").isNull(), "malformed")
-        .when(seconds.isNull() | (seconds < 0) | (seconds >= END_OF_TIME), "no_time")
-        .when(F.col("message.subreddit").isNull(), "no_community")
+        F.when(F.col("message").isNull(), MALFORMED)
+        .when(seconds.isNull() | (seconds < 0) | (seconds >= END_OF_TIME), NO_TIME)
+        .when(F.col("message.subreddit").isNull(), NO_COMMUNITY)
     )

@@ -69,6 +69,18 @@ class HotKeys:
         """Join `rows` to a `table` with one row per key. `by` tells the rows of a key apart."""
         return self.split(rows, by).join(self.copy(table), self.join_columns, how).drop(_SLICE)
 
+    def lookup_apart(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        """A left `lookup` that leaves a table where it is if it is already dealt out by the key.
+
+        The hot keys are joined separately, so only their few lookup rows are moved.
+        """
+        if self.slices is None:
+            return self.lookup(rows, table)
+        hot = F.broadcast(self.slices)
+        hot_rows, hot_table = (side.join(hot, self.key, "left_semi") for side in (rows, table))
+        others = rows.join(hot, self.key, "left_anti").join(table, self.key, "left")
+        return others.unionByName(self.lookup(hot_rows, hot_table))
+
     def split(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Assign each row to one of its key's slices."""
         return self._with_slice(rows, lambda slices: F.pmod(F.xxhash64(*by), slices))

@@ -1,26 +1,27 @@
 """The themes that threads revolve around, learned by clustering their TF-IDF vectors.
 
-Vectors are compared by their angle, so one huge thread weighs no more than any other.
+Vectors are compared by their angle, so one huge thread weighs no more than any other. Starting
+points are drawn by a hash and sums are whole numbers, so partitioning never changes the result.
 """
 
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.columns import named, sum_or_zero
+from stancetide.functions.columns import evaluated_once, named, sum_or_zero
 from stancetide.functions.prompts import topic_text
+from stancetide.functions.ragged import list_bounds, list_sums
 from stancetide.functions.text import distinct_stems
 from stancetide.operators.labelling import label_counts
 from stancetide.operators.rows import latest_copies, top_rows
 from stancetide.operators.skew import HotKeys
 from stancetide.operators.vocabulary import damped_ratio
-from stancetide.schemas import record
-from stancetide.session import partitions_for
-from stancetide.sources.scratch import cached, materialize, materialize_counting
+from stancetide.schemas import INT
+from stancetide.sources.scratch import cached, materialize
 from stancetide.stances import AGAINST, FOR, STANCES, UNLABELLED
 
 # Stems are hashed to this many features, which bounds the model without leaving any stem out.
@@ -29,7 +30,8 @@ MAX_FEATURES = 1 << 18
 # The theme of a thread that shares no word with any other.
 NO_THEME = 0
 
-_THREADS_WORTH_A_TASK = 500
+# Vectors are scaled to this length and rounded.
+_UNIT = 1 << 20
 
 
 class Themes(NamedTuple):
@@ -60,26 +62,16 @@ def learn_themes(
         .groupBy("link_id", "stem")
         .agg(F.count("*").alias("texts"))
     )
-    hashed = stem_counts.withColumn("feature", F.pmod(F.xxhash64("stem"), F.lit(MAX_FEATURES)))
-    shared = hashed.groupBy("feature").count().where(F.col("count") > 1)
-    features, size = materialize_counting(
-        shared.withColumn("index", F.row_number().over(Window.orderBy("feature")) - 1)
-    )
-    if not size:
-        return Themes(threads.withColumn("theme", F.lit(NO_THEME)), stem_counts)
-
-    thread_count = threads.count()
-    partitions = partitions_for(posts.sparkSession, thread_count, _THREADS_WORTH_A_TASK)
-    # A fixed layout makes the seeded choice of starting points repeatable.
-    vectors = (
-        _tf_idf(hashed, features, size, thread_count)
-        .repartition(partitions, "link_id")
-        .sortWithinPartitions("link_id")
-    )
-    k_means = KMeans(k=themes, maxIter=iterations, seed=seed, distanceMeasure="cosine")
-    with cached(vectors):
-        clustered = k_means.fit(vectors).transform(vectors)
-        numbered = clustered.select("link_id", (F.col("prediction") + 1).alias("theme"))
+    with cached(_tf_idf(stem_counts, threads.count())) as vectors:
+        starts = vectors.select("entries").distinct().orderBy(F.xxhash64("entries", F.lit(seed)))
+        centres = _starting_centres(starts.limit(themes))
+        if not len(centres):
+            return Themes(threads.withColumn("theme", F.lit(NO_THEME)), stem_counts)
+        for _ in range(iterations):
+            earlier, centres = centres, _moved_centres(vectors, centres)
+            if np.array_equal(earlier, centres):
+                break
+        numbered = _with_nearest(vectors, centres).selectExpr("link_id", "centre + 1 AS theme")
         assigned = threads.join(numbered, "link_id", "left").fillna({"theme": NO_THEME})
         return Themes(materialize(assigned), stem_counts)
 
@@ -103,25 +95,66 @@ def theme_report(themes: Themes, labelled: DataFrame, stems_shown: int = 10) ->
     )
 
 
-def _tf_idf(hashed: DataFrame, features: DataFrame, size: int, threads: int) -> DataFrame:
-    """One vector per thread. The broadcast and the lists hold at most `MAX_FEATURES` entries."""
-    rarity = F.log((threads + 1) / F.least("count", F.lit(threads)))
-    entries = F.sort_array(F.collect_list(F.struct("index", "weight")))
+def _tf_idf(stem_counts: DataFrame, thread_count: int) -> DataFrame:
+    """The `entries` of each thread that shares a feature with another: `feature` and `weight`.
+
+    The broadcast and the lists hold at most `MAX_FEATURES` entries.
+    """
+    feature = F.pmod(F.xxhash64("stem"), F.lit(MAX_FEATURES)).alias("feature")
+    counts = stem_counts.groupBy("link_id", feature).agg(F.sum("texts").alias("texts"))
+    weight = F.col("texts") * F.log((thread_count + 1) / F.col("count"))
+    entries = F.sort_array(F.collect_list(F.struct("feature", weight.alias("weight"))))
+    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, one: total + one * one))
+
+    def scaled(entry: Column) -> Column:
+        whole = F.round(entry["weight"] * _UNIT / F.col("length")).cast("bigint")
+        return entry.withField("weight", whole)
+
     return (
-        hashed.join(F.broadcast(features), "feature")
-        .groupBy("link_id", "index")
-        .agg(F.sum(F.col("texts") * rarity).alias("weight"))
+        counts.join(F.broadcast(counts.groupBy("feature").count()), "feature")
         .groupBy("link_id")
-        .agg(_sparse_vector(size, entries["index"], entries["weight"]).alias("features"))
+        .agg(entries.alias("entries"), F.max("count").alias("most_threads"))
+        .where("most_threads > 1")
+        .withColumn("length", evaluated_once(length))
+        .select("link_id", F.transform("entries", scaled).alias("entries"))
     )
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark SQL has no constructor for sparse vectors, but it reads their fields from JSON."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    vector = F.struct(*(value.alias(name) for name, value in fields.items()))
-    written = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(written, record(vector=VectorUDT()), {"mode": "FAILFAST"})["vector"]
+def _starting_centres(vectors: DataFrame) -> np.ndarray:
+    rows = vectors.select("entries.feature", "entries.weight").collect()
+    centres = np.zeros((len(rows), MAX_FEATURES), np.int32)
+    for centre, (features, weights) in zip(centres, rows):
+        centre[features] = weights
+    return centres
+
+
+def _moved_centres(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """One step of spherical k-means. At most one sum per centre and feature is fetched."""
+    totals = (
+        _with_nearest(vectors, centres)
+        .select("centre", F.inline("entries"))
+        .groupBy("centre", "feature")
+        .sum("weight")
+    )
+    centre, feature, total = (column.to_numpy() for column in totals.toArrow().columns)
+    sums = np.zeros(centres.shape)
+    sums[centre, feature] = total
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.rint(sums * _UNIT / np.maximum(lengths, 1)).astype(np.int32)
+
+
+def _with_nearest(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the number of the `centre` at the smallest angle; the first wins ties."""
+    sparse = [(np.flatnonzero(centre), centre[centre != 0]) for centre in centres]
+
+    @F.arrow_udf(INT)
+    def nearest(features: pa.Array, weights: pa.Array) -> pa.Array:
+        used, values = features.flatten().to_numpy(), weights.flatten().to_numpy()
+        dense = (np.bincount(*centre, minlength=MAX_FEATURES).astype(np.int64) for centre in sparse)
+        products = [list_sums(centre[used] * values, list_bounds(features)) for centre in dense]
+        return pa.array(np.argmax(products, axis=0), pa.int32())
+
+    return vectors.withColumn("centre", nearest("entries.feature", "entries.weight"))
 
 
 def _typical_stems(themes: Themes, limit: int) -> DataFrame:

@@ -8,9 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from stancetide.functions.columns import constant
 from stancetide.models.scorer import Scorer
-from stancetide.models.subwords import SubwordScorer
 from stancetide.models.trained import Settings, TrainedScorer, out_of_fold_predictions, train
-from stancetide.models.transformer import FineTuning, TransformerScorer, fine_tune
 from stancetide.operators.evaluation import classification_report, predict
 from stancetide.operators.labelling import score_columns
 from stancetide.schemas import BIGINT, BOOLEAN, DOUBLE, INT, STRING, record
@@ -50,15 +48,6 @@ def train_and_save(
     return TrainedScorer.load(folder)
 
 
-def fine_tune_and_save(
-    examples: DataFrame, pretrained: SubwordScorer, folder: Folder, plan: FineTuning = FineTuning()
-) -> TransformerScorer:
-    """Fine-tune on the training split of usable examples, and return the model as it was saved."""
-    start = TransformerScorer.from_pretrained(pretrained, plan.seed)
-    fine_tune(split(examples, TRAIN), start, plan).save(folder)
-    return TransformerScorer.load(folder)
-
-
 def held_out_predictions(examples: DataFrame, scorer: Scorer, score_name: str = "p") -> DataFrame:
     """The truth, the prediction and each label's score for the test split of usable examples."""
     return predict(split(examples, TEST), scorer).select(

@@ -9,7 +9,7 @@ from stancetide.operators.messages import with_float32_time
 from stancetide.operators.topic import TopicGate
 from stancetide.plans.inputs import Inputs
 from stancetide.sources.keyed_table import hourly_table
-from stancetide.streaming.hourly import start_hourly_stance
+from stancetide.streaming.stance_job import start_hourly_stance
 
 
 def hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:

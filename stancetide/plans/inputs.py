@@ -132,12 +132,19 @@ class Inputs(Tables):
         options = RunOptions(self.work / "checkpoints" / job, interval=None)
         return options.sized_for(self.size(table))
 
-    def replay_daily(self, table: str, start_job: Callable[[DataFrame, RunOptions], Job]) -> None:
-        """Feed a table to a stream job one UTC day of arrival after another, oldest first.
+    def replay_daily(
+        self,
+        table: str,
+        start_job: Callable[[DataFrame, RunOptions], Job],
+        feed: DataFrame | None = None,
+        after_day: Callable[[str], None] = lambda day: None,
+    ) -> None:
+        """Give a stream job a table, or a `feed` made from it, one UTC day of arrival at a time.
 
         Like a scheduled job, it is stopped every few days and resumed from its checkpoint.
         """
-        replay = DailyReplay(self.read(table), _ARRIVAL_TIMES[table], self.work / "replay")
+        feed = self.read(table) if feed is None else feed
+        replay = DailyReplay(feed, _ARRIVAL_TIMES[table], self.work / "replay")
         options = replace(self.backlog_run(table), interval="0 seconds")
         # Without any input the job still runs once, to create its outputs.
         for days in list(batched(replay.waiting_days(), _DAYS_PER_RUN)) or [()]:
@@ -145,3 +152,4 @@ class Inputs(Tables):
                 for day in days:
                     replay.deliver(day)
                     job.catch_up()
+                    after_day(day)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stancetide.functions.times import utc_hour
-from stancetide.models.scorer import Scorer
+from stancetide.models.loading import TRANSFORMER, load_scorer
 from stancetide.operators import themes, training
 from stancetide.operators.hourly import labelled_messages
 from stancetide.operators.labelling import score_columns
@@ -41,17 +41,10 @@ def stream_label_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("msg_id", utc_hour("event_time").alias("date"), "subreddit", "label")
 
 
-def fine_tune_stance_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fine-tune and save the compact transformer, and score the held-out examples with it."""
-    inputs = Inputs(spark, data_dir)
-    scorer = _fine_tuned(inputs)
-    return training.held_out_predictions(inputs.examples, scorer, "logit")
-
-
 def transformer_stance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every message with the newly fine-tuned transformer: the greatest logit wins."""
+    """Label every message with the saved fine-tuned transformer: the greatest logit wins."""
     inputs = Inputs(spark, data_dir)
-    scorer = _fine_tuned(inputs)
+    scorer = load_scorer(inputs, TRANSFORMER)
     logits = score_columns("logit", scorer.labels)
     return labelled_messages(inputs.log, scorer).select("msg_id", *logits, "class_id", "label")
 
@@ -63,7 +56,3 @@ def discussion_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = materialize(on_topic.select("link_id", "title", "selftext"))
     learned = themes.learn_themes(posts, inputs.comments, inputs.gate.stop_words)
     return themes.theme_report(learned, inputs.labelled_archive)
-
-
-def _fine_tuned(inputs: Inputs) -> Scorer:
-    return training.fine_tune_and_save(inputs.examples, inputs.subword_model, inputs.work / "model")

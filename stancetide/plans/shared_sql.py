@@ -52,7 +52,7 @@ def lexicon_labels_of(source: str) -> str:
 
 _SOLITARY = (
     r"\p{P}!-/:-@\[-`{-~\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
-    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
+    r"\x{20000}-\x{3FFFD}"
 )
 _PLAIN_TEXT = r"""strip_accents(lower(regexp_replace(
     regexp_replace(text, '[\t\n\r]', ' ', 'g'), '[\x{FFFD}\p{Cc}\p{Cf}]', '', 'g')))"""

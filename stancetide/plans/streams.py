@@ -1,25 +1,37 @@
 """The stream jobs, run over the stored feeds until they have caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stancetide.operators import dashboard
 from stancetide.plans.inputs import Inputs
-from stancetide.schemas import HOURLY_STANCE
+from stancetide.schemas import BIGINT, DATE, HOURLY_STANCE, STRING, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.keyed_table import hourly_table
+from stancetide.sources.panels import PanelStore
 from stancetide.streaming import hourly
 from stancetide.streaming.authors import StanceSwitches
 from stancetide.streaming.collector import COMMENTS, POSTS
 from stancetide.streaming.freshness import delay_table, start_arrival_delays
+from stancetide.streaming.live_collector import LiveCollector, joint_feed
 from stancetide.streaming.posts import hourly_posts_table, start_hourly_posts
+from stancetide.streaming.reports import JobReport
+from stancetide.streaming.stance_job import start_hourly_stance
 from stancetide.streaming.threads import EarlyComments, ParentEnrichment, ThreadBursts
 
+_READING = record(
+    delivery=DATE, table_name=STRING, table_rows=BIGINT, comments=BIGINT, total_ups=BIGINT
+)
+
 
 def stream_hourly_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main stream job over the whole message log, and return its hourly table."""
     inputs = Inputs(spark, data_dir)
     table = hourly_table(inputs.work / "hourly")
     log, run = inputs.stream("comment_topic"), inputs.backlog_run("comment_topic")
-    hourly.start_hourly_stance(log, inputs.lexicon, table, run, inputs.work / "quarantine").wait()
+    start_hourly_stance(log, inputs.lexicon, table, run, inputs.work / "quarantine").wait()
     return table.read()
 
 
@@ -32,7 +44,7 @@ def stream_feed_to_hourly_stance(spark: SparkSession, data_dir: str) -> DataFram
     table = hourly_table(inputs.work / "hourly")
     topic, run = collector.topic(COMMENTS).stream(), inputs.backlog_run("raw_comments")
     quarantine = collector.quarantine / "messages"
-    hourly.start_hourly_stance(topic, inputs.subword_model, table, run, quarantine).wait()
+    start_hourly_stance(topic, inputs.subword_model, table, run, quarantine).wait()
     return table.read()
 
 
@@ -42,11 +54,49 @@ def stream_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     table = hourly_table(inputs.work / "hourly")
     inputs.replay_daily(
         "comment_topic",
-        lambda log, run: hourly.start_hourly_stance(log, inputs.lexicon, table, run),
+        lambda log, run: start_hourly_stance(log, inputs.lexicon, table, run),
     )
     return table.read()
 
 
+def stream_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly job's account of each daily delivery: read, rejected, late, counted, written."""
+    inputs = Inputs(spark, data_dir)
+    table, report = hourly_table(inputs.work / "hourly"), JobReport(inputs.work / "report")
+    inputs.replay_daily(
+        "comment_topic",
+        lambda log, run: start_hourly_stance(log, inputs.lexicon, table, run, report=report),
+    )
+    return report.read()
+
+
+def stream_publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the live table and its panels at fixed paths, and return what readers find daily."""
+    inputs = Inputs(spark, data_dir)
+    table, panels = hourly_table(inputs.work / "hourly"), PanelStore(inputs.work / "published")
+    publish = partial(dashboard.refresh, table, panels)
+    readings = AppendLog(inputs.work / "readings", _READING)
+
+    def read_back(day: str) -> None:
+        found = dashboard.published_totals(panels)
+        readings.append(found.withColumn("delivery", F.lit(day).cast("date")), day)
+
+    inputs.replay_daily(
+        "comment_topic",
+        lambda log, run: start_hourly_stance(log, inputs.lexicon, table, run, after_batch=publish),
+        after_day=read_back,
+    )
+    return readings.read()
+
+
+def stream_collect_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect from both live feeds, holding comments until their post comes; list each outcome."""
+    inputs = Inputs(spark, data_dir)
+    collector = LiveCollector(inputs.collector(inputs.watched), inputs.work / "archive")
+    inputs.replay_daily("raw_comments", collector.start, joint_feed(inputs.comments, inputs.posts))
+    return collector.outcomes()
+
+
 def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed of the hourly job: every new total that each daily delivery produces."""
     inputs = Inputs(spark, data_dir)

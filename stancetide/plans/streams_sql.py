@@ -6,6 +6,7 @@ from stancetide.plans.shared_sql import (
     IN_TIME,
     KEYWORDS,
     LABELLED,
+    WATCHED,
     content_stems_of,
     from_epoch,
     hourly_totals_of,
@@ -26,6 +27,76 @@ SELECT delivery, date, subreddit, label, sum(count(id)) OVER so_far::BIGINT AS c
 FROM in_time GROUP BY delivery, date, subreddit, label
 WINDOW so_far AS (PARTITION BY date, subreddit, label ORDER BY delivery)"""
 
+DELIVERY_REPORT = f"""
+WITH {LABELLED}, {IN_TIME},
+arrived AS (
+    SELECT published_at::DATE AS day, count(*) AS messages, count(reason) AS rejected,
+        count(*) FILTER (reason = 'malformed') AS malformed,
+        count(*) FILTER (reason = 'no_time') AS no_time,
+        count(*) FILTER (reason = 'no_community') AS no_community
+    FROM judged GROUP BY day
+)
+SELECT day AS delivery, messages, malformed, no_time, no_community,
+    messages - rejected - (SELECT count(*) FROM in_time WHERE delivery = day) AS late,
+    (SELECT count(*) FROM in_time WHERE delivery = day) AS counted,
+    (SELECT count(DISTINCT (date, subreddit, label)) FROM in_time WHERE delivery = day)
+        AS keys_written,
+    (SELECT max(event_time) - INTERVAL 15 MINUTE FROM labelled WHERE published_at::DATE < day)
+        AS watermark,
+    (SELECT count(id) FROM in_time WHERE delivery <= day) AS stored_comments
+FROM arrived"""
+
+PUBLISHED_TOTALS = f"""
+WITH {LABELLED}, {IN_TIME},
+tables(table_name, by_hour, by_community, by_label, has_ups) AS (VALUES
+    ('hourly_stance', true, true, true, true),
+    ('comments_by_community', false, true, false, true),
+    ('comments_by_label', false, false, true, true),
+    ('cumulative_by_label', true, false, true, false)
+)
+SELECT day AS delivery, table_name,
+    count(DISTINCT (if(by_hour, date, NULL), if(by_community, subreddit, NULL),
+        if(by_label, label, NULL))) FILTER (date IS NOT NULL) AS table_rows,
+    count(id) AS comments, sum(ups) FILTER (has_ups)::BIGINT AS total_ups
+FROM (SELECT DISTINCT published_at::DATE AS day FROM judged) CROSS JOIN tables
+LEFT JOIN in_time ON in_time.delivery <= day
+GROUP BY day, table_name"""
+
+LIVE_COLLECTOR_OUTCOMES = f"""
+WITH {KEYWORDS},
+daily_posts AS MATERIALIZED (
+    SELECT *, retrieved_at::DATE AS day FROM raw_submissions
+    QUALIFY row_number() OVER (PARTITION BY id, day ORDER BY retrieved_at DESC) = 1
+),
+passing AS (
+    SELECT DISTINCT id, day, true AS on_topic
+    FROM ({content_stems_of("daily_posts", "id, day", "concat(title, ' ', selftext)")})
+    JOIN keywords USING (stem)
+),
+dated AS (
+    SELECT *, CASE WHEN author IS NULL THEN retrieved_at::DATE
+        WHEN first_day IS NOT NULL THEN greatest(retrieved_at::DATE, first_day) END AS decided_on
+    FROM raw_comments LEFT JOIN (
+        SELECT 't3_' || id AS link_id, min(day) AS first_day FROM daily_posts GROUP BY id
+    ) USING (link_id)
+    WHERE lower(subreddit) IN {WATCHED}
+),
+looked_up AS (
+    SELECT *,
+        (SELECT max(day) FROM daily_posts p WHERE 't3_' || p.id = link_id AND day <= decided_on)
+            AS day,
+        (SELECT arg_max_null(p.body, p.retrieved_at) FROM raw_comments p
+            WHERE 't1_' || p.id = dated.parent_id AND p.retrieved_at::DATE <= decided_on) AS parent
+    FROM dated
+)
+SELECT c.id, {utc("c.retrieved_at")} AS retrieved_at,
+    CASE WHEN c.author IS NULL THEN 'no_author' WHEN decided_on IS NULL THEN 'waiting'
+        WHEN on_topic THEN 'published' ELSE 'off_topic' END AS outcome,
+    decided_on, if(on_topic, parent, NULL) AS parent_content, selftext AS submission_text,
+    title AS submission_title
+FROM looked_up c LEFT JOIN (FROM daily_posts JOIN passing USING (id, day)) post
+    ON c.author IS NOT NULL AND c.link_id = 't3_' || post.id AND c.day = post.day"""
+
 CLOSED_HOURS = f"""
 WITH {HOURLY}
 SELECT * FROM hourly

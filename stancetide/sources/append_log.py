@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from stancetide.schemas import conform
-from stancetide.sources.folders import Folder
+from stancetide.sources.folders import Folder, OwnFolder
 
 
 def new_entry_name() -> str:
@@ -22,18 +22,27 @@ class AppendLog:
     folder: Folder
     schema: StructType
 
-    def append(self, rows: DataFrame, entry: str) -> bool:
-        """Write the rows unless this entry exists already. Return whether they were written."""
-        if (self.folder / entry).exists():
-            return False
-        self.folder.publish(entry, conform(rows, self.schema).write.parquet)
-        return True
+    def has(self, entry: str) -> bool:
+        """Whether an entry has been written."""
+        return (self.folder / entry).exists()
+
+    def append(self, rows: DataFrame, entry: str) -> OwnFolder | None:
+        """Write the rows and return their folder, unless this entry exists already."""
+        if self.has(entry):
+            return None
+        return self.folder.publish(entry, conform(rows, self.schema).write.parquet)
 
     def read(self) -> DataFrame:
         """The rows of all entries so far."""
         reader = self.folder.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.folder.create().path)
 
-    def read_entry(self, entry: str) -> DataFrame:
-        """The rows of one entry."""
-        return self.folder.spark.read.schema(self.schema).parquet((self.folder / entry).path)
+    def stream(self) -> DataFrame:
+        """The rows of all present and future entries, as a stream."""
+        reader = self.folder.spark.readStream.schema(self.schema)
+        return reader.parquet(self.folder.create().path, recursiveFileLookup=True)
+
+    def read_entry(self, *entries: str) -> DataFrame:
+        """The rows of one entry, or of several."""
+        paths = ((self.folder / entry).path for entry in entries)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)

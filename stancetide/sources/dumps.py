@@ -4,19 +4,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stancetide.functions.columns import evaluated_once
+from stancetide.functions.payloads import decode_payload
 from stancetide.functions.times import utc_day
+from stancetide.schemas import BINARY, STRING, record
 from stancetide.sources.folders import Folder
 
+DAMAGED_LINE = record(file=STRING, value=BINARY, reason=STRING)
+
 _DAY = "day"
 _WRITE_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "FAILFAST", "recursiveFileLookup": "true"}
 
 
 @dataclass(frozen=True)
 class Dumps:
-    """A dump folder whose records have `schema`. A damaged line fails the read."""
+    """A dump folder whose records have `schema`. Damaged lines are set apart, and stop nothing."""
 
     folder: Folder
     schema: StructType
@@ -31,12 +36,38 @@ class Dumps:
         return [name.removeprefix(f"{_DAY}=") for name in self.folder.names()]
 
     def read(self, days: Sequence[str] | None = None) -> DataFrame:
-        """The records fetched on the given days, or on all of them."""
-        parts = [self.folder] if days is None else [self.folder / f"{_DAY}={day}" for day in days]
-        reader = self.folder.spark.read.schema(self.schema).options(**_READ_OPTIONS)
-        return reader.json([part.path for part in parts])
+        """The sound records fetched on the given days, or on all of them."""
+        return self._split(self._lines(days))[0]
+
+    def damaged(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The other lines: 'malformed' ones, and 'incomplete' ones without an id or fetch time."""
+        return self._split(self._lines(days))[1]
 
     def stream(self) -> DataFrame:
-        """The records of all present and future dump files, as a stream."""
-        reader = self.folder.spark.readStream.schema(self.schema).options(**_READ_OPTIONS)
-        return reader.json(self.folder.path)
+        """The sound records of all present and future dump files, as a stream."""
+        return self._split(self._line_stream())[0]
+
+    def damaged_stream(self) -> DataFrame:
+        """The lines that `stream` leaves out, for a quarantine."""
+        return self._split(self._line_stream())[1]
+
+    def _lines(self, days: Sequence[str] | None) -> DataFrame:
+        parts = [self.folder] if days is None else [self.folder / f"{_DAY}={day}" for day in days]
+        return self.folder.spark.read.text([part.path for part in parts], recursiveFileLookup=True)
+
+    def _line_stream(self) -> DataFrame:
+        return self.folder.spark.readStream.text(self.folder.path, recursiveFileLookup=True)
+
+    def _split(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        fetched = F.col("fetched")
+        reason = F.when(fetched.isNull(), "malformed").when(
+            fetched["id"].isNull() | fetched["retrieved_at"].isNull(), "incomplete"
+        )
+        judged = (
+            lines.where(F.trim("value") != "")
+            .select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary"))
+            .withColumn("fetched", evaluated_once(decode_payload("value", self.schema)))
+            .withColumn("reason", reason)
+        )
+        sound, damaged = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        return sound.select("fetched.*"), damaged.select(*DAMAGED_LINE.names)

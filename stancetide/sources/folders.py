@@ -1,8 +1,8 @@
-"""Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
+"""Folders on any file system that Spark can reach. A run can remove only what it made."""
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -19,7 +19,7 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> Self:
+    def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     @cached_property
@@ -65,15 +65,32 @@ class Folder:
         """Whether this is a `file:` path, on a local or mounted disk."""
         return self._file_system.getUri().getScheme() == "file"
 
-    def move_to(self, target: Self) -> None:
-        """Rename this folder to `target`, which must not exist yet."""
+    def move_to(self, target: "Folder") -> Self:
+        """Rename this folder to `target`, which must not exist yet, and return it there."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
+        return replace(self, path=target.path)
 
-    def publish(self, name: str, write: Callable[[str], None]) -> None:
+    def fresh(self, purpose: str) -> "OwnFolder":
+        """A new path in this folder that nothing else uses."""
+        return OwnFolder(self.spark, (self / f"{purpose}-{uuid.uuid4().hex}").path)
+
+    def draft(self) -> "OwnFolder":
+        """A new hidden path in this folder, to be filled and then moved into view."""
+        return (self / _PENDING).fresh("draft")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> "OwnFolder":
         """Let `write` fill a hidden path, then reveal it as the entry `name` in one rename."""
-        pending = self / _PENDING / uuid.uuid4().hex
-        write(pending.path)
-        pending.move_to(self / name)
+        draft = self.draft()
+        write(draft.path)
+        return draft.move_to(self / name)
+
+
+class OwnFolder(Folder):
+    """A folder that this run made under a new name of its own. It comes from `Folder.fresh`."""
+
+    def remove(self) -> None:
+        """Free the folder and all in it."""
+        self._file_system.delete(self._location, True)

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stancetide.schemas import BIGINT, BOOLEAN, HOURLY_KEY, HOURLY_STANCE, conform, record
-from stancetide.sources.folders import Folder
+from stancetide.functions.times import utc_day
+from stancetide.schemas import BOOLEAN, HOURLY_KEY, HOURLY_STANCE, INT, STRING, conform, record
+from stancetide.sources.folders import Folder, OwnFolder
 
-_COMMIT = "commit"
+HASH_PARTS = 16
+
+_COMMITS = "commits"
+_PART = "part"
 _DELETED = "is_deleted"
-_MOST_CHANGES = 512
+
+# Older commits are merged again only with newer ones that have this share of their size.
+_WORTH_REWRITING = 0.25
 
 
 class ResultTable(Protocol):
@@ -25,98 +31,157 @@ class ResultTable(Protocol):
     def upsert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys. Each replaces the stored row with its key."""
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of those that match a row of key columns in `only`."""
+
+
+def by_day(time_key: str) -> Column:
+    """One part per UTC day, for tables whose changes are mostly recent."""
+    return F.unix_date(utc_day(time_key))
+
+
+def by_hash(key: str, parts: int = HASH_PARTS) -> Column:
+    """A fixed number of parts, for tables whose keys have no useful order."""
+    return F.pmod(F.hash(key), F.lit(parts))
 
 
 class KeyedTable:
     """A result table on plain Parquet, for one writer at a time and any number of readers.
 
     A write adds one folder with the changed rows only, so its cost does not grow with the table,
-    and appears whole or not at all. A read takes the newest row of each key. Once enough changes
-    have piled up, the current rows start a new generation, and older ones are no longer read:
+    and appears whole or not at all. A read takes the newest row of each key. Rows are filed under
+    a `part`, an integer that follows from their key, so that a lookup skips the other parts:
+
+        <folder>/commits=0000000000-0000000032/part=19800/part-....parquet
 
-        <folder>/generation-0000000002/commit=0000000000/part-....parquet
+    Once enough folders have piled up, the newest are merged into one that covers their commits.
+    Those that this object wrote are freed at the merge after that, when no read should need them.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, keys: Sequence[str], compact_after: int = 32
+        self,
+        folder: Folder,
+        schema: StructType,
+        keys: Sequence[str],
+        part: Column | None = None,
+        compact_after: int = 24,
     ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.part = F.lit(0) if part is None else part
         self.compact_after = compact_after
+        self._written: dict[range, OwnFolder] = {}
 
     def create(self) -> Self:
         """Create the table if it is absent; existing rows are kept."""
-        self._generation().create()
+        self.folder.create()
         return self
 
     def upsert(self, rows: DataFrame) -> None:
         """Store rows with distinct keys. Each replaces the stored row with its key."""
         self._commit(conform(rows, self.schema))
 
+    def delete(self, rows: DataFrame) -> None:
+        """Drop the keys of these rows."""
+        self._commit(self._markers(rows))
+
     def merge(self, upserts: DataFrame, deletes: DataFrame) -> None:
         """Store `upserts` and drop the keys of `deletes`, as one change."""
-        markers = deletes.select(*self.keys, F.lit(True).alias(_DELETED))
-        self._commit(conform(upserts, self.schema).unionByName(markers, allowMissingColumns=True))
-
-    def read(self) -> DataFrame:
-        """The rows that are current now. Later writes do not change the returned DataFrame."""
-        spark = self.folder.spark
-        generation = self._generation()
-        stored_schema = record(self.schema, **{_DELETED: BOOLEAN, _COMMIT: BIGINT})
-        rows = spark.read.schema(stored_schema).parquet(generation.path)
-        if len(generation.names()) > 1:
-            others = [name for name in (*self.schema.names, _DELETED) if name not in self.keys]
-            values = [self.current(name).alias(name) for name in others]
-            rows = rows.groupBy(*self.keys).agg(*values)
+        rows = conform(upserts, self.schema)
+        self._commit(rows.unionByName(self._markers(deletes), allowMissingColumns=True))
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The rows that are current now. Later writes do not change the returned DataFrame.
+
+        `only` narrows the read to the rows that match it. It has some of the key columns, among
+        them those that the part follows from.
+        """
+        live = self._live()
+        rows = self._versions(live)
+        if only is not None:
+            parts = [number for (number,) in only.select(self.part).distinct().collect()]
+            rows = rows.where(F.col(_PART).isin(parts)).join(only.distinct(), only.columns, "semi")
+        rows = self._newest(rows) if len(live) > 1 else rows
         return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
     def current(self, column: str) -> Column:
         """Aggregate: a column's current value among the stored versions of a key."""
-        return F.max_by(column, _COMMIT)
+        return F.max_by(column, F.substring_index(_COMMITS, "-", 1).cast("bigint"))
 
     def compact(self) -> None:
-        """Start a new generation from the current rows, sorted so that key filters skip pages."""
-        rows = self.read().sortWithinPartitions(*self.keys)
-        number = int(self._generation().path.rpartition("-")[2]) + 1
-        self.folder.publish(
-            _generation_name(number), lambda path: rows.write.parquet(f"{path}/{_commit_name(0)}")
-        )
+        """Merge the newer half of the folders, and older ones unless they are much larger."""
+        live = self._live()
+        for commits in self._written.keys() - live:
+            self._written.pop(commits).remove()
+        if len(live) < 2:
+            return
+        sizes = [self._folder_of(commits).size() for commits in live]
+        first = (len(live) - 1) // 2
+        while first and sum(sizes[first:]) >= _WORTH_REWRITING * sizes[first - 1]:
+            first -= 1
+        rows = self._newest(self._versions(live[first:]))
+        rows = rows if first else rows.where(F.col(_DELETED).isNull())
+        self._reveal(self._draft(rows), range(live[first].start, live[-1].stop))
 
     def superseded(self) -> list[str]:
-        """The paths of earlier generations, which a retention policy is free to expire."""
-        return [(self.folder / name).path for name in self.folder.names()[:-1]]
-
-    def _generation(self) -> Folder:
-        return self.folder / max(self.folder.names(), default=_generation_name(0))
+        """The paths that reads no longer use, which a retention policy is free to expire."""
+        live = self._live()
+        return [self._folder_of(commits).path for commits in self._stored() if commits not in live]
+
+    def _stored(self) -> list[range]:
+        bounds = (name.removeprefix(f"{_COMMITS}=").split("-") for name in self.folder.names())
+        return [range(int(first), int(last) + 1) for first, last in bounds]
+
+    def _live(self) -> list[range]:
+        """The commits of the folders that no other covers, oldest first."""
+        live = []
+        for commits in sorted(self._stored(), key=lambda commits: (commits.start, -commits.stop)):
+            if not live or commits.start >= live[-1].stop:
+                live.append(commits)
+        return live
+
+    def _folder_of(self, commits: range) -> Folder:
+        return self.folder / f"{_COMMITS}={commits[0]:010d}-{commits[-1]:010d}"
+
+    def _versions(self, folders: Sequence[range]) -> DataFrame:
+        schema = record(self.schema, **{_DELETED: BOOLEAN, _COMMITS: STRING, _PART: INT})
+        paths = [self._folder_of(commits).path for commits in folders] or [self.folder.path]
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        others = [name for name in (*self.schema.names, _DELETED) if name not in self.keys]
+        return versions.groupBy(*self.keys).agg(*(self.current(name).alias(name) for name in others))
+
+    def _markers(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys, F.lit(True).alias(_DELETED))
 
     def _commit(self, changes: DataFrame) -> None:
-        generation = self._generation()
-        number = len(generation.names())
-        generation.publish(_commit_name(number), changes.write.parquet)
-        if number and number % self.compact_after == 0 and _worth_compacting(generation, number):
+        """Changes are always computed, as a stream's state depends on it; empty ones are dropped."""
+        draft = self._draft(changes)
+        if not draft.names():
+            draft.remove()
+            return
+        live = self._live()
+        number = live[-1].stop if live else 0
+        self._reveal(draft, range(number, number + 1))
+        if len(live) >= self.compact_after:
             self.compact()
 
+    def _draft(self, rows: DataFrame) -> OwnFolder:
+        draft = self.folder.draft()
+        filed = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
+        filed.sortWithinPartitions(_PART, *self.keys).write.partitionBy(_PART).parquet(draft.path)
+        return draft
 
-def _worth_compacting(generation: Folder, changes: int) -> bool:
-    """A large table is not rewritten for the sake of a few small changes."""
-    base_bytes = (generation / _commit_name(0)).size()
-    return changes >= _MOST_CHANGES or generation.size() - base_bytes > base_bytes / 4
-
-
-def _generation_name(number: int) -> str:
-    return f"generation-{number:010d}"
-
-
-def _commit_name(number: int) -> str:
-    return f"{_COMMIT}={number:010d}"
+    def _reveal(self, draft: OwnFolder, commits: range) -> None:
+        self._written[commits] = draft.move_to(self._folder_of(commits))
 
 
 def hourly_table(folder: Folder) -> KeyedTable:
     """The table of hourly totals per community and stance in a folder."""
-    return KeyedTable(folder, HOURLY_STANCE, HOURLY_KEY)
+    return KeyedTable(folder, HOURLY_STANCE, HOURLY_KEY, by_day("date"))
 
 
 @dataclass(frozen=True)
@@ -148,6 +213,8 @@ class CatalogTable:
         """Store rows with distinct keys. The store lets each replace the row with its key."""
         rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self.spark.table(self.name).select(*self.schema.names)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of each key, or of those that match a row of key columns in `only`."""
+        rows = self.spark.table(self.name)
+        rows = rows if only is None else rows.join(only, only.columns, "semi")
+        return rows.select(*self.schema.names)

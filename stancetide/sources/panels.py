@@ -1,36 +1,45 @@
-"""A set of small tables that is always replaced as a whole."""
+"""Small tables at fixed locations, for tools that know nothing of this library."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from stancetide.session import side_by_side
-from stancetide.sources.folders import Folder
+from stancetide.sources.folders import Folder, OwnFolder
 
-_EDITION = "edition-"
+_SUPERSEDED = "_superseded"
 
 
-@dataclass(frozen=True)
 class PanelStore:
-    """Numbered editions of a dashboard's panels. Readers see the newest, and never half of one."""
+    """One plain Parquet folder per panel, `<folder>/<name>`, that holds just its current rows.
 
-    folder: Folder
+    New versions are written aside and swapped in together, by two renames each. A reader never
+    sees a mix of versions in one folder, but must try again if it reads during the swap. A
+    replaced version is removed if this object wrote it, and otherwise kept under `_superseded`.
+    """
 
-    def replace(self, panels: Mapping[str, DataFrame]) -> None:
-        """Publish these panels in place of all earlier ones."""
-
-        def write(path: str) -> None:
-            writes = (partial(panels[name].write.parquet, f"{path}/{name}") for name in panels)
-            side_by_side(self.folder.spark, writes)
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._published: dict[str, OwnFolder] = {}
 
-        newest = max((int(name.removeprefix(_EDITION)) for name in self.folder.names()), default=0)
-        self.folder.publish(f"{_EDITION}{newest + 1:010d}", write)
+    def replace(self, panels: Mapping[str, DataFrame]) -> None:
+        """Publish new versions of these panels. If one cannot be written, none is replaced."""
+        drafts = {name: self.folder.draft() for name in panels}
+        writes = (partial(panels[name].write.parquet, draft.path) for name, draft in drafts.items())
+        side_by_side(self.folder.spark, writes)
+
+        superseded, replaced = (self.folder / _SUPERSEDED).create(), []
+        for name, draft in drafts.items():
+            location, aside = self.folder / name, superseded.fresh(name)
+            if name in self._published:
+                replaced.append(self._published.pop(name).move_to(aside))
+            elif location.exists():
+                location.move_to(aside)
+            self._published[name] = draft.move_to(location)
+        for version in replaced:
+            version.remove()
 
     def read(self, name: str) -> DataFrame:
-        """A panel of the newest edition."""
-        editions = self.folder.names()
-        if not editions:
-            raise FileNotFoundError(f"no panels have been published in {self.folder.path}")
-        return self.folder.spark.read.parquet((self.folder / editions[-1] / name).path)
+        """A panel, read as any other tool would. The result lasts until the panel is replaced."""
+        return self.folder.spark.read.parquet((self.folder / name).path)

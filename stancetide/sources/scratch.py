@@ -2,17 +2,19 @@
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stancetide.sources.folders import Folder
+from stancetide.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_to_free: ContextVar[list[OwnFolder]] = ContextVar("steps_to_free")
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in `spark.checkpoint.dir`.
@@ -30,10 +32,23 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new path in the shared folder that nothing else uses."""
     application = shared_folder(spark) / f"stancetide-{spark.sparkContext.applicationId}"
-    return application / f"{purpose}-{uuid.uuid4().hex}"
+    return application.fresh(purpose)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Free what is materialised inside a `with` block when the block ends."""
+    steps: list[OwnFolder] = []
+    token = _steps_to_free.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_free.reset(token)
+        for step in steps:
+            step.remove()
 
 
 @contextmanager
@@ -62,7 +77,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read column by column and tells Catalyst its true size.
     """
-    return store(rows, scratch_folder(rows.sparkSession, "step"))
+    step = scratch_folder(rows.sparkSession, "step")
+    _steps_to_free.get([]).append(step)
+    return store(rows, step)
 
 
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "stance_examples": schemas.STANCE_EXAMPLE,
     "stance_lexicon": schemas.LEXICON_ENTRY,
     "model_vocab": schemas.VOCABULARY_ENTRY,
+    "stance_transformer": schemas.record(name=schemas.STRING, model=schemas.BINARY),
     "stop_words": schemas.record(word=schemas.STRING),
     "topic_keywords": schemas.record(keyword=schemas.STRING),
     "watched_communities": schemas.record(community=schemas.STRING),

@@ -15,14 +15,21 @@ KAFKA_SCHEME = "kafka://"
 class Topic(Protocol):
     """An append-only sequence of unkeyed messages."""
 
-    def publish(self, messages: DataFrame, entry: str) -> None:
-        """Add the `value` of each row. `entry` names this set of messages across retries."""
+    def publish(self, messages: DataFrame, entry: str) -> bool:
+        """Add the `value` of each row. `entry` names this set of messages across retries.
+
+        Return whether the messages were sent.
+        """
 
     def read(self) -> DataFrame:
         """Every message so far."""
 
     def stream(self) -> DataFrame:
-        """Every message from the earliest on, as a stream."""
+        """Every message from the earliest on, as a stream.
+
+        A backlog is always one batch. Topics are not in time order, so a first part of it would
+        move the watermark past the rest.
+        """
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,13 @@ class FolderTopic:
     """
 
     folder: Folder
-    files_per_batch: int | None = None
 
-    def publish(self, messages: DataFrame, entry: str) -> None:
+    def publish(self, messages: DataFrame, entry: str) -> bool:
         """Add the `value` of each row, unless this entry was published before."""
-        if not (self.folder / entry).exists():
-            self.folder.publish(entry, messages.select(F.col("value").cast("string")).write.text)
+        if (self.folder / entry).exists():
+            return False
+        self.folder.publish(entry, messages.select(F.col("value").cast("string")).write.text)
+        return True
 
     def read(self) -> DataFrame:
         """Every message so far. A missing topic is an error, lest it pass for an empty one."""
@@ -47,10 +55,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         """Every message from the earliest on, as a stream that may start before the publisher."""
         self.folder.create()
-        reader = self.folder.spark.readStream
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._load(reader)
+        return self._load(self.folder.spark.readStream)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         return reader.text(self.folder.path, recursiveFileLookup=True).select(
@@ -67,12 +72,12 @@ class KafkaTopic:
     spark: SparkSession
     servers: str
     name: str
-    messages_per_batch: int | None = None
 
-    def publish(self, messages: DataFrame, entry: str) -> None:
+    def publish(self, messages: DataFrame, entry: str) -> bool:
         """Send the `value` of each row. Kafka cannot tell that an entry is a retry."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         messages.select("value").write.format("kafka").options(**options).mode("append").save()
+        return True
 
     def read(self) -> DataFrame:
         """Every message that the broker still holds."""
@@ -80,10 +85,7 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """Every message from the earliest on. Positions that the broker expired are skipped."""
-        reader = self.spark.readStream
-        if self.messages_per_batch:
-            reader = reader.option("maxOffsetsPerTrigger", self.messages_per_batch)
-        return self._load(reader)
+        return self._load(self.spark.readStream)
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = {
@@ -99,13 +101,8 @@ class KafkaTopic:
         )
 
 
-def open_topic(
-    spark: SparkSession, broker: str, name: str, batch_limit: int | None = None
-) -> Topic:
-    """A topic at `kafka://host:port[,host:port]`, or in a subfolder if `broker` is a path.
-
-    `batch_limit` spreads a stream's backlog over batches of that many Kafka messages, or files.
-    """
+def open_topic(spark: SparkSession, broker: str, name: str) -> Topic:
+    """A topic at `kafka://host:port[,host:port]`, or in a subfolder if `broker` is a path."""
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name, batch_limit)
-    return FolderTopic(Folder(spark, broker) / name, batch_limit)
+        return KafkaTopic(spark, broker.removeprefix(KAFKA_SCHEME), name)
+    return FolderTopic(Folder(spark, broker) / name)

@@ -12,7 +12,7 @@ from stancetide.operators.rows import last_per_key
 from stancetide.schemas import BIGINT, DATE, STRING, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable
+from stancetide.sources.keyed_table import KeyedTable, by_hash
 from stancetide.sources.scratch import cached
 from stancetide.stances import SIDES
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
@@ -31,7 +31,9 @@ class StanceSwitches:
     """
 
     def __init__(self, folder: Folder):
-        self.last_sides = KeyedTable(folder / "last_sides", _LAST_SIDE, ["author"]).create()
+        self.last_sides = KeyedTable(
+            folder / "last_sides", _LAST_SIDE, ["author"], by_hash("author")
+        ).create()
         self.transitions = AppendLog(folder / "transitions", _AUTHOR_TRANSITIONS)
 
     def start(self, envelopes: DataFrame, scorer: Scorer, options: RunOptions) -> Job:
@@ -49,7 +51,8 @@ class StanceSwitches:
         In this order a batch that is run again never counts against sides it has itself stored.
         """
         with cached(sided):
-            self.transitions.append(_count_transitions(sided, self.last_sides.read()), entry)
+            last_sides = self.last_sides.read(only=sided.select("author"))
+            self.transitions.append(_count_transitions(sided, last_sides), entry)
             self.last_sides.upsert(last_per_key(sided, "author", ARRIVAL))
 
     def read(self) -> DataFrame:
@@ -66,9 +69,8 @@ class StanceSwitches:
 
 def _count_transitions(sided: DataFrame, last_sides: DataFrame) -> DataFrame:
     message_count = sided.count()
-    active = last_sides.join(sided.select("author").distinct(), "author", "left_semi")
     # The stored sides have no arrival time, so they sort before the batch's messages.
-    timeline = sided.unionByName(active, allowMissingColumns=True)
+    timeline = sided.unionByName(last_sides, allowMissingColumns=True)
     return (
         with_previous(timeline, "author", ARRIVAL, "label", row_bound=message_count + 1)
         .where(F.col("previous").isNotNull())

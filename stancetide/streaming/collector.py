@@ -1,9 +1,12 @@
 """The collector: fetched comments and posts in, one topic of JSON messages per kind out."""
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from stancetide.functions.records import Communities
 from stancetide.operators import collection
@@ -17,6 +20,8 @@ from stancetide.sources.tables import TABLE_SCHEMAS, Tables
 from stancetide.sources.topics import Topic, open_topic
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 
+logger = logging.getLogger(__name__)
+
 COMMENTS = "comments"
 POSTS = "posts"
 
@@ -57,7 +62,10 @@ class Collector:
         self._publish(name, feed, new_entry_name())
 
     def start(self, kind: str, options: RunOptions, feed: DataFrame | None = None) -> Job:
-        """Like `run`, as a stream. The lookups of each batch see the tables as they are then."""
+        """Like `run`, as a stream. The lookups of each batch see the tables as they are then.
+
+        This suits complete tables. Where posts can come late, use a `LiveCollector`.
+        """
         name = topic_name(kind)
         feed = self.tables.stream(_FEEDS[name]) if feed is None else feed
         return for_each_batch(feed, partial(self._publish, name), options.part(name))
@@ -76,20 +84,28 @@ class Collector:
         return AppendLog(self.quarantine / name, record(TABLE_SCHEMAS[_FEEDS[name]], reason=STRING))
 
     @cached_property
-    def _gate(self) -> TopicGate:
+    def gate(self) -> TopicGate:
+        """The topic gate of the hand-kept keywords."""
         return TopicGate.from_tables(self.tables, self.stem_keywords)
 
     def _publish(self, name: str, feed: DataFrame, entry: str) -> None:
         if name == COMMENTS:
             comments, posts = self.tables.read(_FEEDS[COMMENTS]), self.tables.read(_FEEDS[POSTS])
             fetched = collection.CommentFeed(feed, comments, posts, self.communities)
-            rejected, kept = fetched.rejects(), fetched.messages(self._gate)
+            rejected, kept = fetched.rejects(), fetched.messages(self.gate)
         else:
             rejected = collection.rejected_posts(feed, self.communities)
             kept = collection.post_messages(feed, self.communities)
         messages = encode_messages(kept, _MESSAGE_SCHEMAS[name])
         writes = [
-            partial(self.rejects(name).append, rejected, entry),
-            partial(self.topic(name).publish, messages, entry),
+            partial(_write_and_log, self.rejects(name).append, rejected, entry, f"rejected {name}"),
+            partial(_write_and_log, self.topic(name).publish, messages, entry, f"published {name}"),
         ]
         side_by_side(feed.sparkSession, writes)
+
+
+def _write_and_log(write: Callable, rows: DataFrame, entry: str, what: str) -> None:
+    """Count rows while they are written. A repeated entry is neither written nor logged."""
+    counter = Observation()
+    if write(rows.observe(counter, F.count("*").alias("rows")), entry):
+        logger.info("%s: %s=%d", entry, what, counter.get["rows"])

@@ -1,4 +1,4 @@
-"""The main stream job and its variants: comment messages in, hourly totals out."""
+"""Variants of the hourly job: stored labels, changes, and closed, sliding or distinct totals."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stancetide.functions.times import utc_day, utc_hour
 from stancetide.models.scorer import Scorer
 from stancetide.operators.hourly import comment_measures, hourly_totals, labelled_messages
-from stancetide.operators.messages import arrival_order, rejected_messages
+from stancetide.operators.messages import arrival_order
 from stancetide.schemas import (
     BIGINT,
     DATE,
@@ -19,9 +19,10 @@ from stancetide.schemas import (
 )
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable, ResultTable
+from stancetide.sources.keyed_table import KeyedTable, ResultTable, by_day
+from stancetide.sources.scratch import cached
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
-from stancetide.streaming.sinks import append_to_folder, log_changes, upsert_into, with_quarantine
+from stancetide.streaming.sinks import append_to_folder, log_changes, upsert_into
 
 HOURLY_CHANGE = record(record(delivery=DATE), HOURLY_STANCE)
 LABELLED_MESSAGE = record(
@@ -36,22 +37,6 @@ SLIDING_STANCE = record(
 )
 
 
-def start_hourly_stance(
-    envelopes: DataFrame,
-    scorer: Scorer,
-    table: ResultTable,
-    options: RunOptions,
-    quarantine: Folder | None = None,
-) -> Job:
-    """Keep `table` at the hourly totals of a message stream.
-
-    A message counts until the watermark passes the end of its hour; then the hour's state is
-    released. Messages that cannot be counted go to `quarantine`, if one is given.
-    """
-    job = start_totalling(labelled_messages(envelopes, scorer), table, options.part("totals"))
-    return with_quarantine(job, rejected_messages(envelopes), quarantine, options)
-
-
 def start_totalling(labelled: DataFrame, table: ResultTable, options: RunOptions) -> Job:
     """Keep `table` at the hourly totals of a stream of messages that are labelled already."""
     return upsert_into(hourly_totals(_with_watermark(labelled, options)), table, options)
@@ -84,7 +69,7 @@ def start_closed_hours(
 
 def sliding_table(folder: Folder) -> KeyedTable:
     """The table that `start_sliding_stance` keeps."""
-    return KeyedTable(folder, SLIDING_STANCE, ["window_start", "label"])
+    return KeyedTable(folder, SLIDING_STANCE, ["window_start", "label"], by_day("window_start"))
 
 
 def start_sliding_stance(
@@ -107,11 +92,11 @@ def start_sliding_stance(
 
 def distinct_hourly_table(folder: Folder) -> KeyedTable:
     """The table that `start_distinct_hourly` keeps: hourly totals and the last batch in each."""
-    return KeyedTable(folder, record(HOURLY_STANCE, last_batch=STRING), HOURLY_KEY)
+    return KeyedTable(folder, record(HOURLY_STANCE, last_batch=STRING), HOURLY_KEY, by_day("date"))
 
 
 def start_distinct_hourly(
-    envelopes: DataFrame, scorer: Scorer, table: ResultTable, options: RunOptions
+    envelopes: DataFrame, scorer: Scorer, table: KeyedTable, options: RunOptions
 ) -> Job:
     """Keep hourly totals that count only the first message about each comment.
 
@@ -119,7 +104,9 @@ def start_distinct_hourly(
     """
 
     def add(firsts: DataFrame, batch_name: str) -> None:
-        table.upsert(_added_totals(table.read(), firsts, batch_name))
+        with cached(firsts.groupBy(*HOURLY_KEY).agg(*comment_measures())) as added:
+            stored = table.read(only=added.select(*HOURLY_KEY))
+            table.upsert(_added_totals(stored, added, batch_name))
 
     table.create()
     firsts = _first_messages(labelled_messages(envelopes, scorer))
@@ -150,13 +137,11 @@ def _first_messages(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _added_totals(stored: DataFrame, firsts: DataFrame, batch_name: str) -> DataFrame:
+def _added_totals(stored: DataFrame, added: DataFrame, batch_name: str) -> DataFrame:
     """The touched keys' totals with this batch added, unless they include it already."""
     before = stored.withColumnsRenamed({"comments_count": "old_count", "total_ups": "old_ups"})
     return (
-        firsts.groupBy(*HOURLY_KEY)
-        .agg(*comment_measures())
-        .join(before, list(HOURLY_KEY), "left")
+        added.join(before, list(HOURLY_KEY), "left")
         .where(~F.col("last_batch").eqNullSafe(batch_name))
         .selectExpr(
             *HOURLY_KEY,

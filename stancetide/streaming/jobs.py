@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stancetide.session import SHUFFLE_PARTITIONS, partitions_for, session_settings
 from stancetide.sources.folders import Folder
+from stancetide.sources.scratch import temporary_steps
 
 LIVE_INTERVAL = "5 seconds"
 WATERMARK_DELAY = "15 minutes"
@@ -40,7 +41,6 @@ _POSIX_SETTINGS = {
 }
 
 _BYTES_WORTH_A_TASK = 1 << 20
-_SMALL_INPUT_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,7 @@ class RunOptions:
     def sized_for(self, input_bytes: int) -> Self:
         """Scale down for a finite input, since each partition costs state files in every batch."""
         partitions = partitions_for(self.checkpoint.spark, input_bytes, _BYTES_WORTH_A_TASK)
-        return replace(self, partitions=partitions, state_on_disk=input_bytes > _SMALL_INPUT_BYTES)
+        return replace(self, partitions=partitions)
 
     def spark_settings(self) -> dict[str, str]:
         """The settings that a query takes from its session when it starts."""
@@ -134,12 +134,14 @@ def for_each_batch(
     """Call `handle` with each micro-batch and a name for it.
 
     A batch that is run again after a failure gets the same name, so sinks can tell. The names of
-    different checkpoints never collide, although each numbers its batches from 0.
+    different checkpoints never collide, although each numbers its batches from 0. What `handle`
+    materialises is freed after the batch.
     """
     writer_id = _writer_id(options.checkpoint)
 
     def handle_named(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"batch-{writer_id}-{batch_id:010d}")
+        with temporary_steps():
+            handle(batch, f"batch-{writer_id}-{batch_id:010d}")
 
     return start(stream.writeStream.outputMode(mode).foreachBatch(handle_named), options)
 

@@ -1,14 +1,13 @@
 """Where a stream's results go. Running a batch twice leaves each stored result as it was."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import ResultTable
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch, start
 
-_ALL_ROWS = 2**31 - 1
-
 
 def upsert_into(totals: DataFrame, table: ResultTable, options: RunOptions) -> Job:
     """Keep a streaming aggregate in a table: each changed total replaces the row with its key."""
@@ -24,7 +23,7 @@ def log_changes(totals: DataFrame, log: AppendLog, options: RunOptions, echo: bo
             # The aggregate's state only moves on if the batch is computed.
             changed.write.format("noop").mode("append").save()
         if echo:
-            log.read_entry(entry).show(_ALL_ROWS, truncate=False)
+            _print(log.read_entry(entry), entry)
 
     return for_each_batch(totals, append, options, "update")
 
@@ -44,6 +43,12 @@ def with_quarantine(
 
 
 def print_changes(stream: DataFrame, options: RunOptions) -> Job:
-    """Print each batch's new or changed rows uncut, for debugging on small input."""
-    console = stream.writeStream.format("console").options(truncate=False, numRows=_ALL_ROWS)
-    return start(console.outputMode("update"), options)
+    """Print each batch's new or changed rows uncut, for debugging."""
+    return for_each_batch(stream, _print, options, "update")
+
+
+def _print(rows: DataFrame, batch_name: str) -> None:
+    """Print a JSON line per row, fetching one partition at a time."""
+    print(batch_name)
+    for (line,) in rows.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(line)

@@ -1,17 +1,18 @@
 """Stream jobs over the feed of fetched comments."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.records import answers_comment
+from stancetide.functions.records import answers_comment, parent_comment_id
 from stancetide.functions.times import from_epoch_seconds, watermark_time
 from stancetide.operators.context import as_parents, as_threads
 from stancetide.operators.ordered import with_previous
+from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable
-from stancetide.sources.scratch import cached
+from stancetide.sources.keyed_table import KeyedTable, by_hash
+from stancetide.sources.scratch import cached, materialize_counting
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 from stancetide.streaming.sinks import upsert_into
 
@@ -32,6 +33,7 @@ _THREAD_SLOT = record(
     comments_count=BIGINT,
     total_ups=BIGINT,
 )
+_INDEX_ENTRY = record(id=STRING, retrieved_at=TIMESTAMP, entry=STRING)
 
 _FETCH = ["id", "retrieved_at"]
 
@@ -40,11 +42,13 @@ class ParentEnrichment:
     """Adds to each reply the text that its parent had when the reply was fetched.
 
     A parent can be arbitrarily old, which no stream-stream join allows. So the job keeps every
-    copy of every comment in an archive of its own, and joins each batch to that as of its time.
+    copy of every comment in an archive of its own. A batch finds its parents' copies in a narrow
+    index, and reads texts only from the archive's entries that hold one of them.
     """
 
     def __init__(self, folder: Folder):
         self.archive = AppendLog(folder / "archive", RAW_COMMENT)
+        self.index = KeyedTable(folder / "index", _INDEX_ENTRY, _FETCH, by_hash("id")).create()
         self.replies = AppendLog(folder / "replies", ENRICHED_REPLY)
 
     def start(self, feed: DataFrame, options: RunOptions) -> Job:
@@ -53,31 +57,47 @@ class ParentEnrichment:
 
     def process(self, fetched: DataFrame, entry: str) -> None:
         """Archive the copies not seen before, and write those that are replies."""
-        # A repeated row has the same fetch time, so Parquet statistics skip the older archive.
-        earliest = fetched.agg(F.min("retrieved_at")).scalar()
-        recent = self.archive.read().where(F.col("retrieved_at") >= earliest)
-        self.archive.append(fetched.distinct().join(recent, _FETCH, "left_anti"), entry)
-        replies = self.archive.read_entry(entry).where(answers_comment())
-        self.replies.append(_with_parent_as_of_fetch(replies, self.archive.read()), entry)
+        if not self.archive.has(entry):
+            known = self.index.read(only=fetched.select(*_FETCH))
+            self.archive.append(fetched.distinct().join(known, _FETCH, "left_anti"), entry)
+        new = self.archive.read_entry(entry)
+        self.index.upsert(new.withColumn("entry", F.lit(entry)))
+
+        replies = new.where(answers_comment()).select(*_FETCH, "parent_id")
+        copies = self.index.read(only=replies.select(parent_comment_id().alias("id")))
+        located, reply_count = materialize_counting(_with_copy_as_of_fetch(replies, copies))
+        entries = located.select("entry").dropna().distinct().collect()
+        texts = as_parents(
+            self.archive.read_entry(*(name for (name,) in entries)),
+            parent_retrieved_at="retrieved_at",
+            parent_content="body",
+        ).select(_copy_key(), "parent_content")
+        hot_copies = HotKeys.of(located, "copy", reply_count)
+        self.replies.append(hot_copies.lookup(located, texts, by=_FETCH), entry)
 
     def read(self) -> DataFrame:
         """All enriched replies so far."""
         return self.replies.read()
 
 
-def _with_parent_as_of_fetch(replies: DataFrame, archive: DataFrame) -> DataFrame:
-    copy = F.struct(
-        F.col("retrieved_at").alias("parent_retrieved_at"), F.col("body").alias("parent_content")
-    )
-    parents = as_parents(archive, retrieved_at="retrieved_at", copy=copy)
-    timeline = replies.select(*_FETCH, "parent_id").unionByName(
-        parents.join(replies.select("parent_id").distinct(), "parent_id", "left_semi"),
-        allowMissingColumns=True,
+def _with_copy_as_of_fetch(replies: DataFrame, copies: DataFrame) -> DataFrame:
+    """Add the `parent_retrieved_at`, archive `entry` and key of the parent's `copy` at the time."""
+    found = F.struct(F.col("retrieved_at").alias("parent_retrieved_at"), "entry")
+    parents = as_parents(copies, retrieved_at="retrieved_at", found=found)
+    timeline, row_count = materialize_counting(
+        replies.unionByName(parents, allowMissingColumns=True)
     )
     # A parent's rows have no `id` here, so they sort before replies fetched at the same instant.
-    order = ["retrieved_at", "id"]
-    looked_up = with_previous(timeline, "parent_id", order, "copy", row_bound=2 * archive.count())
-    return looked_up.where(F.col("copy").isNull()).select(*_FETCH, "parent_id", "previous.*")
+    return (
+        with_previous(timeline, "parent_id", ["retrieved_at", "id"], "found", row_count)
+        .where(F.col("found").isNull())
+        .select(*replies.columns, "previous.*")
+        .select("*", _copy_key())
+    )
+
+
+def _copy_key() -> Column:
+    return F.struct("parent_id", "parent_retrieved_at").alias("copy")
 
 
 class EarlyComments:

@@ -5,9 +5,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from stancetide.operators import collection, ordered, skew
+from stancetide.operators import ordered, skew
 from stancetide.session import build_session, session_settings
 from stancetide.sources.folders import Folder
 
@@ -44,7 +45,6 @@ def folder(spark, tmp_path) -> Folder:
 def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     """Make a few rows take the paths meant for huge, skewed tables."""
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
-    monkeypatch.setattr(collection, "LIVE_BATCH_ROWS", 0)
     monkeypatch.setattr(ordered, "ROWS_PER_WINDOW", 2)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,3 +52,22 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture
+def crash_after_write(monkeypatch):
+    """Run a job that dies after a sink has written its batch, but before Spark has noted that."""
+
+    def run(sink: type, method: str, start_job) -> None:
+        write = getattr(sink, method)
+
+        def write_and_die(*arguments):
+            write(*arguments)
+            raise RuntimeError("simulated crash")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(sink, method, write_and_die)
+            with pytest.raises(StreamingQueryException, match="simulated crash"):
+                start_job().wait()
+
+    return run

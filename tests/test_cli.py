@@ -10,7 +10,8 @@ from stancetide.cli import main, parse_arguments
 from stancetide.operators.archives import CommentArchive
 from stancetide.plans.catalog import all_queries
 from stancetide.schemas import RAW_COMMENT
-from stancetide.sources.dumps import Dumps
+from stancetide.sources.append_log import AppendLog
+from stancetide.sources.dumps import DAMAGED_LINE, Dumps
 from stancetide.sources.keyed_table import hourly_table
 from tests.builders import awkward_tables, comment, frame, post, write_tables
 from tests.comparing import rows_of
@@ -28,10 +29,13 @@ def run(spark, tmp_path):
 
 def test_from_the_feed_to_the_dashboard(spark, run, tmp_path):
     comments = [comment("c1"), comment("c2", body="never", subreddit="Elsewhere", ups=4)]
-    write_tables(tmp_path / "data", raw_comments=comments, raw_submissions=[post("p1")])
+    everything = {"raw_submissions": [post("p1")], "watched_communities": [{"community": "All"}]}
+    write_tables(tmp_path / "data", raw_comments=comments, **everything)
 
-    run("collect comments --data @data --broker @topics --quarantine @bad --communities all")
-    run("hourly --data @data --source @topics --table @t --quarantine @bad --checkpoint @c --once")
+    stream = "--data @data --quarantine @bad --checkpoint @c --once --partitions 2"
+    run(f"collect comments {stream} --broker @topics")
+    run(f"hourly {stream} --source @topics --table @t --report @report --publish-to @panels")
+    assert spark.read.parquet(str(tmp_path / "panels" / "hourly_stance")).count() == 2
     run("relabel --data @data --source @topics --table @t --model subword")
     run("repair --data @data --source @topics --table @t --model subword --out @fixes")
     run("backfill --data @data --table @t --model subword")
@@ -56,16 +60,21 @@ def test_a_mistyped_input_is_not_taken_for_an_empty_one(run, folder, tmp_path, l
 
 def test_a_saved_model_is_found_by_its_folder(spark, run, tmp_path):
     write_tables(tmp_path / "data", **awkward_tables(seed=7))
-    run("train --data @data --method transformer --save-to @model --out @trained")
+    run("train --data @data --save-to @model --out @trained")
     run("evaluate --data @data --model @model --out @evaluated")
     trained = spark.read.parquet(str(tmp_path / "trained"))
     assert rows_of(spark.read.parquet(str(tmp_path / "evaluated"))) == rows_of(trained)
 
 
-def test_dumps_are_imported(spark, run, folder):
+def test_dumps_are_imported_despite_damaged_lines(spark, run, folder, tmp_path):
     Dumps(folder / "dumps", RAW_COMMENT).write(frame(spark, [comment("c1")] * 2, RAW_COMMENT))
-    run("import-dumps --dumps @dumps --archive @archive")
-    assert CommentArchive(folder / "archive").read().count() == 1
+    # Made-up damage around one sound line.
+    lines = [b'{"id": "cut', b'{"id": "c2", "retrieved_at": "2024-03-18T10:00:00"}', b"", b"{}"]
+    (tmp_path / "dumps" / "day=2024-03-18" / "more.json").write_bytes(b"\n".join(lines))
+    run("import-dumps --dumps @dumps --archive @archive --quarantine @bad")
+    assert rows_of(CommentArchive(folder / "archive").read().select("id")) == [("c1",), ("c2",)]
+    damaged = AppendLog(folder / "bad" / "dumps", DAMAGED_LINE).read().drop("file")
+    assert rows_of(damaged) == [(lines[0], "malformed"), (b"{}", "incomplete")]
 
 
 def test_a_query_prints_its_result(run, tmp_path, capsys):

@@ -3,12 +3,16 @@
 import pytest
 
 from stancetide.operators.archives import CommentArchive, PostArchive
+from stancetide.operators.collection import CommentFeed
 from stancetide.operators.topic import TopicGate
 from stancetide.schemas import RAW_COMMENT, RAW_POST
 from stancetide.sources.dumps import Dumps
+from stancetide.sources.keyed_table import KeyedTable
 from stancetide.sources.tables import Tables
+from stancetide.sources.topics import FolderTopic
 from stancetide.streaming.collector import Collector
 from stancetide.streaming.jobs import RunOptions
+from stancetide.streaming.live_collector import LiveCollector, joint_feed
 from stancetide.streaming.posts import start_post_archive
 from tests.builders import Inbox, at, comment, frame, moment, post, write_tables
 from tests.comparing import rows_of
@@ -53,6 +57,52 @@ def test_comments_are_filtered_enriched_or_rejected(collector_of):
     ]
 
 
+def test_posts_that_no_wanted_comment_needs_never_reach_the_gate(spark):
+    class WatchedGate(TopicGate):
+        def apply(self, posts, text):
+            assert rows_of(posts.select("id")) == [("p1",)]
+            return super().apply(posts, text)
+
+    feed = [comment("c1"), comment("c2", link_id="t3_p2", subreddit="Elsewhere")]
+    comments = frame(spark, feed, RAW_COMMENT)
+    posts = frame(spark, [post("p1"), post("p2"), post("p3")], RAW_POST)
+    fetched = CommentFeed(comments, comments, posts, ["Harbour"])
+    assert fetched.messages(WatchedGate(["velmar"], [])).count() == 1
+
+
+def test_a_comment_before_its_post_is_published_once_across_crashes(
+    spark, collector_of, folder, tmp_path, crash_after_write
+):
+    comments = Inbox(spark, tmp_path / "comments", RAW_COMMENT)
+    posts, collector = Inbox(spark, tmp_path / "posts", RAW_POST), collector_of(["harbour"])
+    options = RunOptions(folder / "checkpoint", interval=None, partitions=2)
+
+    def start():
+        feed = joint_feed(comments.stream, posts.stream)
+        return LiveCollector(collector, folder / "archive").start(feed, options)
+
+    early = comment("early", parent_id="t1_parent")
+    comments.deliver([early, early, comment("orphan", link_id="t3_p9"), comment("x", author=None)])
+    start().wait()
+    assert collector.published("comments").isEmpty()
+    comments.deliver([comment("parent", body="question", subreddit="Elsewhere")])
+    posts.deliver([post("p1", retrieved_at=moment(at(30)))])
+    crash_after_write(FolderTopic, "publish", start)
+    crash_after_write(KeyedTable, "delete", start)
+    posts.deliver([post("p1", title="Edited", retrieved_at=moment(at(60)))])
+    start().wait()
+
+    assert rows_of(collector.published("comments").select("id")) == [("early",), ("early",)]
+    assert rows_of(collector.rejects("comments").read()["id", "reason"]) == [("x", "no_author")]
+    outcomes = LiveCollector(collector, folder / "archive").outcomes()
+    columns = "id", "outcome", "day(decided_on)", "parent_content", "submission_title"
+    assert rows_of(outcomes.selectExpr(*columns)) == [
+        *[("early", "published", 19, "question", "Velmar votes")] * 2,
+        ("orphan", "waiting", None, None, None),
+        ("x", "no_author", 18, None, None),
+    ]
+
+
 def test_both_names_of_posts_add_to_one_topic(collector_of, folder):
     collector = collector_of("all", raw_submissions=[post("p1"), post("p2", author=None)])
     collector.run("posts")

@@ -3,18 +3,19 @@
 import random
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.sql import functions as F
 
-from stancetide.models import attention
 from stancetide.models.loading import load_scorer
 from stancetide.models.trained import LOGISTIC, Settings, train
-from stancetide.models.transformer import TransformerScorer
-from stancetide.operators import training
+from stancetide.operators import themes, training
 from stancetide.operators.evaluation import predict
-from stancetide.operators.hourly import labelled_messages
-from stancetide.plans import learning
+from stancetide.operators.hourly import hourly_totals, labelled_messages
+from stancetide.plans import labels, learning
 from stancetide.plans.inputs import Inputs
+from stancetide.session import session_settings
+from stancetide.sources.keyed_table import hourly_table
 from stancetide.stances import STANCES
 from tests.builders import awkward_tables, comment, post, write_tables
 from tests.comparing import rows_of
@@ -95,44 +96,55 @@ def test_a_trained_model_labels_a_stream_as_it_labels_a_table(spark, awkward):
     assert rows_of(streamed.select("msg_id", "label")) == rows_of(in_batch)
 
 
-def test_the_attention_gradient_matches_finite_differences():
-    draw = np.random.default_rng(0)
-    start = attention.warm_start(np.zeros((6, 3)), start_piece=0, max_length=5, seed=0)
-    weights = {name: draw.normal(0, 0.3, tensor.shape) for name, tensor in start.items()}
-    inputs = attention.Sequences(*map(np.array, ([0, 3, 3, 5, 1, 0, 1], [0, 5, 7], [2, 1])))
-    classes = np.array([2, 0])
+def test_a_word_of_a_single_example_counts(spark):
+    rows = [("rare", "for", "train"), ("unique", "against", "train")]
+    scorer = train(examples(spark, rows))
+    assert rows_of(predict(examples(spark, rows), scorer)["text", "prediction", "split_name"]) == rows
 
-    def loss(name: str, change: np.ndarray) -> float:
-        logits, _ = attention.forward(weights | {name: weights[name] + change}, inputs)
-        return np.mean(np.log(np.exp(logits).sum(axis=1)) - logits[[0, 1], classes])
 
-    gradients = attention.loss_gradient(weights, inputs, classes)
-    for name, tensor in weights.items():
-        step = draw.normal(0, 1e-6, tensor.shape)
-        expected = (loss(name, step) - loss(name, -step)) / 2
-        assert (gradients[name] * step).sum() == pytest.approx(expected, rel=1e-5), name
-
-
-def test_the_transformer_starts_as_the_pretrained_model(awkward):
-    start = TransformerScorer.from_pretrained(awkward.subword_model)
-    text = F.col("text")
-    for own, pretrained in awkward.examples.select(
-        start.scores(text), awkward.subword_model.scores(text)
-    ).collect():
-        assert own == pytest.approx(pretrained, abs=1e-9)
-
-
-def test_fine_tuning_beats_the_pretrained_model_on_held_out_examples(spark, sample):
-    before = accuracy(training.held_out_predictions(sample.examples, sample.subword_model))
-    assert accuracy(learning.fine_tune_stance_transformer(spark, sample.data_dir)) > before + 0.02
-
-
-def test_the_transformer_labels_every_message_by_its_greatest_logit(spark, awkward):
-    labelled = rows_of(learning.transformer_stance_labels(spark, awkward.data_dir))
-    bodies = rows_of(awkward.messages.select("msg_id", "body"))
-    for (msg_id, *logits, _, label), (expected_id, body) in zip(labelled, bodies, strict=True):
-        assert msg_id == expected_id
-        assert label == ("unlabelled" if body is None else STANCES[np.argmax(logits)])
+def test_the_served_model_mostly_agrees_with_the_word_list_and_keeps_its_totals(
+    spark, sample, folder, monkeypatch
+):
+    monkeypatch.setattr(Inputs, "work", folder)
+    served = learning.stream_label_trained_model(spark, sample.data_dir).select("msg_id", "label")
+    messages = sample.labelled.withColumnRenamed("label", "truth").join(served, "msg_id")
+    assert accuracy(messages.where("body IS NOT NULL").withColumnRenamed("label", "prediction")) > 0.55
+    assert rows_of(hourly_table(folder / "hourly").read()) == rows_of(hourly_totals(messages))
+
+
+def test_the_transformer_scores_each_message_as_it_would_alone(spark, sample_tables):
+    small = Inputs(spark, str(sample_tables / "sf0.001"))
+    model = onnxruntime.InferenceSession(bytes(small.read("stance_transformer").first().model))
+    encoded = dict(labels.encode_corpus(spark, small.data_dir)["msg_id", "input_ids"].collect())
+    labelled = rows_of(learning.transformer_stance_labels(spark, small.data_dir))
+    assert len(labelled) == small.messages.count()
+    for msg_id, *logits, class_id, label in labelled:
+        if msg_id not in encoded:
+            assert (*logits, class_id, label) == (None, None, None, None, "unlabelled")
+            continue
+        places = np.searchsorted(small.encoder.piece_ids, [encoded[msg_id]])
+        ((alone,),) = model.run(None, {"input_ids": places, "attention_mask": np.ones_like(places)})
+        assert logits == pytest.approx(alone, abs=1e-4)
+        assert (class_id, label) == (np.argmax(logits), STANCES[np.argmax(logits)])
+
+
+def test_themes_do_not_depend_on_partitioning(spark, sample_tables):
+    small = Inputs(spark, str(sample_tables / "sf0.001"))
+    posts = small.posts.groupBy(F.concat(F.lit("t3_"), "id").alias("link_id")).agg(
+        F.min("title").alias("title"), F.min("selftext").alias("selftext")
+    )
+
+    def learned(partitions: int) -> list[tuple]:
+        settings = {
+            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+        with session_settings(spark, settings):
+            comments = small.comments.repartition(partitions)
+            return rows_of(themes.learn_themes(posts, comments, small.stop_words, 4).threads)
+
+    alone = learned(1)
+    assert alone == learned(4) and len({theme for _, theme in alone}) >= 4
 
 
 def test_themes_never_mix_threads_with_unrelated_words(spark, tmp_path):
@@ -150,11 +162,11 @@ def test_themes_never_mix_threads_with_unrelated_words(spark, tmp_path):
             comments.append(comment(f"c{number}-{reply}", link_id=f"t3_p{number}", body=body))
     data_dir = write_tables(tmp_path, raw_submissions=posts, raw_comments=comments)
 
-    themes = learning.discussion_themes(spark, data_dir).collect()
+    found = learning.discussion_themes(spark, data_dir).collect()
 
-    assert sum(theme.threads for theme in themes) == 40
-    assert sum(theme.comments for theme in themes) == len(comments)
-    for theme in themes:
+    assert sum(theme.threads for theme in found) == 40
+    assert sum(theme.comments for theme in found) == len(comments)
+    for theme in found:
         assert theme.leaning in (1, -1)
         foreign = subjects["never" if theme.leaning == 1 else "agreed"]
         assert not set(theme.typical_stems.split(", ")) & set(foreign)
@@ -162,5 +174,5 @@ def test_themes_never_mix_threads_with_unrelated_words(spark, tmp_path):
 
 def test_a_thread_without_shared_words_has_no_theme_but_is_still_counted(spark, tmp_path):
     data_dir = write_tables(tmp_path, raw_submissions=[post("p1")], raw_comments=[comment("c1")])
-    themes = learning.discussion_themes(spark, data_dir)
-    assert rows_of(themes.select("theme", "threads", "comments")) == [(0, 1, 1)]
+    found = learning.discussion_themes(spark, data_dir)
+    assert rows_of(found.select("theme", "threads", "comments")) == [(0, 1, 1)]

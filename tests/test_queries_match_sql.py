@@ -90,6 +90,9 @@ STATEMENTS = {
     streams.stream_hourly_stance: hourly_sql.HOURLY_STANCE,
     streams.stream_feed_to_hourly_stance: streams_sql.HOURLY_STANCE_OF_FEED,
     streams.stream_late_data: streams_sql.HOURLY_STANCE_WITHOUT_LATE,
+    streams.stream_job_report: streams_sql.DELIVERY_REPORT,
+    streams.stream_publish_dashboard: streams_sql.PUBLISHED_TOTALS,
+    streams.stream_collect_with_retry: streams_sql.LIVE_COLLECTOR_OUTCOMES,
     streams.stream_update_log: streams_sql.HOURLY_CHANGES,
     streams.stream_closed_hours: streams_sql.CLOSED_HOURS,
     streams.stream_distinct_hourly_stance: streams_sql.DISTINCT_HOURLY_STANCE,
@@ -116,6 +119,9 @@ TEXT_HEAVY = [
 
 # These return rows even without input, or start loops and streams that must cope with none.
 SENSITIVE_TO_EMPTY = [
+    streams.stream_collect_with_retry,
+    streams.stream_job_report,
+    streams.stream_publish_dashboard,
     collection.collect_comments,
     collection.merge_submission_archive,
     messages.watermark_loss,

@@ -1,15 +1,16 @@
 """The properties of plans and partitions that let jobs grow with the cluster."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from stancetide.operators import graphs
-from stancetide.operators.hourly import hourly_totals, labelled_messages
+from stancetide.operators.hourly import labelled_messages
 from stancetide.operators.ordered import with_previous
 from stancetide.operators.skew import HotKeys
-from stancetide.plans import audience, collection, threads, words
+from stancetide.plans import audience, collection, hourly, threads, words
 from stancetide.plans.threads_sql import AUTHOR_INFLUENCE
 from stancetide.schemas import ENVELOPE
 from stancetide.session import partitions_for, session_settings
@@ -32,11 +33,19 @@ def plan_of(capsys):
     return explain
 
 
-def test_hourly_totals_stay_in_the_jvm_and_shuffle_only_partial_sums(spark, data_dir, plan_of):
-    log = spark.read.schema(ENVELOPE).parquet(f"{data_dir}/comment_topic.parquet")
-    plan = plan_of(hourly_totals(labelled_messages(log, lexicon_scorer(spark))))
-    assert plan.count("Exchange") == 1
-    assert "partial_count" in plan and "ReadSchema: struct<value:binary>" in plan
+@pytest.mark.parametrize("one_file", [False, True])
+def test_hourly_totals_stay_in_the_jvm_and_shuffle_only_partial_sums(
+    spark, data_dir, tmp_path, plan_of, one_file
+):
+    """A log in fewer files than there are cores is dealt out first, to keep all cores busy."""
+    files = 1 if one_file else spark.sparkContext.defaultParallelism
+    for name in ("comment_topic.parquet", "stance_lexicon.parquet"):
+        rows = spark.read.parquet(f"{data_dir}/{name}")
+        rows.repartition(files).write.parquet(str(tmp_path / name))
+    plan = plan_of(hourly.hourly_stance(spark, str(tmp_path)))
+    assert plan.count("Exchange") - plan.count("REPARTITION_BY_NUM") == 1
+    assert one_file or "REPARTITION" not in plan and "ReadSchema: struct<value:binary>" in plan
+    assert "partial_count" in plan
     assert "Python" not in plan and "Join" not in plan
 
 
@@ -64,6 +73,13 @@ def test_fixed_partitions_grow_with_the_data_up_to_the_session_setting(spark):
         assert [partitions_for(spark, size, 1) for size in sizes] == [1, cores, 4000, 5000]
 
 
+def test_parents_are_looked_up_where_their_latest_copies_were_found(spark, data_dir, plan_of):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(collection.parent_context(spark, data_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) == 3 and sum("body" in columns for columns in shuffled) == 1
+
+
 def test_coverage_reads_no_text(spark, data_dir, plan_of):
     plan = plan_of(threads.thread_coverage(spark, data_dir), "formatted")
     assert "body" not in plan and "selftext" not in plan

@@ -2,6 +2,7 @@
 
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
@@ -48,12 +49,48 @@ def test_deletes_survive_compaction_and_a_key_can_return(spark, table):
     table.merge(upserts=counts(spark, d=4), deletes=counts(spark, a=0, b=0))
     assert not table.superseded()
     table.upsert(counts(spark, b=5))
-    assert len(table.superseded()) == 1
+    assert len(table.superseded()) == 3
     table.upsert(counts(spark, c=6))
     assert rows_of(table.read()) == [("b", 5), ("c", 6), ("d", 4)]
     assert not any(table.superseded()[0] in name for name in table.read().inputFiles())
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, table):
+    table.upsert(spark.range(50_000).selectExpr("sha(string(id)) AS key", "id AS total"))
+    base, first_row = set(table.read().inputFiles()), table.read().where("total = 0")
+    table.delete(first_row)
+    for total in range(6):
+        table.upsert(counts(spark, a=-total))
+    assert base < set(table.read().inputFiles())
+    assert rows_of(table.read().where("total <= 0")) == [("a", -5)]
+    assert len(table.folder.names()) == 4
+
+
+def test_only_what_a_writer_wrote_itself_is_freed(spark, table):
+    for total in range(3):
+        table.upsert(counts(spark, a=total))
+    KeyedTable(table.folder, COUNTS, ["key"]).compact()
+    assert len(table.superseded()) == 3
+    table.compact()
+    assert not table.superseded() and rows_of(table.read()) == [("a", 2)]
+
+
+def test_an_empty_change_leaves_no_commit(spark, table, tmp_path):
+    table.upsert(counts(spark))
+    assert not table.folder.names() and not list((tmp_path / "_pending").iterdir())
+
+
+def test_a_lookup_reads_only_the_days_that_it_needs(spark, folder, tmp_path):
+    table, today = hourly_table(folder), hourly(spark, neutral=(2, 5), against=(1, 1))
+    table.upsert(today.withColumn("date", F.timestamp_seconds(F.lit(0))).union(today))
+    table.upsert(hourly(spark, neutral=(3, 6)))
+    # Made-up damage, which any read of the other day would trip over.
+    (other_day,) = tmp_path.glob("*/part=0/*.parquet")
+    other_day.write_text("not Parquet")
+    wanted = today.where("label = 'neutral'").select("date", "label")
+    assert rows_of(table.read(only=wanted)) == rows_of(hourly(spark, neutral=(3, 6)))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(counts(spark, a=1))
     with pytest.raises(SparkRuntimeException):
@@ -66,7 +103,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 def test_a_log_entry_is_written_once(spark, folder):
     log = AppendLog(folder, COUNTS)
     written = [log.append(counts(spark, a=1), entry) for entry in ("first", "first", "second")]
-    assert written == [True, False, True]
+    assert list(map(bool, written)) == [True, False, True]
     assert log.read().count() == 2
 
 
@@ -127,6 +164,15 @@ def test_a_refresh_replaces_all_panels_and_they_agree(spark, folder):
         assert rows_of(panels.read(name).agg(F.sum("comments"))) == [(7,)]
 
 
+def test_a_fixed_path_holds_just_the_current_panel_across_restarts(spark, folder, tmp_path):
+    first_run, second_run = PanelStore(folder), PanelStore(folder)
+    for total, panels in enumerate([first_run, first_run, second_run, second_run]):
+        panels.replace({"totals": counts(spark, a=total)})
+        assert pq.read_table(tmp_path / "totals").to_pylist() == [{"key": "a", "total": total}]
+    (left_by_first_run,) = (tmp_path / "_superseded").iterdir()
+    assert pq.read_table(left_by_first_run)["total"].to_pylist() == [1]
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).path.removeprefix("file:") in name for name in files)

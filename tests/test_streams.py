@@ -3,17 +3,21 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
+from stancetide.operators.hourly import hourly_totals, labelled_messages
 from stancetide.operators.messages import REJECTED_MESSAGE
 from stancetide.schemas import ENVELOPE, HOURLY_STANCE, RAW_COMMENT, RAW_POST
 from stancetide.sources.append_log import AppendLog
+from stancetide.sources.folders import Folder
 from stancetide.sources.keyed_table import KeyedTable, hourly_table
+from stancetide.sources.scratch import materialize
 from stancetide.sources.topics import open_topic
 from stancetide.streaming import hourly
 from stancetide.streaming.authors import StanceSwitches
 from stancetide.streaming.jobs import RunOptions, for_each_batch
+from stancetide.streaming.reports import JobReport
 from stancetide.streaming.sinks import print_changes
+from stancetide.streaming.stance_job import start_hourly_stance
 from stancetide.streaming.threads import EarlyComments, ParentEnrichment, ThreadBursts
 from tests.builders import (
     Inbox,
@@ -49,25 +53,6 @@ def once(folder) -> RunOptions:
     return RunOptions(folder / "checkpoint", interval=None, partitions=2, state_on_disk=False)
 
 
-@pytest.fixture
-def crash_after_write(monkeypatch):
-    """Run a job that dies after a sink has written its batch, but before Spark has noted that."""
-
-    def run(sink: type, method: str, start_job) -> None:
-        write = getattr(sink, method)
-
-        def write_and_die(*arguments):
-            write(*arguments)
-            raise RuntimeError("simulated crash")
-
-        with monkeypatch.context() as patch:
-            patch.setattr(sink, method, write_and_die)
-            with pytest.raises(StreamingQueryException, match="simulated crash"):
-                start_job().wait()
-
-    return run
-
-
 def messages_at(*times: float) -> list[dict]:
     return envelopes(payload(timestamp=time) for time in times)
 
@@ -84,12 +69,12 @@ def test_a_message_counts_until_the_watermark_closes_its_hour(topic, scorer, fol
         ([at(10, 30), at(11, 1)], {10: 2, 11: 3}),
     ]
     live = replace(once, interval="0 seconds")
-    with hourly.start_hourly_stance(topic.stream, scorer, table, live) as job:
+    with start_hourly_stance(topic.stream, scorer, table, live) as job:
         for times, expected in script:
             topic.deliver(messages_at(*times))
             job.catch_up()
             assert counts_by_hour(table.read()) == expected
-        state = job.queries[0].lastProgress.stateOperators[0]
+        state = job.queries[-1].lastProgress.stateOperators[0]
         assert state.numRowsTotal == 1
 
 
@@ -101,7 +86,7 @@ def test_totals_and_watermark_survive_a_crash(
     options = replace(once, state_on_disk=state_on_disk)
 
     def start():
-        return hourly.start_hourly_stance(topic.stream, scorer, table, options, quarantine)
+        return start_hourly_stance(topic.stream, scorer, table, options, quarantine)
 
     # The last message is made-up damage.
     topic.deliver(messages_at(at(10), at(11, 30)) + envelopes([b"\xff{"]))
@@ -112,7 +97,7 @@ def test_totals_and_watermark_survive_a_crash(
     start().wait()
 
     assert counts_by_hour(table.read()) == {10: 1, 11: 2}
-    rejected = spark.read.schema(REJECTED_MESSAGE).parquet(quarantine.path)
+    rejected = AppendLog(quarantine, REJECTED_MESSAGE).read()
     assert rows_of(rejected.select("value", "reason")) == [(b"\xff{", "malformed")]
     assert not spark.streams.active
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
@@ -140,21 +125,80 @@ def test_changes_can_be_printed_uncut(topic, scorer, folder, once, capsys):
     assert capsys.readouterr().out.count(long_name) == 30
 
 
-def test_any_stream_can_go_to_the_console(topic, once):
+def test_any_stream_can_go_to_the_console(topic, once, capsys):
     topic.deliver(messages_at(at(10), at(11)))
-    job = print_changes(topic.stream.selectExpr("string(value)"), once)
-    job.wait()
-    sink = job.queries[0].lastProgress.sink
-    assert "Console" in sink.description and sink.numOutputRows == 2
+    print_changes(topic.stream.selectExpr("string(value)"), once).wait()
+    assert capsys.readouterr().out.count("Harbour") == 2
 
 
-def test_a_topic_can_be_consumed_in_limited_batches(spark, folder, once):
-    topic = open_topic(spark, folder.path, "comments", batch_limit=1)
+@pytest.mark.parametrize("interval", [None, "0 seconds"])
+def test_a_backlog_of_mixed_hours_is_read_once_and_counted_whole(
+    spark, scorer, folder, once, interval
+):
+    topic, table = open_topic(spark, folder.path, "comments"), hourly_table(folder / "hourly")
+    mixed = frame(spark, messages_at(*(at(hour % 23) for hour in range(40))), ENVELOPE)
     for entry in ("first", "first", "second"):
-        topic.publish(frame(spark, messages_at(at(10)), ENVELOPE).coalesce(1), entry)
-    sizes = []
-    for_each_batch(topic.stream(), lambda batch, _: sizes.append(batch.count()), once).wait()
-    assert sizes == [1, 1]
+        topic.publish(mixed.repartition(5), entry)
+    assert len(topic.read().inputFiles()) == 10
+
+    options = replace(once, interval=interval)
+    with start_hourly_stance(topic.stream(), scorer, table, options, folder / "bad") as job:
+        job.catch_up()
+    assert rows_of(table.read()) == rows_of(hourly_totals(labelled_messages(topic.read(), scorer)))
+    assert sum(counts_by_hour(table.read()).values()) == 80
+    sources = job.queries[-1].lastProgress.sources
+    assert not any(topic.folder.path in source.description for source in sources)
+
+
+def test_each_delivery_is_reported_once_despite_a_crash(
+    topic, scorer, folder, once, crash_after_write, caplog
+):
+    def start():
+        table, report = hourly_table(folder / "hourly"), JobReport(folder / "report")
+        return start_hourly_stance(topic.stream, scorer, table, once, report=report)
+
+    caplog.set_level("INFO", "stancetide")
+    # The first delivery is made-up damage.
+    topic.deliver(envelopes([b"{", payload(timestamp=None), payload(subreddit=None)], at(1)))
+    start().wait()
+    topic.deliver(envelopes([payload(), payload(timestamp=at(12), id=None)], at(25)))
+    start().wait()
+    topic.deliver(envelopes([payload(), payload(), payload(timestamp=at(11, 1))], at(49)))
+    crash_after_write(KeyedTable, "upsert", start)
+    topic.deliver(envelopes([payload(timestamp=at(11, 2))], at(73)))
+    start().wait()
+
+    report = [(day.day, *figures) for day, *figures in rows_of(JobReport(folder / "report").read())]
+    assert report == [
+        (18, 3, 1, 1, 1, 0, 0, 0, None, 0),
+        (19, 2, 0, 0, 0, 0, 2, 2, None, 1),
+        (20, 3, 0, 0, 0, 2, 1, 1, moment(at(11, 45)), 2),
+        (21, 1, 0, 0, 0, 0, 1, 1, moment(at(11, 45)), 3),
+    ]
+    assert "late=2, counted=1" in caplog.text
+
+
+def test_staged_messages_are_freed_once_they_are_totalled(topic, scorer, folder, once):
+    live = replace(once, interval="0 seconds")
+    with start_hourly_stance(topic.stream, scorer, hourly_table(folder / "hourly"), live) as job:
+        for _ in range(3):
+            topic.deliver(messages_at(at(10)))
+            job.catch_up()
+            assert len((once.checkpoint / "staged").names()) == 1
+
+
+def test_scratch_space_does_not_grow_with_the_batches(spark, topic, once):
+    files = []
+    live = replace(once, interval="0 seconds")
+
+    def handle(batch, _):
+        files.extend(materialize(batch).inputFiles())
+
+    with for_each_batch(topic.stream, handle, live) as job:
+        for _ in range(20):
+            topic.deliver(messages_at(at(10)))
+            job.catch_up()
+    assert len(files) == 20 and not any(Folder(spark, name).exists() for name in files)
 
 
 def test_an_hour_is_appended_once_when_it_closes(spark, topic, scorer, folder, once):
@@ -218,6 +262,16 @@ def test_a_reply_gets_its_parent_as_fetched_by_then(feed, folder, once, crash_af
     ]
 
 
+def test_a_batch_reads_only_the_archive_entries_that_hold_its_parents(spark, folder, tmp_path):
+    enrichment = ParentEnrichment(folder)
+    for name in ("needed", "unneeded"):
+        enrichment.process(frame(spark, [comment(name, body=name)], RAW_COMMENT), name)
+    # Made-up damage, which any read of the entry would trip over.
+    (tmp_path / "archive" / "unneeded" / "broken.parquet").write_text("not Parquet")
+    enrichment.process(frame(spark, [comment("reply", parent_id="t1_needed")], RAW_COMMENT), "last")
+    assert rows_of(enrichment.read().select("id", "parent_content")) == [("reply", "needed")]
+
+
 def test_either_feed_may_arrive_first_and_repeats_add_no_match(
     spark, feed, folder, once, tmp_path, crash_after_write
 ):
