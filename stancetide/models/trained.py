@@ -41,8 +41,8 @@ class Settings:
     """
 
     kind: str = NAIVE_BAYES
-    strength: float = 15.0
-    comment_weight: int = 4
+    strength: float = 40.0
+    comment_weight: int = 8
     features: int = 1 << 17
 
     def __post_init__(self):
@@ -102,10 +102,10 @@ def train(
     """Learn `truth`, which must be one of the labels, from `text`."""
     extractor = _word_extractor()
     with cached(extractor.transform(examples).select("truth", *_WORD_COLUMNS)) as words:
-        learned = _labels_with_examples(words, labels)
-        classifier = _fit_classifier(words, learned, settings)
+        sizes = _class_sizes(words, labels)
+        classifier = _fit_classifier(words, sizes, settings)
     pipeline = PipelineModel([extractor, *classifier.stages])
-    return TrainedScorer(pipeline, tuple(labels), learned, settings)
+    return TrainedScorer(pipeline, tuple(labels), list(sizes), settings)
 
 
 def out_of_fold_predictions(
@@ -121,10 +121,10 @@ def out_of_fold_predictions(
 
     def predict_fold(fold: int) -> DataFrame:
         held_out = F.col("fold") == fold
-        learned = _labels_with_examples(words.where(~held_out), labels)
-        prediction = name_at(F.col("prediction").cast("int"), learned).alias("prediction")
+        sizes = _class_sizes(words.where(~held_out), labels)
+        prediction = name_at(F.col("prediction").cast("int"), list(sizes)).alias("prediction")
         predictions = [
-            _fit_classifier(words.where(~held_out), learned, settings)
+            _fit_classifier(words.where(~held_out), sizes, settings)
             .transform(words.where(held_out))
             .select(F.lit(index).alias("candidate"), "fold", "truth", prediction)
             for index, settings in enumerate(candidates)
@@ -155,29 +155,39 @@ def _word_extractor() -> SQLTransformer:
     )
 
 
-def _labels_with_examples(examples: DataFrame, labels: Sequence[str]) -> list[str]:
-    present = examples.agg(*(F.bool_or(F.col("truth") == label) for label in labels)).first()
-    if not any(present):
+def _class_sizes(words: DataFrame, labels: Sequence[str]) -> dict[str, list[int]]:
+    """The number of comment words and of context words of each label that has examples."""
+    counts = (F.sum(F.size(name)) for name in _WORD_COLUMNS)
+    totals = words.where(F.col("truth").isin(*labels)).groupBy("truth").agg(*counts)
+    found = {label: sizes for label, *sizes in totals.collect()}
+    if not found:
         raise ValueError("there are no examples to learn from")
-    return [label for label, has_examples in zip(labels, present) if has_examples]
+    return {label: found[label] for label in labels if label in found}
 
 
-def _fit_classifier(words: DataFrame, labels: list[str], settings: Settings) -> PipelineModel:
+def _fit_classifier(
+    words: DataFrame, sizes: dict[str, list[int]], settings: Settings
+) -> PipelineModel:
+    """Classes are weighted to equal amounts of text, or smoothing would favour the wordiest."""
+    amounts = [1 + settings.comment_weight * own + context for own, context in sizes.values()]
+    class_weights = F.lit([sum(amounts) / len(amounts) / amount for amount in amounts])
     weighted = f"flatten(array_repeat(comment_words, {settings.comment_weight})) || context_words"
     stages = [
         SQLTransformer(statement=f"SELECT *, {weighted} AS terms FROM __THIS__"),
         HashingTF(numFeatures=settings.features, inputCol="terms", outputCol="features"),
         _estimator(settings),
     ]
-    classes = words.withColumn("class", F.array_position(F.lit(labels), F.col("truth")) - 1.0)
+    number = F.array_position(F.lit(list(sizes)), F.col("truth")).cast("int") - 1
+    classes = words.withColumns({"class": number * 1.0, "weight": class_weights[number]})
     return Pipeline(stages=stages).fit(classes)
 
 
 def _estimator(settings: Settings) -> Estimator:
     if settings.kind == NAIVE_BAYES:
-        return NaiveBayes(labelCol="class", smoothing=settings.strength)
+        return NaiveBayes(labelCol="class", weightCol="weight", smoothing=settings.strength)
     return LogisticRegression(
         labelCol="class",
+        weightCol="weight",
         family="multinomial",
         regParam=settings.strength,
         standardization=False,

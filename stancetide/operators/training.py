@@ -18,10 +18,10 @@ TRAIN = "train"
 TEST = "test"
 
 CANDIDATES = (
-    Settings(strength=1.0, comment_weight=1),
-    Settings(strength=5.0, comment_weight=1),
+    Settings(strength=15.0, comment_weight=1),
     Settings(strength=4.0, comment_weight=4),
-    Settings(strength=20.0, comment_weight=4),
+    Settings(strength=15.0, comment_weight=4),
+    Settings(strength=40.0, comment_weight=8),
 )
 
 TUNING_RESULT = record(
