@@ -18,6 +18,7 @@ from stancetide.sources.scratch import materialize, materialize_counting
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _ATTEMPTS_PER_RETRY = 8
+_MOST_ATTEMPTS = 400
 
 
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
@@ -57,10 +58,11 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     A candidate is refused if it is an original or already assigned. Among entities that want the
     same one, the least gets it. The others try again, and their choice widens until all succeed.
+    Only IPv4 addresses can run out, and then the job fails rather than reuse one.
     """
     kind = F.col("entity.kind")
     waiting, assigned, attempts = entities.select("entity", "style"), [], range(1)
-    while True:
+    while attempts.start < _MOST_ATTEMPTS:
         taken = reduce(
             DataFrame.union,
             (earlier.select("candidate") for earlier in assigned),
@@ -86,6 +88,7 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             chosen = reduce(DataFrame.union, assigned)
             return chosen.select("entity", F.col("candidate.identity").alias("surrogate"))
         attempts = range(attempts.stop, attempts.stop + _ATTEMPTS_PER_RETRY)
+    raise ValueError(f"no unused surrogate is left for {waiting_count} entities")
 
 
 def _edits(affected: DataFrame, key: bytes) -> DataFrame:

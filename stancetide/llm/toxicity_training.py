@@ -61,14 +61,17 @@ def labelled_sample(
     drawn = (
         docs.select("doc_id", whole_text().alias("text"))
         .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .where(F.octet_length("text") <= max_bytes)
         .groupBy("text")
         .agg(*strongest_labels)
         .withColumn("lot", F.xxhash64("text"))
     )
     with cached(drawn):
-        sizes = drawn.select("lot", "toxic", F.octet_length("text").alias("bytes")).toPandas()
-        by_class = sizes.sort_values("lot").groupby("toxic")["bytes"]
-        fitting = sizes[(by_class.cumsum() <= max_bytes).sort_index()].groupby("toxic")["lot"].max()
+        sizes = drawn.select("lot", "toxic", F.octet_length("text").cast("bigint").alias("bytes"))
+        sizes = sizes.orderBy("lot").limit(2 * max_rows).toArrow().to_pandas()
+        by_class = sizes.groupby("toxic")["bytes"]
+        within = (by_class.cumsum() <= max_bytes) & (by_class.cumcount() < max_rows)
+        fitting = sizes[within].groupby("toxic")["lot"].max()
         fits = [f"toxic = {label} AND lot <= {last}" for label, last in fitting.items()]
         sample = drawn.where(" OR ".join(fits) or "false").toArrow()
     return sample.sort_by("lot").select(["text", *label_columns])
@@ -83,7 +86,7 @@ def fit_tagger(sample: pa.Table) -> ToxicityTagger:
     if "toxic_spans" in sample.column_names:
         label_words = _words_in_spans
     else:
-        label_words = partial(_blamed_words, _cues(reader, sample))
+        label_words = partial(_blamed_words, *_cues(reader, sample))
 
     def labelled() -> Iterator[tuple[Words, np.ndarray]]:
         for rows, words in _batches(reader, sample):
@@ -131,13 +134,19 @@ def _words_in_spans(rows: pa.Table, words: Words) -> np.ndarray:
     return tags
 
 
-def _blamed_words(cues: np.ndarray, rows: pa.Table, words: Words) -> np.ndarray:
-    has_cue = (numbers_in(cues, words.spelling) >= 0).any(axis=0)
-    return has_cue & (rows["toxic"].to_numpy() == 1)[words.text]
+def _blamed_words(
+    sure_cues: np.ndarray, doubtful_cues: np.ndarray, rows: pa.Table, words: Words
+) -> np.ndarray:
+    """The words with a cue. Doubtful ones are spared where unrelated sure ones explain the text."""
+    sure = (numbers_in(sure_cues, words.spelling) >= 0).any(axis=0)
+    doubtful = (numbers_in(doubtful_cues, words.spelling) >= 0).any(axis=0)
+    explained_otherwise = np.setdiff1d(words.text[sure], words.text[sure & doubtful])
+    blamed = sure | (doubtful & ~np.isin(words.text, explained_otherwise))
+    return blamed & (rows["toxic"].to_numpy() == 1)[words.text]
 
 
-def _cues(reader: WordReader, sample: pa.Table) -> np.ndarray:
-    """The hashes of the words and prefixes that make texts toxic.
+def _cues(reader: WordReader, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words and prefixes that make texts toxic: those in no clean text, and others.
 
     Those come first that lean to toxic texts more than chance allows for so many candidates. Then
     the texts left are explained greedily; the other words of an explained text earn nothing.
@@ -160,7 +169,7 @@ def _cues(reader: WordReader, sample: pa.Table) -> np.ndarray:
         if gains.max() < _LEAST_GAIN:
             break
         chosen[gains.argmax()] = True
-    return hashes[chosen]
+    return hashes[chosen & (in_clean == 0)], hashes[chosen & (in_clean > 0)]
 
 
 def _distinct_texts(reader: WordReader, sample: pa.Table, label: int) -> Iterator[np.ndarray]:
