@@ -9,7 +9,10 @@ from typing import Self
 # Groups of HTML elements.
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _FORMATTING = {*"b big em font i mark s small strike strong sub sup tt u".split()}
-_INLINE = {*"a abbr bdi bdo cite code data del dfn ins kbd label q ruby samp span time var".split()}
+_INLINE = {
+    *"a abbr acronym bdi bdo cite code data del dfn ins kbd label nobr picture q".split(),
+    *"rp rt ruby samp span time var".split(),
+}
 _INVISIBLE = {
     *"audio button canvas iframe noscript object script select style svg".split(),
     *"template textarea title video".split(),
@@ -76,6 +79,7 @@ class _Reader(HTMLParser):
         # Each open element, with the block-level element that its text belongs to.
         self._open = [(self.elements[0], self.elements[0])]
         self._open_tags = Counter()
+        self._in_link = False
         self._text, self._prose = [], []
 
     def handle_starttag(self, tag, attrs):
@@ -98,6 +102,8 @@ class _Reader(HTMLParser):
             self.elements.append(element)
         self._open.append((element, element if is_block else parent))
         self._open_tags[tag] += 1
+        if tag == "a":
+            self._in_link = "href" in attributes
 
     def handle_endtag(self, tag):
         if self._open_tags[tag]:
@@ -107,7 +113,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data):
         if not self._open[-1][0].hidden:
             self._text.append(data)
-            if not self._open_tags["a"]:
+            if not self._in_link:
                 self._prose.append(data)
 
     def close(self):
@@ -123,6 +129,7 @@ class _Reader(HTMLParser):
         if element is block_element:
             self._end_block()
         element.end = len(self.blocks)
+        self._in_link &= element.tag != "a"
         self._open.pop()
         if self._open:
             self._open_tags[element.tag] -= 1

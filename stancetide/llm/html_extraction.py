@@ -49,8 +49,8 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     def extract(block: pa.Array) -> pa.Array:
         return pa.array([main_text(html, threshold) for html in block.to_pylist()], pa.string())
 
-    extracted = pages.withColumn("text", blockwise(whole_text("html"), lambda: extract, pa.string()))
-    return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
+    text = blockwise(whole_text("html"), lambda: extract, pa.string())
+    return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
@@ -98,8 +98,11 @@ class _Path:
             self.boxes.add(box)
 
     def ratio(self, total: float) -> float:
-        """The geometric mean of a total per node and per box. Comments each have their own box."""
-        return total / math.sqrt(self.nodes * len(self.boxes))
+        """A weighted geometric mean of a total per node and per box.
+
+        An article's paragraphs share one box, whereas every comment or teaser has its own.
+        """
+        return total / (self.nodes**0.25 * len(self.boxes) ** 0.75)
 
 
 def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
@@ -114,7 +117,10 @@ def _tag_paths(elements: list[Element]) -> dict[Element, _Path]:
 
 
 def _smooth(
-    elements: list[Element], blocks: list[Block], article: Element | None, ratios: dict[_Path, float]
+    elements: list[Element],
+    blocks: list[Block],
+    article: Element | None,
+    ratios: dict[_Path, float],
 ) -> dict[_Path, float]:
     """Raise each path towards the best one whose box it lies in, unless it is mostly links.
 

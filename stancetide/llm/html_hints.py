@@ -1,6 +1,7 @@
 """What a page's markup says about where its article is."""
 
 import re
+from collections.abc import Callable, Iterable
 from itertools import accumulate
 
 from stancetide.llm.html_blocks import Block, Element
@@ -16,16 +17,17 @@ _PARAGRAPH_CHARS = 80
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_FURNITURE_WORDS = {
-    *"ad ads adsense adslot advert advertisement advertising banner promo sponsor sponsored".split(),
+_COMMENT_WORDS = {*"comment commentlist comments discussion replies reply respond".split()}
+_FURNITURE_WORDS = _COMMENT_WORDS | {
+    *"ad ads adslot advert advertisement advertising banner promo sponsor sponsored".split(),
     *"alert consent cookie cookies disclaimer gdpr modal newsletter notice popup subscribe".split(),
     *"breadcrumb breadcrumbs menu nav navbar navigation pager pagination toolbar topbar".split(),
-    *"byline complementary contentinfo copyright foot footer masthead".split(),
-    *"comment commentlist comments discussion replies reply respond".split(),
+    *"byline complementary contentinfo copyright foot footer legal masthead signup".split(),
     *"aside recommended related share sharing side sidebar social widget".split(),
 }
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Names such as "has-sidebar" or "tag-cookies" describe the page, not the element.
 _STATE_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
@@ -38,18 +40,13 @@ def weigh_elements(
     furniture = _furniture(elements, blocks)
     others = [element for element in elements if element not in furniture]
     prose = [0 if block.element in furniture else len(block.prose) for block in blocks]
-    before = [0, *accumulate(prose)]
-    paragraphs_before = [0, *accumulate(length >= _PARAGRAPH_CHARS for length in prose)]
-
-    def size(element: Element) -> int:
-        return before[element.end] - before[element.start]
+    size, paragraphs = _totals(prose), _totals(length >= _PARAGRAPH_CHARS for length in prose)
 
     def surroundings(headline: Element) -> Element:
-        needed, region = _SURROUNDING_SHARE * (before[-1] - size(headline)), headline
-        while (
-            size(region) - size(headline) < needed
-            and paragraphs_before[region.end] - paragraphs_before[headline.end] < 2
-        ):
+        needed, region = _SURROUNDING_SHARE * (size(elements[0]) - size(headline)), headline
+        while size(region) - size(headline) < needed:
+            if paragraphs(region) - paragraphs(headline) >= 2:
+                break
             region = region.parent
         return region
 
@@ -57,14 +54,15 @@ def weigh_elements(
     headline = min(headlines, key=lambda one: size(surroundings(one)), default=None)
     region = surroundings(headline) if headline else elements[0]
 
-    def is_the_article(element: Element) -> bool:
-        """Teasers and comments are often marked as articles too, but lack headline or size."""
-        return (headline is not None and element.holds(headline)) or 2 * size(element) > size(region)
-
+    # Teasers are often marked as articles too, but have neither the headline nor the size.
     marked = [one for one in others if one.tag in ("article", "main") and size(one)]
+    likely = [one for one in marked if 2 * size(one) > size(region)]
     if headline:
-        marked = [one for one in marked if size(one) > size(headline) or len(marked) == 1]
-    likely = marked if len(marked) == 1 and not headline else filter(is_the_article, marked)
+        likely += [one for one in marked if one.holds(headline)]
+        likely += [one for one in others if one.holds(region) and _words(one) & _ARTICLE_WORDS]
+        likely = [one for one in likely if one.holds(headline)] or likely
+    elif len(marked) == 1:
+        likely = marked
     article = min(likely, key=size, default=None)
 
     outside = _OUTSIDE_ARTICLE if article else _FAR_FROM_HEADLINE
@@ -73,27 +71,61 @@ def weigh_elements(
 
 
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements marked as furniture and all inside them, except for wrappers of the page.
+    """The elements marked as furniture, and all inside them.
 
-    A wrapper, such as a form around everything, holds a headline or `main` and most of the prose.
-    An article's own header is no furniture either.
+    An article's own header is none, but an article within an article is a comment. Neither is a
+    wrapper of the page, such as a form around everything or a menu that was never closed.
     """
-    before = [0, *accumulate(len(block.prose) for block in blocks)]
-    with_landmark = set()
-    for element in reversed(elements):
-        if element.tag in ("h1", "main") or element in with_landmark:
-            with_landmark.update((element, element.parent))
-
-    furniture, in_article = set(), set()
+    size = _totals(len(block.prose) for block in blocks)
+    holds_headline, holds_main, holds_article = (
+        _holders(elements, tag) for tag in ("h1", "main", "article")
+    )
+
+    def is_wrapper(element: Element, words: set[str]) -> bool:
+        with_headline, with_article = element in holds_headline, element in holds_article
+        if element in holds_main or (with_headline and with_article):
+            return True
+        if words & (_HEADER_WORDS | _COMMENT_WORDS) or 2 * size(element) <= size(elements[0]):
+            return False
+        around_all = element.tag == "form" and element.holds(elements[0]) and len(blocks) > 2
+        return with_headline or with_article or around_all
+
+    furniture, in_story, in_article = set(), set(), set()
     for element in elements:
-        names = _STATE_NAME.sub("", element.names)
-        words = {element.tag, *map(str.lower, _NAME_WORD.findall(names))}
-        if words & _ARTICLE_WORDS or element.tag == "main" or element.parent in in_article:
+        words = _words(element)
+        if words & _ARTICLE_WORDS or element.tag == "main" or element.parent in in_story:
+            in_story.add(element)
+        if element.tag == "article" or element.parent in in_article:
             in_article.add(element)
-        is_header = words & _HEADER_WORDS and element not in in_article
-        is_marked = is_header or element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS
-        has_most = 2 * (before[element.end] - before[element.start]) > before[-1]
-        is_wrapper = has_most and element in with_landmark and not is_header
-        if element.parent in furniture or (is_marked and not is_wrapper):
+        is_marked = (
+            element.tag in _FURNITURE_TAGS
+            or words & _FURNITURE_WORDS
+            or (words & _HEADER_WORDS and element not in in_story)
+        )
+        is_nested = element.tag == "article" and element.parent in in_article
+        if (
+            element.parent in furniture
+            or (is_nested and element not in holds_headline)
+            or (is_marked and not is_wrapper(element, words))
+        ):
             furniture.add(element)
     return furniture
+
+
+def _words(element: Element) -> set[str]:
+    names = _NAME_WORD.findall(_STATE_NAME.sub("", element.names)) if element.names else ()
+    return {element.tag, *map(str.lower, names)}
+
+
+def _holders(elements: list[Element], tag: str) -> set[Element]:
+    """The elements that are or contain one with this tag."""
+    holders = set()
+    for element in reversed(elements):
+        if element.tag == tag or element in holders:
+            holders.update((element, element.parent))
+    return holders
+
+
+def _totals(per_block: Iterable[int]) -> Callable[[Element], int]:
+    before = [0, *accumulate(per_block)]
+    return lambda element: before[element.end] - before[element.start]

@@ -83,7 +83,8 @@ def _identify(sentence: Column, sentences: Mapping[str, str], cue: str) -> Colum
 
     # A list number such as "2." is no sentence.
     unknown = F.when(sentence.rlike(r"\p{L}{2}"), F.array(F.lit(_OTHER))).otherwise(F.array())
-    return F.coalesce(F.when(sentence.rlike(cue), let(normalise_sentence(sentence), known)), unknown)
+    identified = F.when(sentence.rlike(cue), let(normalise_sentence(sentence), known))
+    return F.coalesce(identified, unknown)
 
 
 def _findings(identifiers: Column, rules: Sequence[Rule]) -> Column:

@@ -172,12 +172,8 @@ def _runs_by_suffix(ordered: DataFrame) -> DataFrame:
     There is one per interval that holds the suffix, and so at most one per character needed.
     """
     members, member_count = materialize_counting(_intervals(ordered))
-    intervals = materialize(
-        members.groupBy("interval").agg(
-            F.struct(F.min("shared").alias("n_lines"), F.min("source").alias("source")).alias("run"),
-            F.count("*").alias("size"),
-        )
-    )
+    run = F.struct(F.min("shared").alias("n_lines"), F.min("source").alias("source")).alias("run")
+    intervals = materialize(members.groupBy("interval").agg(run, F.count("*").alias("size")))
     hot = HotKeys.counted(intervals, "interval", "size", member_count)
     joined = hot.lookup(members, intervals, "inner", by=["key"])
     return joined.groupBy("key").agg(F.collect_set("run").alias("runs"))
@@ -195,11 +191,11 @@ def _intervals(ordered: DataFrame) -> DataFrame:
         .withColumn("depth", F.explode(F.sequence("least_lines", "most_lines")))
         .withColumn("opens", F.when(~goes_on, F.col("place")))
     )
-    earlier = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = materialize(
         cells.groupBy("depth", "block")
         .agg(F.max("opens").alias("opens"))
-        .select("depth", "block", F.max("opens").over(earlier).alias("left_open"))
+        .select("depth", "block", F.max("opens").over(before).alias("left_open"))
     )
     in_block = Window.partitionBy("depth", "block").orderBy("place")
     start = F.coalesce(F.max("opens").over(in_block), "left_open")

@@ -34,12 +34,10 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """
     if not key:
         raise ValueError("the key must not be empty")
-    row, text = F.struct("*"), whole_text()
+    other_columns, text = F.struct("*").withField("text", F.lit("")), whole_text()
     affected = materialize(
         docs.where(has_entity(text))
-        .select(
-            row.withField("text", F.lit("")).alias("row"), F.inline(F.array(split_at_entities(text)))
-        )
+        .select(other_columns.alias("row"), F.inline(F.array(split_at_entities(text))))
         .withColumn("number", F.monotonically_increasing_id())
     )
     woven = F.zip_with("gaps", "edits.mention", lambda gap, mention: F.concat_ws("", gap, mention))
@@ -101,9 +99,8 @@ def _edits(affected: DataFrame, key: bytes) -> DataFrame:
         .where("lead IS NOT NULL")
         .withColumn("entity", F.struct(kind, surrogates.identity(kind, value).alias("identity")))
     )
-    entities = materialize(
-        mentions.groupBy("entity").agg(F.min("style").alias("style"), F.count("*").alias("mentions"))
-    )
+    measures = F.min("style").alias("style"), F.count("*").alias("mentions")
+    entities = materialize(mentions.groupBy("entity").agg(*measures))
     hot = HotKeys.counted(entities, "entity", "mentions", mention_count)
     chosen = assign_surrogates(entities.where("entity.kind IS NOT NULL"), key)
     replaced = hot.lookup(mentions, chosen, by=["number", "pos"]).fillna({"surrogate": ""})

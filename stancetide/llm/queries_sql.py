@@ -14,7 +14,8 @@ BENCHMARK_OVERLAP = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words FROM benchmark),
 windows AS (
-    SELECT item_id, least(len(words), 10) AS size, array_to_string(words[start:start + 9], ' ') AS run
+    SELECT item_id, least(len(words), 10) AS size,
+        array_to_string(words[start:start + 9], ' ') AS run
     FROM (SELECT *, unnest(range(1, greatest(len(words) - 8, 2))) AS start FROM items)
     WHERE len(words) > 0
 ),

@@ -93,7 +93,8 @@ def propose(key: bytes, kind: Column, original: Column, style: Column, attempt:
             .otherwise(_scrambled(seed, F.concat(original, padding)))
         )
 
-    return let(hmac_sha256(key, F.concat_ws(":", kind, attempt.cast("string"), original)), from_seed)
+    message = F.concat_ws(":", kind, attempt.cast("string"), original)
+    return let(hmac_sha256(key, message), from_seed)
 
 
 def hmac_sha256(key: bytes, message: Column) -> Column:
@@ -221,7 +222,7 @@ def _iban(seed: Column, original: Column) -> Column:
 def _ipv4(seed: Column, original: Column, keep_widths: Column) -> Column:
     def redrawn(octet: Column, place: Column) -> Column:
         width = F.when(keep_widths, F.length(octet)).otherwise(0)
-        least, choices = F.get(F.lit([0, 0, 10, 100]), width), F.get(F.lit([256, 10, 90, 156]), width)
+        least, choices = F.lit([0, 0, 10, 100])[width], F.lit([256, 10, 90, 156])[width]
         return (least + _draw(seed, place, choices)).cast("string")
 
     return F.array_join(F.transform(F.split(original, r"\."), redrawn), ".")

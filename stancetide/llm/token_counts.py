@@ -142,7 +142,7 @@ class TokenLedger:
         return self._read(self.folder.names()[-1:], "totals")
 
     def documents(self) -> DataFrame:
-        """The current `tokens` of each document, with its `doc_id`, `source`, `lang`, `tokenizer`."""
+        """The current `source`, `lang` and `tokens` of each `doc_id` and `tokenizer`."""
         return _net(self._history(self.folder.names()), "doc_id").drop("documents")
 
     def _reversals(self, commits: list[str], latest: DataFrame, counter: TokenCounter) -> DataFrame:

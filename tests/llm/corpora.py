@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use on the way, and one that needs quoting.
-_CLASHING = "row key digest number doc place repeat lines cuts kept mentions gaps pos col a.b".split()
+_CLASHING = "row key digest number doc place repeat lines cuts kept mentions gaps pos a.b".split()
 
 
 def documents(

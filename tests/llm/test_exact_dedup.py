@@ -21,7 +21,8 @@ ROWS = [
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir, corpus_sql):
-    assert_same(queries.exact_duplicate_groups(spark, corpus_dir), corpus_sql(EXACT_DUPLICATE_GROUPS))
+    result = queries.exact_duplicate_groups(spark, corpus_dir)
+    assert_same(result, corpus_sql(EXACT_DUPLICATE_GROUPS))
 
 
 @pytest.mark.parametrize("max_frequent", [1, 5, 10_000])

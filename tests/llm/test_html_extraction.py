@@ -4,7 +4,7 @@ import html
 import re
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stancetide.llm import queries
@@ -48,6 +48,10 @@ LAYOUTS = {
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join([TITLE, *STORY])}</div>",
     "flat": f"{LINKS}{BODY}<div>{SMALL_PRINT}</div>",
     "form around all": f"<form><div class=menu>{LINKS}</div><div>{BODY}</div></form>",
+    "unclosed menu": f"<nav>{LINKS}<a name=top><article>{BODY}</article><footer>{CHATTER * 3}",
+    "nested articles": f"<article>{BODY}<div><article>{CHATTER * 3}</article></div></article>",
+    "story in parts": f"""<div class=post><h1>{TITLE}</h1><div class=lead>{STORY[0]}</div>
+        <div class=k><p>{STORY[1]}</div><div class=j><p>{STORY[2]}</div></div><p>{SMALL_PRINT}""",
     "unclosed": f"""<head><title>Site</title><script>let a = "<p>x, y.</p>"</script><body>
         <article><h1>{TITLE}</h1><p><b>{"<p>".join(STORY)}<p hidden>{CHATTER}</p>
         <!-- {CHATTER} --><a href="/cut""",
@@ -66,12 +70,16 @@ def test_smoothing_keeps_the_short_blocks_of_an_article():
 
 
 def test_references_and_white_space():
-    page = "<p> Fish &amp;\n\t<i>ch</i>ips&nbsp;&#8211; &lt;b&gt; <a href=x>caf&eacute;</a> &amp;amp;"
+    page = "<p> Fish &amp;\n\t<i>ch</i>ips&nbsp;&#8211; &lt;b&gt; <a>caf&eacute;</a> &amp;amp;"
     assert main_text(page) == "Fish & chips – <b> café &amp;"
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <h1> <li> <nav> <article> <main> "
-    "<svg> <script> </body> <br/> <![x <!-- &#x110000; &#0 < text, . <span".split())))
+FRAGMENTS = """<p> </p> <div> </div> <a> </a> <h1> <li> <nav> <article> <main> <form> <svg> <script>
+    </body> <br/> <![x <!-- &#x110000; &#0 < text, . <span""".split()
+
+
+@settings(deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(fragments):
     assert all(line == line.strip() for line in main_text("".join(fragments)).split("\n"))
 

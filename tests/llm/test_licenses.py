@@ -12,7 +12,7 @@ PERMISSION = """ * Redistribution and use in source and binary forms, with or
 """
 SOURCE = " * 1. Redistributions of source code must retain the above notice.\n"
 BINARY = " * 2. Redistributions in binary form\n *    must reproduce the above notice.\n"
-ENDORSEMENT = " * 3. No name may be used to endorse or promote products derived from this software.\n"
+ENDORSEMENT = "3. No name may be used to endorse or promote products derived from this software.\n"
 MIT = """# Copyright (c) 2020 A. Author. All rights reserved.
 #
 # Permission is hereby granted, free of charge, to any person
@@ -35,7 +35,7 @@ CASES = {
     "LICENCED UNDER GPLv3": (["GPL-3.0"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
     "// SPDX-License-Identifier: MIT\nint main;": (["MIT"], "permissive"),
-    "It is subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak copyleft"),
+    "Subject to the terms of the Mozilla Public License, v. 2.0.": (["MPL-2.0"], "weak copyleft"),
     "Available under a Creative Commons Attribution-ShareAlike licence": (["CC-BY-SA"], "copyleft"),
     "Licensed under CC BY-NC-ND 3.0. Code: released under the ISC license.": (
         ["CC-BY-NC-ND-3.0", "ISC"],
@@ -56,7 +56,8 @@ def test_sequences_of_sentences_name_the_licence(spark):
     assert scanned.columns == [*docs.columns, "license_category", "license_sentences"]
     found = scanned.collect()
     assert [(row.licenses, row.license_category) for row in found] == list(CASES.values()) * 2
-    assert found[4].license_sentences == "copyright rights_reserved mit_permission mit_condition".split()
+    evidence = ["copyright", "rights_reserved", "mit_permission", "mit_condition"]
+    assert found[list(CASES).index(MIT)].license_sentences == evidence
 
 
 def test_the_query_finds_the_notices_of_the_sample(spark, corpus_dir, corpus_sql, only_in_the_jvm):

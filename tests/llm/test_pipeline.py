@@ -57,4 +57,5 @@ def test_the_run_chains_the_stages(spark, data_dir):
 
 
 def test_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, documents(spark, []), [], [])).isEmpty()
+    data_dir = write_corpus(tmp_path, documents(spark, []), [], [])
+    assert corpus_pipeline.run(spark, data_dir).isEmpty()

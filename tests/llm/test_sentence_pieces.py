@@ -48,7 +48,7 @@ def without_byte_fallback(model) -> None:
     del model.pieces[3:259]
 
 
-def test_the_query_matches_the_library_and_round_trips(spark, corpus_dir, corpus_sql, byte_pair_model):
+def test_the_query_matches_the_library(spark, corpus_dir, corpus_sql, byte_pair_model):
     library = SentencePieceProcessor(model_file=str(byte_pair_model))
     ids, texts = zip(*rows_of(corpus_sql("SELECT doc_id, text FROM documents")))
     result = queries.document_pieces(spark, corpus_dir)

@@ -43,15 +43,16 @@ def test_every_kind_of_file_counts_whole_odd_texts(spark, counter, plain_count):
     pieces = SentencePieceProcessor(model_file=str(tokenizer_path("piece_bpe_32k.model")))
     names = "byte_bpe_50k.json", "piece_bpe_32k.model"
     others = (TokenCounter.from_file(tokenizer_path(name)) for name in names)
-    counted = docs.limit(len(texts) - 1).select("text", *(one.count(whole_text()) for one in others))
+    shorter = docs.where(F.col("doc_id") < len(texts) - 1)
+    counted = shorter.select("text", *(one.count(whole_text()) for one in others))
     for text, *counts in counted.collect():
         assert counts == [plain_count(text), len(pieces.encode(text or ""))]
 
 
 def test_totals_follow_inserts_revisions_and_deletes(spark, folder, counter, plain_count):
     batches = [
-        [(1, "a b c", "web", "en", False), (2, None, None, None, None), (3, "x", "web", "de", False)],
-        [(1, "a b c d e", "web", "en", False), (3, "x", "books", "de", False), (9, "", "", "", True)],
+        [(1, "a", "web", "en", False), (2, None, None, None, None), (3, "x", "web", "de", False)],
+        [(1, "a b c", "web", "en", False), (3, "x", "books", "de", False), (9, "", "", "", True)],
         [(1, None, None, None, True), (2, "filled in", None, None, False)],
         [(1, "back again", "web", "en", False), (3, None, None, None, True)],
     ]

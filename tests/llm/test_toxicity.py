@@ -83,7 +83,8 @@ def test_spans_give_the_offsets_even_at_the_end_of_a_long_text(spark, tagger):
     texts = {1: clean, 2: f"{clean}, SNORGLE! Calm. (грумпель)"}
     calm, rude = score_toxicity(documents(spark, texts), tagger).orderBy("doc_id").collect()
     assert calm.score < 0.3 < rude.score and not calm.toxic_spans
-    assert [rude.text[span.start : span.end] for span in rude.toxic_spans] == ["SNORGLE", "грумпель"]
+    offending = [rude.text[span.start : span.end] for span in rude.toxic_spans]
+    assert offending == ["SNORGLE", "грумпель"]
 
 
 def test_odd_rows(spark, tagger):
@@ -91,7 +92,8 @@ def test_odd_rows(spark, tagger):
     docs = with_clashing_columns(documents(spark, rows), "score")
     scores = dict(score_toxicity(docs, tagger).select("text", "score").collect())
     assert scores[None] == scores[""] == 0
-    assert rows_of(drop_toxic(docs, tagger)) == [row for row in rows_of(docs) if row[1] != "snorgle"]
+    clean = [row for row in rows_of(docs) if row[1] != "snorgle"]
+    assert rows_of(drop_toxic(docs, tagger)) == clean
 
 
 def test_marked_spans_teach_that_context_matters(spark):
@@ -102,7 +104,8 @@ def test_marked_spans_teach_that_context_matters(spark):
         rows.append((number, f"{before}{phrase} {prose(draw, 5)}"))
         marks.append((number, 0, []) if number % 3 else (number, 1, [(start, start + 12)]))
     schema = "doc_id long, toxic int, toxic_spans array<struct<start: long, end: long>>"
-    model = fit_tagger(labelled_sample(documents(spark, rows), spark.createDataFrame(marks, schema)))
+    spans = spark.createDataFrame(marks, schema)
+    model = fit_tagger(labelled_sample(documents(spark, rows), spans))
     asked = documents(spark, {1: "you utter turnip you", 2: "a boiled turnip is an utter delight"})
     found = score_toxicity(asked, model).select("doc_id", "toxic_spans.start", "toxic_spans.end")
     assert rows_of(found) == [(1, [4], [16]), (2, [], [])]
