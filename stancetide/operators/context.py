@@ -51,5 +51,5 @@ def with_parent_context(fetched: DataFrame) -> DataFrame:
     hot_parents = HotKeys.of(fetched.select(parent.alias("parent")), "parent")
     joined = hot_parents.lookup_apart(comments.withColumn("parent", parent), parents)
     kind = F.when(~answers_comment(), "post").when(F.col("found"), "comment").otherwise("missing")
-    content = F.when(answers_comment(), F.col("parent_content"))
-    return joined.select(*fetched.columns, content.alias("parent_content"), kind.alias("parent_kind"))
+    content = F.when(answers_comment(), F.col("parent_content")).alias("parent_content")
+    return joined.select(*fetched.columns, content, kind.alias("parent_kind"))

@@ -152,13 +152,14 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         others = [name for name in (*self.schema.names, _DELETED) if name not in self.keys]
-        return versions.groupBy(*self.keys).agg(*(self.current(name).alias(name) for name in others))
+        values = [self.current(name).alias(name) for name in others]
+        return versions.groupBy(*self.keys).agg(*values)
 
     def _markers(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.keys, F.lit(True).alias(_DELETED))
 
     def _commit(self, changes: DataFrame) -> None:
-        """Changes are always computed, as a stream's state depends on it; empty ones are dropped."""
+        """Even empty changes are computed, as a stream's state needs that, but are not kept."""
         draft = self._draft(changes)
         if not draft.names():
             draft.remove()

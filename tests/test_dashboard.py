@@ -76,7 +76,8 @@ def test_subtotals_count_a_shared_hour_once(spark):
 
 
 def test_the_rolling_share_follows_the_clock_over_quiet_hours(spark):
-    totals = hourly(spark, (0, "Mill", "for", 6), (23, "Mill", "against", 2), (24, "Mill", "for", 2))
+    rows = [(0, "Mill", "for", 6), (23, "Mill", "against", 2), (24, "Mill", "for", 2)]
+    totals = hourly(spark, *rows)
     assert by_hour(dashboard.rolling_share(totals).drop("subreddit", "label")) == [
         (0, 6, 6, 1.0),
         (23, 2, 8, 0.25),

@@ -98,8 +98,8 @@ def test_a_trained_model_labels_a_stream_as_it_labels_a_table(spark, awkward):
 
 def test_a_word_of_a_single_example_counts(spark):
     rows = [("rare", "for", "train"), ("unique", "against", "train")]
-    scorer = train(examples(spark, rows))
-    assert rows_of(predict(examples(spark, rows), scorer)["text", "prediction", "split_name"]) == rows
+    predicted = predict(examples(spark, rows), train(examples(spark, rows)))
+    assert rows_of(predicted["text", "prediction", "split_name"]) == rows
 
 
 def test_the_served_model_mostly_agrees_with_the_word_list_and_keeps_its_totals(
@@ -108,7 +108,8 @@ def test_the_served_model_mostly_agrees_with_the_word_list_and_keeps_its_totals(
     monkeypatch.setattr(Inputs, "work", folder)
     served = learning.stream_label_trained_model(spark, sample.data_dir).select("msg_id", "label")
     messages = sample.labelled.withColumnRenamed("label", "truth").join(served, "msg_id")
-    assert accuracy(messages.where("body IS NOT NULL").withColumnRenamed("label", "prediction")) > 0.55
+    with_body = messages.where("body IS NOT NULL")
+    assert accuracy(with_body.withColumnRenamed("label", "prediction")) > 0.55
     assert rows_of(hourly_table(folder / "hourly").read()) == rows_of(hourly_totals(messages))
 
 

@@ -89,7 +89,8 @@ def test_top_comments_use_the_last_message_and_break_ties_by_id(messages):
 def test_an_author_counts_once_for_the_stance_voiced_most(messages):
     said = [("ada", "never"), ("ada", "never"), ("ada", "agreed"), (None, "never")]
     said += [("bo", "never"), ("bo", "agreed"), ("cy", "agreed")]
-    log = messages(*(payload(id=str(n), author=who, body=body) for n, (who, body) in enumerate(said)))
+    sent = (payload(id=str(n), author=who, body=body) for n, (who, body) in enumerate(said))
+    log = messages(*sent)
     assert [row[1:] for row in rows_of(audience.stance_by_activity(log))] == [
         ("for", 1, 1, 1),
         ("against", 1, 3, 2),
