@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Protocol, Self
+from typing import NamedTuple, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from stancetide.functions.times import utc_day
 from stancetide.schemas import BOOLEAN, HOURLY_KEY, HOURLY_STANCE, INT, STRING, conform, record
 from stancetide.sources.folders import Folder, OwnFolder
 
-HASH_PARTS = 16
+_HASH_BUCKETS = 4096
 
 _COMMITS = "commits"
 _PART = "part"
+_BUCKET = "bucket"
 _DELETED = "is_deleted"
 
 # Older commits are merged again only with newer ones that have this share of their size.
@@ -35,22 +36,29 @@ class ResultTable(Protocol):
         """The current row of each key, or of those that match a row of key columns in `only`."""
 
 
-def by_day(time_key: str) -> Column:
-    """One part per UTC day, for tables whose changes are mostly recent."""
-    return F.unix_date(utc_day(time_key))
+class Filing(NamedTuple):
+    """Where a key's rows are kept: in the subfolder `part`, in files sorted by `bucket`."""
 
+    part: Column
+    bucket: Column
 
-def by_hash(key: str, parts: int = HASH_PARTS) -> Column:
-    """A fixed number of parts, for tables whose keys have no useful order."""
-    return F.pmod(F.hash(key), F.lit(parts))
+
+def by_day(time_key: str) -> Filing:
+    """One subfolder per UTC day, for tables whose changes are mostly recent."""
+    return Filing(F.unix_date(utc_day(time_key)), F.lit(0))
+
+
+def by_hash(key: str) -> Filing:
+    """Hash buckets, which reads skip by Parquet's statistics. Subfolders would mean tiny files."""
+    return Filing(F.lit(0), F.pmod(F.hash(key), F.lit(_HASH_BUCKETS)))
 
 
 class KeyedTable:
     """A result table on plain Parquet, for one writer at a time and any number of readers.
 
     A write adds one folder with the changed rows only, so its cost does not grow with the table,
-    and appears whole or not at all. A read takes the newest row of each key. Rows are filed under
-    a `part`, an integer that follows from their key, so that a lookup skips the other parts:
+    and appears whole or not at all. A read takes the newest row of each key. Rows are filed by day
+    or by a hash, of the first key unless `filing` says otherwise, so a lookup skips most of them:
 
         <folder>/commits=0000000000-0000000032/part=19800/part-....parquet
 
@@ -63,13 +71,13 @@ class KeyedTable:
         folder: Folder,
         schema: StructType,
         keys: Sequence[str],
-        part: Column | None = None,
+        filing: Filing | None = None,
         compact_after: int = 24,
     ):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self.part = F.lit(0) if part is None else part
+        self.filing = filing or by_hash(self.keys[0])
         self.compact_after = compact_after
         self._written: dict[range, OwnFolder] = {}
 
@@ -95,13 +103,15 @@ class KeyedTable:
         """The rows that are current now. Later writes do not change the returned DataFrame.
 
         `only` narrows the read to the rows that match it. It has some of the key columns, among
-        them those that the part follows from.
+        them those that the filing goes by.
         """
         live = self._live()
         rows = self._versions(live)
         if only is not None:
-            parts = [number for (number,) in only.select(self.part).distinct().collect()]
-            rows = rows.where(F.col(_PART).isin(parts)).join(only.distinct(), only.columns, "semi")
+            needed = only.agg(*map(F.collect_set, self.filing)).first()
+            for name, numbers in zip((_PART, _BUCKET), needed):
+                rows = rows.where(f"{name} IN ({', '.join(map(str, numbers)) or 'NULL'})")
+            rows = rows.join(only.distinct(), only.columns, "semi")
         rows = self._newest(rows) if len(live) > 1 else rows
         return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)
 
@@ -145,7 +155,8 @@ class KeyedTable:
         return self.folder / f"{_COMMITS}={commits[0]:010d}-{commits[-1]:010d}"
 
     def _versions(self, folders: Sequence[range]) -> DataFrame:
-        schema = record(self.schema, **{_DELETED: BOOLEAN, _COMMITS: STRING, _PART: INT})
+        hidden = {_DELETED: BOOLEAN, _BUCKET: INT, _COMMITS: STRING, _PART: INT}
+        schema = record(self.schema, **hidden)
         paths = [self._folder_of(commits).path for commits in folders] or [self.folder.path]
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*paths)
@@ -172,8 +183,12 @@ class KeyedTable:
 
     def _draft(self, rows: DataFrame) -> OwnFolder:
         draft = self.folder.draft()
-        filed = rows.withColumn(_PART, self.part).hint("rebalance", _PART)
-        filed.sortWithinPartitions(_PART, *self.keys).write.partitionBy(_PART).parquet(draft.path)
+        filed = (
+            rows.withColumns({_PART: self.filing.part, _BUCKET: self.filing.bucket})
+            .hint("rebalance", _PART, _BUCKET)
+            .sortWithinPartitions(_PART, _BUCKET, *self.keys)
+        )
+        filed.write.partitionBy(_PART).parquet(draft.path)
         return draft
 
     def _reveal(self, draft: OwnFolder, commits: range) -> None:

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,7 +21,7 @@ _steps_to_free: ContextVar[list[OwnFolder]] = ContextVar("steps_to_free")
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named in `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a folder that lasts for the run.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         path = tempfile.mkdtemp(prefix="stancetide-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)

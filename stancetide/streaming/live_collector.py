@@ -17,7 +17,7 @@ from stancetide.schemas import BIGINT, COMMENT_MESSAGE, DATE, RAW_COMMENT, STRIN
 from stancetide.session import side_by_side
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable, by_hash
+from stancetide.sources.keyed_table import KeyedTable
 from stancetide.sources.scratch import cached, materialize, materialize_counting
 from stancetide.streaming.collector import COMMENTS, Collector
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
@@ -58,7 +58,7 @@ class LiveCollector:
         self.collector = collector
         self.comments = CommentArchive(folder / "comments").create()
         self.posts = PostArchive(folder / "posts").create()
-        self.waiting = KeyedTable(folder / "waiting", _HELD, _HELD_KEY, by_hash("link_id")).create()
+        self.waiting = KeyedTable(folder / "waiting", _HELD, _HELD_KEY).create()
         self.decisions = AppendLog(folder / "decisions", _DECISION)
 
     def start(self, feed: DataFrame, options: RunOptions) -> Job:

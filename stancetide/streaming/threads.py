@@ -11,7 +11,7 @@ from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.keyed_table import KeyedTable, by_hash
+from stancetide.sources.keyed_table import KeyedTable
 from stancetide.sources.scratch import cached, materialize_counting
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 from stancetide.streaming.sinks import upsert_into
@@ -48,7 +48,7 @@ class ParentEnrichment:
 
     def __init__(self, folder: Folder):
         self.archive = AppendLog(folder / "archive", RAW_COMMENT)
-        self.index = KeyedTable(folder / "index", _INDEX_ENTRY, _FETCH, by_hash("id")).create()
+        self.index = KeyedTable(folder / "index", _INDEX_ENTRY, _FETCH).create()
         self.replies = AppendLog(folder / "replies", ENRICHED_REPLY)
 
     def start(self, feed: DataFrame, options: RunOptions) -> Job:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stancetide.operators import dashboard, maintenance
 from stancetide.schemas import BIGINT, HOURLY_STANCE, STRING, record
+from stancetide.session import session_settings
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.keyed_table import CatalogTable, KeyedTable, hourly_table
 from stancetide.sources.panels import PanelStore
@@ -91,6 +92,15 @@ def test_a_lookup_reads_only_the_days_that_it_needs(spark, folder, tmp_path):
     assert rows_of(table.read(only=wanted)) == rows_of(hourly(spark, neutral=(3, 6)))
 
 
+def test_a_lookup_skips_the_buckets_of_other_keys(spark, table):
+    table.upsert(spark.range(400_000).selectExpr("string(id) AS key", "id AS total"))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.read(only=spark.sql("SELECT '77' AS key"))
+        assert rows_of(found) == [("77", 77)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(counts(spark, a=1))
     with pytest.raises(SparkRuntimeException):
