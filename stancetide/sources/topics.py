@@ -1,7 +1,7 @@
 """Message topics: folders of JSON lines, or Kafka. Both hand out rows shaped as `ENVELOPE`."""
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ KAFKA_SCHEME = "kafka://"
 class Topic(Protocol):
     """An append-only sequence of unkeyed messages."""
 
+    def create(self) -> Self:
+        """Make sure that the topic exists; its messages are kept."""
+
     def publish(self, messages: DataFrame, entry: str) -> bool:
         """Add the `value` of each row. `entry` names this set of messages across retries.
 
@@ -41,6 +44,11 @@ class FolderTopic:
 
     folder: Folder
 
+    def create(self) -> Self:
+        """Make the folder if it is absent."""
+        self.folder.create()
+        return self
+
     def publish(self, messages: DataFrame, entry: str) -> bool:
         """Add the `value` of each row, unless this entry was published before."""
         if (self.folder / entry).exists():
@@ -73,6 +81,10 @@ class KafkaTopic:
     servers: str
     name: str
 
+    def create(self) -> Self:
+        """Kafka topics are made by the broker or its administrator."""
+        return self
+
     def publish(self, messages: DataFrame, entry: str) -> bool:
         """Send the `value` of each row. Kafka cannot tell that an entry is a retry."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}

@@ -56,6 +56,7 @@ class LiveCollector:
 
     def __init__(self, collector: Collector, folder: Folder):
         self.collector = collector
+        self.topic = collector.topic(COMMENTS).create()
         self.comments = CommentArchive(folder / "comments").create()
         self.posts = PostArchive(folder / "posts").create()
         self.waiting = KeyedTable(folder / "waiting", _HELD, _HELD_KEY).create()
@@ -81,8 +82,7 @@ class LiveCollector:
 
     def outcomes(self) -> DataFrame:
         """What became of each wanted comment, with the context of its message in the topic."""
-        messages = self.collector.topic(COMMENTS).read()
-        context = messages.select(
+        context = self.topic.read().select(
             F.sha2("value", 256).alias("message_digest"),
             F.inline(F.array(decode_payload("value", COMMENT_MESSAGE))),
         ).select("message_digest", *_CONTEXT)
@@ -128,7 +128,7 @@ class LiveCollector:
 
         def send() -> DataFrame:
             messages = materialize(self._with_messages(having(PUBLISHED)))
-            self.collector.topic(COMMENTS).publish(_each_copy(messages), entry)
+            self.topic.publish(_each_copy(messages), entry)
             return messages.withColumn("message_digest", F.sha2("value", 256))
 
         rejected = _each_copy(having(NO_AUTHOR)).withColumnRenamed("outcome", "reason")
