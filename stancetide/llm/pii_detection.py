@@ -38,7 +38,8 @@ _KEY_PREFIX = r"A[KS]IA|gh[opsu]_|sk_(?:live|test)_|xox[abp]-"
 # Each kind's pattern, and that of the start that names no one and is kept. Earlier kinds win.
 KINDS = {
     "secret": (
-        rf"{_SECRET_LABEL}(?: ?= ?[\"']?|: ?[\"']|: ?(?=[^\s\d]{{0,40}}\d))[^\s\"'&;,]{{6,}}+",
+        rf"{_SECRET_LABEL}(?: ?= ?[\"']?|: ?[\"']|: ?(?=[^\s\d]{{0,40}}\d))"
+        r"(?=\S{0,5}\p{Alnum})[^\s\"'&;,]{6,}+",
         rf"{_SECRET_LABEL} ?[:=] ?[\"']?",
     ),
     "access_key": (rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", _KEY_PREFIX),

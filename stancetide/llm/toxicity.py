@@ -33,10 +33,15 @@ _VERDICT = pa.struct({"score": pa.float64(), "toxic_spans": pa.list_(_SPAN)})
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """A field with the hashes of its features. Its size is bounded by the training sample's."""
+    """A field with the hashes of its features. Its size is bounded by the training sample's.
+
+    Probabilities enter a score to the power `caution`. Above 1, one certain word still makes a
+    text toxic, but it takes several of those that also have innocent uses.
+    """
 
     feature_hashes: np.ndarray
     crf: Crf
+    caution: float = 1.0
 
 
 def score_toxicity(
@@ -67,6 +72,18 @@ def chains_of(words: Words, feature_hashes: np.ndarray) -> Chains:
     return Chains(numbers_in(feature_hashes, words.features()), words.opens)
 
 
+def likeliest_words(toxic: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row for each text between two bounds, with its greatest probabilities."""
+    padding = np.zeros(_WORDS_IN_SCORE)
+    by_text = np.split(toxic, bounds[1:-1])
+    return np.array([np.sort(np.append(padding, own))[-_WORDS_IN_SCORE:] for own in by_text])
+
+
+def text_scores(likeliest: np.ndarray, caution: float) -> np.ndarray:
+    """The chance that at least one word of each row offends."""
+    return 1 - np.prod(1 - likeliest**caution, axis=1)
+
+
 def _verdict(tagger: ToxicityTagger, threshold: float) -> Column:
     def prepare():
         return partial(_judge, WordReader(), tagger, threshold)
@@ -80,9 +97,7 @@ def _judge(
     words = reader.read(texts.to_pylist())
     toxic = tagger.crf.marginals(chains_of(words, tagger.feature_hashes)).round(_DECIMALS)
     bounds = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    scores = [
-        1 - np.prod(1 - np.sort(own)[-_WORDS_IN_SCORE:]) for own in np.split(toxic, bounds[1:-1])
-    ]
+    scores = text_scores(likeliest_words(toxic, bounds), tagger.caution)
 
     offends = toxic >= threshold
     goes_on = offends & np.roll(offends, 1) & ~words.opens

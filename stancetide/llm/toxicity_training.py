@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from stancetide.llm.blocks import blocks_of
 from stancetide.llm.corpus import whole_text
-from stancetide.llm.crf import Crf, fit_crf
-from stancetide.llm.toxicity import ToxicityTagger, chains_of, numbers_in
+from stancetide.llm.crf import Chains, Crf, fit_crf
+from stancetide.llm.toxicity import (
+    ToxicityTagger,
+    chains_of,
+    likeliest_words,
+    numbers_in,
+    text_scores,
+)
 from stancetide.llm.word_features import WordReader, Words
 from stancetide.sources.scratch import cached
 
@@ -31,10 +37,13 @@ _PURITY = 0.9
 # What a cue loses per clean text that has it, and what it must gain; in toxic texts explained.
 _CLEAN_TEXT_COST = 1.5
 _LEAST_GAIN = 2.5
+# Up to this many uses of a cue in one text add to its gain, by their square root.
+_MOST_USES = 4
 
 # A feature enters the model if at least this share of the words that have it are toxic.
 _LEAST_TOXIC_SHARE = 0.1
 
+_CAUTIONS = (1, 2, 3, 4, 6, 8, 12)
 _NEVER = -50.0
 
 
@@ -98,7 +107,20 @@ def fit_tagger(sample: pa.Table) -> ToxicityTagger:
     if not len(hashes):
         return ToxicityTagger(hashes, Crf(np.zeros(1), np.array([[0, _NEVER], [0, _NEVER]])))
     batches = [(chains_of(words, hashes), tags) for words, tags in labelled()]
-    return ToxicityTagger(hashes, fit_crf(batches, len(hashes)))
+    crf = fit_crf(batches, len(hashes))
+    return ToxicityTagger(hashes, crf, _best_caution(crf, batches))
+
+
+def _best_caution(crf: Crf, batches: Sequence[tuple[Chains, np.ndarray]]) -> float:
+    """The caution with which the sample's scores have the least squared error."""
+    likeliest, is_toxic = [], []
+    for chains, tags in batches:
+        if len(tags):
+            bounds = np.flatnonzero(np.append(chains.opens, True))
+            likeliest.extend(likeliest_words(crf.marginals(chains), bounds))
+            is_toxic.extend(np.logical_or.reduceat(tags, bounds[:-1]))
+    errors = [text_scores(np.array(likeliest), caution) - is_toxic for caution in _CAUTIONS]
+    return _CAUTIONS[np.square(errors).sum(axis=1).argmin()]
 
 
 def _batches(reader: WordReader, sample: pa.Table) -> Iterator[tuple[pa.Table, Words]]:
@@ -148,21 +170,25 @@ def _blamed_words(
 def _cues(reader: WordReader, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words and prefixes that make texts toxic: those in no clean text, and others.
 
-    Those come first that lean to toxic texts more than chance allows for so many candidates. Then
-    the texts left are explained greedily; the other words of an explained text earn nothing.
+    Those come first whose use, or repeated use, leans to toxic texts more than chance allows for
+    so many candidates. Then the texts left are explained greedily; the other words of an explained
+    text earn nothing.
     """
     found = [np.unique(one, return_counts=True) for one in _distinct_texts(reader, sample, 1)]
     text = np.repeat(np.arange(len(found), dtype=np.int32), [len(hashes) for hashes, _ in found])
-    evidence = np.sqrt(np.minimum(_joined([counts for _, counts in found], np.int64), 4))
+    evidence = np.sqrt(np.minimum(_joined([counts for _, counts in found], np.int64), _MOST_USES))
     candidates = pa.array(_joined([hashes for hashes, _ in found])).dictionary_encode()
     hashes, cue = candidates.dictionary.to_numpy(), candidates.indices.to_numpy()
     del found
-    clean_cues = _joined([np.unique(one) for one in _distinct_texts(reader, sample, 0)])
-    in_toxic, in_clean = np.bincount(cue), _tally(hashes, clean_cues)
+    in_clean, repeated_in_clean, clean_total = _clean_counts(reader, sample, hashes)
+    chance = (len(cue) + 1) / (len(cue) + clean_total + 2)
+    if_toxic, if_clean = np.log(_PURITY / chance), np.log((1 - _PURITY) / (1 - chance))
+
+    def beyond_chance(in_toxic: np.ndarray, clean_counts: np.ndarray) -> np.ndarray:
+        log_odds = if_toxic * np.bincount(in_toxic, minlength=len(hashes)) + if_clean * clean_counts
+        return log_odds > np.log(len(hashes) + 1)
 
-    chance = (len(cue) + 1) / (len(cue) + len(clean_cues) + 2)
-    log_odds = in_toxic * np.log(_PURITY / chance) + in_clean * np.log((1 - _PURITY) / (1 - chance))
-    chosen = log_odds > np.log(len(hashes) + 1)
+    chosen = beyond_chance(cue, in_clean) | beyond_chance(cue[evidence > 1], repeated_in_clean)
     while (still_open := ~np.isin(text, text[chosen[cue]])).any():
         text, cue, evidence = text[still_open], cue[still_open], evidence[still_open]
         gains = np.bincount(cue, evidence, len(hashes)) - _CLEAN_TEXT_COST * in_clean
@@ -172,6 +198,18 @@ def _cues(reader: WordReader, sample: pa.Table) -> tuple[np.ndarray, np.ndarray]
     return hashes[chosen & (in_clean == 0)], hashes[chosen & (in_clean > 0)]
 
 
+def _clean_counts(
+    reader: WordReader, sample: pa.Table, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """The clean texts that use each hash, those that repeat it, and the total of their hashes."""
+    used, repeated = [], []
+    for spelling in _distinct_texts(reader, sample, 0):
+        own, counts = np.unique(spelling, return_counts=True)
+        used.append(own)
+        repeated.append(own[counts > 1])
+    return _tally(hashes, _joined(used)), _tally(hashes, _joined(repeated)), sum(map(len, used))
+
+
 def _distinct_texts(reader: WordReader, sample: pa.Table, label: int) -> Iterator[np.ndarray]:
     """The spelling of a class's texts. Near copies would pass off their rare words as cues."""
     seen = set()

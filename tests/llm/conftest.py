@@ -36,3 +36,16 @@ def only_in_the_jvm(monkeypatch) -> Iterator[list[str]]:
     monkeypatch.setattr(scratch, "store", store_and_record)
     yield plans
     assert plans and not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.fixture
+def losing_executors(spark, monkeypatch) -> None:
+    """Drop all shuffle output after each stored step, as the loss of every executor would."""
+    environment, store = spark._jvm.org.apache.spark.SparkEnv.get(), scratch.store
+
+    def store_and_lose(rows, folder):
+        stored = store(rows, folder)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return stored
+
+    monkeypatch.setattr(scratch, "store", store_and_lose)

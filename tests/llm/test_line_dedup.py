@@ -67,6 +67,7 @@ def test_suffixes_are_sorted_with_their_common_prefixes(spark):
     ]
 
 
+@pytest.mark.usefixtures("losing_executors")
 def test_a_run_is_reported_whole_with_its_first_occurrence(spark):
     docs = documents(spark, {7: "top\nred\ngreen\nblue\nend", 9: "x\ny\nred\ngreen\nblue\nz\nred"})
     assert rows_of(repeated_runs(docs, min_chars=6)) == [(9, 2, 3, 7, 1)]

@@ -50,6 +50,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, data_dir):
     assert rows_of(encoded.where("round_trip").select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
+@pytest.mark.usefixtures("losing_executors")
 def test_the_run_chains_the_stages(spark, data_dir):
     result = corpus_pipeline.run(spark, data_dir).select("doc_id", "n_pieces")
     assert [doc_id for doc_id, _ in rows_of(result)] == [None, *range(20, 80), 101, 105, 107]
