@@ -6,6 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stancetide.functions.columns import evaluated_once
 from stancetide.operators.skew import HotKeys
 from stancetide.sources.folders import Folder
 from stancetide.sources.tables import spread
@@ -36,6 +37,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter rows where they are. Spark would move a plain filter before their spreading."""
+    flagged = rows.select(F.struct("*").alias("row"), evaluated_once(condition).alias("passes"))
+    return flagged.where("passes").select("row.*")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, by: Sequence[str], how: str = "left"
 ) -> DataFrame:

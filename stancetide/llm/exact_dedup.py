@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancetide.functions.columns import evaluated_once
 from stancetide.llm.corpus import ascii_lower, whole_text
 from stancetide.sources.scratch import materialize, materialize_counting
 
@@ -46,9 +47,8 @@ def exact_duplicates(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataF
 def drop_exact_duplicates(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame:
     """The rows that `exact_duplicates` keeps, with all their columns."""
     digests, row_count = materialize_counting(docs.select("doc_id", text_digest()))
-    # The generator keeps Spark from hashing a text again for the filter that follows.
     rows = docs.select(
-        "doc_id", F.struct("*").alias("row"), F.explode(F.array(text_digest())).alias("digest")
+        "doc_id", F.struct("*").alias("row"), evaluated_once(text_digest()).alias("digest")
     )
     return (
         _mark_frequent(rows, frequent_texts(digests, row_count, max_frequent))

@@ -12,6 +12,7 @@ them: they are not numbered, and they stay or go with it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stancetide.functions.columns import evaluated_once
 from stancetide.llm.corpus import whole_text
 from stancetide.llm.suffix_array import sort_keys, suffix_array
 from stancetide.operators.skew import HotKeys
@@ -116,9 +117,8 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
     """The `doc`, `line` and `chars` of the lines that occur twice or more, with ids as `symbol`."""
     content = F.btrim(F.col("raw"), F.lit(_WHITE_SPACE))
     digest = F.substring(F.unhex(F.sha2(content, 256)), 1, _DIGEST_BYTES)
-    # The first generator keeps Spark from hashing the whole text again for each of its lines.
     lines, line_count = materialize_counting(
-        docs.select(F.explode(F.array(_document_key())).alias("doc"), "text")
+        docs.select(evaluated_once(_document_key()).alias("doc"), "text")
         .select("doc", F.posexplode(_lines_of("text")).alias("line", "raw"))
         .where(content != "")
         .select("doc", "line", F.length(content).alias("chars"), digest.alias("digest"))

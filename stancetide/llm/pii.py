@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stancetide.llm import surrogates
-from stancetide.llm.corpus import whole_text
+from stancetide.llm.corpus import where_costly, whole_text
 from stancetide.llm.pii_detection import has_entity, split_at_entities
 from stancetide.operators.skew import HotKeys
 from stancetide.sources.scratch import materialize, materialize_counting
@@ -36,7 +36,7 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
         raise ValueError("the key must not be empty")
     other_columns, text = F.struct("*").withField("text", F.lit("")), whole_text()
     affected = materialize(
-        docs.where(has_entity(text))
+        where_costly(docs, has_entity(text))
         .select(other_columns.alias("row"), F.inline(F.array(split_at_entities(text))))
         .withColumn("number", F.monotonically_increasing_id())
     )
@@ -47,7 +47,8 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
         .withField("pii_spans", F.filter("edits.span", lambda span: span["kind"].isNotNull()))
         .alias("row")
     )
-    untouched = docs.where(~has_entity(text)).withColumn("pii_spans", F.array().cast(_SPANS))
+    no_spans = F.array().cast(_SPANS)
+    untouched = where_costly(docs, ~has_entity(text)).withColumn("pii_spans", no_spans)
     return untouched.union(rewritten.select("row.*"))
 
 
