@@ -36,6 +36,8 @@ def blockwise(
         function = prepare()
         for batch in batches:
             yield from map(function, blocks_of(batch, size))
+        # The worker lives on, and would otherwise hold its peak through later stages.
+        pa.default_memory_pool().release_unused()
 
     return per_block(values)
 

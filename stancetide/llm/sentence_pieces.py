@@ -24,7 +24,7 @@ from stancetide.llm.viterbi import Segmenter
 SPACE_MARK = "▁"
 
 # Larger blocks repeat less work on common words, and need about twelve times their size in memory.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _WORDS_AT_ONCE = 10_000
 
 _IDS = pa.list_(pa.int32())
@@ -89,6 +89,7 @@ class _Codec:
         self._segmenter = Segmenter(scores, byte_pair=trainer.model_type == trainer.BPE)
         self._ids = {piece: numbers[piece] for piece in scores}
         self._byte_ids = [numbers.get(f"<0x{byte:02X}>") for byte in range(256)]
+        self._lines_are_apart = trainer.byte_fallback and "\n" not in "".join(scores)
         self._surfaces = pa.array(map(self._surface, entries), pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -131,6 +132,8 @@ class _Codec:
         starts_word[marks] = True
         starts_word[marks + len(mark)] = False
         starts_word[text_starts] = True
+        if self._lines_are_apart:
+            starts_word[1:] |= data == ord("\n")
         bounds = np.flatnonzero(starts_word)
         buffers = pa.py_buffer(bounds), pa.py_buffer(content)
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)

@@ -11,14 +11,19 @@ tokenization", 2023), so such steps score zero and all others minus infinity.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+import sys
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
 # How much worse than the rarest piece a unigram model rates a character that has no piece.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_STEPS = 1 << 17
+# A segmenter forgets what it has worked out once that many answers have piled up.
+_REMEMBERED_ANSWERS = 1 << 19
+
+# A prefix's forward score, its last piece, and its longest end that may grow into a piece.
+_Entry = tuple[float, str, str]
 
 
 class Segmenter:
@@ -29,51 +34,62 @@ class Segmenter:
         self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
         self._piece_starts = {piece[:end] for piece in scores for end in range(len(piece) + 1)}
         self._best_step = self._best_merge_step if byte_pair else self._best_unigram_step
-        self._advance = lru_cache(_REMEMBERED_STEPS)(self._advance)
-        self._stay_apart = lru_cache(_REMEMBERED_STEPS)(self._stay_apart)
+        self._forget()
 
     def cut_sorted(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. A character that no piece covers stands alone."""
-        table: list[tuple[float, str]] = [(0.0, "")]
-        tails = [""]
+        table: list[_Entry] = [(0.0, "", "")]
         previous = ""
         for word in words:
             shared = _common_prefix_length(previous, word)
-            del table[shared + 1 :], tails[shared + 1 :]
+            del table[shared + 1 :]
+            entry = table[-1]
             for character in word[shared:]:
-                tail, candidates = self._advance(tails[-1] + character)
-                tails.append(tail)
-                table.append(self._best_step(table, candidates))
+                entry = self._best_step(table, *self._steps[entry[2] + character])
+                table.append(entry)
 
             pieces, depth = [], len(word)
             while depth:
                 pieces.append(piece := table[depth][1])
                 depth -= len(piece)
-            yield pieces[::-1]
+            pieces.reverse()
+            yield pieces
             previous = word
 
-    def _advance(self, text: str) -> tuple[str, tuple[str, ...]]:
-        """The longest end of a text that starts a piece, and its ending pieces, longest first."""
-        endings = [text[start:] for start in range(len(text))]
-        tail = next((ending for ending in endings if ending in self._piece_starts), "")
-        return tail, (*(ending for ending in endings[:-1] if ending in self._scores), text[-1])
-
-    def _best_unigram_step(self, table: list, candidates: tuple[str, ...]) -> tuple[float, str]:
-        best = (-math.inf, "")
+    def _best_unigram_step(self, table: list[_Entry], tail: str, candidates: list[str]) -> _Entry:
+        best = (-math.inf, "", tail)
         for piece in candidates:
             score = table[-len(piece)][0] + self._scores.get(piece, self._unknown_score)
             if score > best[0]:
-                best = (score, piece)
+                best = (score, piece, tail)
         return best
 
-    def _best_merge_step(self, table: list, candidates: tuple[str, ...]) -> tuple[float, str]:
-        for piece in candidates[:-1]:
-            if self._stay_apart(table[-len(piece)][1], piece):
-                return 0.0, piece
-        return 0.0, candidates[-1]
+    def _best_merge_step(self, table: list[_Entry], tail: str, candidates: list[str]) -> _Entry:
+        """Exactly one step scores zero, so the search ends there."""
+        for piece in candidates:
+            if len(piece) == 1 or self._may_follow[piece][table[-len(piece)][1]]:
+                return 0.0, piece, tail
+
+    def _forget(self) -> None:
+        self._answers = 0
+        self._steps = _Remembered(self._advance)
+        self._may_follow = _Remembered(lambda right: _Remembered(partial(self._stay_apart, right)))
+
+    def _count_answer(self) -> None:
+        self._answers += 1
+        if self._answers > _REMEMBERED_ANSWERS:
+            self._forget()
 
-    def _stay_apart(self, left: str, right: str) -> bool:
+    def _advance(self, text: str) -> tuple[str, list[str]]:
+        """The longest end of a text that starts a piece, and its ending pieces, longest first."""
+        self._count_answer()
+        endings = [sys.intern(text[start:]) for start in range(len(text))]
+        tail = next((ending for ending in endings if ending in self._piece_starts), "")
+        return tail, [ending for ending in endings if ending in self._scores or len(ending) == 1]
+
+    def _stay_apart(self, right: str, left: str) -> bool:
         """Whether merging the characters of both, best and leftmost first, ends in these two."""
+        self._count_answer()
         symbols = list(left + right)
         while ranks := [self._scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]:
             if (best := max(ranks)) == -math.inf:
@@ -83,6 +99,17 @@ class Segmenter:
         return symbols == ([left, right] if left else [right])
 
 
+class _Remembered(dict):
+    """Computes missing values. In the inner loop this is much cheaper than `lru_cache`."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        value = self[key] = self._compute(key)
+        return value
+
+
 def _common_prefix_length(one: str, other: str) -> int:
     length = 0
     for a, b in zip(one, other):
