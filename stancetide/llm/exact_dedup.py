@@ -30,29 +30,32 @@ def exact_duplicates(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataF
     all count in `group_size`, and only one of them is kept. `max_frequent` steers the work and
     never the result.
     """
-    digests, row_count = materialize_counting(docs.select("doc_id", text_digest()))
+    digests, row_count = materialize_counting(numbered_digests(docs))
     marked = _mark_frequent(digests, frequent_texts(digests, row_count, max_frequent))
     group = Window.partitionBy("digest")
-    shuffled = marked.where("NOT beaten").withColumns(
+    shuffled = marked.where("NOT frequent").withColumns(
         {
             "keep_id": F.max("doc_id").over(group),
-            "group_size": F.coalesce("group_size", F.count("*").over(group)),
+            "group_size": F.count("*").over(group),
             "kept": _place_in_group() == 1,
         }
     )
-    decided = marked.where("beaten").withColumn("kept", F.lit(False))
+    decided = marked.where("frequent").withColumn("kept", F.expr("number = keep_number"))
     return shuffled.unionByName(decided).select("doc_id", "keep_id", "group_size", "kept", "digest")
 
 
 def drop_exact_duplicates(docs: DataFrame, max_frequent: int = MAX_FREQUENT) -> DataFrame:
-    """The rows that `exact_duplicates` keeps, with all their columns."""
-    digests, row_count = materialize_counting(docs.select("doc_id", text_digest()))
+    """The rows that `exact_duplicates` keeps, with all their columns.
+
+    Where a winning row is itself repeated, each task passes only one of the repeats to the shuffle.
+    """
+    digests, row_count = materialize_counting(numbered_digests(docs))
     rows = docs.select(
         "doc_id", F.struct("*").alias("row"), evaluated_once(text_digest()).alias("digest")
     )
     return (
         _mark_frequent(rows, frequent_texts(digests, row_count, max_frequent))
-        .where("NOT beaten")
+        .where("NOT frequent OR doc_id <=> keep_id")
         .withColumn("place", _place_in_group())
         .where("place = 1")
         .select("row.*")
@@ -64,8 +67,13 @@ def text_digest() -> Column:
     return F.unhex(F.sha2(ascii_lower(whole_text()), 256)).alias("digest")
 
 
+def numbered_digests(docs: DataFrame) -> DataFrame:
+    """Each row's `doc_id` and `digest`, and a `number` that tells repeats apart once stored."""
+    return docs.select("doc_id", text_digest(), F.monotonically_increasing_id().alias("number"))
+
+
 def frequent_texts(digests: DataFrame, row_count: int, max_frequent: int) -> DataFrame:
-    """The `digest`, `keep_id` and `group_size` of every frequent text that has copies.
+    """Each frequent `digest` that has copies, with `group_size`, `keep_id` and `keep_number`.
 
     The summaries together undercount by at most half the threshold, so each frequent digest is
     estimated above that half. Fewer than `2 * max_frequent` can be, which bounds the broadcast.
@@ -83,8 +91,9 @@ def frequent_texts(digests: DataFrame, row_count: int, max_frequent: int) -> Dat
     return materialize(
         digests.join(F.broadcast(candidates), "digest", "left_semi")
         .groupBy("digest")
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id", "number")).alias("winner"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > max(threshold, 1))
+        .selectExpr("digest", "group_size", "winner.doc_id keep_id", "winner.number keep_number")
     )
 
 
@@ -105,9 +114,9 @@ def misra_gries(counters: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _mark_frequent(rows: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Add what is known of frequent texts, and whether the row is `beaten` by their winner."""
+    """Add whether each row's text is `frequent`, and if so its winner and `group_size`."""
     joined = rows.join(F.broadcast(frequent), "digest", "left")
-    return joined.withColumn("beaten", F.expr("group_size IS NOT NULL AND NOT doc_id <=> keep_id"))
+    return joined.withColumn("frequent", F.col("group_size").isNotNull())
 
 
 def _place_in_group() -> Column:

@@ -5,12 +5,13 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stancetide.llm import exact_dedup, queries
 from stancetide.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from stancetide.llm.queries_sql import EXACT_DUPLICATE_GROUPS
 from tests.comparing import assert_same, in_order, rows_of
-from tests.llm.corpora import documents, with_clashing_columns
+from tests.llm.corpora import documents, plan_of, with_clashing_columns
 
 LONG = "long " * 400_000
 ROWS = [
@@ -46,11 +47,24 @@ def test_dropping_keeps_whole_rows(spark, max_frequent):
 def test_exactly_the_frequent_texts_are_broadcast(spark):
     texts = ["hot"] * 1000 + ["warm"] * 301 + ["mild"] * 300 + list(map(str, range(1399)))
     random.Random(0).shuffle(texts)
-    digests = documents(spark, enumerate(texts)).select("doc_id", exact_dedup.text_digest())
+    digests = exact_dedup.numbered_digests(documents(spark, enumerate(texts)))
     frequent = exact_dedup.frequent_texts(digests.repartition(5), len(texts), max_frequent=10)
     assert rows_of(frequent.select("group_size")) == [(301,), (1000,)]
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_flood_of_one_repeated_row_stays_divided(spark, doc_id):
+    row = F.lit(doc_id).cast("long").alias("doc_id"), F.lit("again").alias("text")
+    flood = spark.range(4000, numPartitions=4).select(*row)
+    verdicts = exact_duplicates(flood)
+    tally = verdicts.groupBy("keep_id", "group_size", "kept").count()
+    assert rows_of(tally) == [(doc_id, 4000, False, 3999), (doc_id, 4000, True, 1)]
+    assert verdicts.select(F.spark_partition_id()).distinct().count() > 1
+    kept = drop_exact_duplicates(flood)
+    assert "row_number(), 1, Partial" in plan_of(kept)
+    assert rows_of(kept) == [(doc_id, "again")]
+
+
 def test_a_summary_is_bounded_in_size_and_error():
     draw = random.Random(1)
     stream = [str(int(3000 ** draw.random())).encode() for _ in range(20_000)]
