@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding for unigram and byte-pair models.
 
-Each task takes its texts in large blocks, marks their spaces, and cuts each distinct marked word
-of a block once, with the shared-prefix search of `viterbi`. Nothing is shuffled. The model's own
-library only supplies the vocabulary and the text normalisation.
+Each task takes its texts in blocks and marks their spaces. The distinct marked words that it has
+not met lately are sorted and cut with the shared-prefix search of `viterbi`. Nothing is shuffled.
+The model's own library only supplies the vocabulary and the text normalisation.
 """
 
 from itertools import groupby
@@ -23,10 +23,13 @@ from stancetide.llm.viterbi import Segmenter
 
 SPACE_MARK = "▁"
 
-# Larger blocks repeat less work on common words, and need about twelve times their size in memory.
-_BLOCK_BYTES = 4 << 20
+# Larger blocks have longer shared prefixes, and need about twelve times their size in memory.
+_BLOCK_BYTES = 2 << 20
 _WORDS_AT_ONCE = 10_000
 
+# A task keeps the ids of its most recently used words, up to this much text.
+_RECENT_BYTES = 4 << 20
+
 _IDS = pa.list_(pa.int32())
 _CHECKED_IDS = pa.struct({"piece_ids": _IDS, "round_trip": pa.bool_()})
 
@@ -80,7 +83,7 @@ def _checked_model(path: str | Path) -> bytes:
 class _Codec:
     """One task's view of a model."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, recent_bytes: int = _RECENT_BYTES):
         self._model = sentencepiece_model_pb2.ModelProto.FromString(content)
         self._library = SentencePieceProcessor(model_proto=content)
         entries, trainer = self._model.pieces, self._model.trainer_spec
@@ -91,17 +94,13 @@ class _Codec:
         self._byte_ids = [numbers.get(f"<0x{byte:02X}>") for byte in range(256)]
         self._lines_are_apart = trainer.byte_fallback and "\n" not in "".join(scores)
         self._surfaces = pa.array(map(self._surface, entries), pa.binary())
+        self._recent_bytes = recent_bytes
+        self._recent_words, self._recent_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, first_words = self._marked_words(texts)
         words = words.dictionary_encode()
-        order = pc.sort_indices(words.dictionary)
-        cuts = [
-            pa.array(map(self._ids_of, self._segmenter.cut_sorted(some.to_pylist())), _IDS)
-            for some in slices(words.dictionary.take(order), _WORDS_AT_ONCE)
-        ]
-        places = pc.sort_indices(order).take(words.indices)
-        ids = pa.chunked_array(cuts, _IDS).combine_chunks().take(places)
+        ids = self._word_ids(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(list_bounds(ids)[first_words], ids.flatten())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -139,6 +138,29 @@ class _Codec:
         words = pa.LargeStringArray.from_buffers(len(bounds) - 1, *buffers)
         return words, np.searchsorted(bounds, text_starts)
 
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Only those that are not remembered are searched."""
+        places = pc.index_in(self._recent_words, value_set=words)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new = new[pc.sort_indices(words.take(new)).to_numpy()]
+        cuts = (
+            pa.array(map(self._ids_of, self._segmenter.cut_sorted(some.to_pylist())), _IDS)
+            for some in slices(words.take(new), _WORDS_AT_ONCE)
+        )
+        ids = pa.concat_arrays([self._recent_ids.filter(places.is_valid()), *cuts])
+        ids = ids.take(np.argsort(np.concatenate([known, new])))
+        self._remember(words, ids, unused=places.is_null())
+        return ids
+
+    def _remember(self, words: pa.Array, ids: pa.Array, unused: pa.Array) -> None:
+        """Put a block's words before the remembered ones that it left `unused`, while they fit."""
+        words = pa.concat_arrays([words, self._recent_words.filter(unused)])
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        fitting = np.searchsorted(ends, self._recent_bytes, side="right")
+        self._recent_words = words[:fitting]
+        self._recent_ids = pa.concat_arrays([ids, self._recent_ids.filter(unused)])[:fitting]
+
     def _ids_of(self, pieces: list[str]) -> list[int]:
         ids = [*map(self._ids.get, pieces)]
         if None not in ids:

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from stancetide.llm import queries
-from stancetide.llm.sentence_pieces import decode_pieces, encode_pieces
+from stancetide.llm.sentence_pieces import _Codec, decode_pieces, encode_pieces
 from stancetide.llm.tokenizer_files import tokenizer_path
 from stancetide.llm.viterbi import Segmenter
 from tests.comparing import rows_of
@@ -92,6 +93,25 @@ def test_a_common_prefix_is_scored_once():
     assert len(steps) == len("walk" + "ed" + "s")
 
 
+@pytest.mark.parametrize("recent_bytes", [0, 40, 1 << 20])
+def test_remembered_words_never_change_the_ids(byte_pair_model, recent_bytes):
+    draw, library = random.Random(1), SentencePieceProcessor(model_file=str(byte_pair_model))
+    codec = _Codec(byte_pair_model.read_bytes(), recent_bytes)
+    for length in [0, 80, 80, 0, 5, 300, 80]:
+        texts = ["".join(draw.choices("  aenst\né", k=length)) for _ in range(20)]
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+        assert len("".join(codec._recent_words.to_pylist()).encode()) <= recent_bytes
+
+
+def test_a_recent_word_is_not_searched_again(byte_pair_model):
+    codec = _Codec(byte_pair_model.read_bytes(), recent_bytes=len("▁owl▁bee".encode()))
+    searched, cut_sorted = [], codec._segmenter.cut_sorted
+    codec._segmenter.cut_sorted = lambda words: searched.append(words) or cut_sorted(words)
+    for text in ["owl bee owl", "owl elk", "bee elk owl"]:
+        codec.encode(pa.array([text]))
+    assert searched == [["▁bee", "▁owl"], ["▁elk"], ["▁bee"]]
+
+
 def test_a_model_whose_pieces_span_words_is_refused(spark, variant):
     with pytest.raises(ValueError, match="spans two words"):
         encode_pieces(documents(spark, []), variant(lambda model: model.pieces.add(piece="▁of▁a")))
