@@ -34,7 +34,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             _roots(edges, edge_count, step=len(steps)), "root != leader"
         )
         steps.append(roots.where("root = leader").select("node", "leader"))
-        edges = roots.where("root != leader").selectExpr("root AS one", "leader AS other")
+        # Two roots are linked once for each node that they share, and no salt divides equal edges.
+        linked = roots.where("root != leader")
+        edges = linked.selectExpr("root AS one", "leader AS other").distinct()
 
     leaders = steps.pop()
     for earlier in reversed(steps):
@@ -46,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _roots(edges: DataFrame, edge_count: int, step: int) -> DataFrame:
     """Each `node` with every `root` that a task gave it, and the least of them as `leader`."""
-    both_ways = edges.union(edges.select("other", "one"))
+    back = F.struct(F.col("other").alias("one"), F.col("one").alias("other"))
+    both_ways = edges.select(F.inline(F.array(F.struct("one", "other"), back)))
     hubs = HotKeys.of(both_ways, "one", 2 * edge_count)
     neighbourhoods = (
         hubs.split(both_ways, by=["other"])
