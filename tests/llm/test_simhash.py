@@ -90,5 +90,20 @@ def test_components_of_a_path_and_a_star_across_partitions(spark):
     assert len(set(leaders.values())) == 3
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_roots_that_share_many_nodes_are_linked_once(spark, monkeypatch):
+    steps, roots = [], components._roots
+
+    def record_edges(edges, edge_count, step):
+        steps.append(rows_of(edges))
+        return roots(edges, edge_count, step)
+
+    monkeypatch.setattr(components, "_roots", record_edges)
+    draw = random.Random(3)
+    edges = {(draw.randrange(300), draw.randrange(300)) for _ in range(900)}
+    components.connected_components(spark.createDataFrame([*edges], "one long, other long"))
+    assert len(steps) > 1 and all(len(step) == len(set(step)) for step in steps)
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
