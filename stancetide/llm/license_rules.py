@@ -5,18 +5,17 @@ from dataclasses import dataclass
 # Every known sentence has one of these before it is normalised, so other text is passed over.
 CUE = (
     r"(?i)licen[cs]|copyright|©|rights|redistribut|permission|warrant|liable|endorse|domain"
-    r"|acknowledg|commons|\bunder\b"
+    r"|acknowledg|commons|misrepresent|unauthori|proprietary|\bunder\b"
 )
 
 # Up to eight words, but none that turns the meaning around.
 _WORDS = r"(?:(?!not |except |unlike )\S+ ){0,8}?"
-_GRANT = (
+_GRANTED = (
     r"(?<!not )(?<!never )(?<!no longer )(?<!not be )"
-    r"(?:(?:licensed|released|distributed|published|provided|available|modify it) "
-    r"(?:\S+ ){0,2}?under|governed by|covered by|subject to the terms of|^license"
-    r"|spdx license identifier)"
-    f" {_WORDS}"
+    r"(?:(?:licensed|released|distributed|published|provided|available|offered|shared|modify it"
+    r"|licenses this \S+) (?:\S+ ){0,2}?under|governed by|covered by|subject to the terms of)"
 )
+_GRANT = f"(?:{_GRANTED}|^license|spdx license identifier) {_WORDS}"
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )(?:general public license|gpl)"
 _LGPL = r"(?:(?:lesser|library) (?:general public license|gpl)|lgpl)"
 _PUBLISHED = r"(?: gpl| lgpl)?(?: as published by the free software foundation)?(?: either)?"
@@ -27,25 +26,37 @@ _NC, _SA, _ND = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?d
 LICENSES = {
     "CC0-1.0": ("public domain", r"cc0|creative commons zero"),
     "Unlicense": ("public domain", r"unlicense"),
+    "WTFPL": ("public domain", r"wtfpl"),
+    "0BSD": ("permissive", r"0bsd|zero clause bsd"),
     "Apache-2.0": ("permissive", r"apache(?: software)?(?: license)? 2"),
     "Apache": ("permissive", r"apache(?: software)? license(?! 2\b)"),
+    "Artistic-2.0": ("permissive", r"artistic(?: license)? 2"),
     "BSD-2-Clause": ("permissive", r"bsd 2 clause|2 clause bsd|simplified bsd"),
     "BSD-3-Clause": ("permissive", r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd"),
     "BSD-4-Clause": ("permissive", r"bsd 4 clause|4 clause bsd"),
     "BSD": ("permissive", r"(?<=\ba |the |under )bsd(?! \d clause)"),
+    "BSL-1.0": ("permissive", r"boost software license|bsl 1"),
     "ISC": ("permissive", r"isc"),
     "MIT": ("permissive", r"mit (?:license|style)|(?<=under |identifier |license |or |and )mit"),
+    "PSF-2.0": ("permissive", r"python software foundation license|psf (?:license|2)"),
     "Zlib": ("permissive", r"zlib"),
+    "CDDL": ("weak copyleft", r"common development and distribution license|cddl"),
+    "EPL-1.0": ("weak copyleft", r"(?:eclipse public license|epl) 1"),
     "EPL-2.0": ("weak copyleft", r"(?:eclipse public license|epl) 2"),
     "LGPL-2.1": ("weak copyleft", rf"{_LGPL}{_PUBLISHED} 2\.1"),
     "LGPL-3.0": ("weak copyleft", rf"{_LGPL}{_PUBLISHED} 3"),
     "LGPL": ("weak copyleft", rf"{_LGPL}(?!{_PUBLISHED} (?:2\.1|3)\b)"),
+    "MPL-1.1": ("weak copyleft", r"(?:mozilla public license|mpl) 1\.1"),
     "MPL-2.0": ("weak copyleft", r"(?:mozilla public license|mpl) 2"),
     "AGPL-3.0": ("copyleft", r"affero (?:general public license|gpl)|agpl"),
+    "EUPL": ("copyleft", r"european union public license|eupl"),
     "GFDL": ("copyleft", r"free documentation license|gfdl"),
     "GPL-2.0": ("copyleft", rf"{_GPL}{_PUBLISHED} 2"),
     "GPL-3.0": ("copyleft", rf"{_GPL}{_PUBLISHED} 3"),
     "GPL": ("copyleft", rf"{_GPL}(?!{_PUBLISHED} [23]\b)"),
+    "ODbL-1.0": ("copyleft", r"open database license|odbl"),
+    "SSPL-1.0": ("copyleft", r"server side public license|sspl"),
+    "BUSL-1.1": ("proprietary", r"business source license|busl"),
 } | {
     f"{family}{suffix}": (category, f"{name}{version}")
     for family, category, name in [
@@ -59,6 +70,16 @@ LICENSES = {
     for suffix, version in [("-4.0", " 4"), ("-3.0", " 3"), ("", r"(?! [34]\b)")]
 }
 
+# The dated headings with which the full texts of licences begin.
+_HEADINGS = {
+    "Apache-2.0": r"apache license 2 january 2004",
+    "LGPL-2.1": r"gnu lesser general public license 2\.1 february 1999",
+    "LGPL-3.0": r"gnu lesser general public license 3 29 june 2007",
+    "AGPL-3.0": r"gnu affero general public license 3 19 november 2007",
+    "GPL-2.0": r"gnu general public license 2 june 1991",
+    "GPL-3.0": r"gnu general public license 3 29 june 2007",
+}
+
 # The categories, from the least to the most restrictive.
 CATEGORIES = (
     "public domain",
@@ -75,18 +96,28 @@ CATEGORIES = (
 SENTENCES = {
     "copyright": r"copyright (?:copyright |c )?\d{4}",
     "rights_reserved": r"all rights reserved",
+    "no_copying": f"unauthori[sz]ed (?:copying|reproduction) {_WORDS}prohibited",
+    "confidential": r"(?<!not )(?:proprietary and confidential|confidential and proprietary)$",
     "dedication": r"(?<!not )(?:released|placed|dedicated) (?:in|into|to) the public domain",
     "unencumbered": r"free and unencumbered software",
     "mit_permission": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": r"copyright notice and this permission notice shall be included in all copies",
     "isc_permission": r"permission to use copy modify and(?: or)? distribute this software for any",
+    "isc_unconditional": r"with or without fee is hereby granted$",
+    "zlib_permission": r"permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": r"origin of this software must not be misrepresented",
     "bsd_permission": r"redistribution and use in source and binary forms with or without",
     "bsd_source": r"redistributions of source code must retain",
     "bsd_binary": r"redistributions in binary form must reproduce",
     "bsd_advertising": r"advertising materials mentioning features or use of this software",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
-    "grant": r"(?<!not )(?<!never )(?<!no longer )licensed under|spdx license identifier",
-} | {f"grants_{spdx}": f"{_GRANT}(?:{name})" for spdx, (_, name) in LICENSES.items()}
+    "grant": (
+        r"(?<!not )(?<!never )(?<!no longer )licensed under|spdx license identifier"
+        rf"|{_GRANTED} the {_WORDS}\S+ license"
+    ),
+    **{f"grants_{spdx}": f"{_GRANT}(?:{name})" for spdx, (_, name) in LICENSES.items()},
+    **{f"heading_{spdx}": heading for spdx, heading in _HEADINGS.items()},
+}
 
 
 @dataclass(frozen=True)
@@ -110,9 +141,14 @@ RULES = (
     Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_endorsement")),
     Rule("BSD-2-Clause", "permissive", _BSD),
     Rule("MIT", "permissive", ("mit_permission", "mit_condition")),
+    Rule("0BSD", "permissive", ("isc_permission", "isc_unconditional")),
     Rule("ISC", "permissive", ("isc_permission",)),
+    Rule("Zlib", "permissive", ("zlib_permission", "zlib_origin")),
     Rule("Unlicense", "public domain", ("unencumbered", "dedication")),
     *(Rule(spdx, category, (f"grants_{spdx}",)) for spdx, (category, _) in LICENSES.items()),
+    *(Rule(spdx, LICENSES[spdx][0], (f"heading_{spdx}",)) for spdx in _HEADINGS),
+    Rule("Proprietary", "proprietary", ("no_copying",)),
+    Rule("Proprietary", "proprietary", ("confidential",)),
     Rule("Public-Domain", "public domain", ("dedication",)),
     Rule("Unknown", "unknown", ("grant",), fallback=True),
     Rule("Unknown", "unknown", ("mit_permission",), fallback=True),

@@ -23,6 +23,14 @@ MIT = """# Copyright (c) 2020 A. Author. All rights reserved.
 GPL = """This program is free software: you can redistribute it and/or modify it under the terms
 of the GNU {}General Public License as published by the Free Software Foundation, either
 version {} of the License, or (at your option) any later version."""
+FOUNDATION = """# Licensed to the Foundation under one or more contributor license agreements.
+# The Foundation licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with the License."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+ZLIB = """Permission is granted to anyone to use this software for any purpose, with these limits:
+
+1. The origin of this software must not be misrepresented."""
 
 CASES = {
     PERMISSION + SOURCE + BINARY: (["BSD-2-Clause"], "permissive"),
@@ -32,6 +40,18 @@ CASES = {
     MIT: (["MIT"], "permissive"),
     GPL.format("", 2): (["GPL-2.0"], "copyleft"),
     GPL.format("Lesser ", 2.1): (["LGPL-2.1"], "weak copyleft"),
+    FOUNDATION: (["Apache-2.0"], "permissive"),
+    f"{ISC}, provided that this notice appears in all copies.": (["ISC"], "permissive"),
+    f"{ISC}.": (["0BSD"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    "  Apache License\n  Version 2.0, January 2004\n\nTERMS": (["Apache-2.0"], "permissive"),
+    "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nPreamble": (["GPL-3.0"], "copyleft"),
+    "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007": (["LGPL-3.0"], "weak copyleft"),
+    "// Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "This data is made available under the Open Database License.": (["ODbL-1.0"], "copyleft"),
+    "Released under the Moonbeam Community License.": (["Unknown"], "unknown"),
+    "The drink is distributed under license from its inventor.": ([], "none"),
+    "Unauthorised copying of this file is strictly prohibited.": (["Proprietary"], "proprietary"),
     "LICENCED UNDER GPLv3": (["GPL-3.0"], "copyleft"),
     "// SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
     "// SPDX-License-Identifier: MIT\nint main;": (["MIT"], "permissive"),
