@@ -1,5 +1,7 @@
 """Finding personal data and secrets in text with SQL expressions."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,51 +30,110 @@ _TITLES = {
     "neutral": "Dr|Prof|Mx",
 }
 
+# Words with which people give their own name.
+_INTRODUCTIONS = (
+    "[Mm]y name is|[Ii]ch heiße|[Mm]ein Name ist|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут"
+    "|[Μμ]ε λένε|[Ff]ull name:|Signed-off-by:"
+)
+
 # Letters of cased scripts and digits. Scripts without spaces may touch an entity.
 _ALNUM = r"\p{Lu}\p{Ll}\p{Nd}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _SECRET_LABEL = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
-_KEY_PREFIX = r"A[KS]IA|gh[opsu]_|sk_(?:live|test)_|xox[abp]-"
+_KEY_PREFIX = (
+    r"A[KS]IA|AIza|gh[opsu]_|github_pat_|glpat-|sk_(?:live|test)_|xox[abp]-"
+    r"|(?:hf|npm)_(?=\p{Alnum}{16})"
+)
+_URL_USER = r"[a-z][a-z\d+]{1,20}+://[^\s:/@]{0,64}+:"
+_KEY_HEADER = r"BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----\s*+"
+_CARD = r"[2-6]\d{3}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"
+_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+
+
+@dataclass(frozen=True)
+class Format:
+    """One way in which a `kind` of entity is written.
+
+    `lead` matches the start of the `pattern` that names no one and is kept. `followed_by` must
+    match right after it, and is no part of the mention.
+    """
+
+    kind: str
+    pattern: str
+    lead: str = ""
+    followed_by: str = ""
 
-# Each kind's pattern, and that of the start that names no one and is kept. Earlier kinds win.
-KINDS = {
-    "secret": (
+
+# Earlier formats win.
+FORMATS = (
+    Format(
+        "secret",
         rf"{_SECRET_LABEL}(?: ?= ?[\"']?|: ?[\"']|: ?(?=[^\s\d]{{0,40}}\d))"
         r"(?=\S{0,5}\p{Alnum})[^\s\"'&;,]{6,}+",
-        rf"{_SECRET_LABEL} ?[:=] ?[\"']?",
+        lead=rf"{_SECRET_LABEL} ?[:=] ?[\"']?",
     ),
-    "access_key": (rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", _KEY_PREFIX),
-    "email": (
-        rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}\p{{Alpha}}{{2,24}}",
-        "",
+    Format(
+        "secret",
+        _URL_USER + r"(?=[^\s/@]{0,5}\p{Alnum})[^\s/@]{1,128}+",
+        lead=_URL_USER,
+        followed_by="@",
+    ),
+    Format("access_key", rf"(?:{_KEY_PREFIX})[\w-]{{16,}}+", lead=_KEY_PREFIX),
+    Format("access_key", r"eyJ[\w-]{8,512}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+", lead=r"[\w-]++\.eyJ"),
+    Format(
+        "access_key",
+        rf"Bearer (?!{_KEY_PREFIX}|eyJ)(?=[^\s\d]{{0,40}}\d)[\w.~+/-]{{15,}}\w",
+        lead="Bearer ",
     ),
-    "iban": (r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?", ""),
-    "card": (
-        r"[2-6]\d{3}(?:\d{12}|(?: \d{4}){3}|(?:-\d{4}){3})|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
-        "",
+    Format(
+        "private_key",
+        _KEY_HEADER + r"[\p{Alnum}+/=\\\s]{32,}+",
+        lead=_KEY_HEADER,
+        followed_by="-----END",
+    ),
+    Format(
+        "email",
+        rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,63}}+@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}\p{{Alpha}}{{2,24}}",
     ),
-    "national_id": (r"\d{3}-\d\d-\d{4}", ""),
-    "ipv4": (rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", ""),
-    "ipv6": (
+    Format("iban", r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?"),
+    Format("card", _CARD),
+    Format("national_id", r"\d{3}-\d\d-\d{4}"),
+    Format("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    Format(
+        "ipv6",
         rf"\p{{XDigit}}{{4}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})",
-        "",
     ),
-    "phone": (
+    Format(
+        "mac",
+        r"(?=[a-fA-F:]{0,16}+\d)(?<!\b\p{XDigit}{2}:)\p{XDigit}{2}(?::\p{XDigit}{2}){5}"
+        r"(?!:\p{XDigit})",
+    ),
+    Format(
+        "phone",
         r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
         r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
-        r"(?:\+?1(?=\D*+(?:\d\D*+){10}$)|\+\d{1,3}(?=\D)|\+\d\d)[ .-]?",
+        lead=r"(?:\+?1(?=\D*+(?:\d\D*+){10}$)|\+\d{1,3}(?=\D)|\+\d\d)[ .-]?",
     ),
-}
+    Format(
+        "street",
+        rf"[1-9]\d{{0,4}}(?: {_CAPITALISED}){{1,3}}",
+        followed_by=r" (?:Street|Avenue|Road|Boulevard)\b",
+    ),
+)
 
-_CAPITALISED = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
 _ANY_TITLE = "|".join(_TITLES.values())
 _ANY_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_LAST_PART = rf"(?:\p{{Lu}}\. )?{_CAPITALISED}"
+_TITLED_NAME = rf"(?:(?:{_ANY_TITLE})\.? ){{1,3}}+(?:{_CAPITALISED} )?{_LAST_PART}"
+_LISTED_NAME = rf"(?:(?:{_ANY_GIVEN}) ){{1,3}}{_LAST_PART}"
+_SENDER_NAME = rf"{_CAPITALISED} {_LAST_PART}(?= <[^\s@<>]{{1,64}}+@)"
+_INTRODUCED_NAME = rf"(?<=(?:{_INTRODUCTIONS}) )(?:{_CAPITALISED} )?{_LAST_PART}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:(?:{_ANY_TITLE})\.? ){{1,3}}+(?:{_CAPITALISED} )?"
-    rf"|(?:(?:{_ANY_GIVEN}) ){{1,3}})(?:\p{{Lu}}\. )?{_CAPITALISED}"
+    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLED_NAME}|{_LISTED_NAME}|{_SENDER_NAME})"
+    rf"|(?=\p{{Lu}})(?<=[\p{{L}}:] ){_INTRODUCED_NAME}"
 )
-_ANY_KIND = "|".join(pattern for pattern, _ in KINDS.values())
+_ANY_KIND = "|".join(f"(?:{one.pattern})(?={one.followed_by})" for one in FORMATS)
 _OPEN, _CLOSE = rf"(?<![{_ALNUM}])(?:", rf")(?![{_ALNUM}])"
 
 
@@ -85,9 +146,10 @@ def split_at_entities(text: Column) -> Column:
     """A struct of a text's `mentions` of entities, and the one more `gaps` around them.
 
     A mention has a `kind`, a harmless `lead` such as "password=", and the `value` after it. A
-    person is recognised by a title or a known given name before a capitalised word. Each part of
-    that name is a mention wherever the text has it, with a `style`: its gender, or "family". A
-    number that fails a card's checksum is all lead and has no kind.
+    person is recognised by a title, an introduction or a known given name before a capitalised
+    word, or by an address in angle brackets after two. Each part of that name is a mention
+    wherever the text has it, with a `style`: its gender, "neutral" if nothing tells it, or
+    "family". A number that fails a card's checksum is all lead and has no kind.
     """
 
     def split(names: Column) -> Column:
@@ -124,7 +186,8 @@ def _name_parts(full_name: Column) -> Column:
             F.when(full_name.rlike(rf"^(?:{titles})\.? "), gender)
             for gender, titles in _TITLES.items()
         ]
-        style = F.coalesce(*by_name, F.when(place == F.size(parts) - 1, "family"), *by_title)
+        is_family = (place == F.size(parts) - 1) & (part != full_name)
+        style = F.coalesce(*by_name, F.when(is_family, "family"), *by_title, F.lit("neutral"))
         return F.struct(part.alias("part"), style.alias("style"))
 
     return F.transform(parts, styled)
@@ -138,12 +201,12 @@ def _describe(mention: Column, names: Column) -> Column:
 
     by_pattern = [
         F.when(
-            mention.rlike(f"^(?:{pattern})$"),
-            described(kind, F.regexp_extract(mention, f"^(?:{lead})", 0), F.lit("")),
+            mention.rlike(f"^(?:{one.pattern})$"),
+            described(one.kind, F.regexp_extract(mention, f"^(?:{one.lead})", 0), F.lit("")),
         )
-        for kind, (pattern, lead) in KINDS.items()
+        for one in FORMATS
     ]
     style = F.get(names["style"], F.array_position(names["part"], mention).cast("int") - 1)
-    is_no_card = mention.rlike(f"^(?:{KINDS['card'][0]})$") & (luhn_sum(mention) % 10 != 0)
+    is_no_card = mention.rlike(f"^(?:{_CARD})$") & (luhn_sum(mention) % 10 != 0)
     harmless = F.when(is_no_card, described(None, mention, F.lit("")))
     return F.coalesce(harmless, *by_pattern, described("name", F.lit(""), style))

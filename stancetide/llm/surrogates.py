@@ -20,6 +20,9 @@ STRICT_ATTEMPTS = 16
 # Kinds whose identity is their letters and digits alone.
 _GROUPED_KINDS = ("card", "iban", "national_id", "phone")
 
+# Kinds in which capitals mean nothing.
+_CASELESS_KINDS = ("email", "ipv6", "mac")
+
 # The consonants and vowels from which names and other words are made, by script.
 _LETTERS = {
     "Latin": ("bdfgklmnprstv", "aeiou"),
@@ -52,7 +55,7 @@ def identity(kind: Column, value: Column) -> Column:
     """What all mentions of one entity have in common."""
     return (
         F.when(kind.isin(*_GROUPED_KINDS), F.regexp_replace(value, r"\P{Alnum}", ""))
-        .when(kind.isin("email", "ipv6"), F.lower(value))
+        .when(kind.isin(*_CASELESS_KINDS), F.lower(value))
         .otherwise(value)
     )
 
@@ -72,7 +75,7 @@ def render(kind: Column, value: Column, surrogate: Column) -> Column:
     surplus = F.substr(surrogate, F.length(identity(kind, value)) + 1)
     return (
         F.when(kind.isin(*_GROUPED_KINDS), F.concat(_by_character(value, grouped), surplus))
-        .when(kind.isin("email", "ipv6"), _by_character(surrogate, cased))
+        .when(kind.isin(*_CASELESS_KINDS), _by_character(surrogate, cased))
         .otherwise(surrogate)
     )
 
@@ -85,6 +88,7 @@ def propose(key: bytes, kind: Column, original: Column, style: Column, attempt:
         padding = F.repeat(F.lit("0"), growth)
         return (
             F.when(kind == "name", _name(seed, original, style, attempt))
+            .when(kind == "street", _street(seed, original, attempt))
             .when(kind == "email", _email(seed, F.concat(padding, original)))
             .when(kind == "card", _card(seed, F.concat(original, padding)))
             .when(kind == "iban", _iban(seed, F.concat(original, padding)))
@@ -176,6 +180,13 @@ def _name(seed: Column, original: Column, style: Column, attempt: Column) -> Col
     return F.coalesce(listed, F.initcap(F.concat_ws("", stem, ending)))
 
 
+def _street(seed: Column, original: Column, attempt: Column) -> Column:
+    """A house number of the same length, in a street named after a made-up family."""
+    least = F.pow(10, F.instr(original, " ") - 2).cast("int")
+    number = (least + _draw(seed, -1, 9 * least)).cast("string")
+    return F.concat_ws(" ", number, _name(seed, original, F.lit("family"), attempt))
+
+
 def _email(seed: Column, original: Column) -> Column:
     top_level = r"\.[^.]*$"
     rest = F.regexp_replace(original, top_level, "")
