@@ -85,12 +85,14 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(
         docs.select(row_key.alias("doc_id"), "text"), shingle_words, max_distance
     )
-    winners = materialize(groups.where("doc_id = component_id").selectExpr("doc_id AS key"))
+    winners = groups.where("doc_id = component_id").selectExpr("string(doc_id) AS key").distinct()
+    # Ranked before the join, a flood of one row shrinks in each task. With a string for a key,
+    # unlike a struct, the join reuses the ranking's shuffle.
     return (
-        docs.select(row_key.alias("key"), F.struct("*").alias("row"))
-        .join(winners, "key", "left_semi")
+        docs.select(row_key.cast("string").alias("key"), F.struct("*").alias("row"))
         .withColumn("repeat", F.row_number().over(Window.partitionBy("key").orderBy("key")))
         .where("repeat = 1")
+        .join(materialize(winners), "key", "left_semi")
         .select("row.*")
     )
 

@@ -1,6 +1,7 @@
 """SimHash groups, compared with a search over all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ import xxhash
 
 from stancetide.llm import components, queries, simhash
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
 
 def plain_fingerprint(text: str | None, size: int = 3) -> int:
@@ -80,6 +81,15 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert [row[0] for row in rows_of(kept)] == [None, 3, 7, 9, 9]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_flood_of_one_row_shrinks_before_the_texts_are_shuffled(spark):
+    docs = documents(spark, [(1, "over and over")] * 300 + [(2, "something else entirely")])
+    kept = simhash.drop_near_duplicates(docs)
+    steps = re.findall("Exchange|Partial", plan_of(kept))
+    assert steps == ["Exchange", "Partial", "Exchange"]
+    assert [row[0] for row in rows_of(kept)] == [1, 2]
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_components_of_a_path_and_a_star_across_partitions(spark):
     edges = [(n, n + 1) for n in range(60)] + [(-1, -n) for n in range(2, 40)] + [(99, 99)]
