@@ -18,8 +18,8 @@ from stancetide.llm.suffix_array import sort_keys, suffix_array
 from stancetide.operators.skew import HotKeys
 from stancetide.sources.scratch import materialize, materialize_counting
 
-# Shorter runs, such as a lone "Thanks." or a closing brace, repeat by chance.
-MIN_RUN_CHARS = 50
+# Much boilerplate is short, so by default a run of any length counts.
+MIN_RUN_CHARS = 1
 
 _LINE_BREAK = r"\n(?=[ \t\r]*+[^ \t\r\n])"
 _WHITE_SPACE = " \t\r\n"
@@ -49,6 +49,9 @@ def drop_repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataF
     ids come last, and a hash of the text orders different texts with the same id. Rows that are
     equal in id and text are one document, and each gets its result. A text that loses nothing is
     unchanged, null included, and one that loses everything is empty.
+
+    By default every later copy goes, even a lone "Thanks." or a closing brace. Raise `min_chars`
+    where such lines must stay, as in source code.
     """
     cut = F.struct(F.col("line").alias("start"), F.expr("int(line + n_lines)").alias("end"))
     cuts = (

@@ -38,6 +38,16 @@ def test_the_query_matches_a_search_of_all_runs(spark, corpus_dir, corpus_sql, o
     assert expected != list(texts)
 
 
+def test_the_query_keeps_only_the_first_copy_of_a_short_line(spark, tmp_path):
+    # Made-up pages: hundreds share a footer of 30 characters, and just two share a lone brace.
+    footer = "Subscribe to our weekly letter"
+    texts = [f"page {number}\n{footer}" for number in range(300)] + ["one\n}", "}\ntwo"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.texts_without_repeated_lines(spark, str(tmp_path))
+    expected = [texts[0], *(f"page {number}" for number in range(1, 300)), "one\n}", "two"]
+    assert rows_of(result.select("doc_id", "text")) == list(enumerate(expected))
+
+
 @pytest.mark.usefixtures("as_if_huge")
 def test_dense_repeats_with_hot_keys_split(spark):
     draw = random.Random(0)
