@@ -5,7 +5,8 @@ from dataclasses import dataclass
 # Every known sentence has one of these before it is normalised, so other text is passed over.
 CUE = (
     r"(?i)licen[cs]|copyright|©|rights|redistribut|permission|warrant|liable|endorse|domain"
-    r"|acknowledg|commons|misrepresent|unauthori|proprietary|\bunder\b"
+    r"|acknowledg|commons|misrepresent|unauthori|proprietary|under|governed|covered|terms"
+    r"|unencumbered|granted|advertising"
 )
 
 # Up to eight words, but none that turns the meaning around.

@@ -80,6 +80,24 @@ def test_sequences_of_sentences_name_the_licence(spark):
     assert found[list(CASES).index(MIT)].license_sentences == evidence
 
 
+def test_the_cue_passes_over_no_known_sentence(spark):
+    # Made-up notices. The names are abbreviated, so that only the wording can hold a cue.
+    verbs = "licensed released distributed published provided available offered shared".split()
+    grants = [f"{verb} under" for verb in (*verbs, "modify it", "licenses this file")]
+    grants += ["governed by", "covered by", "subject to the terms of", "released _under_"]
+    names = {"the GPL v3": "GPL-3.0", "CC BY-NC 4.0": "CC-BY-NC-4.0"}
+    notices = {f"Photos: {grant} {name}.": [names[name]] for grant in grants for name in names} | {
+        "This is free and unencumbered software. Released into the public domain.": ["Unlicense"],
+        "Use with or without fee is hereby granted.": [],
+        f"{PERMISSION}{SOURCE}{BINARY}All advertising materials mentioning features or use of this "
+        f"software must name us.\n{ENDORSEMENT}": ["BSD-4-Clause"],
+    }
+    docs = documents(spark, enumerate(notices))
+    found = scan_licenses(docs).collect()
+    assert {row.text: row.licenses for row in found} == notices
+    assert found == scan_licenses(docs, cue="").collect()
+
+
 def test_the_query_finds_the_notices_of_the_sample(spark, corpus_dir, corpus_sql, only_in_the_jvm):
     notices = {
         "Apache License, Version 2.0": "Apache-2.0",
