@@ -12,6 +12,11 @@ import pyarrow.compute as pc
 REMEMBERED_WORDS = 200_000
 REMEMBERED_LENGTH = 40
 
+BLOCK_BYTES = 1 << 20
+
+# Cut into words, text takes many times its size, so word-level work takes smaller blocks.
+WORD_BLOCK_SIZE = 1 << 18
+
 
 def per_distinct_word(
     function: Callable[[str], object], result_type: pa.DataType
@@ -56,3 +61,20 @@ def matrix_rows(matrix: np.ndarray, nulls_like: pa.Array) -> pa.ListArray:
 def slices[Rows: (pa.Array, pa.RecordBatch)](rows: Rows, size: int) -> Iterator[Rows]:
     """All rows, at most `size` at a time."""
     return (rows.slice(offset, size) for offset in range(0, len(rows), size))
+
+
+def blocks_of(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
+    """All texts or lists, in slices of about `size` bytes or elements. No value is cut."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    lengths = measure(values).fill_null(0).to_numpy().astype(np.int64)
+    block_numbers = (np.cumsum(lengths) - lengths) // size
+    _, starts, counts = np.unique(block_numbers, return_index=True, return_counts=True)
+    return (values.slice(start, count) for start, count in zip(starts, counts))
+
+
+def word_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A task's texts or word lists in small blocks, however large its Arrow batches are."""
+    for batch in batches:
+        yield from blocks_of(batch, WORD_BLOCK_SIZE)
+        # The worker lives on, and would otherwise hold its peak through later stages.
+        pa.default_memory_pool().release_unused()

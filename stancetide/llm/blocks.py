@@ -2,27 +2,16 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-BLOCK_BYTES = 1 << 20
+from stancetide.functions.ragged import BLOCK_BYTES, blocks_of
 
 BlockFunction = Callable[[pa.Array], pa.Array]
 
 
-def blocks_of(values: pa.Array, size: int = BLOCK_BYTES) -> Iterator[pa.Array]:
-    """All texts or lists, in slices of about `size` bytes or elements. No value is cut."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    lengths = measure(values).fill_null(0).to_numpy().astype(np.int64)
-    block_numbers = (np.cumsum(lengths) - lengths) // size
-    _, starts, counts = np.unique(block_numbers, return_index=True, return_counts=True)
-    return (values.slice(start, count) for start, count in zip(starts, counts))
-
-
 def blockwise(
     values: Column,
     prepare: Callable[[], BlockFunction],

@@ -46,5 +46,5 @@ def where_costly(rows: DataFrame, condition: Column) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join stored `rows` to a `table` with few rows per key, salting hot keys with `by`."""
-    return HotKeys.of(rows, key).lookup(rows, table, how, by)
+    """Merge-join stored `rows` to a `table` with few rows per key, salting hot keys with `by`."""
+    return HotKeys.of(rows, key).lookup_shuffled(rows, table, how, by)

@@ -18,6 +18,7 @@ from stancetide.functions.ragged import (
     matrix_rows,
     per_distinct_word,
     regroup,
+    word_blocks,
 )
 from stancetide.models.scorer import ColumnScorer, weight_columns
 from stancetide.schemas import BIGINT, DOUBLE, INT, record
@@ -84,7 +85,7 @@ class SubwordEncoder:
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode_batch = self.batch_encoder()
             piece_ids = np.array(self.piece_ids, np.int64)
-            for texts in batches:
+            for texts in word_blocks(batches):
                 batch = encode_batch(texts)
                 input_ids = regroup(pa.array(piece_ids[batch.positions]), batch.bounds, texts)
                 yield _with_lengths("input_ids", input_ids, batch)
@@ -97,7 +98,7 @@ class SubwordEncoder:
         @F.arrow_udf(INT)
         def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode_batch = self.batch_encoder()
-            for texts in batches:
+            for texts in word_blocks(batches):
                 yield pa.array(encode_batch(texts).uncut_lengths, pa.int32())
 
         return count_pieces(text)
@@ -171,7 +172,7 @@ class SubwordScorer(ColumnScorer):
         @F.arrow_udf(record(scores=ArrayType(DOUBLE), pieces=INT))
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode_batch = self.encoder.batch_encoder()
-            for texts in batches:
+            for texts in word_blocks(batches):
                 batch = encode_batch(texts)
                 by_label = (weights[batch.positions] for weights in self.weights.T)
                 sums = [list_sums(weights, batch.bounds) for weights in by_label]

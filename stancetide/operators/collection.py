@@ -20,6 +20,7 @@ from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.operators.topic import TopicGate, judge_posts
 from stancetide.schemas import COMMENT_MESSAGE, POST_MESSAGE
+from stancetide.sources.key_filter import possible_matches
 from stancetide.sources.scratch import materialize
 
 NO_AUTHOR = "no_author"
@@ -55,34 +56,37 @@ class CommentFeed:
 
     def rejects(self) -> DataFrame:
         """The rows that cannot become a message, whole and with the `reason`."""
-        known = as_threads(self._posts.select("id").distinct(), has_post=F.lit(True))
-        reason = F.when(~_has_author(), NO_AUTHOR).when(F.col("has_post").isNull(), NO_POST)
-        return (
-            self._hot_threads.lookup(self._wanted, known, by=_FETCH)
-            .select(*self._feed.columns, reason.alias("reason"))
-            .where(F.col("reason").isNotNull())
-        )
+        known = as_threads(self._posts).distinct()
+        readable = self._wanted.where(_has_author())
+        missing = readable.select("link_id").distinct().join(known, "link_id", "left_anti")
+        suspects = possible_matches(readable, missing)
+        orphans = self._hot_threads.lookup(suspects, known, "left_anti", _FETCH)
+        rejected = self._wanted.where(~_has_author()).unionByName(orphans)
+        reason = F.when(_has_author(), NO_POST).otherwise(NO_AUTHOR)
+        return rejected.select(*self._feed.columns, reason.alias("reason"))
 
     def _on_topic(self, gate: TopicGate, context: TextContext) -> DataFrame:
         """Gate each thread that the feed needs once, and fetch parents for the comments that pass.
 
-        The post's part is attached last, so it is never shuffled once per comment.
+        The post's part is attached last, so it is never shuffled once per comment. That join also
+        drops the few comments of other threads that the key filter lets through.
         """
         readable = self._wanted.where(_has_author()).withColumnRenamed("created_utc", "timestamp")
         posts = _latest_of(self._posts, readable.select(thread_post_id().alias("id")))
         threads = materialize(context.threads(gate.apply(posts, topic_text()).where("on_topic")))
-        kept = self._hot_threads.lookup(readable, threads.select("link_id"), "left_semi", _FETCH)
+        kept = possible_matches(readable, threads.select("link_id"))
 
         parents = _latest_of(self._comments, kept.select(parent_comment_id().alias("id")))
         with_parents = HotKeys.of(self._feed, "parent_id", self._row_count).lookup(
             context.own(kept), context.parents(context.own(parents)), by=_FETCH
         )
-        return self._hot_threads.lookup(with_parents, threads, by=_FETCH)
+        return self._hot_threads.lookup(with_parents, threads, "inner", _FETCH)
 
 
 def _latest_of(archive: DataFrame, ids: DataFrame) -> DataFrame:
-    """The latest copies of these ids. Spark broadcasts a small feed's ids to narrow the scan."""
-    return latest_copies(archive.join(ids.distinct(), "id", "left_semi"))
+    """The latest copies of these ids. Few other rows of the archive are shuffled."""
+    ids = ids.where(F.col("id").isNotNull()).distinct()
+    return latest_copies(possible_matches(archive, ids).join(ids, "id", "left_semi"))
 
 
 def post_messages(feed: DataFrame, communities: Communities) -> DataFrame:

@@ -69,6 +69,13 @@ class HotKeys:
         """Join `rows` to a `table` with one row per key. `by` tells the rows of a key apart."""
         return self.split(rows, by).join(self.copy(table), self.join_columns, how).drop(_SLICE)
 
+    def lookup_shuffled(
+        self, rows: DataFrame, table: DataFrame, how: str = "left", by: Sequence[str] = ("id",)
+    ) -> DataFrame:
+        """A `lookup` that broadcasts neither side, for tables far larger in memory than on disk."""
+        copied = self.copy(table).hint("merge")
+        return self.split(rows, by).join(copied, self.join_columns, how).drop(_SLICE)
+
     def lookup_apart(self, rows: DataFrame, table: DataFrame) -> DataFrame:
         """A left `lookup` that leaves a table where it is if it is already dealt out by the key.
 

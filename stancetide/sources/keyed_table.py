@@ -11,9 +11,13 @@ from pyspark.sql.types import StructType
 from stancetide.functions.times import utc_day
 from stancetide.schemas import BOOLEAN, HOURLY_KEY, HOURLY_STANCE, INT, STRING, conform, record
 from stancetide.sources.folders import Folder, OwnFolder
+from stancetide.sources.key_filter import possible_matches
 
 _HASH_BUCKETS = 4096
 
+# A lookup in more buckets than this skips too little by them, and filters by its keys as well.
+_FEW_BUCKETS = _HASH_BUCKETS // 16
+
 _COMMITS = "commits"
 _PART = "part"
 _BUCKET = "bucket"
@@ -108,9 +112,11 @@ class KeyedTable:
         live = self._live()
         rows = self._versions(live)
         if only is not None:
-            needed = only.agg(*map(F.collect_set, self.filing)).first()
-            for name, numbers in zip((_PART, _BUCKET), needed):
+            parts, buckets = only.agg(*map(F.collect_set, self.filing)).first()
+            for name, numbers in ((_PART, parts), (_BUCKET, buckets)):
                 rows = rows.where(f"{name} IN ({', '.join(map(str, numbers)) or 'NULL'})")
+            if len(buckets) > _FEW_BUCKETS:
+                rows = possible_matches(rows, only)
             rows = rows.join(only.distinct(), only.columns, "semi")
         rows = self._newest(rows) if len(live) > 1 else rows
         return rows.where(F.col(_DELETED).isNull()).select(*self.schema.names)

@@ -17,8 +17,9 @@ from stancetide.schemas import BIGINT, COMMENT_MESSAGE, DATE, RAW_COMMENT, STRIN
 from stancetide.session import side_by_side
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
+from stancetide.sources.key_filter import possible_matches
 from stancetide.sources.keyed_table import KeyedTable
-from stancetide.sources.scratch import cached, materialize, materialize_counting
+from stancetide.sources.scratch import cached, materialize
 from stancetide.streaming.collector import COMMENTS, Collector
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 
@@ -37,6 +38,7 @@ _DECISION = record(
     message_digest=STRING,
 )
 _FETCH = ("id", "retrieved_at")
+_LOOKUP_KEYS = ("parent_id", "link_id")
 _CONTEXT = ("parent_content", "submission_text", "submission_title")
 
 
@@ -52,6 +54,7 @@ class LiveCollector:
 
     A post is tested for the topic once, when it is archived. A batch looks up only the posts,
     parents and waiting comments that it needs, in the parts of the archives that can hold them.
+    Comments are judged by their keys, and only those to be sent or held take their texts along.
     """
 
     def __init__(self, collector: Collector, folder: Folder):
@@ -74,7 +77,9 @@ class LiveCollector:
         """
         if not self.decisions.has(entry):
             with cached(feed):
-                self._publish(self._decide(feed, entry), entry)
+                decided = self._decide(self._archive(feed, entry), entry)
+                day = feed.agg(F.max(utc_day("retrieved_at"))).scalar()
+                self.decisions.append(decided.withColumn("decided_on", day), entry)
         decisions = self.decisions.read_entry(entry)
         self.waiting.delete(decisions.where(F.col("arrived_in") != entry))
         counts = sorted(decisions.groupBy("outcome").sum("copies").collect())
@@ -94,67 +99,95 @@ class LiveCollector:
         rows = _each_copy(published.unionByName(others, allowMissingColumns=True))
         return rows.select(*_FETCH, "outcome", "decided_on", *_CONTEXT)
 
-    def _decide(self, feed: DataFrame, entry: str) -> DataFrame:
-        """Archive a batch, and give its comments and those that it releases an `outcome`."""
+    def _archive(self, feed: DataFrame, entry: str) -> DataFrame:
+        """Archive a batch, and return its wanted comments and those that it releases."""
         comments = feed.where("comment IS NOT NULL").select("comment.*")
         posts = feed.where("post IS NOT NULL").select("post.*")
-        arrived = (
-            comments.where(in_communities(self.collector.communities))
-            .groupBy(*RAW_COMMENT.names, F.lit(entry).alias("arrived_in"))
-            .agg(F.count("*").alias("copies"))
+        arrived = comments.where(in_communities(self.collector.communities)).select(
+            *RAW_COMMENT.names, F.lit(entry).alias("arrived_in"), F.lit(1).alias("copies")
         )
 
-        def candidates() -> tuple[DataFrame, int]:
-            released = self.waiting.read(only=posts.select(post_key().alias("link_id")))
-            return materialize_counting(arrived.unionByName(released))
+        def release() -> DataFrame:
+            return materialize(self.waiting.read(only=posts.select(post_key().alias("link_id"))))
 
         gate = self.collector.gate
         loads = partial(self.comments.load, comments), partial(self.posts.load, posts, gate)
-        (rows, row_count), *_ = side_by_side(feed.sparkSession, [candidates, *loads])
-        threads = as_threads(self._posts_of(rows), on_topic="on_topic")
-        outcome = (
-            F.when(F.col("author").isNull(), NO_AUTHOR)
-            .when(F.col("on_topic").isNull(), WAITING)
-            .when(F.col("on_topic"), PUBLISHED)
-            .otherwise(OFF_TOPIC)
-        )
-        day = feed.agg(F.max(utc_day("retrieved_at"))).scalar()
-        judged = HotKeys.of(rows, "link_id", row_count).lookup(rows, threads, by=_FETCH)
-        return materialize(judged.withColumns({"outcome": outcome, "decided_on": day}))
+        released, *_ = side_by_side(feed.sparkSession, [release, *loads])
+        return arrived.unionByName(released)
 
-    def _publish(self, judged: DataFrame, entry: str) -> None:
-        def having(outcome: str) -> DataFrame:
-            return judged.where(F.col("outcome") == outcome)
+    def _decide(self, rows: DataFrame, entry: str) -> DataFrame:
+        """Send, reject or hold comments, and return their keys with each `outcome`."""
+        lookups = partial(self._threads_of, rows), partial(HotKeys.of_each, rows, *_LOOKUP_KEYS)
+        threads, (hot_parents, hot_threads) = side_by_side(rows.sparkSession, lookups)
+        readable = rows.where(F.col("author").isNotNull())
 
         def send() -> DataFrame:
-            messages = materialize(self._with_messages(having(PUBLISHED)))
+            on_topic = threads.where("on_topic")
+            messages = materialize(self._messages(readable, on_topic, hot_parents, hot_threads))
             self.topic.publish(_each_copy(messages), entry)
-            return messages.withColumn("message_digest", F.sha2("value", 256))
-
-        rejected = _each_copy(having(NO_AUTHOR)).withColumnRenamed("outcome", "reason")
+            digest = F.sha2("value", 256)
+            return messages.withColumns({"outcome": F.lit(PUBLISHED), "message_digest": digest})
+
+        def hold() -> DataFrame:
+            judged = _judged(rows, threads, hot_threads)
+            unsent = materialize(judged.where(F.col("outcome") != PUBLISHED))
+            awaited = unsent.where(F.col("outcome") == WAITING).select("link_id")
+            early = _as_one(possible_matches(readable, awaited))
+            self.waiting.upsert(hot_threads.lookup(early, threads, "left_anti", _FETCH))
+            return unsent
+
+        rejected = _each_copy(rows.where("author IS NULL")).withColumn("reason", F.lit(NO_AUTHOR))
         reject = partial(self.collector.rejects(COMMENTS).append, rejected, entry)
-        hold = partial(self.waiting.upsert, having(WAITING))
-        sent, *_ = side_by_side(judged.sparkSession, [send, reject, hold])
-        unsent = judged.where(F.col("outcome") != PUBLISHED)
-        self.decisions.append(sent.unionByName(unsent, allowMissingColumns=True), entry)
-
-    def _with_messages(self, kept: DataFrame) -> DataFrame:
-        """Add each comment's message as `value`. The post comes last, so it is never shuffled."""
-        parents = self.comments.read(only=kept.select(parent_comment_id().alias("id")))
-        threads = as_threads(
-            self._posts_of(kept), submission_title="title", submission_text="selftext"
-        )
-        hot_parents, hot_threads = HotKeys.of_each(kept, "parent_id", "link_id")
-        replies = hot_parents.lookup(kept, as_parents(parents, parent_content="body"), by=_FETCH)
+        sent, unsent, _ = side_by_side(rows.sparkSession, [send, hold, reject])
+        return sent.unionByName(unsent, allowMissingColumns=True)
+
+    def _messages(
+        self, readable: DataFrame, threads: DataFrame, hot_parents: HotKeys, hot_threads: HotKeys
+    ) -> DataFrame:
+        """The message, as `value`, of each comment in these threads.
+
+        The post comes last, so it is never shuffled once per comment.
+        """
+        kept = possible_matches(readable, threads.select("link_id"))
+        archived = self.comments.read(only=kept.select(parent_comment_id().alias("id")))
+        parents = as_parents(archived, parent_content="body")
+        replies = hot_parents.lookup(_as_one(kept), parents, by=_FETCH)
         return (
-            hot_threads.lookup(replies, threads, by=_FETCH)
+            hot_threads.lookup(replies, threads, "inner", _FETCH)
             .withColumnRenamed("created_utc", "timestamp")
-            .withColumn("value", encode_payload(COMMENT_MESSAGE))
-            .select(*_HELD_KEY, "copies", "outcome", "decided_on", "value")
+            .select(*_HELD_KEY, "copies", encode_payload(COMMENT_MESSAGE).alias("value"))
         )
 
-    def _posts_of(self, comments: DataFrame) -> DataFrame:
-        return self.posts.read(only=comments.select(thread_post_id().alias("id")))
+    def _threads_of(self, comments: DataFrame) -> DataFrame:
+        """The archived posts above these comments, with their texts if they are on the topic."""
+        posts = self.posts.read(only=comments.select(thread_post_id().alias("id")))
+        on_topic = F.col("on_topic")
+        threads = as_threads(
+            posts.where(on_topic.isNotNull()),
+            on_topic=on_topic,
+            submission_title=F.when(on_topic, F.col("title")),
+            submission_text=F.when(on_topic, F.col("selftext")),
+        )
+        return materialize(threads)
+
+
+def _judged(rows: DataFrame, threads: DataFrame, hot_threads: HotKeys) -> DataFrame:
+    """The keys of comments, with their `copies` and `outcome`."""
+    keys = rows.groupBy(*_HELD_KEY, F.col("author").isNull().alias("no_author")).agg(
+        F.sum("copies").alias("copies")
+    )
+    outcome = (
+        F.when(F.col("no_author"), NO_AUTHOR)
+        .when(F.col("on_topic").isNull(), WAITING)
+        .when(F.col("on_topic"), PUBLISHED)
+        .otherwise(OFF_TOPIC)
+    )
+    judged = hot_threads.lookup(keys, threads, by=_FETCH)
+    return judged.select(*_HELD_KEY, "copies", outcome.alias("outcome"))
+
+
+def _as_one(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*RAW_COMMENT.names, "arrived_in").agg(F.sum("copies").alias("copies"))
 
 
 def _each_copy(rows: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
+from stancetide.sources.key_filter import possible_matches
 from stancetide.sources.keyed_table import KeyedTable
-from stancetide.sources.scratch import cached, materialize_counting
+from stancetide.sources.scratch import cached, materialize, materialize_counting
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
 from stancetide.streaming.sinks import upsert_into
 
@@ -43,7 +44,7 @@ class ParentEnrichment:
 
     A parent can be arbitrarily old, which no stream-stream join allows. So the job keeps every
     copy of every comment in an archive of its own. A batch finds its parents' copies in a narrow
-    index, and reads texts only from the archive's entries that hold one of them.
+    index, reads only the archive's entries that hold one of them, and shuffles few other texts.
     """
 
     def __init__(self, folder: Folder):
@@ -58,7 +59,8 @@ class ParentEnrichment:
     def process(self, fetched: DataFrame, entry: str) -> None:
         """Archive the copies not seen before, and write those that are replies."""
         if not self.archive.has(entry):
-            known = self.index.read(only=fetched.select(*_FETCH))
+            # Stored, the few known copies show their true size, and the join moves no texts.
+            known = materialize(self.index.read(only=fetched.select(*_FETCH)))
             self.archive.append(fetched.distinct().join(known, _FETCH, "left_anti"), entry)
         new = self.archive.read_entry(entry)
         self.index.upsert(new.withColumn("entry", F.lit(entry)))
@@ -72,6 +74,7 @@ class ParentEnrichment:
             parent_retrieved_at="retrieved_at",
             parent_content="body",
         ).select(_copy_key(), "parent_content")
+        texts = possible_matches(texts, located.select("copy"))
         hot_copies = HotKeys.of(located, "copy", reply_count)
         self.replies.append(hot_copies.lookup(located, texts, by=_FETCH), entry)
 

@@ -46,6 +46,15 @@ def comment(comment_id: str, **changes) -> dict:
     }
 
 
+def long_comments(prefix: str, count: int, **changes) -> list[dict]:
+    """Comments whose made-up bodies are 10,000 random hex digits, which hardly compress."""
+    draw = random.Random(prefix)
+    return [
+        comment(f"{prefix}{number}", body=draw.randbytes(5000).hex(), **changes)
+        for number in range(count)
+    ]
+
+
 def post(post_id: str, **changes) -> dict:
     """A fetched post that is on the topic."""
     return {

@@ -1,7 +1,8 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,29 @@ def as_if_huge(spark, monkeypatch) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
+    """Run an action without automatic broadcasts, and weigh the shuffle files that it writes."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes() -> dict[str, int]:
+        roots = map(Path, disks.localDirsString())
+        paths = (str(path) for root in roots for path in root.glob("*/shuffle_*.data"))
+        found = {}
+        for path in paths:
+            with suppress(FileNotFoundError):
+                found[path] = os.path.getsize(path)
+        return found
+
+    def measure(action: Callable[[], object]) -> int:
+        earlier = sizes()
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            action()
+        return sum(size for path, size in sizes().items() if path not in earlier)
+
+    return measure
+
+
 @pytest.fixture
 def crash_after_write(monkeypatch):
     """Run a job that dies after a sink has written its batch, but before Spark has noted that."""

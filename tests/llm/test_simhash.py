@@ -8,6 +8,7 @@ import pytest
 import xxhash
 
 from stancetide.llm import components, queries, simhash
+from stancetide.sources import scratch
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
@@ -115,5 +116,25 @@ def test_roots_that_share_many_nodes_are_linked_once(spark, monkeypatch):
     assert len(steps) > 1 and all(len(step) == len(set(step)) for step in steps)
 
 
+def test_grouping_sends_no_table_of_fingerprints_through_the_driver(spark, monkeypatch):
+    plans, store = [], scratch.store
+
+    def record_and_store(rows, folder):
+        plans.append(plan_of(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "store", record_and_store)
+    rows = spark.range(40).selectExpr("id AS doc_id", "id AS fingerprint")
+    groups = simhash.group_fingerprints(rows)
+    assert "Broadcast" not in "".join([*plans, plan_of(groups)])
+    assert rows_of(groups) == [(number, number, 0) for number in range(40)]
+
+
+def test_the_rows_that_stay_are_not_listed_on_the_driver(spark):
+    kept = simhash.drop_near_duplicates(documents(spark, enumerate(["one", "ONE", "another"])))
+    assert "Broadcast" not in plan_of(kept)
+    assert [row[0] for row in rows_of(kept)] == [0, 2]
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()

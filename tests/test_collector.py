@@ -14,7 +14,7 @@ from stancetide.streaming.collector import Collector
 from stancetide.streaming.jobs import RunOptions
 from stancetide.streaming.live_collector import LiveCollector, joint_feed
 from stancetide.streaming.posts import start_post_archive
-from tests.builders import Inbox, at, comment, frame, moment, post, write_tables
+from tests.builders import Inbox, at, comment, frame, long_comments, moment, post, write_tables
 from tests.comparing import rows_of
 
 
@@ -70,6 +70,22 @@ def test_posts_that_no_wanted_comment_needs_never_reach_the_gate(spark):
     assert fetched.messages(WatchedGate(["velmar"], [])).count() == 1
 
 
+def test_comments_that_are_neither_published_nor_rejected_are_not_shuffled(
+    collector_of, shuffled_bytes
+):
+    off_topic = long_comments("off", 300, link_id="t3_p2")
+    others = [comment("reply", parent_id="t1_off7"), comment("lost", link_id="t3_p3")]
+    collector = collector_of(
+        "all",
+        raw_submissions=[post("p1"), post("p2", title="Cooking")],
+        raw_comments=off_topic + others,
+    )
+    assert shuffled_bytes(lambda: collector.run("comments")) < 300_000
+    published = collector.published("comments")["id", "parent_content"]
+    assert rows_of(published) == [("reply", off_topic[7]["body"])]
+    assert rows_of(collector.rejects("comments").read()["id", "reason"]) == [("lost", "no_post")]
+
+
 def test_a_comment_before_its_post_is_published_once_across_crashes(
     spark, collector_of, folder, tmp_path, crash_after_write
 ):
@@ -103,6 +119,26 @@ def test_a_comment_before_its_post_is_published_once_across_crashes(
     ]
 
 
+def test_a_live_batch_shuffles_only_the_texts_that_it_sends_or_holds(
+    spark, collector_of, folder, shuffled_bytes
+):
+    live = LiveCollector(collector_of(["harbour"]), folder / "archive")
+    posts = frame(spark, [post("p1"), post("p2", title="Cooking")], RAW_POST)
+
+    def process(comments: list[dict], entry: str) -> None:
+        live.process(joint_feed(frame(spark, comments, RAW_COMMENT), posts), entry)
+
+    archived = long_comments("old", 1000, link_id="t3_p2")
+    # Each text is shuffled once, on its way into the archive.
+    assert shuffled_bytes(lambda: process(archived, "first")) < 12_000_000
+    # So many parents that their hash buckets cover half of the archive, which holds only one.
+    replies = [comment(f"new{n}", parent_id=f"t1_old{n}") for n in range(999, 4000)]
+    assert shuffled_bytes(lambda: process(replies, "second")) < 2_000_000
+    published = live.outcomes().where("outcome = 'published'")
+    assert published.count() == len(replies)
+    assert rows_of(published["id", "parent_content"].dropna()) == [("new999", archived[-1]["body"])]
+
+
 def test_both_names_of_posts_add_to_one_topic(collector_of, folder):
     collector = collector_of("all", raw_submissions=[post("p1"), post("p2", author=None)])
     collector.run("posts")

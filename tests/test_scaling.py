@@ -14,6 +14,7 @@ from stancetide.plans import audience, collection, hourly, threads, words
 from stancetide.plans.threads_sql import AUTHOR_INFLUENCE
 from stancetide.schemas import ENVELOPE
 from stancetide.session import partitions_for, session_settings
+from stancetide.sources import key_filter
 from stancetide.sources.scratch import checkpoint
 from tests.builders import awkward_tables, lexicon_scorer, write_tables
 from tests.comparing import assert_same, in_order, rows_of, run_sql
@@ -146,3 +147,13 @@ def test_the_previous_value_is_carried_across_ranges(spark):
     timeline = spark.createDataFrame(rows, "key string, step int, value int")
     found = with_previous(timeline, "key", ["step"], "value", row_bound=len(rows))
     assert rows_of(found) == in_order(expected)
+
+
+@pytest.mark.parametrize(("words", "most"), [(1, 5000), (key_filter.FILTER_WORDS, 510)])
+def test_a_key_filter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    keys = rows.where("key IS NULL OR key % 10 = 0")
+    passed = rows_of(key_filter.possible_matches(rows, keys.union(keys)))
+    assert set(rows_of(keys)) <= set(passed) and len(set(passed)) == len(passed) <= most
+    assert key_filter.possible_matches(rows, keys.selectExpr("int(key) AS key")).count() == 5000

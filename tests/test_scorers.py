@@ -9,7 +9,9 @@ from tokenizers import BertWordPieceTokenizer
 
 from stancetide.functions.prompts import message_text
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
-from stancetide.operators.labelling import classify, label_archive
+from stancetide.operators.evaluation import predict
+from stancetide.operators.labelling import classify, label_archive, label_messages
+from stancetide.operators.model_inputs import accuracy_by_length
 from stancetide.schemas import COMMENT_MESSAGE, RAW_COMMENT, RAW_POST, VOCABULARY_ENTRY
 from tests.builders import VOCABULARY, awkward_tables, frame, lexicon_scorer
 from tests.comparing import rows_of
@@ -87,3 +89,45 @@ def test_the_subword_model_averages_over_the_cut_input(spark):
 def test_a_vocabulary_needs_its_special_pieces():
     with pytest.raises(ValueError, match=r"\[SEP\]"):
         SubwordEncoder(["[UNK]", "[CLS]"], [0, 1])
+
+
+@pytest.fixture
+def frugal_model(spark) -> SubwordScorer:
+    """The subword model, failing if it has to cut more than half a megabyte at once."""
+
+    class FrugalEncoder(SubwordEncoder):
+        def batch_encoder(self):
+            encode_batch = SubwordEncoder.batch_encoder(self)
+
+            def encode_block(block):
+                if block.nbytes > 500_000:
+                    raise MemoryError(f"{block.nbytes} bytes at once")
+                return encode_batch(block)
+
+            return encode_block
+
+    model = SubwordScorer(frame(spark, VOCABULARY, VOCABULARY_ENTRY))
+    model.encoder = FrugalEncoder(model.encoder.pieces, model.encoder.piece_ids)
+    return model
+
+
+def test_long_messages_are_labelled_in_small_blocks(spark, frugal_model):
+    bodies = {"for": "agreed " * 1000, "against": "never " * 1000, "unlabelled": None}
+    rows = [{"id": label, "body": body} for label, body in bodies.items()] * 100
+    labelled = label_messages(frame(spark, rows, COMMENT_MESSAGE).coalesce(1), frugal_model)
+    assert rows_of(labelled["id", "label"]) == sorted((row["id"], row["id"]) for row in rows)
+
+
+def test_long_examples_are_compared_in_small_blocks(spark, frugal_model):
+    rows = [("agreed " * 2000, "for"), ("never", "for")] * 100
+    examples = spark.createDataFrame(rows, "text string, truth string").coalesce(1)
+    bands = accuracy_by_length(examples, lexicon_scorer(spark), frugal_model)
+    assert rows_of(bands) == [("0-64", 100, 0, 0, 0, 100), ("511+", 100, 100, 100, 100, 100)]
+
+
+def test_a_request_scores_the_same_in_whichever_block_it_falls(spark, frugal_model):
+    samples = ["agreed never " * 1000, None, "", "perhaps"]
+    alone = rows_of(predict(texts(spark, *samples), frugal_model)["number", "scores"])
+    together = predict(texts(spark, *samples * 100).coalesce(1), frugal_model)
+    expected = [(number, alone[number % 4][1]) for number in range(400)]
+    assert rows_of(together["number", "scores"]) == expected

@@ -26,6 +26,7 @@ from tests.builders import (
     envelopes,
     frame,
     lexicon_scorer,
+    long_comments,
     moment,
     payload,
     post,
@@ -272,6 +273,14 @@ def test_a_batch_reads_only_the_archive_entries_that_hold_its_parents(spark, fol
     assert rows_of(enrichment.read().select("id", "parent_content")) == [("reply", "needed")]
 
 
+def test_archived_texts_that_no_reply_needs_are_not_shuffled(spark, folder, shuffled_bytes):
+    enrichment, archived = ParentEnrichment(folder), long_comments("old", 300)
+    enrichment.process(frame(spark, archived, RAW_COMMENT), "first")
+    replies = frame(spark, [comment("reply", parent_id="t1_old7")], RAW_COMMENT)
+    assert shuffled_bytes(lambda: enrichment.process(replies, "second")) < 300_000
+    assert rows_of(enrichment.read()["id", "parent_content"]) == [("reply", archived[7]["body"])]
+
+
 def test_either_feed_may_arrive_first_and_repeats_add_no_match(
     spark, feed, folder, once, tmp_path, crash_after_write
 ):
