@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stancetide.functions.ragged import list_bounds
-from stancetide.llm.blocks import blocks_of
+from stancetide.functions.ragged import blocks_of, list_bounds
 from stancetide.llm.components import connected_components
 from stancetide.llm.corpus import ascii_lower, let, lookup, whole_text
 from stancetide.operators.skew import HotKeys
@@ -131,6 +130,8 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, hashes in (batch.columns for batch in batches):
         bits = pa.chunked_array(map(_majority_bits, blocks_of(hashes, _HASHES_AT_ONCE)), pa.int64())
         yield pa.record_batch({"doc_id": ids, "fingerprint": bits.combine_chunks()})
+    # The worker lives on, and would otherwise hold its peak through later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def _majority_bits(hashes: pa.Array) -> pa.Array:
