@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from stancetide.functions.columns import ColumnOrName
 from stancetide.functions.porter import porter_stem
-from stancetide.functions.ragged import list_bounds, per_distinct_word, regroup
+from stancetide.functions.ragged import list_bounds, per_distinct_word, regroup, word_blocks
 from stancetide.schemas import STRING
 
 # Runs of letters and numbers, joined by single hyphens. The quantifiers are possessive, so the
@@ -45,7 +45,7 @@ def stem(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The stem of each token of an array. It needs no shuffle, so it also suits streams."""
     stem_words = per_distinct_word(porter_stem, pa.string())
-    for lists in batches:
+    for lists in word_blocks(batches):
         yield regroup(stem_words(lists.flatten()), list_bounds(lists), nulls_like=lists)
 
 

@@ -1,5 +1,6 @@
 """Tokens, stems and the topic gate."""
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -77,6 +78,12 @@ def test_stop_words_go_before_stemming_and_repeats_stay(spark):
     ]
 
 
+def test_a_large_batch_is_stemmed_in_small_blocks():
+    blocks = list(stems.func(iter([pa.array([["votes"] * 2000, None, []] * 300)])))
+    assert max(len(block.flatten()) for block in blocks) < 300_000
+    assert pa.concat_arrays(blocks).to_pylist() == [["vote"] * 2000, None, []] * 300
+
+
 @pytest.mark.parametrize(("stem_keywords", "passing"), [(True, [0, 1, 2, 3]), (False, [0, 1, 2])])
 def test_the_gate_matches_whole_tokens_by_stem(spark, stem_keywords, passing):
     gate = TopicGate(["Velmar", "oristane", "tor-quessa", "c++(", "own"], ["own"], stem_keywords)
