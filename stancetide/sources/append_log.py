@@ -30,7 +30,8 @@ class AppendLog:
         """Write the rows and return their folder, unless this entry exists already."""
         if self.has(entry):
             return None
-        return self.folder.publish(entry, conform(rows, self.schema).write.parquet)
+        writer = conform(rows, self.schema).write.option("compression", "zstd")
+        return self.folder.publish(entry, writer.parquet)
 
     def read(self) -> DataFrame:
         """The rows of all entries so far."""

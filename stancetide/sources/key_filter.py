@@ -1,5 +1,6 @@
 """Thinning out a wide table where it is read, before a join shuffles it."""
 
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,14 +20,29 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     tables, as equal values would not hash alike.
     """
     names = [name for name, kind in keys.dtypes if (name, kind) in rows.dtypes]
-    if not names:
-        return rows
+    return _filtered(rows, keys, names, "left_semi") if names else rows
+
+
+def settle_repeats(
+    rows: DataFrame, key: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`settle(rows)`, for a step that works key by key and leaves a key's only row as it is.
+
+    Only the keys are shuffled to find the repeated ones, and most other rows stay where they are.
+    `rows` are read three times, so they should be stored or cached.
+    """
+    repeated = rows.groupBy(*key).agg(F.count("*").alias("key_rows")).where("key_rows > 1")
+    suspects, single = (_filtered(rows, repeated, key, how) for how in ("left_semi", "left_anti"))
+    return single.unionByName(settle(suspects))
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, names: Sequence[str], how: str) -> DataFrame:
     digest = F.xxhash64(*names)
     word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_KEY), F.lit(FILTER_WORDS))
     bits = reduce(lambda a, b: a.bitwiseOR(b), (_bit(digest, n) for n in range(_BITS_PER_KEY)))
     words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
     passes = (word == F.col("filter_word")) & (bits.bitwiseAND(F.col("filter_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def _bit(digest: Column, number: int) -> Column:

@@ -20,7 +20,7 @@ class DailyReplay:
         self._waiting = folder / "waiting"
         self._delivered = (folder / "delivered").create()
         dated = log.withColumn(_DAY, utc_day(arrival_time))
-        dated.write.partitionBy(_DAY).parquet(self._waiting.path)
+        dated.write.partitionBy(_DAY).parquet(self._waiting.path, compression="zstd")
 
     def stream(self) -> DataFrame:
         """The delivered rows, as a stream."""

@@ -11,7 +11,7 @@ from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, DOUBLE, RAW_COMMENT, STRING, TIMESTAMP, record
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.key_filter import possible_matches
+from stancetide.sources.key_filter import possible_matches, settle_repeats
 from stancetide.sources.keyed_table import KeyedTable
 from stancetide.sources.scratch import cached, materialize, materialize_counting
 from stancetide.streaming.jobs import Job, RunOptions, for_each_batch
@@ -61,7 +61,8 @@ class ParentEnrichment:
         if not self.archive.has(entry):
             # Stored, the few known copies show their true size, and the join moves no texts.
             known = materialize(self.index.read(only=fetched.select(*_FETCH)))
-            self.archive.append(fetched.distinct().join(known, _FETCH, "left_anti"), entry)
+            distinct = settle_repeats(fetched, _FETCH, lambda repeats: repeats.distinct())
+            self.archive.append(distinct.join(known, _FETCH, "left_anti"), entry)
         new = self.archive.read_entry(entry)
         self.index.upsert(new.withColumn("entry", F.lit(entry)))
 

@@ -157,3 +157,11 @@ def test_a_key_filter_loses_no_match_however_full_it_is(spark, monkeypatch, word
     passed = rows_of(key_filter.possible_matches(rows, keys.union(keys)))
     assert set(rows_of(keys)) <= set(passed) and len(set(passed)) == len(passed) <= most
     assert key_filter.possible_matches(rows, keys.selectExpr("int(key) AS key")).count() == 5000
+
+
+@pytest.mark.parametrize("words", [1, key_filter.FILTER_WORDS])
+def test_repeats_are_settled_however_full_the_key_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(key_filter, "FILTER_WORDS", words)
+    rows = spark.range(520).selectExpr("nullif(id % 500, 0) AS key", "id > 510 AS value")
+    settled = key_filter.settle_repeats(rows, ["key"], lambda repeats: repeats.distinct())
+    assert rows_of(settled) == rows_of(rows.distinct())

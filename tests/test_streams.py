@@ -281,6 +281,13 @@ def test_archived_texts_that_no_reply_needs_are_not_shuffled(spark, folder, shuf
     assert rows_of(enrichment.read()["id", "parent_content"]) == [("reply", archived[7]["body"])]
 
 
+def test_only_repeated_fetches_are_shuffled_into_the_archive(spark, folder, shuffled_bytes):
+    enrichment, fetched = ParentEnrichment(folder), long_comments("new", 300)
+    batch = frame(spark, fetched + fetched[:2], RAW_COMMENT)
+    assert shuffled_bytes(lambda: enrichment.process(batch, "first")) < 300_000
+    assert rows_of(enrichment.archive.read()) == rows_of(frame(spark, fetched, RAW_COMMENT))
+
+
 def test_either_feed_may_arrive_first_and_repeats_add_no_match(
     spark, feed, folder, once, tmp_path, crash_after_write
 ):
