@@ -19,6 +19,8 @@ ARCHIVED_POST = record(
 class CommentArchive(KeyedTable):
     """One row per comment. A copy replaces another, in all columns, only if fetched later."""
 
+    rebalanced = False
+
     def __init__(self, folder: Folder):
         super().__init__(folder, RAW_COMMENT, ["id"])
 
@@ -34,6 +36,8 @@ class CommentArchive(KeyedTable):
 class PostArchive(KeyedTable):
     """One row per post, with its topic flag and the times it was first and last fetched."""
 
+    rebalanced = False
+
     def __init__(self, folder: Folder):
         super().__init__(folder, ARCHIVED_POST, ["id"])
 

@@ -70,6 +70,9 @@ class KeyedTable:
     Those that this object wrote are freed at the merge after that, when no read should need them.
     """
 
+    # Whether a write shuffles its rows into few, even files. If not, each task files what it holds.
+    rebalanced = True
+
     def __init__(
         self,
         folder: Folder,
@@ -189,12 +192,11 @@ class KeyedTable:
 
     def _draft(self, rows: DataFrame) -> OwnFolder:
         draft = self.folder.draft()
-        filed = (
-            rows.withColumns({_PART: self.filing.part, _BUCKET: self.filing.bucket})
-            .hint("rebalance", _PART, _BUCKET)
-            .sortWithinPartitions(_PART, _BUCKET, *self.keys)
-        )
-        filed.write.partitionBy(_PART).parquet(draft.path)
+        filed = rows.withColumns({_PART: self.filing.part, _BUCKET: self.filing.bucket})
+        if self.rebalanced:
+            filed = filed.hint("rebalance", _PART, _BUCKET)
+        ordered = filed.sortWithinPartitions(_PART, _BUCKET, *self.keys)
+        ordered.write.partitionBy(_PART).parquet(draft.path, compression="zstd")
         return draft
 
     def _reveal(self, draft: OwnFolder, commits: range) -> None:

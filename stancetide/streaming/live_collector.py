@@ -12,12 +12,13 @@ from stancetide.functions.times import utc_day
 from stancetide.operators.archives import CommentArchive, PostArchive
 from stancetide.operators.collection import NO_AUTHOR, OFF_TOPIC
 from stancetide.operators.context import as_parents, as_threads
+from stancetide.operators.rows import latest_copies
 from stancetide.operators.skew import HotKeys
 from stancetide.schemas import BIGINT, COMMENT_MESSAGE, DATE, RAW_COMMENT, STRING, record
 from stancetide.session import side_by_side
 from stancetide.sources.append_log import AppendLog
 from stancetide.sources.folders import Folder
-from stancetide.sources.key_filter import possible_matches
+from stancetide.sources.key_filter import possible_matches, settle_repeats
 from stancetide.sources.keyed_table import KeyedTable
 from stancetide.sources.scratch import cached, materialize
 from stancetide.streaming.collector import COMMENTS, Collector
@@ -28,7 +29,7 @@ logger = logging.getLogger(__name__)
 PUBLISHED = "published"
 WAITING = "waiting"
 
-# Identical rows of a batch travel as one, with their number of `copies`.
+# Identical rows of a batch wait as one, with their number of `copies`.
 _HELD = record(RAW_COMMENT, arrived_in=STRING, copies=BIGINT)
 _HELD_KEY = ("link_id", "id", "retrieved_at", "arrived_in")
 _DECISION = record(
@@ -110,8 +111,8 @@ class LiveCollector:
         def release() -> DataFrame:
             return materialize(self.waiting.read(only=posts.select(post_key().alias("link_id"))))
 
-        gate = self.collector.gate
-        loads = partial(self.comments.load, comments), partial(self.posts.load, posts, gate)
+        gate, latest = self.collector.gate, settle_repeats(comments, ["id"], latest_copies)
+        loads = partial(self.comments.upsert, latest), partial(self.posts.load, posts, gate)
         released, *_ = side_by_side(feed.sparkSession, [release, *loads])
         return arrived.unionByName(released)
 
@@ -151,7 +152,7 @@ class LiveCollector:
         kept = possible_matches(readable, threads.select("link_id"))
         archived = self.comments.read(only=kept.select(parent_comment_id().alias("id")))
         parents = as_parents(archived, parent_content="body")
-        replies = hot_parents.lookup(_as_one(kept), parents, by=_FETCH)
+        replies = hot_parents.lookup(kept, parents, by=_FETCH)
         return (
             hot_threads.lookup(replies, threads, "inner", _FETCH)
             .withColumnRenamed("created_utc", "timestamp")

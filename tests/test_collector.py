@@ -139,6 +139,21 @@ def test_a_live_batch_shuffles_only_the_texts_that_it_sends_or_holds(
     assert rows_of(published["id", "parent_content"].dropna()) == [("new999", archived[-1]["body"])]
 
 
+def test_comments_fetched_once_are_archived_without_a_shuffle(
+    spark, collector_of, folder, shuffled_bytes
+):
+    live = LiveCollector(collector_of(["harbour"]), folder / "archive")
+    once = long_comments("once", 300, link_id="t3_p2")
+    edited = comment("again", body="edited", retrieved_at=moment(at(40)))
+    comments = frame(spark, [*once, edited, edited, comment("again", body="first")], RAW_COMMENT)
+    posts = frame(spark, [post("p1"), post("p2", title="Cooking")], RAW_POST)
+    assert shuffled_bytes(lambda: live.process(joint_feed(comments, posts), "first")) < 300_000
+    latest = sorted((row["id"], row["body"]) for row in [*once, edited])
+    assert rows_of(live.comments.read()["id", "body"]) == latest
+    assert rows_of(live.outcomes().where("id = 'again'").select("outcome")) == [("published",)] * 3
+    assert live.topic.read().count() == 3
+
+
 def test_both_names_of_posts_add_to_one_topic(collector_of, folder):
     collector = collector_of("all", raw_submissions=[post("p1"), post("p2", author=None)])
     collector.run("posts")
