@@ -8,8 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A task remembers results from one Arrow batch to the next for this many words of this length at
-# most. The second bound matters for scripts without spaces, where a word can be a whole text.
-REMEMBERED_WORDS = 200_000
+# most. That covers the common words; the rare ones never end, and would only fill every worker.
+# The second bound matters for scripts without spaces, where a word can be a whole text.
+REMEMBERED_WORDS = 1 << 15
 REMEMBERED_LENGTH = 40
 
 BLOCK_BYTES = 1 << 20

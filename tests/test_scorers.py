@@ -1,6 +1,8 @@
 """Model input, subword encoding and labelling with the saved models."""
 
 import random
+import tracemalloc
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -131,3 +133,24 @@ def test_a_request_scores_the_same_in_whichever_block_it_falls(spark, frugal_mod
     together = predict(texts(spark, *samples * 100).coalesce(1), frugal_model)
     expected = [(number, alone[number % 4][1]) for number in range(400)]
     assert rows_of(together["number", "scores"]) == expected
+
+
+def bytes_held_after_encoding(encoder: SubwordEncoder, words: list[str]) -> int:
+    """The Python memory that a task still holds once it has encoded these words."""
+    blocks = [pa.array([" ".join(some)]) for some in batched(words, 1000)]
+    encode_batch = encoder.batch_encoder()
+    encode_batch(blocks[0])
+    tracemalloc.start()
+    try:
+        for block in blocks:
+            encode_batch(block)
+        return tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_holds_no_more_memory_for_ever_more_distinct_words():
+    encoder = SubwordEncoder(list(PIECE_IDS), list(PIECE_IDS.values()))
+    words = [f"q{number:06}" for number in range(150_000)]
+    few, many = (bytes_held_after_encoding(encoder, some) for some in (words[:50_000], words))
+    assert many < min(1.2 * few, 10_000_000)
