@@ -1,5 +1,6 @@
 """Vectorised helpers for Arrow list arrays inside Python workers."""
 
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -36,6 +37,24 @@ def per_distinct_word(
     return apply
 
 
+def integers_per_distinct_word(
+    function: Callable[[str], list[int]],
+) -> Callable[[pa.Array], pa.ListArray]:
+    """`per_distinct_word` for lists of 32-bit integers, which are remembered as packed bytes.
+
+    In a Python list, each integer would take ten times the space.
+    """
+    pack_words = per_distinct_word(lambda word: array("i", function(word)).tobytes(), pa.binary())
+
+    def apply(words: pa.Array) -> pa.ListArray:
+        _, offsets, content = pack_words(words).buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(words) + 1) // pa.int32().byte_width
+        integers = pa.array(np.frombuffer(content, np.int32, bounds[-1]))
+        return regroup(integers, bounds, nulls_like=words)
+
+    return apply
+
+
 def list_bounds(lists: pa.Array) -> np.ndarray:
     """Where each list starts in `lists.flatten()`, followed by where the last one ends."""
     lengths = pc.list_value_length(lists).fill_null(0).to_numpy()

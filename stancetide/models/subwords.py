@@ -13,10 +13,10 @@ from pyspark.sql.types import ArrayType
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from stancetide.functions.ragged import (
+    integers_per_distinct_word,
     list_bounds,
     list_sums,
     matrix_rows,
-    per_distinct_word,
     regroup,
     word_blocks,
 )
@@ -110,7 +110,7 @@ class SubwordEncoder:
         the tokenizer, and array operations put the texts together again.
         """
         tokenizer = self._tokenizer()
-        cut_words = per_distinct_word(lambda word: tokenizer.encode(word).ids, pa.list_(pa.int32()))
+        cut_words = integers_per_distinct_word(lambda word: tokenizer.encode(word).ids)
         start, end = tokenizer.token_to_id(START), tokenizer.token_to_id(END)
 
         def encode_batch(texts: pa.Array) -> EncodedBatch:

@@ -154,3 +154,20 @@ def test_a_task_holds_no_more_memory_for_ever_more_distinct_words():
     words = [f"q{number:06}" for number in range(150_000)]
     few, many = (bytes_held_after_encoding(encoder, some) for some in (words[:50_000], words))
     assert many < min(1.2 * few, 10_000_000)
+
+
+def test_a_remembered_piece_takes_only_a_few_bytes():
+    ideographs = [chr(0x4E00 + number) for number in range(3000)]
+    encoder = SubwordEncoder(["[UNK]", "[CLS]", "[SEP]", *ideographs], range(3003))
+    draw = random.Random(0)
+    # Made-up phrases without spaces, in which every character is a piece.
+    words = ["".join(draw.choices(ideographs, k=40)) for _ in range(5000)]
+    assert bytes_held_after_encoding(encoder, words) < 15 * 40 * len(words)
+
+
+@pytest.mark.parametrize("samples", [[], [None], ["", " \n "]])
+def test_a_block_without_any_piece_is_only_framed(samples):
+    encode_batch = SubwordEncoder(["[UNK]", "[CLS]", "[SEP]"], range(3)).batch_encoder()
+    batch = encode_batch(pa.array(samples, pa.string()))
+    assert batch.positions.tolist() == [1, 2] * len(samples)
+    assert batch.uncut_lengths.tolist() == [0] * len(samples)
