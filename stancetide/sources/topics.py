@@ -11,6 +11,14 @@ from stancetide.sources.folders import Folder
 
 KAFKA_SCHEME = "kafka://"
 
+# Messages repeat their field names and their post, so even the fastest level shrinks them well.
+# One task reads a whole gzip file, so a large entry is written as many files.
+_FILE_OPTIONS = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": 25_000,
+}
+
 
 class Topic(Protocol):
     """An append-only sequence of unkeyed messages."""
@@ -39,7 +47,8 @@ class Topic(Protocol):
 class FolderTopic:
     """A topic kept as text files with one message per line. A retried entry is not added twice.
 
-    Files have no broker positions, so `msg_id` is null and `published_at` is the file's time.
+    Files are written with gzip, and plain ones are read as well.
+    They have no broker positions, so `msg_id` is null and `published_at` is the file's time.
     """
 
     folder: Folder
@@ -53,7 +62,8 @@ class FolderTopic:
         """Add the `value` of each row, unless this entry was published before."""
         if (self.folder / entry).exists():
             return False
-        self.folder.publish(entry, messages.select(F.col("value").cast("string")).write.text)
+        lines = messages.select(F.col("value").cast("string"))
+        self.folder.publish(entry, lines.write.options(**_FILE_OPTIONS).text)
         return True
 
     def read(self) -> DataFrame:

@@ -86,6 +86,18 @@ def test_comments_that_are_neither_published_nor_rejected_are_not_shuffled(
     assert rows_of(collector.rejects("comments").read()["id", "reason"]) == [("lost", "no_post")]
 
 
+def test_a_post_quoted_by_many_messages_takes_little_space_in_the_topic(collector_of):
+    text = long_comments("post", 1)[0]["body"]
+    collector = collector_of(
+        "all",
+        raw_submissions=[post("p1", selftext=text)],
+        raw_comments=[comment(f"c{number}") for number in range(200)],
+    )
+    collector.run("comments")
+    assert rows_of(collector.published("comments").select("submission_text")) == [(text,)] * 200
+    assert collector.topic("comments").folder.size() < 20 * len(text)
+
+
 def test_a_comment_before_its_post_is_published_once_across_crashes(
     spark, collector_of, folder, tmp_path, crash_after_write
 ):

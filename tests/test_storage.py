@@ -1,5 +1,6 @@
 """Result tables, logs, panels, topics and scratch space."""
 
+import gzip
 from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
@@ -124,6 +125,22 @@ def test_a_catalog_table_is_created_once_and_written_by_column_name(spark, folde
     assert rows_of(table.create().read()) == rows_of(hourly(spark, neutral=(2, 5)))
 
 
+def test_a_large_entry_is_stored_as_several_gzip_files(spark, folder, tmp_path):
+    messages = spark.range(60_000, numPartitions=1).selectExpr("string(id) AS value")
+    open_topic(spark, folder.path, "comments").publish(messages, "first")
+    files = [gzip.decompress(path.read_bytes()).split() for path in tmp_path.rglob("*.gz")]
+    assert sorted(map(len, files)) == [10_000, 25_000, 25_000]
+    assert sorted(int(line) for lines in files for line in lines) == list(range(60_000))
+
+
+def test_plain_files_in_a_topic_are_read_beside_compressed_ones(spark, folder):
+    topic = open_topic(spark, folder.path, "comments")
+    spark.sql("SELECT 'plain é' AS value").write.text((topic.folder / "earlier").path)
+    topic.publish(spark.sql("SELECT 'packed 石' AS value"), "later")
+    topic.publish(spark.sql("SELECT '' AS value WHERE false"), "empty")
+    assert rows_of(topic.read().selectExpr("string(value)")) == [("packed 石",), ("plain é",)]
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_kafka_topic_is_read_from_the_start_despite_gaps():
     spark = MagicMock()
