@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from stancetide.functions.ragged import WORD_BLOCK_SIZE, blocks_of
 from stancetide.models.scorer import ColumnScorer
 from stancetide.models.subwords import SubwordEncoder
 from stancetide.schemas import DOUBLE
@@ -95,11 +96,14 @@ def _load_predictor(
         return logits
 
     def predict(texts: np.ndarray) -> np.ndarray:
-        encoded = encode_batch(pa.array(texts, pa.string()))
-        ids, lengths = piece_ids[encoded.positions], np.diff(encoded.bounds)
+        blocks = blocks_of(pa.array(texts, pa.string()), WORD_BLOCK_SIZE)
+        encoded = [encode_batch(block) for block in blocks]
+        ids = piece_ids[np.concatenate([block.positions for block in encoded])]
+        lengths = np.concatenate([np.diff(block.bounds) for block in encoded])
+        starts = np.cumsum(lengths) - lengths
         logits = np.empty((len(texts), classes))
         for batch in np.split(np.argsort(lengths), range(batch_size, len(texts), batch_size)):
-            logits[batch] = run(ids, encoded.bounds[batch], lengths[batch])
+            logits[batch] = run(ids, starts[batch], lengths[batch])
         return logits
 
     return predict

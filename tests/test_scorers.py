@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import BertWordPieceTokenizer
 
 from stancetide.functions.prompts import message_text
+from stancetide.models.onnx_model import OnnxScorer
 from stancetide.models.subwords import SubwordEncoder, SubwordScorer
 from stancetide.operators.evaluation import predict
 from stancetide.operators.labelling import classify, label_archive, label_messages
@@ -17,6 +18,7 @@ from stancetide.operators.model_inputs import accuracy_by_length
 from stancetide.schemas import COMMENT_MESSAGE, RAW_COMMENT, RAW_POST, VOCABULARY_ENTRY
 from tests.builders import VOCABULARY, awkward_tables, frame, lexicon_scorer
 from tests.comparing import rows_of
+from tests.test_onnx import summing_model
 
 PIECE_IDS = {row["piece"]: row["piece_id"] for row in VOCABULARY}
 
@@ -135,6 +137,15 @@ def test_a_request_scores_the_same_in_whichever_block_it_falls(spark, frugal_mod
     assert rows_of(together["number", "scores"]) == expected
 
 
+def test_long_texts_are_encoded_in_small_blocks_for_a_transformer(spark, frugal_model):
+    model = OnnxScorer(spark, summing_model(frugal_model.weights), frugal_model.encoder.numbered())
+    samples = ["agreed " * 2000, None, "", "never perhaps"]
+    scores = [[0.0, 1020.0, -510.0], None, [0.0, 0.0, 0.0], [2.0, -1.0, 2.0]]
+    scored = predict(texts(spark, *samples * 100).coalesce(1), model)
+    expected = [(number, scores[number % 4]) for number in range(400)]
+    assert rows_of(scored["number", "scores"]) == expected
+
+
 def bytes_held_after_encoding(encoder: SubwordEncoder, words: list[str]) -> int:
     """The Python memory that a task still holds once it has encoded these words."""
     blocks = [pa.array([" ".join(some)]) for some in batched(words, 1000)]
