transformer_stance_labels: give the model less work per call

Symptom: Labelling took about 7,400 CPU seconds per input GB, nearly all of it in Python.
Evidence: The model took over nine tenths of that time. Sixteen long texts per call made 33 MB attention tensors, and comments under a long post are cut to the same 512 pieces but were each scored.
Fix: A call holds at most 1,024 pieces, padded as before, and a worker remembers the logits of 1,024 full-length inputs.
Effect: at 1 GB of input CPU 1825 -> 1161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 157 -> 101 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10569 -> 6760 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 3.01 GB, longest task 316 -> 201 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1848 -> 1211 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 156 -> 103 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,6 +1,7 @@
 """Serving a full-size transformer that was exported to ONNX. It needs `onnxruntime`."""
 
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import Self
 
 import numpy as np
@@ -23,6 +24,14 @@ MAX_MODEL_BYTES = 1 << 30
 # This many texts are sorted by length before they are batched, so that little padding is needed.
 _SORTED_TEXTS = 2048
 
+# Attention takes memory by the square of a text's length, so long texts go to the model a few at a
+# time. Larger calls only wait for that memory.
+_PIECES_PER_CALL = 1024
+
+# A long post pushes its comments out of the input, so they are all cut to the same pieces. A worker
+# remembers the logits of this many such inputs, which are also the costliest ones.
+_REMEMBERED_INPUTS = 1024
+
 
 class OnnxScorer(ColumnScorer):
     """Runs a model from `input_ids` and `attention_mask` to logits, on padded batches of texts.
@@ -85,16 +94,28 @@ def _load_predictor(
     encode_batch = encoder.batch_encoder()
     piece_ids = np.array(encoder.piece_ids, np.int64)
 
-    def run(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        places = np.arange(lengths.max())
-        mask = places < lengths[:, None]
-        input_ids = ids.take(starts[:, None] + places, mode="clip") * mask
+    def score(input_ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
         inputs = {"input_ids": input_ids, "attention_mask": mask.astype(np.int64)}
         logits = session.run(None, inputs)[0]
-        if logits.shape != (len(starts), classes) or not np.isfinite(logits).all():
+        if logits.shape != (len(input_ids), classes) or not np.isfinite(logits).all():
             raise ValueError(f"the model must give {classes} finite logits per text")
         return logits
 
+    @lru_cache(maxsize=_REMEMBERED_INPUTS)
+    def score_full_input(pieces: tuple[int, ...]) -> np.ndarray:
+        input_ids = np.array([pieces], np.int64)
+        return score(input_ids, np.ones_like(input_ids))
+
+    def run(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        places = np.arange(lengths.max())
+        mask = places < lengths[:, None]
+        input_ids = ids.take(starts[:, None] + places, mode="clip") * mask
+        if lengths.min() == encoder.max_length:
+            return np.concatenate([score_full_input(tuple(row)) for row in input_ids.tolist()])
+        step = max(1, _PIECES_PER_CALL // len(places))
+        calls = (slice(first, first + step) for first in range(0, len(starts), step))
+        return np.concatenate([score(input_ids[rows], mask[rows]) for rows in calls])
+
     def predict(texts: np.ndarray) -> np.ndarray:
         blocks = blocks_of(pa.array(texts, pa.string()), WORD_BLOCK_SIZE)
         encoded = [encode_batch(block) for block in blocks]

@@ -1,12 +1,14 @@
 """Serving an ONNX model. The tiny model is assembled here, field by field."""
 
 import numpy as np
+import onnxruntime
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from stancetide.models import onnx_model
 from stancetide.models.loading import load_scorer
+from stancetide.models.subwords import SubwordEncoder
 from stancetide.operators.labelling import classify
 from stancetide.schemas import STANCE_WEIGHTS
 from stancetide.sources.tables import Tables
@@ -78,6 +80,44 @@ def test_padded_batches_are_scored_text_by_text(spark, tmp_path):
     ]
 
 
+@pytest.fixture
+def watched_predictor(monkeypatch):
+    """A worker's predictor, whose logits count three words, and the shapes of its model calls."""
+    shapes, run = [], onnxruntime.InferenceSession.run
+
+    def note_and_run(session, outputs, inputs):
+        shapes.append(inputs["input_ids"].shape)
+        return run(session, outputs, inputs)
+
+    monkeypatch.setattr(onnxruntime.InferenceSession, "run", note_and_run)
+    encoder = SubwordEncoder("perhaps agreed never [UNK] [CLS] [SEP]".split(), range(6))
+    predict = onnx_model._load_predictor(summing_model(np.eye(6, 3)), encoder, 3, batch_size=16)
+    return lambda texts: predict(np.array(texts, object)).tolist(), shapes
+
+
+def test_long_texts_go_to_the_model_a_few_at_a_time_with_the_same_padding(watched_predictor):
+    predict, shapes = watched_predictor
+    counts = [*range(510, 494, -1), *range(16)]
+    assert predict(["never " * count for count in counts]) == [[0, 0, count] for count in counts]
+    assert shapes == [(16, 17), *[(2, 512)] * 8]
+
+
+def test_texts_that_are_cut_to_the_same_pieces_are_scored_once(watched_predictor):
+    predict, shapes = watched_predictor
+    endings = ["agreed never", "never agreed", "agreed perhaps", "agreed"] * 10
+    expected = [[0, 510, 0], [0, 509, 1], [0, 510, 0], [0, 510, 0]] * 10
+    for _ in range(2):
+        assert predict(["agreed " * 509 + ending for ending in endings]) == expected
+    assert shapes == [(1, 512)] * 2
+
+
+def test_null_empty_and_repeated_texts_keep_their_rows_among_long_ones(spark, tmp_path):
+    labels = {None: "unlabelled", "": "neutral", "agreed " * 600: "for", "never " * 600: "against"}
+    rows = spark.createDataFrame(list(enumerate(labels)) * 20, "number int, text string")
+    labelled = classify(rows.coalesce(1), F.col("text"), scorer_with(spark, tmp_path, classes=3))
+    assert rows_of(labelled["number", "label"]) == sorted(list(enumerate(labels.values())) * 20)
+
+
 def test_a_model_error_fails_the_job_instead_of_becoming_a_label(spark, tmp_path):
     rows = spark.createDataFrame([("agreed",)], "text string")
     with pytest.raises(PythonException, match="3 finite logits"):
